@@ -39,4 +39,6 @@ def remove_quotes(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The text's runs of letters and digits, with inner hyphens, in a spelling that ignores case."""
-    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\p{N}][\p{L}\p{M}\p{N}-]*"), 0)
+    # Going through upper case equates spellings such as ß and SS. The trim keeps Catalyst from skipping it.
+    folded = F.lower(F.trim(F.upper(text)))
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}][\p{L}\p{M}\p{N}-]*"), 0)

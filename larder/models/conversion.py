@@ -13,7 +13,7 @@ from larder.operators.events import SEARCH, VIEW, events_with_terms, in_timeline
 from larder.operators.lookups import lookup_join
 from larder.operators.sequences import with_next_event
 from larder.plans.event_log import read_log
-from larder.sources.scratch import materialize, materialize_with
+from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
 HASHED_FEATURES = 1 << 16
@@ -52,18 +52,15 @@ def term_conversion_chances(training: DataFrame, terms: DataFrame) -> DataFrame:
     The model is a logistic regression on the term, its words and how familiar its strangest word is, which
     lets it recognise a typo that it has never seen. It is fitted to counts per term, not to single searches.
     """
-    outcomes, totals = materialize_with(
-        training.groupBy("term", F.col("converted").cast("double").alias("label")).count(),
-        searches=F.zeroifnull(F.sum("count")),
-        conversions=F.zeroifnull(F.sum(F.col("count") * F.col("label"))),
-    )
-    if totals["conversions"] in (0, totals["searches"]):
-        return terms.withColumn("probability", F.lit((totals["conversions"] + 1) / (totals["searches"] + 2)))
+    outcomes = materialize(training.groupBy("term", F.col("converted").cast("int").alias("label")).count())
+    searches, conversions = outcomes.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+    if conversions in (0, searches):
+        return terms.withColumn("probability", F.lit((conversions + 1) / (searches + 2)))
 
     tokens = materialize(_term_tokens(outcomes.select("term"), terms))
     regression = LogisticRegression(
         weightCol="count",
-        regParam=PRIOR_STRENGTH / totals["searches"],
+        regParam=PRIOR_STRENGTH / searches,
         standardization=False,
         family="binomial",
         tol=1e-5,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import HOUR, period_number, period_start
 from larder.operators.events import session_spans
-from larder.sources.scratch import materialize_with
+from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
 HOURS_PER_WEEK = 168
@@ -23,14 +23,11 @@ def hourly_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     hour of the week, each as far as the evidence goes. Hours without sessions count.
     """
     spans = session_spans(read_table(spark, data_dir, "website_activity"))
-    starts, extent = materialize_with(
-        spans.groupBy(period_number("started_at", HOUR).alias("hour")).count(),
-        first=F.min("hour"),
-        last=F.max("hour"),
-    )
-    if extent["last"] is None:
+    starts = materialize(spans.groupBy(period_number("started_at", HOUR).alias("hour")).count())
+    first_hour, last_hour = starts.agg(F.min("hour"), F.max("hour")).first()
+    if last_hour is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz, actual_sessions bigint, forecast_sessions double")
-    week_start = (extent["last"] // 24 - 6) * 24
+    week_start = (last_hour // 24 - 6) * 24
 
     offset = F.col("hour") - week_start
     weeks_back = -F.floor(offset / HOURS_PER_WEEK)
@@ -38,7 +35,7 @@ def hourly_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(weeks_back == 0, F.col("count"))).alias("actual_sessions"),
         F.sum(F.when(weeks_back > 0, F.col("count") * F.pow(WEEKLY_DECAY, weeks_back - 1))).alias("seen"),
     )
-    weeks_known = F.greatest(F.floor((week_start + F.col("slot") - extent["first"]) / HOURS_PER_WEEK), F.lit(0))
+    weeks_known = F.greatest(F.floor((week_start + F.col("slot") - first_hour) / HOURS_PER_WEEK), F.lit(0))
     same_hour, same_day = Window.partitionBy(F.col("slot") % 24), Window.partitionBy(F.floor(F.col("slot") / 24))
     seen, expected = F.col("seen"), F.col("rate") * F.col("weeks")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.lookups import lookup_join
 from larder.operators.reshape import fan_out
-from larder.plans.preferences import customer_tag_sets
+from larder.plans.preferences import read_tag_sets
 from larder.sources.scratch import materialize
 
 
@@ -17,7 +17,7 @@ def customer_taste_segments(spark: SparkSession, data_dir: str, segments: int =
 
     A customer is the unit vector over their tags. K-means sees each distinct tag set once, with a weight.
     """
-    customers = materialize(customer_tag_sets(spark, data_dir, known_only=True))
+    customers = materialize(read_tag_sets(spark, data_dir, known_only=True))
     tastes = materialize(fan_out(customers.groupBy("tags").agg(F.count("*").alias("weight")), "tags"))
     scored = _with_distance_to_mean(materialize(_cluster(tastes, segments, seed)))
     return lookup_join(customers, scored, "tags").select(

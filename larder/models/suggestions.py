@@ -9,7 +9,7 @@ from larder.operators.lookups import lookup_join
 from larder.operators.ranking import top_per_group, with_running_total
 from larder.operators.reshape import fan_out, stack
 from larder.plans.event_log import read_log
-from larder.plans.preferences import customer_tag_sets
+from larder.plans.preferences import read_tag_sets
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def _popular_votes(members: DataFrame, popularity: DataFrame, n: int) -> DataFra
 
 def preference_suggestions(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The three further tags that each customer would most likely choose, learned from all answers."""
-    chosen = customer_tag_sets(spark, data_dir, known_only=True).select("customer_id", F.explode("tags"))
+    chosen = read_tag_sets(spark, data_dir, known_only=True).select("customer_id", F.explode("tags"))
     return suggest_items(chosen.toDF("group", "item"), n).toDF("customer_id", "position", "tag", "score")
 
 

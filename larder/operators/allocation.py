@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from larder.operators.lookups import lookup_join, measure
 from larder.operators.ranking import with_running_total
-from larder.operators.spatial import closest_per_group, nearest_sites
-from larder.sources.scratch import materialize, materialize_with
+from larder.operators.spatial import nearest_sites
+from larder.sources.scratch import materialize, release
 
 # A supplier's queue is sorted by one task only if there are at most this many customers in all.
 QUEUE_ROWS_PER_TASK = 200_000
@@ -38,22 +38,22 @@ def assign_with_capacity(
     if id_ranges > 1:
         applicants = _with_id_range(applicants, id_ranges)
 
-    depth = LIST_GROWTH
-    options = measure(_nearest_options(homes.rows, sites, depth))
+    options, stored = measure(_nearest_options(homes.rows, sites, LIST_GROWTH)), applicants
     while True:
         # A queue that is split over tasks is read twice, so such passes cannot be chained in one plan.
         for _ in range(1 if id_ranges > 1 else PASSES_PER_WRITE):
             applications = lookup_join(applicants, options, ["home", "choice"], "left")
             answers = _answer(applications, capacity)
             applicants = _next_choices(answers)
-        answers, totals = materialize_with(
-            answers, refused=F.count_if("refused"), waiting=F.count_if(F.col("supplier_id").isNull())
-        )
-        if not totals["refused"] and not totals["waiting"]:
-            return answers.select("customer_id", "supplier_id", "distance_km")
-        applicants = _next_choices(answers)
-        if totals["waiting"]:
-            depth = LIST_GROWTH * answers.where("supplier_id IS NULL").agg(F.max("choice") - 1).first()[0]
+        stored, previous = materialize(answers), stored
+        release(previous)
+        out_of_options = F.max(F.when(F.col("supplier_id").isNull(), F.col("choice") - 1))
+        refused, exhausted_depth = stored.agg(F.count_if("refused"), out_of_options).first()
+        if not refused and not exhausted_depth:
+            return stored.select("customer_id", "supplier_id", "distance_km")
+        applicants = _next_choices(stored)
+        if exhausted_depth:
+            depth = LIST_GROWTH * exhausted_depth
             running_out = applicants.where(F.col("choice") > LIST_GROWTH // 2).select("home").distinct()
             longer = _nearest_options(homes.rows.join(running_out, "home", "left_semi"), sites, depth)
             options = measure(options.rows.unionByName(longer).distinct())
@@ -69,9 +69,8 @@ def _with_id_range(applicants: DataFrame, ranges: int) -> DataFrame:
 
 def _nearest_options(homes: DataFrame, sites: DataFrame, depth: int) -> DataFrame:
     """The ``depth`` nearest suppliers of each home, a set of points that some customers have in common."""
-    points = materialize(homes.select("home", F.explode("points").alias("point")))
-    distances = lookup_join(points, nearest_sites(points, sites, "supplier_id", depth).drop("choice"), "point")
-    return closest_per_group(distances, ["home"], "supplier_id", depth)
+    points = homes.select("home", F.explode("points").alias("point"))
+    return nearest_sites(points, ["home"], sites, "supplier_id", depth)
 
 
 def _answer(applications: DataFrame, capacity: int) -> DataFrame:

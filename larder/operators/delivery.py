@@ -17,8 +17,7 @@ from larder.sources.scratch import materialize
 
 def suppliers_by_town(town_points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` suppliers nearest to any of each town's points."""
-    distances = town_points.join(nearest_sites(town_points, sites, "supplier_id", k), "point")
-    return closest_per_group(distances, TOWN, "supplier_id", k)
+    return nearest_sites(town_points, TOWN, sites, "supplier_id", k)
 
 
 def suppliers_by_customer(
@@ -41,7 +40,7 @@ class DeliveryMap:
     @cached_property
     def places(self) -> Lookup:
         """The towns with a name and a state, once per point."""
-        return measure(distinct_places(self.listed).dropna(subset=TOWN))
+        return measure(distinct_places(self.listed.dropna(subset=["city_name", "state_abbr"])))
 
     @cached_property
     def geocoded_suppliers(self) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Graph algorithms as repeated joins. Every pass is written to scratch, so a lost executor costs one pass."""
+"""Graph algorithms as repeated joins. Progress is written to scratch, so a lost executor costs a few passes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.lookups import Lookup, lookup_join, total_bytes
-from larder.sources.scratch import materialize, materialize_with, release
+from larder.operators.lookups import Lookup, lookup_join, measure
+from larder.operators.reshape import stack
+from larder.sources.scratch import materialize, release
+
+PAGE_RANK_PASSES_PER_WRITE = 5
+_BASE = -1
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,25 +20,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     grandparent, and any other link moves to the parents of its ends. Chains halve each time, until every
     component is a star around its least node.
     """
-    links = _downward(links)
-    links, totals = materialize_with(links, size=total_bytes(links), moved=F.count("*"))
-    while totals["moved"]:
-        parents = links.groupBy("high").agg(F.min("low"))
-        of_high = Lookup(parents.toDF("high", "high_parent"), totals["size"])
-        of_low = Lookup(parents.toDF("low", "low_parent"), totals["size"])
-        joined = lookup_join(lookup_join(links, of_high, "high"), of_low, "low", "left")
+    links, moving = measure(_downward(links)), True
+    while moving:
+        parents = links.rows.groupBy("high").agg(F.min("low"))
+        of_high = Lookup(parents.toDF("high", "high_parent"), links.size_bytes)
+        of_low = Lookup(parents.toDF("low", "low_parent"), links.size_bytes)
+        joined = lookup_join(lookup_join(links.rows, of_low, "low", "left"), of_high, "high")
         leads_to_parent = F.col("low") == F.col("high_parent")
         source = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
         target = F.coalesce("low_parent", "low")
-        moved = (
+        moved = measure(
             joined.where(source != target)
             .groupBy(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
             .agg(F.bool_or(~leads_to_parent | F.col("low_parent").isNotNull()).alias("moved"))
         )
-        previous = links
-        links, totals = materialize_with(moved, size=total_bytes(moved), moved=F.count_if("moved"))
-        release(previous)
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        release(links.rows)
+        links, moving = moved, not moved.rows.where("moved").isEmpty()
+    return links.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -57,29 +59,40 @@ def links_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of the distinct ``node`` values, over edges ``source``, ``target`` and ``weight``.
 
-    A node without edges spreads its score evenly. Only what arrives along edges is stored. The rest of a
-    score is the same for all nodes and follows from scores summing to 1, so a pass is one join and one sum.
+    A node without edges spreads its score evenly. A score is split into what arrives along edges and a base
+    that all nodes have alike. One extra node holds the base, which makes a pass a single join and sum.
     """
-    node_count = nodes.count()
+    numbered = materialize(nodes.select("node", F.monotonically_increasing_id().alias("source")))
+    node_count = numbered.count()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    edges = materialize(edges)
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = damping * F.col("weight") / F.col("outflow")
-    shares = materialize(lookup_join(edges, outflow, "source").select("source", "target", share.alias("share")))
-
-    received = Lookup(nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("received")).limit(0), 0)
-    score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        inflow = (
-            lookup_join(shares, received, "source", "left")
-            .groupBy("target")
-            .agg(F.sum(score * F.col("share")))
-            .toDF("source", "received")
-        )
-        inflow, totals = materialize_with(inflow, size=total_bytes(inflow), passed_on=F.sum("received"))
-        release(received.rows)
-        received = Lookup(inflow, totals["size"])
-        score = F.coalesce("received", F.lit(0.0)) + (1 - (totals["passed_on"] or 0.0)) / node_count
-    scored = lookup_join(nodes.select(F.col("node").alias("source")), received, "source", "left")
-    return scored.select(F.col("source").alias("node"), score.alias("score"))
+    flows = _flows(numbered, edges, node_count, damping)
+
+    amounts = nodes.sparkSession.range(_BASE, _BASE + 1).toDF("source").withColumn("amount", F.lit(1 / node_count))
+    for done in range(1, iterations + 1):
+        sent = lookup_join(flows, Lookup(amounts, 16 * (node_count + 1)), "source")
+        amounts = sent.groupBy("target").agg(F.sum(F.col("amount") * F.col("share"))).toDF("source", "amount")
+        if done % PAGE_RANK_PASSES_PER_WRITE == 0 or done == iterations:
+            amounts = materialize(amounts)
+    base = amounts.where(F.col("source") == _BASE).select("amount").scalar()
+    return numbered.join(amounts, "source", "left").select("node", (F.zeroifnull("amount") + base).alias("score"))
+
+
+def _flows(numbered: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``share`` of each numbered ``source``'s amount that a pass moves to ``target``, the base included."""
+    edges = materialize(
+        materialize(edges.select("source", "target", "weight").toDF("from", "to", "weight"))
+        .join(numbered.toDF("from", "source"), "from")
+        .join(numbered.toDF("to", "target"), "to")
+        .drop("from", "to")
+    )
+    outflow = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), 16 * node_count)
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    along_edges = lookup_join(edges, outflow, "source").select("source", "target", share)
+    spread_evenly = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / node_count
+    into_base = lookup_join(numbered, outflow, "source", "left").select(
+        "source", F.lit(_BASE).alias("target"), spread_evenly.alias("share")
+    )
+    # Every node also holds the base, so the base sends what all nodes send.
+    flows = stack([along_edges, into_base]).withColumn("source", F.explode(F.array("source", F.lit(_BASE))))
+    return materialize(flows.groupBy("source", "target").agg(F.sum("share").alias("share")))

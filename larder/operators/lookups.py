@@ -9,47 +9,29 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from larder.sources.scratch import materialize, materialize_with
+from larder.sources.scratch import materialize, stored_bytes
 
 BROADCAST_BYTES_SETTING = "spark.larder.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.larder.rowsPerSalt"
 
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 DEFAULT_ROWS_PER_SALT = 2_000_000
 # Any key beyond this many hotter ones holds under a ten-thousandth of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
 
 
 class Lookup(NamedTuple):
-    """A table together with an upper bound on its size in memory."""
+    """A table together with an upper bound on the size of its values, uncompressed."""
 
     rows: DataFrame
     size_bytes: int
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for the uncompressed size of the rows."""
-    widths = [_width(F.col(field.name), field.dataType) for field in rows.schema]
-    return F.coalesce(F.sum(sum(widths, F.lit(8).cast("long"))), F.lit(0))
-
-
-def _width(value: Column, data_type: DataType) -> Column | int:
-    if isinstance(data_type, StringType):
-        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(data_type, StructType):
-        return 16 + sum(_width(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType):
-        elements = F.aggregate(value, F.lit(0), lambda size, item: size + _width(item, data_type.elementType))
-        return 24 + F.coalesce(elements, F.lit(0))
-    return 8
-
-
 def measure(rows: DataFrame) -> Lookup:
     """Compute a lookup table once and record its size."""
-    stored, totals = materialize_with(rows, size=total_bytes(rows))
-    return Lookup(stored, totals["size"])
+    stored = materialize(rows, packed=False)
+    return Lookup(stored, stored_bytes(stored))
 
 
 def lookup_join(

@@ -9,7 +9,7 @@ Points have a column ``point`` and sites a column ``site_point``. Both must be l
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.geo import chord_km, distance_km, position_km
@@ -34,89 +34,83 @@ def _cell(position: Column, width: Column | float, level: Column | int = 0, shif
     return number
 
 
-def _cells_in_reach(position: Column, reach: Column | float, level: Column | int = 0) -> Column:
-    """One row for each of the eight cubes that can hold a point within ``reach`` of the position."""
-    corner = _cell(position, 2 * reach, level, shift=0.5)
+def _entered_in_cells(sites: DataFrame, reach: Column | float, level: Column | int = 0) -> DataFrame:
+    """Each site once for every ``_cell`` that can hold a point within ``reach`` of it."""
     steps = [(x * _CELLS_PER_AXIS + y) * _CELLS_PER_AXIS + z for x, y, z in product((0, 1), repeat=3)]
-    return F.explode(F.array(*[corner + step for step in steps]))
-
-
-def _reach(level: Column) -> Column:
-    return FINEST_REACH_KM * F.pow(F.lit(2.0), level)
+    return (
+        sites.withColumn("_site_at", position_km("site_point"))
+        .withColumn("_cell", _cell(F.col("_site_at"), 2 * reach, level, shift=0.5))
+        .withColumn("_step", F.explode(F.lit(steps)))
+        .withColumn("_cell", F.col("_cell") + F.col("_step"))
+        .drop("_step")
+    )
 
 
 def sites_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """Pair each point with the sites at most ``radius_km`` away, adding ``distance_km``."""
     reach = radius_km + ROUNDING_SLACK_KM
-    probes = points.withColumn("_at", position_km("point")).withColumn("_cell", _cell(F.col("_at"), 2 * reach))
-    entries = sites.withColumn("_site_at", position_km("site_point")).withColumn(
-        "_cell", _cells_in_reach(F.col("_site_at"), reach)
-    )
     return (
-        fan_out(probes, "point")
-        .join(entries, "_cell")
-        .where(chord_km("_at", "_site_at") <= reach)
-        .withColumn("distance_km", distance_km("point", "site_point"))
+        fan_out(points, F.xxhash64("point"))
+        .withColumn("_at", position_km("point"))
+        .withColumn("_cell", _cell(F.col("_at"), 2 * reach))
+        .join(_entered_in_cells(sites, reach), "_cell")
+        .withColumn("distance_km", F.when(chord_km("_at", "_site_at") <= reach, distance_km("point", "site_point")))
         .where(F.col("distance_km") <= radius_km)
         .drop("_cell", "_at", "_site_at")
     )
 
 
-def nearest_sites(points: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> DataFrame:
-    """The ``k`` nearest sites of each distinct point, however far away they are.
+def nearest_sites(points: DataFrame, keys: list[str], sites: DataFrame, site_id: str, k: int = 1) -> DataFrame:
+    """The ``k`` sites nearest to any point of each group, however far away they are.
 
     A site with several rows counts once, at its nearest. Sites are ranked by rounded ``distance_km`` and
     then by id, in the column ``choice``. The search has two steps: a few known sites around a point prove
     how far its ``k``-th nearest can be, and that distance picks the grid level at which to look.
     """
+    level = F.col("_level")
+    reach = FINEST_REACH_KM * F.pow(F.lit(2.0), level)
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL)))
+    position, own_cell = position_km("point"), _cell(F.col("_at"), 2 * reach, level)
+
     # Of many sites at one point, only the k with the least ids can ever be chosen.
-    contenders = top_per_group(sites.select(site_id, "site_point").distinct(), ["site_point"], [site_id], k)
-    entries = (
-        contenders.select(site_id, "site_point", position_km("site_point").alias("_site_at"), _every_level())
-        .withColumn("_cell", _cells_in_reach(F.col("_site_at"), _reach(F.col("_level")), F.col("_level")))
-        .drop("_level")
-    )
-    distinct_points = fan_out(points.select("point").distinct(), "point")
-    bounded = _with_search_radius(distinct_points, entries, site_id, k)
+    place_at_point = F.dense_rank().over(Window.partitionBy("site_point").orderBy(site_id))
+    contenders = sites.select(site_id, "site_point", place_at_point.alias("_place")).where(F.col("_place") <= k)
+    entries = _entered_in_cells(contenders.withColumn("_level", every_level), reach, level)
 
-    level = F.least(F.greatest(F.ceil(F.log2(F.col("_radius") / FINEST_REACH_KM)), F.lit(0)), F.lit(TOP_LEVEL))
+    # The farthest witness of any cube that holds the point bounds the search. Without one it covers the globe.
+    farthest = F.array_max(F.transform("_witnesses", lambda witness: chord_km("_at", witness)))
+    radius = F.least(F.min(farthest) + ROUNDING_SLACK_KM, F.lit(FINEST_REACH_KM * 2**TOP_LEVEL - 1))
+    bounded = (
+        fan_out(points, *keys)
+        .withColumn("_at", position)
+        .withColumn("_level", every_level)
+        .withColumn("_cell", own_cell)
+        .join(_witnesses(entries, site_id, k), "_cell", "left")
+        .groupBy(*keys, "point")
+        .agg(radius.alias("_radius"))
+    )
+    wide_enough = F.greatest(F.ceil(F.log2(F.col("_radius") / FINEST_REACH_KM)), F.lit(0))
     candidates = (
-        bounded.withColumns({"_at": position_km("point"), "_level": level})
-        .withColumn("_cell", _cell(F.col("_at"), 2 * _reach(F.col("_level")), F.col("_level")))
+        bounded.withColumns({"_at": position, "_level": wide_enough})
+        .withColumn("_cell", own_cell)
         .join(entries, "_cell")
         .where(chord_km("_at", "_site_at") <= F.col("_radius"))
-        .select("point", site_id, distance_km("point", "site_point").alias("distance_km"))
+        .withColumn("distance_km", distance_km("point", "site_point"))
     )
-    return closest_per_group(candidates, ["point"], site_id, k)
-
-
-def _every_level() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))).alias("_level")
-
+    return closest_per_group(candidates, keys, site_id, k)
 
-def _with_search_radius(points: DataFrame, entries: DataFrame, site_id: str, k: int) -> DataFrame:
-    """Add ``_radius``, a chord within which the point has ``k`` sites, or the whole globe if it has not.
 
-    Each cube keeps ``k`` of its sites as witnesses. The farthest witness of any cube that holds the point is
-    such a chord, and the shortest over all levels is taken.
-    """
-    once_per_site = entries.groupBy("_cell", site_id).agg(F.min("_site_at").alias("_site_at"))
-    witnesses = (
-        top_per_group(once_per_site, ["_cell"], [site_id], k)
+def _witnesses(entries: DataFrame, site_id: str, k: int) -> DataFrame:
+    """The positions of ``k`` different sites of each cube that has as many."""
+    by_id = Window.partitionBy("_cell").orderBy(site_id)
+    return (
+        entries.withColumn("_place", F.dense_rank().over(by_id))
+        .where(F.col("_place") <= k)
+        .dropDuplicates(["_cell", site_id])
         .groupBy("_cell")
         .agg(F.collect_list("_site_at").alias("_witnesses"))
         .where(F.size("_witnesses") == k)
     )
-    farthest = F.array_max(F.transform("_witnesses", lambda witness: chord_km("_at", witness)))
-    whole_globe = F.lit(FINEST_REACH_KM * 2**TOP_LEVEL)
-    return (
-        points.select("point", position_km("point").alias("_at"))
-        .select("*", _every_level())
-        .withColumn("_cell", _cell(F.col("_at"), 2 * _reach(F.col("_level")), F.col("_level")))
-        .join(witnesses, "_cell", "left")
-        .groupBy("point")
-        .agg(F.coalesce(F.min(farthest) + ROUNDING_SLACK_KM, whole_globe).alias("_radius"))
-    )
 
 
 def closest_per_group(distances: DataFrame, keys: list[str], site_id: str, k: int = 1) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.sources.scratch import materialize_with
+from larder.sources.scratch import materialize
 
 
 def distinct_sample(rows: DataFrame, column: str, n: int) -> DataFrame:
@@ -58,9 +58,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 
     # The row with a null value carries the number of rows seen.
     partial = rows.select(column).dropna().mapInArrow(summarize, "value string, rows bigint")
-    merged, totals = materialize_with(
-        partial.groupBy("value").agg(F.sum("rows").alias("rows")),
-        seen=F.zeroifnull(F.max(F.when(F.col("value").isNull(), F.col("rows")))),
-    )
-    frequent = merged.dropna().where(F.col("rows") >= 0.75 * share * totals["seen"])
+    merged = materialize(partial.groupBy("value").agg(F.sum("rows").alias("rows")))
+    all_rows = merged.where(F.col("value").isNull()).select("rows").scalar()
+    frequent = merged.dropna().where(F.col("rows") >= 0.75 * share * all_rows)
     return frequent.toDF(column, "estimated_rows")

@@ -13,7 +13,7 @@ from larder.operators.ranking import first_per_group, with_running_total
 from larder.operators.tags import first_answers, tagged_recipes
 from larder.plans.event_log import read_log
 from larder.plans.geocoding import city_dedup
-from larder.plans.preferences import customer_tag_sets, recipe_per_tag
+from larder.plans.preferences import read_tag_sets, recipe_per_tag
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def popular_recipe_recommendation(spark: SparkSession, data_dir: str) -> DataFra
     favourites = first_per_group(tagged_recipes(recipes).drop("recipe_name"), ["tag"], by_popularity)
 
     wishes = (
-        customer_tag_sets(spark, data_dir, known_only=True)
+        read_tag_sets(spark, data_dir, known_only=True)
         .join(_place_matches(spark, data_dir), "customer_id", "left_semi")
         .select("customer_id", F.explode("tags").alias("tag"))
     )

@@ -17,11 +17,11 @@ from larder.operators.tags import (
     tagged_recipes,
     with_tag_set,
 )
-from larder.sources.scratch import materialize, materialize_with
+from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
 
-def customer_tag_sets(spark: SparkSession, data_dir: str, known_only: bool = False) -> DataFrame:
+def read_tag_sets(spark: SparkSession, data_dir: str, known_only: bool = False) -> DataFrame:
     """Each answering customer's distinct active tags as one sorted array."""
     answers, tags = read_table(spark, data_dir, "customer_survey"), read_table(spark, data_dir, "recipe_tags")
     tag_sets = active_tag_sets(answers, tags)
@@ -69,7 +69,7 @@ def active_preference_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_matching_recipes(spark: SparkSession, data_dir: str, preferences: int = 3, n: int = 3) -> DataFrame:
     """For each customer, the three recipes that carry most of their first three active tags."""
     wish = F.slice("tags", 1, preferences).alias("wish")
-    wishes = materialize(customer_tag_sets(spark, data_dir, known_only=True).select("customer_id", wish))
+    wishes = materialize(read_tag_sets(spark, data_dir, known_only=True).select("customer_id", wish))
     recipes = with_tag_set(use_all_cores(read_table(spark, data_dir, "recipe"), "recipe_id"))
     best = best_overlaps(wishes.select("wish").distinct(), recipes, "recipe_id", preferences, n)
     return lookup_join(wishes, best, "wish").select("customer_id", "position", "recipe_id", "matched_count")
@@ -77,7 +77,7 @@ def best_matching_recipes(spark: SparkSession, data_dir: str, preferences: int =
 
 def tag_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers want each tag and how many recipes offer it, to find gaps in the menu."""
-    wanted = customer_tag_sets(spark, data_dir).select(F.explode("tags").alias("tag"))
+    wanted = read_tag_sets(spark, data_dir).select(F.explode("tags").alias("tag"))
     offered = tagged_recipes(read_table(spark, data_dir, "recipe"))
     demand = wanted.groupBy("tag").agg(F.count("*").alias("customer_count"))
     supply = offered.groupBy("tag").agg(F.count("*").alias("recipe_count"))
@@ -91,10 +91,8 @@ def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs are formed within one tag set at a time and summed before the shuffle, so both the work per set and
     the shuffle are bounded by the tag catalogue. A tag paired with itself gives its number of customers.
     """
-    tag_sets, totals = materialize_with(
-        customer_tag_sets(spark, data_dir).groupBy("tags").agg(F.count("*").alias("customers")),
-        customers=F.zeroifnull(F.sum("customers")),
-    )
+    tag_sets = materialize(read_tag_sets(spark, data_dir).groupBy("tags").agg(F.count("*").alias("customers")))
+    everyone = tag_sets.agg(F.sum("customers")).scalar()
     pairs = (
         tag_sets.select("*", F.posexplode("tags").alias("index", "tag_a"))
         .withColumn("tag_b", F.explode(F.slice("tags", F.col("index") + 1, F.size("tags"))))
@@ -105,7 +103,7 @@ def tag_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         pairs.withColumns({side: F.max("both_count").over(Window.partitionBy(f"tag_{side}")) for side in "ab"})
         .where(F.col("tag_a") < F.col("tag_b"))
-        .withColumns({"lift": both * totals["customers"] / (a * b), "jaccard": both / (a + b - both)})
+        .withColumns({"lift": both * everyone / (a * b), "jaccard": both / (a + b - both)})
         .drop("a", "b")
     )
 
@@ -114,14 +112,15 @@ def frequent_tag_sets(
     spark: SparkSession, data_dir: str, one_in: int = 500, min_customers: int = 10
 ) -> DataFrame:
     """All combinations of preferences held by one customer in 500, and by at least ten: themed boxes."""
-    tag_sets, totals = materialize_with(customer_tag_sets(spark, data_dir).select("tags"), rows=F.count("*"))
-    needed = max(-(-totals["rows"] // one_in), min_customers)
-    if needed > totals["rows"]:
+    tag_sets = materialize(read_tag_sets(spark, data_dir).select("tags"))
+    customers = tag_sets.count()
+    needed = max(-(-customers // one_in), min_customers)
+    if needed > customers:
         return spark.createDataFrame([], "tag_set string, set_size int, customer_count bigint")
     # FP-growth takes a share and rounds the count up; half a customer less keeps that safe from float error.
     miner = FPGrowth(
         itemsCol="tags",
-        minSupport=(needed - 0.5) / totals["rows"],
+        minSupport=(needed - 0.5) / customers,
         numPartitions=spark.sparkContext.defaultParallelism,
     )
     return miner.fit(tag_sets).freqItemsets.select(

@@ -33,6 +33,10 @@ class TemporaryFolder:
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
+    def size_bytes(self) -> int:
+        """The total length of the files in the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def remove(self) -> None:
         """Remove the folder that this object made, with its content."""
         self._file_system.cancelDeleteOnExit(self._path)

@@ -4,13 +4,13 @@ A written table cuts lineage, survives the loss of any executor and tells the op
 """
 
 import tempfile
-from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.files import TemporaryFolder
 
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
@@ -29,21 +29,22 @@ def scratch_folder(spark: SparkSession) -> str:
     return TemporaryFolder(spark, shared_folder(spark)).location
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows now, once, and return them as a scan of a scratch table, in ``spark`` if given."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, packed: bool = True) -> DataFrame:
+    """Compute the rows now, once, and return them as a scan of a scratch table, in ``spark`` if given.
+
+    Unless ``packed``, every value is written out in full, so that ``stored_bytes`` is the size of the data.
+    """
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    rows.write.parquet(f"{folder.location}/rows")
+    rows.write.options(**({} if packed else _UNPACKED)).parquet(f"{folder.location}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _folders[stored] = folder
     return stored
 
 
-def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and also return whole-table aggregates gathered during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[a.alias(name) for name, a in aggregates.items()]))
-    return stored, observation.get
+def stored_bytes(stored: DataFrame) -> int:
+    """The size on disk of a table from ``materialize``."""
+    return _folders[stored].size_bytes()
 
 
 def release(stored: DataFrame) -> None:

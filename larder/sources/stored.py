@@ -65,6 +65,10 @@ class VersionedTable:
 class SnapshotTable(VersionedTable):
     """A Parquet table that each run replaces as a whole."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str = ""):
+        """Without a ``schema``, that of the stored files is used."""
+        super().__init__(spark, path, schema)
+
     @classmethod
     def store(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table at ``path`` by ``rows`` and read it back."""
@@ -91,7 +95,7 @@ class SnapshotTable(VersionedTable):
 
     def read(self) -> DataFrame:
         """The current content."""
-        return self.spark.read.schema(self.schema).parquet(self.location())
+        return self.spark.read.load(self.location(), "parquet", self.schema or None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.sources.files import create_marker
 from larder.sources.tables import SCHEMAS
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -81,10 +83,9 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, ordered: bool
         assert_rows(frame, relation.fetchall(), ordered)
 
 
-def physical_plan(frame: DataFrame) -> str:
-    """The plan as it was finally run."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan of a DataFrame; after a ``collect``, as it was finally run."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager
@@ -103,12 +104,16 @@ def settings(spark, values: Mapping[str, object]):
                 spark.conf.set(name, value)
 
 
-def great_circle_km(a: Sequence[float], b: Sequence[float]) -> float:
-    """Kilometres between two (lon, lat) points, from the angle between their vectors."""
+class Stopped(Exception):
+    """Stands for a job being killed."""
 
-    def vector(point):
-        lon, lat = map(math.radians, point)
-        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
 
-    u, v = vector(a), vector(b)
-    return 2 * 6371.0088 * math.atan2(math.dist(u, v), math.dist(u, [-x for x in v]))
+def stop_before_publishing(table: str, version: int = 0):
+    """A context in which a job dies after writing that version of the table, but before publishing it."""
+
+    def create_or_stop(spark, location: str) -> None:
+        if f"/{table}/_published/{version:012d}" in location:
+            raise Stopped(location)
+        create_marker(spark, location)
+
+    return mock.patch("larder.sources.stored.create_marker", create_or_stop)

@@ -10,7 +10,7 @@ from larder.operators.spatial import nearest_sites
 from larder.sources.scratch import materialize, release
 
 # A supplier's queue is sorted by one task only if there are at most this many customers in all.
-QUEUE_ROWS_PER_TASK = 200_000
+QUEUE_ROWS_PER_TASK = 1_000_000
 # Lists of near suppliers start at this length and grow by this factor for customers who run out.
 LIST_GROWTH = 8
 PASSES_PER_WRITE = 8

@@ -10,15 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.reshape import task_count
 from larder.sources.scratch import materialize, stored_bytes
 
 BROADCAST_BYTES_SETTING = "spark.larder.broadcastBytes"
-ROWS_PER_SALT_SETTING = "spark.larder.rowsPerSalt"
-
 DEFAULT_BROADCAST_BYTES = 32 << 20
-DEFAULT_ROWS_PER_SALT = 2_000_000
-# Any key beyond this many hotter ones holds under a ten-thousandth of the rows and joins unsalted.
-MAX_SALTED_KEYS = 10_000
+
+# Hot keys are cut into shares of the rows, this many to a task, so that chance evens out the tasks' loads.
+SHARES_PER_TASK = 16
+# Keys are counted in hash buckets, this many to a share. Salting then copies about an eighth of a lookup.
+BUCKETS_PER_SHARE = 8
 
 
 class Lookup(NamedTuple):
@@ -45,29 +46,24 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(lookup, Lookup):
         lookup = measure(lookup)
-    settings = rows.sparkSession.conf
-    if lookup.size_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if lookup.size_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup.rows), keys, how)
-    rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    return _salted_join(rows, lookup.rows, keys, how, rows_per_salt)
+    return _salted_join(rows, lookup.rows, keys, how)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, rows_per_salt: int
-) -> DataFrame:
-    """Give each hot key as many salts as its rows need, and copy only those keys' lookup rows."""
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = materialize(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Give each bucket of keys one salt per share of the rows that it holds, and copy its lookup rows as often."""
+    shares = SHARES_PER_TASK * task_count(rows.sparkSession)
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])
+    bucket = F.pmod(key_hash, F.lit(BUCKETS_PER_SHARE * shares)).alias("_bucket")
+    counts = rows.groupBy(bucket).count()
+    needed = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * shares).alias("_salts")
+    # Fewer buckets than there are shares can hold more than one share, which bounds the broadcast.
+    hot_buckets = F.broadcast(materialize(counts.select("_bucket", needed).where(F.col("_salts") > 1)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+        marked = side.select("*", bucket).join(hot_buckets, "_bucket", "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
 
     # The salt comes from the row's content, so a task that runs again sends each row to the same place.
     salts = F.coalesce(F.col("_salts"), F.lit(1))

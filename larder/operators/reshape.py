@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,11 +35,14 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that should use the whole cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

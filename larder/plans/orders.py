@@ -87,23 +87,26 @@ def top_parts_by_spend(
 
 
 def segment_priority_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend by segment and priority, and the share of it in each customer's three priciest line items."""
-    groups = ["c_mktsegment", "o_orderpriority"]
-    orders = read_table(spark, data_dir, "orders").join(
-        read_table(spark, data_dir, "customer"), F.col("o_custkey") == F.col("c_custkey")
-    )
+    """Spend by segment and priority, and the share of it in each customer's three priciest line items.
+
+    Rows are reduced per order before they meet orders, and per customer before they meet customers, so no join
+    sees a huge order or customer.
+    """
     priced = read_table(spark, data_dir, "lineitem").where(is_finite("l_extendedprice"))
-    items = items_of_orders(priced, orders).select(*groups, "o_custkey", "l_extendedprice")
-    priciest = top_per_group(items, ["o_custkey", "o_orderpriority"], [F.desc("l_extendedprice")], 3)
-    price = money("l_extendedprice")
-    amounts = stack(
-        [items.select(*groups, price.alias("price")), priciest.select(*groups, "position", price.alias("top"))]
-    )
+    orders = read_table(spark, data_dir, "orders")
+    buyer, priciest_first = ["o_custkey", "o_orderpriority"], [F.desc("l_extendedprice")]
+
+    order_totals = priced.groupBy("l_orderkey").agg(F.sum(money("l_extendedprice")).alias("spent"))
+    totals = items_of_orders(order_totals, orders).groupBy(*buyer).agg(F.sum("spent").alias("spent"))
+    contenders = items_of_orders(top_per_group(priced, ["l_orderkey"], priciest_first, 3), orders)
+    top_three = top_per_group(contenders, buyer, priciest_first, 3).select(*buyer, money("l_extendedprice").alias("top"))
     return (
-        amounts.groupBy(*groups)
+        stack([totals, top_three])
+        .join(read_table(spark, data_dir, "customer"), F.col("o_custkey") == F.col("c_custkey"))
+        .groupBy("c_mktsegment", "o_orderpriority")
         .agg(
-            F.count_if(F.col("position") == 1).alias("customer_count"),
-            F.sum("price").cast("double").alias("total_spent"),
+            F.count("spent").alias("customer_count"),
+            F.sum("spent").cast("double").alias("total_spent"),
             F.sum("top").cast("double").alias("top_three_spent"),
         )
         .withColumn("top_three_share", F.try_divide("top_three_spent", "total_spent"))

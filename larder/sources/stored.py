@@ -152,13 +152,22 @@ class KeyedTable(VersionedTable):
 
     A batch writes only what it changes and readers take each key's newest row. Once ``compact_after``
     versions have piled up, the next one stores the whole table again. Null is a key like any other.
+
+    ``time_key`` names a key column that grows with time. Readers of recent keys then skip older files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        time_key: str | None = None,
+        compact_after: int = 32,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.time_key = time_key
         self.compact_after = compact_after
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -174,6 +183,8 @@ class KeyedTable(VersionedTable):
         compact = len(current) >= self.compact_after
         if compact:
             changes = self._newest(self._log(current).unionByName(changes))
+            if self.time_key:
+                changes = changes.orderBy(self.time_key, *self.key)
         self._publish(version, compact, changes.write.parquet)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -184,6 +195,9 @@ class KeyedTable(VersionedTable):
         """
         log = self._log(self._current(as_of))
         if matching is not None:
+            if self.time_key in matching.columns:
+                time = F.col(self.time_key)
+                log = log.where((time >= matching.agg(F.min(time)).scalar()) | time.isNull())
             wanted = matching.select(F.struct(*matching.columns).alias("_wanted")).distinct()
             log = log.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
         return self._newest(log).drop("_version", "_deleted")

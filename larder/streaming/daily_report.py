@@ -45,7 +45,7 @@ class DailyReportTables:
         self.spark = spark
         self.recipes = recipes
         self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSION_SCHEMA, ["session_id"])
-        self.counts = KeyedTable(spark, f"{folder}/recipe_counts", COUNT_SCHEMA, ["event_day", "recipe_id"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", COUNT_SCHEMA, ["event_day", "recipe_id"], "event_day")
         self.days = KeyedTable(spark, f"{folder}/days", DAY_SCHEMA, ["event_day"])
         self.report = KeyedTable(spark, f"{folder}/report", REPORT_SCHEMA, ["event_day"])
 

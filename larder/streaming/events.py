@@ -20,7 +20,7 @@ from larder.operators.events import (
 from larder.operators.ranking import top_per_group
 from larder.operators.reshape import stack
 from larder.operators.sequences import first_view_after, merge_visits, visit_fragments
-from larder.sources.stored import AppendTable, KeyedTable
+from larder.sources.stored import KeyedTable
 from larder.sources.tables import read_table
 from larder.streaming.job import MergingJob, StreamJob
 
@@ -91,13 +91,14 @@ class LiveSearchOutcomes(MergingJob):
     WITHIN_SECONDS = 5 * MINUTE
     SLOT = ["session_id", "slot"]
     SEARCH_KEY = [*SLOT, "event_id", "searched_at"]
+    VIEW_KEY = [*SLOT, "recipe_id", "viewed_at"]
     VIEW_SCHEMA = "session_id string, slot bigint, recipe_id string, viewed_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, job_dir: str | None = None):
         super().__init__(spark, job_dir)
         schema = f"{self.VIEW_SCHEMA}, event_id bigint, searched_at timestamp_ntz"
-        self.outcomes = KeyedTable(spark, f"{self.job_dir}/outcomes", schema, self.SEARCH_KEY)
-        self.views = AppendTable(spark, f"{self.job_dir}/views", self.VIEW_SCHEMA)
+        self.outcomes = KeyedTable(spark, f"{self.job_dir}/outcomes", schema, self.SEARCH_KEY, "slot")
+        self.views = KeyedTable(spark, f"{self.job_dir}/views", self.VIEW_SCHEMA, self.VIEW_KEY, "slot")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = rows_of_type(in_timeline(stream), SEARCH, VIEW)
@@ -106,12 +107,12 @@ class LiveSearchOutcomes(MergingJob):
     def absorb(self, batch: DataFrame, version: int) -> None:
         at = F.col("event_timestamp")
         views = batch.where(is_type(VIEW)).select(*self.SLOT, "recipe_id", at.alias("viewed_at")).dropna()
-        self.views.append(version, views.distinct())
+        self.views.merge(version, views.distinct())
 
         new_searches = batch.where(is_type(SEARCH)).select(*self.SLOT, "event_id", at.alias("searched_at"))
         before = self.outcomes.read(version - 1, self._slots(views, -1, 0))
         searches = new_searches.union(before.select(*self.SEARCH_KEY)).distinct()
-        in_reach = self.views.read().join(self._slots(batch, -1, 0, 1), self.SLOT, "left_semi")
+        in_reach = self.views.read(version, self._slots(batch, -1, 0, 1))
         after = first_view_after(searches, in_reach, self.WITHIN_SECONDS)
         self.outcomes.merge(version, after.withColumn("slot", period_number("searched_at", self.WITHIN_SECONDS)))
 
@@ -121,7 +122,7 @@ class LiveSearchOutcomes(MergingJob):
     @staticmethod
     def _slots(events: DataFrame, *steps: int) -> DataFrame:
         nearby = F.explode(F.array(*[F.col("slot") + step for step in steps]))
-        return events.select("session_id", nearby.alias("slot")).distinct()
+        return events.select("session_id", nearby.alias("slot"))
 
 
 class LiveRecipeLeaders(MergingJob):
@@ -139,7 +140,8 @@ class LiveRecipeLeaders(MergingJob):
         super().__init__(spark, job_dir)
         self.names = recipes.select("recipe_id", "recipe_name")
         self.n = n
-        self.leaders = KeyedTable(spark, f"{self.job_dir}/leaders", self.SCHEMA, ["window_start", "position"])
+        key = ["window_start", "position"]
+        self.leaders = KeyedTable(spark, f"{self.job_dir}/leaders", self.SCHEMA, key, "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = period_number("event_timestamp", self.STEP_SECONDS)

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.operators.lookups import BROADCAST_BYTES_SETTING
 from larder.sources.files import create_marker
 from larder.sources.tables import SCHEMAS
 
+NO_BROADCAST = {BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 

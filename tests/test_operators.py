@@ -12,7 +12,7 @@ from larder.operators.allocation import assign_with_capacity
 from larder.operators.cooccurrence import MAX_GIANTS, top_partners
 from larder.operators.extent import central_points, widest_spread
 from larder.operators.graph import connected_components, page_rank
-from larder.operators.lookups import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING, lookup_join
+from larder.operators.lookups import lookup_join
 from larder.operators.ranking import exact_median, with_running_total
 from larder.operators.spatial import nearest_sites, sites_within
 from larder.operators.spelling import close_spellings
@@ -21,10 +21,9 @@ from larder.operators.tag_sets import similar_partners
 from larder.sources.scratch import materialize
 from tests import brute_force
 from tests.brute_force import great_circle_km, rounded_km
-from tests.support import assert_rows, executed_plan, rows_of, settings
+from tests.support import NO_BROADCAST, assert_rows, executed_plan, rows_of, settings
 
 POINT = "struct<lon: double, lat: double>"
-NO_BROADCAST = {BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture
@@ -52,14 +51,14 @@ def scattered_points(rng, count):
 def test_salted_lookup_equals_a_plain_join(spark, frame, rng, how):
     rows = frame([(rng.choice(["hot", "hot", "a", "b", "lost", None]), n) for n in range(300)], "k string, n int")
     lookup = frame([("hot", 1), ("hot", 2), ("a", 3), ("b", None), ("spare", 4), (None, 5)], "k string, v int")
-    with settings(spark, {**NO_BROADCAST, ROWS_PER_SALT_SETTING: 20}):
+    with settings(spark, NO_BROADCAST):
         assert_rows(lookup_join(rows, lookup, "k", how), rows_of(rows.join(lookup, "k", how)))
 
 
 def test_salting_spreads_a_hot_key_over_tasks(spark):
     rows = spark.range(4000).withColumn("k", F.least(F.col("id"), F.lit(1)))
     lookup = spark.range(3).toDF("k")
-    with settings(spark, {**NO_BROADCAST, ROWS_PER_SALT_SETTING: 50, "spark.sql.adaptive.enabled": False}):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": False}):
         per_task = lookup_join(rows, lookup, "k").groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in per_task) < 1200
 

@@ -6,9 +6,8 @@ import importlib.util
 import pytest
 
 from larder.cli import find_jobs
-from larder.operators.lookups import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from larder.plans.publishing import REPORTS
-from tests.support import assert_matches_sql, executed_plan, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, executed_plan, settings
 
 JOBS = find_jobs()
 SORTED_JOBS = {
@@ -48,6 +47,5 @@ def test_main_reports_on_sample_tables(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["nearest_supplier", "recipe_recommendation", "duplicate_customer_groups"])
 def test_when_nothing_may_be_broadcast(spark, awkward_dir, name):
-    shuffle_all = {BROADCAST_BYTES_SETTING: -1, ROWS_PER_SALT_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, shuffle_all):
+    with settings(spark, NO_BROADCAST):
         check(spark, awkward_dir, name)

@@ -11,7 +11,6 @@ from larder.functions.numbers import as_column, whole_quotient
 
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import HOUR, period_number, period_start
 from larder.operators.events import session_spans
+from larder.operators.reshape import small_table
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def hourly_session_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = materialize(spans.groupBy(period_number("started_at", HOUR).alias("hour")).count())
     first_hour, last_hour = starts.agg(F.min("hour"), F.max("hour")).first()
     if last_hour is None:
-        return spark.createDataFrame([], "hour_start timestamp_ntz, actual_sessions bigint, forecast_sessions double")
+        return small_table(spark, "hour_start timestamp_ntz, actual_sessions bigint, forecast_sessions double")
     week_start = (last_hour // 24 - 6) * 24
 
     offset = F.col("hour") - week_start

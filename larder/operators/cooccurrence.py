@@ -27,7 +27,7 @@ def top_partners(members: DataFrame, k: int, tile_items: int = TILE_ITEMS) -> Da
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large = measure(sizes.where(F.col("size") > tile_items))
-    if large.size_bytes == 0:
+    if large.rows.isEmpty():
         whole_groups = fan_out(members, "group").groupBy("group").agg(F.collect_list("item").alias("items"))
         shared = _count_pairs(whole_groups.withColumn("partners", F.col("items")))
     else:

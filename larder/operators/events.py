@@ -77,14 +77,26 @@ def events_with_terms(log: DataFrame) -> DataFrame:
     return with_terms.groupBy(*EVENT_COLUMNS).agg(F.min("term").alias("term"))
 
 
-def session_totals(events: DataFrame) -> DataFrame:
-    """Each session's first and last timestamp and its numbers of searches and views."""
-    return events.groupBy("session_id").agg(
+def _session_aggregates() -> list[Column]:
+    return [
         F.min("event_timestamp").alias("min_event_timestamp"),
         F.max("event_timestamp").alias("max_event_timestamp"),
         F.count_if(is_type(SEARCH)).alias("searches"),
         F.count_if(is_type(VIEW)).alias("views"),
-    )
+    ]
+
+
+def _session_length() -> Column:
+    return seconds_crossed("min_event_timestamp", "max_event_timestamp")
+
+
+def _searches_per_view() -> Column:
+    return rounded_ratio(F.col("searches"), F.col("views"))
+
+
+def session_totals(events: DataFrame) -> DataFrame:
+    """Each session's first and last timestamp and its numbers of searches and views."""
+    return events.groupBy("session_id").agg(*_session_aggregates())
 
 
 def combine_session_totals(*parts: DataFrame) -> DataFrame:
@@ -107,8 +119,8 @@ def measure_sessions(totals: DataFrame) -> DataFrame:
         "session_id",
         "min_event_timestamp",
         "max_event_timestamp",
-        seconds_crossed("min_event_timestamp", "max_event_timestamp").alias("length_seconds"),
-        rounded_ratio(F.col("searches"), F.col("views")).alias("searches_per_recipe_view"),
+        _session_length().alias("length_seconds"),
+        _searches_per_view().alias("searches_per_recipe_view"),
     )
 
 
@@ -123,12 +135,8 @@ def session_spans(log: DataFrame) -> DataFrame:
 
 def daily_recipe_counts(events: DataFrame) -> DataFrame:
     """The number of events, of any type, that name each recipe on each day."""
-    # Events without a recipe are dropped after counting. A filter before it would be pushed into the scan,
-    # and a job that also needs the sessions would then parse the log twice.
-    counts = events.groupBy(day_of("event_timestamp").alias("event_day"), "recipe_id").agg(
-        F.count("recipe_id").alias("total_views")
-    )
-    return counts.where(F.col("total_views") > 0)
+    named = events.where(F.col("recipe_id").isNotNull()).withColumn("event_day", day_of("event_timestamp"))
+    return named.groupBy("event_day", "recipe_id").agg(F.count("*").alias("total_views"))
 
 
 def daily_winners(recipe_counts: DataFrame) -> DataFrame:
@@ -136,32 +144,39 @@ def daily_winners(recipe_counts: DataFrame) -> DataFrame:
     return first_per_group(recipe_counts, ["event_day"], [F.desc("total_views"), "recipe_id"])
 
 
-def daily_session_sums(sessions: DataFrame) -> DataFrame:
-    """What measured sessions contribute to the day on which they start, as sums that can be added up."""
-    return (
-        sessions.where(F.col("min_event_timestamp").isNotNull())
-        .groupBy(day_of("min_event_timestamp").alias("event_day"))
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count("session_id").alias("named_sessions"),
-            F.sum("length_seconds").alias("length_sum"),
-            F.count("searches_per_recipe_view").alias("rated_sessions"),
-            F.sum("searches_per_recipe_view").alias("ratio_sum"),
-        )
-    )
+def session_shares(weight: Column | int) -> dict[str, Column]:
+    """What a row of session totals adds to the sums of its day, times ``weight``. With -1 it is taken back."""
+    ratio = _searches_per_view()
+    shares = [F.lit(1), F.col("session_id").isNotNull(), _session_length(), ratio.isNotNull(), F.zeroifnull(ratio)]
+    return {name: share.cast("long") * weight for name, share in zip(DAY_SUMS, shares, strict=True)}
 
 
-def day_totals(session_sums: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row per day with its added-up session sums and its winning recipe."""
-    sums = [F.sum(name).alias(name) for name in DAY_SUMS]
-    winner = [F.max(name).alias(name) for name in ("recipe_id", "total_views")]
-    return stack([session_sums, winners]).groupBy("event_day").agg(*sums, *winner)
+def day_totals(contributions: DataFrame) -> DataFrame:
+    """One row per ``event_day``: its session shares added up, and the most counted of its recipe counts.
+
+    A row may hold shares, a count or both, so day totals can themselves be fed back in.
+    """
+    count = F.struct((-F.col("total_views")).alias("rank"), "recipe_id", "total_views")
+    winner = F.min(F.when(F.col("recipe_id").isNotNull(), count))
+    dated = contributions.where(F.col("event_day").isNotNull())
+    return dated.groupBy("event_day").agg(
+        *[F.sum(name).alias(name) for name in DAY_SUMS],
+        *[winner[name].alias(name) for name in ("recipe_id", "total_views")],
+    )
 
 
 def summarize_days(events: DataFrame) -> DataFrame:
-    """The day totals of distinct events. Sessions count on their first day, recipes on each event's own."""
-    sessions = measure_sessions(session_totals(events))
-    return day_totals(daily_session_sums(sessions), daily_winners(daily_recipe_counts(events)))
+    """The day totals of distinct events. Sessions count on their first day, recipes on each event's own.
+
+    Both groupings are made in one pass over the events.
+    """
+    groups = (
+        events.withColumn("day", day_of("event_timestamp"))
+        .groupingSets([["session_id"], ["day", "recipe_id"]], "session_id", "day", "recipe_id")
+        .agg(*_session_aggregates(), F.count("*").alias("total_views"), F.grouping("day").alias("is_session"))
+        .withColumn("event_day", day_of("min_event_timestamp"))
+    )
+    return day_totals(groups.withColumns(session_shares(F.col("is_session"))))
 
 
 def daily_report(totals: DataFrame, recipes: DataFrame) -> DataFrame:

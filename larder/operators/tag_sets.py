@@ -32,7 +32,7 @@ def best_overlaps(wishes: DataFrame, items: DataFrame, item_id: str, wish_size:
     """
     picks = [pick for size in range(1, wish_size + 1) for pick in combinations(range(wish_size), size)]
     subsets = F.array(*[F.array_compact(F.array(*[F.get("wish", index) for index in pick])) for pick in picks])
-    parts = wishes.select("wish", F.explode(F.array_distinct(subsets)).alias("subset"))
+    parts = fan_out(wishes, "wish").select("wish", F.explode(F.array_distinct(subsets)).alias("subset"))
     wanted = measure(parts.select("subset").distinct())
 
     level = items.select(item_id, F.array().cast("array<string>").alias("subset"), F.col("tags").alias("rest"))

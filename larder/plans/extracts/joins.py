@@ -80,8 +80,9 @@ def address_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def town_anchor_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geocoded point with addresses: how many, and its miles to Chicago and to Gary."""
-    points = geocoded_addresses(spark, data_dir).groupBy("city", "state", make_point("long", "lat").alias("geo_location"))
-    return with_anchor_distances(points.agg(F.count("*").alias("address_count")), read_table(spark, data_dir, "us_cities"))
+    addresses = geocoded_addresses(spark, data_dir).withColumn("geo_location", make_point("long", "lat"))
+    points = addresses.groupBy("city", "state", "geo_location").agg(F.count("*").alias("address_count"))
+    return with_anchor_distances(points, read_table(spark, data_dir, "us_cities"))
 
 
 def sessions_with_top_recipe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,9 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_session_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded mean length and search ratio of the sessions that begin on each day."""
     days = session_metrics(spark, data_dir).groupBy(day_of("min_event_timestamp").alias("event_day"))
-    return days.agg(F.avg("length_seconds").alias("mean_seconds"), F.avg("searches_per_recipe_view").alias("mean_ratio"))
+    return days.agg(
+        F.avg("length_seconds").alias("mean_seconds"), F.avg("searches_per_recipe_view").alias("mean_ratio")
+    )
 
 
 def example_recipe_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:

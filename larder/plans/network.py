@@ -8,6 +8,7 @@ from larder.operators.extent import central_points
 from larder.operators.graph import connected_components
 from larder.operators.lookups import lookup_join, measure
 from larder.operators.places import TOWN, address_towns
+from larder.operators.reshape import small_table
 from larder.operators.spatial import linked_patches, patch_of, sites_within
 from larder.plans.suppliers import read_delivery_map
 from larder.sources.scratch import materialize
@@ -77,7 +78,7 @@ def new_supplier_sites(spark: SparkSession, data_dir: str, picks: int = 10, radi
         left -= best.gain
         chosen.append((pick, best.city, best.state, best.gain, left))
         is_chosen |= (F.col("city") == best.city) & (F.col("state") == best.state)
-    return spark.createDataFrame(chosen, PICK_SCHEMA)
+    return small_table(spark, PICK_SCHEMA, chosen)
 
 
 def capacity_supplier_assignment(spark: SparkSession, data_dir: str, even_shares: int = 2) -> DataFrame:
@@ -85,7 +86,7 @@ def capacity_supplier_assignment(spark: SparkSession, data_dir: str, even_shares
     delivery = read_delivery_map(spark, data_dir)
     supplier_count = delivery.sites.select("supplier_id").distinct().count()
     if supplier_count == 0:
-        return spark.createDataFrame([], "customer_id bigint, supplier_id bigint, distance_km double")
+        return small_table(spark, "customer_id bigint, supplier_id bigint, distance_km double")
     customers = materialize(delivery.customer_points)
     capacity = -(-even_shares * customers.count() // supplier_count)
     return assign_with_capacity(customers, delivery.sites, capacity)

@@ -94,12 +94,13 @@ def segment_priority_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     priced = read_table(spark, data_dir, "lineitem").where(is_finite("l_extendedprice"))
     orders = read_table(spark, data_dir, "orders")
-    buyer, priciest_first = ["o_custkey", "o_orderpriority"], [F.desc("l_extendedprice")]
+    buyer = ["o_custkey", "o_orderpriority"]
+    price, priciest_first = money("l_extendedprice"), [F.desc("l_extendedprice")]
 
-    order_totals = priced.groupBy("l_orderkey").agg(F.sum(money("l_extendedprice")).alias("spent"))
+    order_totals = priced.groupBy("l_orderkey").agg(F.sum(price).alias("spent"))
     totals = items_of_orders(order_totals, orders).groupBy(*buyer).agg(F.sum("spent").alias("spent"))
     contenders = items_of_orders(top_per_group(priced, ["l_orderkey"], priciest_first, 3), orders)
-    top_three = top_per_group(contenders, buyer, priciest_first, 3).select(*buyer, money("l_extendedprice").alias("top"))
+    top_three = top_per_group(contenders, buyer, priciest_first, 3).select(*buyer, price.alias("top"))
     return (
         stack([totals, top_three])
         .join(read_table(spark, data_dir, "customer"), F.col("o_custkey") == F.col("c_custkey"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import title_case
 from larder.operators.lookups import lookup_join
-from larder.operators.reshape import use_all_cores
+from larder.operators.reshape import small_table, use_all_cores
 from larder.operators.tag_sets import best_overlaps
 from larder.operators.tags import (
     active_tag_sets,
@@ -116,7 +116,7 @@ def frequent_tag_sets(
     customers = tag_sets.count()
     needed = max(-(-customers // one_in), min_customers)
     if needed > customers:
-        return spark.createDataFrame([], "tag_set string, set_size int, customer_count bigint")
+        return small_table(spark, "tag_set string, set_size int, customer_count bigint")
     # FP-growth takes a share and rounds the count up; half a customer less keeps that safe from float error.
     miner = FPGrowth(
         itemsCol="tags",

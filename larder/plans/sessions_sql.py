@@ -34,7 +34,7 @@ DAILY_ROLLUP = f"""
 WITH days AS (
     SELECT min_event_timestamp::DATE AS event_day, count(*) AS sessions, count(session_id) AS named_sessions,
            sum(length_seconds)::BIGINT AS length_sum, count(searches_per_recipe_view) AS rated_sessions,
-           sum(searches_per_recipe_view)::BIGINT AS ratio_sum
+           coalesce(sum(searches_per_recipe_view), 0)::BIGINT AS ratio_sum
     FROM ({SESSION_METRICS})
     WHERE event_day IS NOT NULL
     GROUP BY event_day)

@@ -26,9 +26,8 @@ def as_files(spark: SparkSession, data_dir: str, name: str, copy_dir: str, count
         return table_path(data_dir, name), sorted(files)
     copy = SnapshotTable(spark, copy_dir, SCHEMAS[name])
     if copy.latest_version() < 0:
-        rows = table.count()
-        rows_per_file = -(-rows // count) if rows >= count * count else 1
-        copy.replace(table, rows_per_file=rows_per_file)
+        file_count = count * spark.sparkContext.defaultParallelism
+        copy.replace(table, rows_per_file=max(table.count() // file_count, 1))
     return copy.location(), sorted(copy.read().inputFiles())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.ranking import first_per_group
+from larder.operators.reshape import small_table
 from larder.sources.files import create_marker, list_names
 
 
@@ -58,7 +59,7 @@ class VersionedTable:
 
     def _scan(self, versions: Sequence[Version], schema: str) -> DataFrame:
         if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
 
 

@@ -11,11 +11,9 @@ from larder.operators.events import (
     combine_session_totals,
     daily_recipe_counts,
     daily_report,
-    daily_session_sums,
-    daily_winners,
     day_totals,
     distinct_events,
-    measure_sessions,
+    session_shares,
     session_totals,
 )
 from larder.operators.reshape import stack, use_all_cores
@@ -74,18 +72,13 @@ class DailyReportTables:
 
         Counts only rise, so a day's new winner is its old one or a recipe that was just counted.
         """
-        sessions = self.sessions.upserted(version)
-        added = daily_session_sums(measure_sessions(sessions))
-        removed = daily_session_sums(
-            measure_sessions(self.sessions.read(version - 1, sessions.select("session_id")))
-        ).withColumns({name: -F.col(name) for name in DAY_SUMS})
-        counts = self.counts.upserted(version)
+        new = self.sessions.upserted(version)
+        old = self.sessions.read(version - 1, new.select("session_id"))
+        moves = stack([new.withColumns(session_shares(1)), old.withColumns(session_shares(-1))])
+        changes = stack([moves.withColumn("event_day", day_of("min_event_timestamp")), self.counts.upserted(version)])
         before = self.days.read(version - 1)
-        after = day_totals(
-            stack([before.select(*added.columns), added, removed]),
-            daily_winners(stack([before.select(*counts.columns), counts])),
-        )
-        self.days.merge(version, after.select(*before.columns).exceptAll(before))
+        after = day_totals(stack([before, changes]))
+        self.days.merge(version, after.select(*before.columns).subtract(before))
 
 
 class LiveDailyReport(MergingJob):

@@ -45,7 +45,9 @@ class StreamJob(ABC):
     def replay(self, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
         """Backfill: stream the stored input table through the job in several batches, and read the result."""
         folder, files = as_files(self.spark, data_dir, self.source_table, f"{self.job_dir}/replay", batches)
-        stream = read_stream(self.spark, folder, self.source_table, max(len(files) // batches, 1))
+        # Rounding up spares a last batch of leftovers, but with few files it would give too few batches.
+        files_per_batch = -(-len(files) // batches) if len(files) >= batches**2 else max(len(files) // batches, 1)
+        stream = read_stream(self.spark, folder, self.source_table, files_per_batch)
         self.start(stream).awaitTermination()
         return self.read()
 

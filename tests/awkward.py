@@ -175,7 +175,8 @@ def _log(rng: random.Random, recipe_ids: list[str]) -> list[tuple]:
     rows += [(1, "timeless", None, '{"event":"search"}')]
     rows += [(2, "lost", datetime(2024, 3, 20), '{"event":"view_recipe","recipe_id":"gone"}')]
     rows += rng.choices(rows, k=100)
-    rows += [(*row[:3], row[3].replace("{", '{"retry":1,', 1)) for row in rng.sample(rows, 60) if '"event"' in str(row[3])]
+    retried = [row for row in rng.sample(rows, 60) if '"event"' in str(row[3])]
+    rows += [(*row[:3], row[3].replace("{", '{"retry":1,', 1)) for row in retried]
     rng.shuffle(rows)
     return rows
 

@@ -1,6 +1,7 @@
 """Helpers for writing small tables and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -50,6 +51,14 @@ def query(data_dir: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def sets_of(data_dir, sql) -> dict:
+    """Pairs of an owner and an item, as each owner's set."""
+    sets = defaultdict(set)
+    for owner, item in sorted(query(data_dir, sql)):
+        sets[owner].add(item)
+    return dict(sets)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as plain tuples, in its own order."""
     return [tuple(row) for row in frame.collect()]

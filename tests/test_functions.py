@@ -114,5 +114,6 @@ def test_strict_parsing_fails_on_invalid_json(evaluate, invalid):
 
 
 def test_strict_parsing_accepts_null_and_any_json_value(evaluate):
-    kinds = evaluate(payload.json_type(payload.parse_payload("s", strict=True)), "s string", [None, "null", "[]", "1.5"])
+    kind = payload.json_type(payload.parse_payload("s", strict=True))
+    kinds = evaluate(kind, "s string", [None, "null", "[]", "1.5"])
     assert kinds == [None, "null", "array", "number"]

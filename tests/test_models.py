@@ -12,19 +12,11 @@ from larder.models import conversion, embeddings, forecast, outliers, segments,
 from larder.plans.preferences_sql import ACTIVE_TAGS, TAGS_ON_RECIPES
 from larder.plans.recipes_sql import VIEWED_RECIPES
 from larder.plans.sessions_sql import DAILY_SESSION_REPORT, IN_TIMELINE, SEARCHES
-from tests.support import assert_matches_sql, assert_rows, query, rows_of
+from tests.support import assert_matches_sql, assert_rows, query, rows_of, sets_of
 
 KNOWN_CUSTOMER_TAGS = f"SELECT customer_id, tag FROM ({ACTIVE_TAGS}) JOIN customer_data USING (customer_id)"
 
 
-def sets_of(data_dir, sql) -> dict:
-    """Pairs of an owner and an item, as each owner's set."""
-    sets = defaultdict(set)
-    for owner, item in sorted(query(data_dir, sql)):
-        sets[owner].add(item)
-    return dict(sets)
-
-
 def hide_one(sets: dict) -> dict:
     """Take one random item from a fifth of the sets that have several, and return those items."""
     rng = random.Random(3)
@@ -87,7 +79,9 @@ def test_recipe_suggestions_recover_hidden_views(spark, medium_dir, tables):
 
 
 def test_suggestion_lists_are_as_full_as_they_can_be(spark, awkward_dir, tables):
-    check_suggestions(suggestions.preference_suggestions(spark, awkward_dir), sets_of(awkward_dir, KNOWN_CUSTOMER_TAGS), 3)
+    tag_sets = sets_of(awkward_dir, KNOWN_CUSTOMER_TAGS)
+    check_suggestions(suggestions.preference_suggestions(spark, awkward_dir), tag_sets, 3)
+
     recipe_ids = [f"r{number}" for number in range(5000)]
     sets = {"kiosk": set(recipe_ids[3:]), "a": {"r0"}, "b": {"r1"}, "c": {"r1", "r7"}}
     data = tables(recipe=[(key, None, None) for key in recipe_ids], website_activity=view_log(sets))
@@ -166,7 +160,8 @@ def test_conversion_model_on_awkward_rows_and_without_training(spark, awkward_di
 
 
 def test_forecast_beats_the_flat_mean(spark, medium_dir):
-    sql = f"SELECT date_trunc('hour', min(event_timestamp)) FROM website_activity WHERE {IN_TIMELINE} GROUP BY session_id"
+    sql = f"""SELECT date_trunc('hour', min(event_timestamp)) FROM website_activity
+              WHERE {IN_TIMELINE} GROUP BY session_id"""
     starts = Counter(row[0] for row in query(medium_dir, sql))
     week = [max(starts).replace(hour=0) + timedelta(days=-6, hours=hour) for hour in range(168)]
     found = sorted(rows_of(forecast.hourly_session_forecast(spark, medium_dir)))
@@ -220,6 +215,7 @@ def test_crawlers_and_kiosks_are_flagged_and_left_out_of_the_report(spark, table
 
     scored = outliers.unusual_sessions(spark, data).collect()
     assert len(scored) == 303
-    assert {row.session_id: row.reason for row in scored if row.is_unusual} == {"crawler": "fast_pace", "kiosk": "always_on"}
+    reasons = {row.session_id: row.reason for row in scored if row.is_unusual}
+    assert reasons == {"crawler": "fast_pace", "kiosk": "always_on"}
     only_people = tables(website_activity=people, recipe=recipe)
     assert_matches_sql(outliers.daily_human_session_report(spark, data), only_people, DAILY_SESSION_REPORT)

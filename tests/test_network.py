@@ -12,7 +12,7 @@ from larder.plans.preferences_sql import TAGS_ON_RECIPES
 from larder.plans.sessions_sql import TIMELINE
 from larder.plans.suppliers_sql import NEAREST_SUPPLIER, SUPPLIER_POINTS
 from tests import brute_force
-from tests.support import assert_rows, query, rows_of
+from tests.support import assert_rows, query, rows_of, sets_of
 
 
 def located(data_dir, owner, sql):
@@ -23,7 +23,8 @@ def located(data_dir, owner, sql):
 
 def test_delivery_zones(spark, awkward_dir):
     points = located(awkward_dir, "state, city", ELIGIBLE_CUSTOMERS)
-    zone_of = brute_force.components(pair for pair, km in brute_force.least_distances(points, points).items() if km <= 15)
+    hops = [pair for pair, km in brute_force.least_distances(points, points).items() if km <= 15]
+    zone_of = brute_force.components(hops)
     customers = defaultdict(set)
     for (state, city, customer_id), _ in located(awkward_dir, "state, city, customer_id", ELIGIBLE_CUSTOMERS):
         customers[zone_of[state, city]].add(customer_id)
@@ -95,7 +96,7 @@ def test_recipe_view_rank(spark, awkward_dir):
 
 
 def test_similar_recipes(spark, medium_dir):
-    tags = {key: set(tags) for key, tags in query(medium_dir, f"SELECT recipe_id, list(tag) FROM ({TAGS_ON_RECIPES}) GROUP BY ALL")}
+    tags = sets_of(medium_dir, TAGS_ON_RECIPES)
 
     def similarity(a, b):
         return len(tags[a] & tags[b]) / len(tags[a] | tags[b])

@@ -108,7 +108,8 @@ def test_a_stopped_refresh_is_completed_by_any_later_delivery(spark, awkward_dir
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     for number in range(4):
-        write_rows(tmp_path / f"website_activity.parquet/{number}.parquet", "website_activity", [(1, "s", at(number), None)])
+        path = tmp_path / f"website_activity.parquet/{number}.parquet"
+        write_rows(path, "website_activity", [(1, "s", at(number), None)])
     job = events.LiveSessionMetrics(spark, str(tmp_path / "job"))
     assert_rows(job.replay(str(tmp_path)), [("s", at(0), at(3), 180, None)])
     assert job.sessions.latest_version() == 3 and not (tmp_path / "job/replay").exists()

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.reshape import task_count
+from larder.session import task_count
 from larder.sources.scratch import materialize, stored_bytes
 
 BROADCAST_BYTES_SETTING = "spark.larder.broadcastBytes"

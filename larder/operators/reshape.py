@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.session import task_count
+
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A table of a few given rows, or of none. Sent as Arrow, it is part of the plan and needs no tasks."""
@@ -45,11 +47,6 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys)
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a shuffle that should use the whole cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 

@@ -77,7 +77,7 @@ def nearest_sites(points: DataFrame, keys: list[str], sites: DataFrame, site_id:
     contenders = sites.select(site_id, "site_point", place_at_point.alias("_place")).where(F.col("_place") <= k)
     entries = _entered_in_cells(contenders.withColumn("_level", every_level), reach, level)
 
-    # The farthest witness of any cube that holds the point bounds the search. Without one it covers the globe.
+    # The farthest witness of any cube around one of a group's points bounds its search; else the globe does.
     farthest = F.array_max(F.transform("_witnesses", lambda witness: chord_km("_at", witness)))
     radius = F.least(F.min(farthest) + ROUNDING_SLACK_KM, F.lit(FINEST_REACH_KM * 2**TOP_LEVEL - 1))
     bounded = (
@@ -88,6 +88,7 @@ def nearest_sites(points: DataFrame, keys: list[str], sites: DataFrame, site_id:
         .join(_witnesses(entries, site_id, k), "_cell", "left")
         .groupBy(*keys, "point")
         .agg(radius.alias("_radius"))
+        .withColumn("_radius", F.min("_radius").over(Window.partitionBy(*keys)))
     )
     wide_enough = F.greatest(F.ceil(F.log2(F.col("_radius") / FINEST_REACH_KM)), F.lit(0))
     candidates = (

@@ -28,14 +28,15 @@ def best_overlaps(wishes: DataFrame, items: DataFrame, item_id: str, wish_size:
     Ties go to the least id. Returns ``wish``, ``position``, the id and ``matched_count``.
 
     A best item is always among the first ``k`` items that hold the very tags it matches, so only those few
-    are kept per subset of a wish. An item's subsets are grown a tag at a time, while some wish has them.
+    are kept per tag set and per subset of a wish. Subsets are grown a tag at a time, while some wish has them.
     """
     picks = [pick for size in range(1, wish_size + 1) for pick in combinations(range(wish_size), size)]
     subsets = F.array(*[F.array_compact(F.array(*[F.get("wish", index) for index in pick])) for pick in picks])
     parts = fan_out(wishes, "wish").select("wish", F.explode(F.array_distinct(subsets)).alias("subset"))
     wanted = measure(parts.select("subset").distinct())
 
-    level = items.select(item_id, F.array().cast("array<string>").alias("subset"), F.col("tags").alias("rest"))
+    contenders = fan_out(top_per_group(items.select(item_id, "tags"), ["tags"], [item_id], k), item_id)
+    level = contenders.select(item_id, F.array().cast("array<string>").alias("subset"), F.col("tags").alias("rest"))
     levels = []
     for _ in range(wish_size):
         grown = level.select("*", F.posexplode_outer("rest").alias("index", "tag")).dropna(subset="tag")

@@ -83,7 +83,8 @@ def customer_anchor_distances(
     """The customers of seven towns who have active preferences: how many, and miles to Chicago and Gary."""
     listed = read_table(spark, data_dir, "us_cities")
     residents = customers_in_cities(spark, data_dir, towns)
-    counts = active_preference_count(spark, data_dir).join(residents, "customer_id", "left_semi")
+    resident_ids = residents.select("customer_id").distinct()
+    counts = active_preference_count(spark, data_dir).join(resident_ids, "customer_id", "left_semi")
     counted = lookup_join(residents, counts, "customer_id").select(*residents.columns, "food_pref_count")
     return with_anchor_distances(with_stored_location(counted, listed), listed, anchors)
 

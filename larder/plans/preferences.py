@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import title_case
 from larder.operators.lookups import lookup_join
-from larder.operators.reshape import small_table, use_all_cores
+from larder.operators.reshape import small_table
 from larder.operators.tag_sets import best_overlaps
 from larder.operators.tags import (
     active_tag_sets,
@@ -70,7 +70,7 @@ def best_matching_recipes(spark: SparkSession, data_dir: str, preferences: int =
     """For each customer, the three recipes that carry most of their first three active tags."""
     wish = F.slice("tags", 1, preferences).alias("wish")
     wishes = materialize(read_tag_sets(spark, data_dir, known_only=True).select("customer_id", wish))
-    recipes = with_tag_set(use_all_cores(read_table(spark, data_dir, "recipe"), "recipe_id"))
+    recipes = with_tag_set(read_table(spark, data_dir, "recipe"))
     best = best_overlaps(wishes.select("wish").distinct(), recipes, "recipe_id", preferences, n)
     return lookup_join(wishes, best, "wish").select("customer_id", "position", "recipe_id", "matched_count")
 

@@ -15,7 +15,8 @@ WINDOW in_session AS ({IN_SESSION_ORDER})
 
 SESSION_METRICS = f"""
 SELECT session_id, min(event_timestamp) AS min_event_timestamp, max(event_timestamp) AS max_event_timestamp,
-       (floor(epoch(max_event_timestamp)) - floor(epoch(min_event_timestamp)))::BIGINT AS length_seconds,
+       epoch(date_trunc('second', max_event_timestamp) - date_trunc('second', min_event_timestamp))::BIGINT
+           AS length_seconds,
        floor(count(*) FILTER (event_type = 'search') / nullif(count(*) FILTER (event_type = 'view_recipe'), 0)
              + 0.5)::BIGINT AS searches_per_recipe_view
 FROM ({CLEAN_EVENTS})

@@ -1,4 +1,4 @@
-"""Spark sessions with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for, and helpers for running work on them."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings; they affect speed only.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +31,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in one local process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution will not resize."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the SQL settings that the user has not set."""

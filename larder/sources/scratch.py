@@ -8,6 +8,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.session import is_single_machine
 from larder.sources.files import TemporaryFolder
 
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.split("[")[0] == "local":
+    if is_single_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
 

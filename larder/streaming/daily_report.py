@@ -122,7 +122,8 @@ class DailyReportRefresh:
     def _unseen(self, delivery: DataFrame) -> DataFrame:
         """The delivery's events that are not stored yet. Files hold few days, so other days are skipped."""
         day = day_of("event_timestamp")
-        days = delivery.agg(F.collect_set(day)).first()[0]
+        day_numbers = delivery.agg(F.collect_set(F.unix_date(day))).first()[0]
+        days = [F.date_from_unix_date(F.lit(number)) for number in day_numbers]
         seen = self.events.read().where(F.col("event_day").isin(days) | F.col("event_day").isNull())
         events = distinct_events(use_all_cores(delivery, "event_id", "session_id", "event_timestamp"))
         is_same = [events[column].eqNullSafe(seen[column]) for column in EVENT_COLUMNS]

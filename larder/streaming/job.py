@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from larder.session import default_settings
+from larder.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from larder.sources.deliveries import DELIVERIES, as_files, read_stream
 from larder.sources.scratch import materialize, release, scratch_folder
 
@@ -39,7 +39,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start, or resume, on a stream of the input's rows. By default the job stops once it has caught up."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.job_dir}/checkpoint")
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def replay(self, data_dir: str, batches: int = DELIVERIES) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Assigning customers to suppliers that have limited room."""
+"""Assigning customers to suppliers that have limited room.
+
+The working table has a row per customer: which ``choice`` on their list they have reached, that supplier and
+distance, and whether it has ``refused`` them. Lists are kept per ``home``, a set of points that customers share.
+"""
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.lookups import lookup_join, measure
+from larder.operators.lookups import Lookup, lookup_join, measure
 from larder.operators.ranking import with_running_total
 from larder.operators.spatial import nearest_sites
 from larder.sources.scratch import materialize, release
@@ -13,7 +17,7 @@ from larder.sources.scratch import materialize, release
 QUEUE_ROWS_PER_TASK = 1_000_000
 # Lists of near suppliers start at this length and grow by this factor for customers who run out.
 LIST_GROWTH = 8
-PASSES_PER_WRITE = 8
+CHAINED_PASSES = 8
 MAX_ID_RANGES = 2000
 
 
@@ -26,6 +30,7 @@ def assign_with_capacity(
     customer is free and whose supplier has room. As both sides rank by the same distance, that is the only
     stable assignment, and deferred acceptance finds it in parallel: everyone applies to their nearest
     supplier, suppliers keep their nearest applicants, and those turned away try their next, until nobody is.
+    That takes about as many passes as the largest town fills suppliers.
 
     Both inputs are read several times.
     """
@@ -33,58 +38,65 @@ def assign_with_capacity(
     if customer_count > capacity * sites.select("supplier_id").distinct().count():
         raise ValueError("The suppliers do not have room for all customers")
     homes = measure(customers.groupBy("points").agg(F.min("customer_id").alias("home")))
-    applicants = lookup_join(customers, homes, "points").select("customer_id", "home", F.lit(1).alias("choice"))
-    id_ranges = min(-(-customer_count // rows_per_task), MAX_ID_RANGES)
-    if id_ranges > 1:
-        applicants = _with_id_range(applicants, id_ranges)
+    options = measure(_nearest_options(homes.rows, sites, LIST_GROWTH))
+
+    standing = lookup_join(customers, homes, "points").selectExpr(
+        "customer_id", "home", "0 AS choice", "NULL AS supplier_id", "NULL AS distance_km", "true AS refused"
+    )
+    advance = _passes_over_whole_queues
+    if customer_count > rows_per_task:
+        standing = _with_id_range(standing, min(customer_count // rows_per_task + 1, MAX_ID_RANGES))
+        advance = _pass_over_split_queues
 
-    options, stored = measure(_nearest_options(homes.rows, sites, LIST_GROWTH)), applicants
     while True:
-        # A queue that is split over tasks is read twice, so such passes cannot be chained in one plan.
-        for _ in range(1 if id_ranges > 1 else PASSES_PER_WRITE):
-            applications = lookup_join(applicants, options, ["home", "choice"], "left")
-            answers = _answer(applications, capacity)
-            applicants = _next_choices(answers)
-        stored, previous = materialize(answers), stored
+        previous, standing = standing, materialize(advance(standing, options, capacity))
         release(previous)
-        out_of_options = F.max(F.when(F.col("supplier_id").isNull(), F.col("choice") - 1))
-        refused, exhausted_depth = stored.agg(F.count_if("refused"), out_of_options).first()
-        if not refused and not exhausted_depth:
-            return stored.select("customer_id", "supplier_id", "distance_km")
-        applicants = _next_choices(stored)
-        if exhausted_depth:
-            depth = LIST_GROWTH * exhausted_depth
-            running_out = applicants.where(F.col("choice") > LIST_GROWTH // 2).select("home").distinct()
-            longer = _nearest_options(homes.rows.join(running_out, "home", "left_semi"), sites, depth)
+        list_run_out = F.max(F.when(F.col("supplier_id").isNull(), F.col("choice") - 1))
+        refused, length_run_out = standing.agg(F.count_if("refused"), list_run_out).first()
+        if length_run_out:
+            running_low = standing.where(F.col("choice") > LIST_GROWTH // 2).select("home").distinct()
+            needy_homes = homes.rows.join(running_low, "home", "left_semi")
+            longer = _nearest_options(needy_homes, sites, LIST_GROWTH * length_run_out)
             options = measure(options.rows.unionByName(longer).distinct())
+        elif not refused:
+            return standing.select("customer_id", "supplier_id", "distance_km")
 
 
-def _with_id_range(applicants: DataFrame, ranges: int) -> DataFrame:
+def _nearest_options(homes: DataFrame, sites: DataFrame, length: int) -> DataFrame:
+    points = homes.select("home", F.explode("points").alias("point"))
+    return nearest_sites(points, ["home"], sites, "supplier_id", length)
+
+
+def _with_id_range(standing: DataFrame, ranges: int) -> DataFrame:
     """Add ``id_range``, which rises with the customer id and holds about equally many customers per value."""
     splitter = QuantileDiscretizer(
         inputCol="customer_id", outputCol="id_range", numBuckets=ranges, relativeError=0.25 / ranges
     )
-    return splitter.fit(applicants).transform(applicants).withMetadata("id_range", {})
+    return splitter.fit(standing).transform(standing).withMetadata("id_range", {})
 
 
-def _nearest_options(homes: DataFrame, sites: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` nearest suppliers of each home, a set of points that some customers have in common."""
-    points = homes.select("home", F.explode("points").alias("point"))
-    return nearest_sites(points, ["home"], sites, "supplier_id", depth)
+def _applications(standing: DataFrame, options: Lookup) -> DataFrame:
+    """Move the refused on to their next choice. Those at the end of their list wait, with a null supplier."""
+    moved_on = standing.withColumn("choice", F.col("choice") + F.col("refused").cast("int"))
+    return lookup_join(moved_on.drop("supplier_id", "distance_km"), options, ["home", "choice"], "left")
+
+
+def _with_answers(applications: DataFrame, place_in_queue: Column, capacity: int) -> DataFrame:
+    return applications.withColumn("refused", F.col("supplier_id").isNotNull() & (place_in_queue > capacity))
 
 
-def _answer(applications: DataFrame, capacity: int) -> DataFrame:
-    """Mark as ``refused`` the applications that stand beyond the capacity in their supplier's queue."""
-    if "id_range" in applications.columns:
-        band = F.struct("distance_km", "id_range")
-        queued = with_running_total(applications, ["supplier_id"], band, ["customer_id"], F.lit(1))
-    else:
-        queue = Window.partitionBy("supplier_id").orderBy("distance_km", "customer_id")
-        queued = applications.withColumn("running_total", F.row_number().over(queue))
-    refused = F.col("supplier_id").isNotNull() & (F.col("running_total") > capacity)
-    return queued.select(*applications.columns, refused.alias("refused"))
+def _passes_over_whole_queues(standing: DataFrame, options: Lookup, capacity: int) -> DataFrame:
+    """Several passes in one plan, for so few customers that any queue fits into a task."""
+    place = F.row_number().over(Window.partitionBy("supplier_id").orderBy("distance_km", "customer_id"))
+    for _ in range(CHAINED_PASSES):
+        standing = _with_answers(_applications(standing, options), place, capacity)
+    return standing
 
 
-def _next_choices(answers: DataFrame) -> DataFrame:
-    moved_on = answers.withColumn("choice", F.col("choice") + F.col("refused").cast("int"))
-    return moved_on.drop("supplier_id", "distance_km", "refused")
+def _pass_over_split_queues(standing: DataFrame, options: Lookup, capacity: int) -> DataFrame:
+    """One pass in which each queue is numbered by many tasks, split by distance and by range of ids."""
+    is_held = F.col("supplier_id").isNotNull() & ~F.col("refused")
+    applications = _applications(standing.where(~is_held), options).unionByName(standing.where(is_held))
+    band = F.struct("distance_km", "id_range")
+    queued = with_running_total(applications, ["supplier_id"], band, ["customer_id"], F.lit(1))
+    return _with_answers(queued, F.col("running_total"), capacity).select(*standing.columns)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.lookups import Lookup, lookup_join, measure
-from larder.operators.reshape import stack
+from larder.operators.reshape import small_table, stack
 from larder.sources.scratch import materialize, release
 
 PAGE_RANK_PASSES_PER_WRITE = 5
+# The number of PageRank's extra node, and the size of a node's number together with one value.
 _BASE = -1
+_BYTES_PER_NODE = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -68,25 +70,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return nodes.select("node", F.lit(0.0).alias("score"))
     flows = _flows(numbered, edges, node_count, damping)
 
-    amounts = nodes.sparkSession.range(_BASE, _BASE + 1).toDF("source").withColumn("amount", F.lit(1 / node_count))
+    amounts = stored = small_table(nodes.sparkSession, "source bigint, amount double", [(_BASE, 1 / node_count)])
     for done in range(1, iterations + 1):
-        sent = lookup_join(flows, Lookup(amounts, 16 * (node_count + 1)), "source")
+        sent = lookup_join(flows, Lookup(amounts, _BYTES_PER_NODE * (node_count + 1)), "source")
         amounts = sent.groupBy("target").agg(F.sum(F.col("amount") * F.col("share"))).toDF("source", "amount")
         if done % PAGE_RANK_PASSES_PER_WRITE == 0 or done == iterations:
             amounts = materialize(amounts)
+            release(stored)
+            stored = amounts
     base = amounts.where(F.col("source") == _BASE).select("amount").scalar()
     return numbered.join(amounts, "source", "left").select("node", (F.zeroifnull("amount") + base).alias("score"))
 
 
 def _flows(numbered: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
     """The ``share`` of each numbered ``source``'s amount that a pass moves to ``target``, the base included."""
-    edges = materialize(
-        materialize(edges.select("source", "target", "weight").toDF("from", "to", "weight"))
-        .join(numbered.toDF("from", "source"), "from")
-        .join(numbered.toDF("to", "target"), "to")
-        .drop("from", "to")
-    )
-    outflow = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), 16 * node_count)
+    named = materialize(edges.select("source", "target", "weight").toDF("from", "to", "weight"))
+    sources, targets = numbered.toDF("from", "source"), numbered.toDF("to", "target")
+    edges = materialize(named.join(sources, "from").join(targets, "to").drop("from", "to"))
+    outflow = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), _BYTES_PER_NODE * node_count)
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     along_edges = lookup_join(edges, outflow, "source").select("source", "target", share)
     spread_evenly = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping) / node_count

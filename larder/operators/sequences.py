@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import MINUTE, day_of, period_number, seconds
 from larder.operators.events import SAVE, SEARCH, VIEW, is_type
+from larder.operators.reshape import stack
 
 # Slices divide a day evenly, so none spans midnight.
 SLICE_SECONDS = 5 * MINUTE
@@ -157,18 +158,15 @@ def first_view_after(searches: DataFrame, views: DataFrame, within_seconds: int)
 
     Searches have ``session_id``, ``event_id`` and ``searched_at``; views have ``session_id``, ``viewed_at``
     and ``recipe_id``. This as-of join never pairs a search with all views in range. Both are sorted together
-    in slices as long as the limit, and each slice also sees the first view of the next.
+    in slices as long as the limit, with each view also entered in the slice before its own.
     """
-    view = F.struct("viewed_at", "recipe_id")
+    view_slice = period_number("viewed_at", within_seconds)
     sliced_views = views.select(
-        "session_id", period_number("viewed_at", within_seconds).alias("_slice"), view.alias("view")
-    )
-    lookahead = sliced_views.groupBy("session_id", (F.col("_slice") - 1).alias("_slice")).agg(
-        F.min("view").alias("view")
-    )
-    timeline = searches.withColumn("_slice", period_number("searched_at", within_seconds)).unionByName(
-        sliced_views.unionByName(lookahead), allowMissingColumns=True
+        "session_id",
+        F.explode(F.array(view_slice, view_slice - 1)).alias("_slice"),
+        F.struct("viewed_at", "recipe_id").alias("view"),
     )
+    timeline = stack([searches.withColumn("_slice", period_number("searched_at", within_seconds)), sliced_views])
     # Going back in time, a search comes before views of the same instant and so does not see them.
     later_rows = (
         Window.partitionBy(*_SLICE)

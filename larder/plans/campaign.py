@@ -113,3 +113,10 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sized = lookup_join(grouped, sizes, "group_id", "left").fillna({"group_size": 1})
     return sized.select("customer_id", "group_id", "group_size")
+
+
+def campaign_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign with one email per person: to their account with the least id among those it can reach."""
+    reachable = recipe_recommendation(spark, data_dir, by_email=False).where(F.col("email").contains("@"))
+    grouped = reachable.join(duplicate_customer_groups(spark, data_dir), "customer_id")
+    return first_per_group(grouped, ["group_id"], ["customer_id"])

@@ -43,3 +43,10 @@ reachable AS (
     FROM reachable JOIN identities AS a ON a.customer_id = other_id JOIN identities AS b USING (who))
 SELECT customer_id, min(other_id) AS group_id, count(*) AS group_size FROM reachable GROUP BY customer_id
 """
+
+CAMPAIGN_PER_PERSON = f"""
+SELECT DISTINCT ON (group_id) *
+FROM ({RECIPE_RECOMMENDATION}) JOIN ({DUPLICATE_CUSTOMER_GROUPS}) USING (customer_id)
+WHERE contains(email, '@')
+ORDER BY customer_id
+"""

@@ -141,6 +141,20 @@ def _addresses_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
     return towns.agg(F.count("*").alias("address_count"))
 
 
+def unmatched_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suppliers that geocoding drops, with the reason and the number of addresses in their own town."""
+    listed = read_table(spark, data_dir, "us_cities").select(*forgiving_town("city_name", "state_abbr")).distinct()
+    reason = F.when(is_complete_town(), F.coalesce("if_listed", F.lit("unknown_town"))).otherwise("incomplete")
+    return (
+        read_table(spark, data_dir, "supplier_info")
+        .join(supplier_geocode(spark, data_dir), "supplier_id", "left_anti")
+        .select("supplier_id", *forgiving_town("supplier_city", "supplier_state"))
+        .join(listed.withColumn("if_listed", F.lit("formatting")), TOWN, "left")
+        .join(_addresses_per_town(spark, data_dir), TOWN, "left")
+        .select("supplier_id", *TOWN, reason.alias("reason"), F.zeroifnull("address_count").alias("address_count"))
+    )
+
+
 def ambiguous_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towns listed at several points, how far apart those lie and how many addresses are affected."""
     listed = read_table(spark, data_dir, "us_cities")

@@ -116,6 +116,21 @@ FROM (
 WHERE customer_id NOT IN (SELECT customer_id FROM ({ELIGIBLE_CUSTOMERS}))
 """
 
+UNMATCHED_SUPPLIERS = f"""
+WITH dropped AS (
+    SELECT supplier_id, upper(trim(supplier_city, ' ')) AS city, upper(trim(supplier_state, ' ')) AS state
+    FROM supplier_info ANTI JOIN ({SUPPLIER_GEOCODE}) USING (supplier_id))
+SELECT dropped.*,
+       CASE WHEN coalesce(city, '') = '' OR coalesce(state, '') = '' THEN 'incomplete'
+            WHEN listed.city IS NOT NULL THEN 'formatting'
+            ELSE 'unknown_town' END AS reason,
+       count(typed.city) AS address_count
+FROM dropped
+LEFT JOIN (SELECT DISTINCT city, state FROM ({LISTED_TOWNS})) AS listed USING (city, state)
+LEFT JOIN ({TYPED_TOWNS}) AS typed USING (city, state)
+GROUP BY ALL
+"""
+
 AMBIGUOUS_PLACES = f"""
 WITH points AS (SELECT DISTINCT * FROM ({LISTED_TOWNS}) WHERE isfinite(lat) AND isfinite(long)),
 towns AS (

@@ -58,6 +58,22 @@ def daily_session_report(spark: SparkSession, data_dir: str, strict: bool = Fals
     return report.orderBy(F.desc("event_day"))
 
 
+def daily_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with events that the daily report leaves out, with the reason and the sessions lost."""
+    known = read_table(spark, data_dir, "recipe").select("recipe_id", F.lit(True).alias("is_known"))
+    reason = (
+        F.when(F.col("sessions") == 0, "no_session_start")
+        .when(F.col("recipe_id").isNull(), "no_recipe_event")
+        .when(F.col("is_known").isNull(), "unknown_top_recipe")
+    )
+    days = summarize_days(clean_events(spark, data_dir))
+    return (
+        days.join(known, "recipe_id", "left")
+        .select("event_day", reason.alias("reason"), F.col("named_sessions").alias("lost_sessions"), "recipe_id")
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def searches_before_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, how many searches visitors make between one recipe view and the next."""
     events = rows_of_type(in_timeline(read_log(spark, data_dir)), SEARCH, VIEW).distinct()

@@ -54,6 +54,18 @@ FROM days JOIN ({DAILY_TOP_RECIPE}) USING (event_day) JOIN recipe USING (recipe_
 ORDER BY days.event_day DESC
 """
 
+DAILY_REPORT_GAPS = f"""
+SELECT event_day,
+       CASE WHEN sessions IS NULL THEN 'no_session_start'
+            WHEN winner.recipe_id IS NULL THEN 'no_recipe_event'
+            ELSE 'unknown_top_recipe' END AS reason,
+       coalesce(named_sessions, 0) AS lost_sessions, winner.recipe_id
+FROM (SELECT DISTINCT event_timestamp::DATE AS event_day FROM website_activity WHERE event_day IS NOT NULL)
+ANTI JOIN ({DAILY_SESSION_REPORT}) USING (event_day)
+LEFT JOIN ({DAILY_ROLLUP}) USING (event_day)
+LEFT JOIN ({DAILY_TOP_RECIPE}) AS winner USING (event_day)
+"""
+
 SEARCHES_BEFORE_VIEW = f"""
 WITH counted AS (
     SELECT *, count(*) FILTER (event_type = 'search') OVER (PARTITION BY session_id ORDER BY step) AS so_far

@@ -52,6 +52,13 @@ class VersionedTable:
         start = max((index for index, version in enumerate(versions) if version.is_whole), default=0)
         return versions[start:]
 
+    def _is_stored(self, number: int) -> bool:
+        """Whether the write is a repeat of the newest one. Only a writer that lost its place goes further back."""
+        latest = self.latest_version()
+        if number < latest:
+            raise ValueError(f"{self.path} is at version {latest} and cannot take version {number}")
+        return number == latest
+
     def _publish(self, number: int, is_whole: bool, write: Callable[[str], None]) -> None:
         name = f"{number:012d}-{'whole' if is_whole else 'changes'}-{uuid.uuid4().hex[:12]}"
         write(f"{self.path}/{name}")
@@ -135,8 +142,8 @@ class AppendTable(VersionedTable):
     """A table that grows by numbered batches of rows."""
 
     def append(self, version: int, rows: DataFrame) -> None:
-        """Add a batch. A version that is already stored is left as it is."""
-        if version > self.latest_version():
+        """Add a batch. Repeating the newest version changes nothing."""
+        if not self._is_stored(version):
             self._publish(version, False, rows.write.parquet)
 
     def read(self) -> DataFrame:
@@ -172,15 +179,15 @@ class KeyedTable(VersionedTable):
         self.compact_after = compact_after
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Apply a batch. A key in both inputs is upserted; a version already stored is left as it is."""
-        current = self._current()
-        if current and version <= current[-1].number:
+        """Apply a batch. A key in both inputs is upserted; repeating the newest version changes nothing."""
+        if self._is_stored(version):
             return
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             tombstones = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
+        current = self._current()
         compact = len(current) >= self.compact_after
         if compact:
             changes = self._newest(self._log(current).unionByName(changes))

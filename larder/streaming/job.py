@@ -43,7 +43,10 @@ class StreamJob(ABC):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def replay(self, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
-        """Backfill: stream the stored input table through the job in several batches, and read the result."""
+        """Backfill: stream the stored input table through the job in several batches, and read the result.
+
+        Calling this again resumes the same backfill. To take in rows that arrive later, use ``start``.
+        """
         folder, files = as_files(self.spark, data_dir, self.source_table, f"{self.job_dir}/replay", batches)
         # Rounding up spares a last batch of leftovers, but with few files it would give too few batches.
         files_per_batch = -(-len(files) // batches) if len(files) >= batches**2 else max(len(files) // batches, 1)

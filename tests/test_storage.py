@@ -56,6 +56,8 @@ def test_keyed_table_merges_replays_and_compacts(spark, tmp_path):
     table.merge(0, rows(("a", 1), ("b", 1), (None, 1)))
     table.merge(1, rows(("a", 2), (None, 2)), deletes=rows(("a", 0), ("b", 0)))
     table.merge(1, rows(("replayed", 9)))
+    with pytest.raises(ValueError, match="at version 1"):
+        table.merge(0, rows(("from a lost checkpoint", 9)))
     assert_rows(table.read(), [("a", 2), (None, 2)])
     assert_rows(table.read(0, matching=rows(("b", 0), (None, 0)).select("k")), [("b", 1), (None, 1)])
 
@@ -68,6 +70,15 @@ def test_keyed_table_merges_replays_and_compacts(spark, tmp_path):
     assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
 
 
+def test_keyed_table_finds_recent_and_null_times(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "day int, v int", ["day"], time_key="day", compact_after=1)
+    for version in range(2):
+        table.merge(version, spark.createDataFrame([(day, version) for day in (1, 2 + version, None)], table.schema))
+    wanted = spark.createDataFrame([(2,), (3,), (None,)], "day int")
+    assert_rows(table.read(matching=wanted), [(2, 0), (3, 1), (None, 1)])
+    assert_rows(table.read(matching=wanted.where("day IS NULL")), [(None, 1)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_released(spark, small_dir):
     stored = materialize(spark.range(5))
     file = Path(stored.inputFiles()[0].removeprefix("file://"))

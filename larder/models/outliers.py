@@ -27,7 +27,8 @@ def score_sessions(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataF
     log scale. Quantiles set that scale, so the sessions sought cannot shift it, however extreme they are.
     """
     sessions = materialize(_measure(events.where(F.col("session_id").isNotNull())))
-    norms = sessions.agg(*[F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(name) for name in REASONS]).first()
+    quantiles = [F.percentile_approx(F.log1p(name), [0.5, 0.9], accuracy=1000).alias(name) for name in REASONS]
+    norms = sessions.agg(*quantiles).first()
     deviations = []
     for name, reason in REASONS.items():
         median, decile = norms[name] or (0.0, 0.0)

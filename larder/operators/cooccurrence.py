@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.lookups import Lookup, lookup_join, measure
 from larder.operators.ranking import top_per_group
-from larder.operators.reshape import fan_out
+from larder.operators.reshape import fan_out, stack
 
 # No task pairs more than about this many items of a group with as many others.
 TILE_ITEMS = 256
@@ -91,6 +91,7 @@ def _best_by_giants(masks: DataFrame, k: int) -> DataFrame:
 
     Only the first ``k`` items of any mask can be among them. From a mask's largest giant even less is needed,
     its first ``k`` items in all, because items that share more than this giant are found through the others.
+    Giants are numbered from the largest, so a mask's largest is its lowest bit.
     """
     each_bit = F.explode(F.expr(f"filter(sequence(0, {MAX_GIANTS - 1}), bit -> getbit(mask, bit) = 1)"))
     offers = (
@@ -99,10 +100,12 @@ def _best_by_giants(masks: DataFrame, k: int) -> DataFrame:
         .select("partner", "partner_mask", each_bit.alias("bit"))
     )
     first_offers = top_per_group(offers, ["bit"], ["partner"], k).drop("position")
-    wants = fan_out(masks.select("mask").distinct(), "mask").withColumn("bit", each_bit)
-    is_largest = F.expr("(mask & -mask) = (1L << bit)")
-    candidates = wants.where(is_largest).join(first_offers, "bit").unionByName(
-        wants.where(~is_largest).join(offers, "bit")
+    by_role = stack([first_offers.withColumn("is_largest", F.lit(True)), offers.withColumn("is_largest", F.lit(False))])
+    wants = (
+        fan_out(masks.select("mask").distinct(), "mask")
+        .withColumn("bit", each_bit)
+        .withColumn("is_largest", F.expr("(mask & -mask) = (1L << bit)"))
     )
+    candidates = lookup_join(wants, by_role, ["bit", "is_largest"])
     scored = candidates.selectExpr("mask", "partner", "bigint(bit_count(mask & partner_mask)) AS shared")
     return top_per_group(scored.distinct(), ["mask"], [F.desc("shared"), "partner"], k).drop("position")

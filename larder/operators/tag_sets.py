@@ -81,7 +81,7 @@ def _near_partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.transform("tags", lambda tag: F.xxhash64(tag)).alias("hashes"),
     )
     cores = _core_keys(hashed.where(F.col("size") <= longest_exact), threshold)
-    bands = _band_keys(hashed.where(F.col("size") >= math.ceil((longest_exact + 1) * threshold)))
+    bands = materialize(_band_keys(hashed.where(F.col("size") >= math.ceil((longest_exact + 1) * threshold))))
 
     # Of all sets around one core the smallest is everybody's best partner, so two per key lose nothing.
     union_size = F.col("size") + F.col("partner_size") - F.col("core_size")
@@ -90,8 +90,8 @@ def _near_partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
     found = materialize(_best_verified(candidates, sets, threshold))
 
     # That also settles crowds of similar long sets. The long sets still alone try everyone in their bands.
-    alone = bands.where("seeks").join(found, "id", "left_anti")
-    band_mates = alone.join(bands.select("key", F.col("id").alias("partner")), "key")
+    alone = fan_out(bands.where("seeks"), "id").join(found, "id", "left_anti")
+    band_mates = lookup_join(alone, bands.select("key", F.col("id").alias("partner")), "key")
     return found.unionByName(_best_verified(band_mates, sets, threshold))
 
 

@@ -9,7 +9,7 @@ from larder.functions.numbers import distinct_sketch
 from larder.functions.payload import may_mention
 from larder.functions.text import upper_trimmed
 from larder.operators.events import parse_log, session_spans
-from larder.operators.reshape import stack
+from larder.operators.reshape import small_table, stack
 from larder.operators.summaries import frequent_values
 from larder.plans.event_log import read_log
 from larder.sources.tables import read_table
@@ -33,6 +33,7 @@ SHOP_TABLES = (
     "recipe",
     "website_activity",
 )
+SKETCH_MERGE_GROUPS = 512
 
 
 def _log_with_recipe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,52 +68,70 @@ def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(audit(*foreign_key) for foreign_key in FOREIGN_KEYS).fillna(0)
 
 
-def _column_profile(field: StructField) -> Column:
+def _merge_group() -> Column:
+    """Sketches are merged in two steps, so that no task receives one from every split of a huge table."""
+    return F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGE_GROUPS)).alias("merge_group")
+
+
+def _estimate(sketches: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
+
+
+def _column_summary(field: StructField) -> Column:
     value = F.col(field.name)
     is_text = isinstance(field.dataType, StringType)
     is_padded = value.startswith(" ") | value.endswith(" ") if is_text else F.lit(False)
-    normalized = upper_trimmed(value) if is_text else value
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count_if(value.isNull()).alias("null_count"),
         F.count_if(is_padded).alias("padded_count"),
-        F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_values"),
-        F.hll_sketch_estimate(distinct_sketch(normalized)).alias("distinct_normalized"),
+        distinct_sketch(value).alias("distinct_values"),
+        distinct_sketch(upper_trimmed(value) if is_text else value).alias("distinct_normalized"),
     )
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, padding and estimated distinct values of every text and integer column, in one pass per table."""
-
-    def profile(name: str) -> DataFrame:
+    summaries, columns = [], []
+    for name in SHOP_TABLES:
         table = read_table(spark, data_dir, name)
         fields = [field for field in table.schema if isinstance(field.dataType, (StringType, IntegralType))]
-        profiles = table.agg(F.array(*map(_column_profile, fields)).alias("columns"))
-        return profiles.select(F.lit(name).alias("table_name"), F.inline("columns"))
-
-    return stack(map(profile, SHOP_TABLES))
+        partial = table.groupBy(_merge_group()).agg(F.array(*map(_column_summary, fields)).alias("columns"))
+        summaries.append(partial.select(F.lit(name).alias("table_name"), F.inline("columns")))
+        columns += [(name, field.name) for field in fields]
+    # The bare names make sure that the columns of an empty table are reported too.
+    return (
+        stack([*summaries, small_table(spark, "table_name string, column_name string", columns)])
+        .groupBy("table_name", "column_name")
+        .agg(
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "null_count", "padded_count")],
+            *[_estimate(name).alias(name) for name in ("distinct_values", "distinct_normalized")],
+        )
+    )
 
 
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each day's distinct sessions and recipes, and of the past week's distinct sessions.
 
-    The log is sketched once per day, and weeks are merged from the days' sketches.
+    The log is sketched once, by day, and weeks are merged from the days' sketches.
     """
     is_same_day = F.col("age") == 0
     return (
         _log_with_recipe_ids(spark, data_dir)
         .where(F.col("event_timestamp").isNotNull())
-        .groupBy(day_of("event_timestamp").alias("day"))
-        .agg(distinct_sketch("session_id").alias("visitors"), distinct_sketch("recipe_id").alias("dishes"))
+        .groupBy(day_of("event_timestamp").alias("day"), _merge_group())
+        .agg(distinct_sketch("session_id").alias("session_ids"), distinct_sketch("recipe_id").alias("recipe_ids"))
         .withColumn("age", F.explode(F.lit(list(range(7)))))
         .groupBy(F.date_add("day", "age").alias("event_day"))
         .agg(
-            F.max(F.when(is_same_day, F.hll_sketch_estimate("visitors"))).alias("sessions"),
-            F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("sessions_7d"),
-            F.max(F.when(is_same_day, F.hll_sketch_estimate("dishes"))).alias("recipes"),
+            _estimate(F.when(is_same_day, F.col("session_ids"))).alias("sessions"),
+            _estimate("session_ids").alias("sessions_7d"),
+            _estimate(F.when(is_same_day, F.col("recipe_ids"))).alias("recipes"),
+            F.bool_or(is_same_day).alias("has_rows"),
         )
-        .where(F.col("sessions").isNotNull())
+        .where("has_rows")
+        .drop("has_rows")
     )
 
 

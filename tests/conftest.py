@@ -10,13 +10,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, to show that no result depends on the session's time zone.
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
+            # On tables this small, the JVM's optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

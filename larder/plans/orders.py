@@ -75,7 +75,8 @@ def top_parts_by_spend(
         .agg(
             F.sum(money("l_extendedprice")).alias("spent"),
             F.sum("l_quantity").alias("quantity"),
-            F.count_distinct("l_orderkey").alias("order_count"),
+            # Counting the key itself would reuse the join's partitions, and Spark could not split a huge order.
+            F.count_distinct(F.bitwise_not("l_orderkey")).alias("order_count"),
         )
     )
     return (

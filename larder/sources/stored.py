@@ -128,11 +128,8 @@ class CsvTable(SnapshotTable):
 
     def read(self) -> DataFrame:
         # Spark reads "" as null unless null has a spelling of its own; a random one matches no real value.
-        return (
-            self.spark.read.schema(self.schema)
-            .options(**self.DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-            .csv(self.location())
-        )
+        reader = self.spark.read.options(**self.DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        return reader.load(self.location(), "csv", self.schema or None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**self.DIALECT, maxRecordsPerFile=self.ROWS_PER_FILE)

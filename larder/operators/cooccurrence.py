@@ -59,7 +59,7 @@ def _tiles(members: DataFrame, large: Lookup, tile_items: int) -> DataFrame:
         .select("group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "items")
     )
     across, down = blocks.toDF("group", "i", "j", "items"), blocks.toDF("group", "j", "i", "partners")
-    return fan_out(across, "group", "i", "j").join(down, ["group", "i", "j"])
+    return fan_out(across, "group", "i", "j").join(down.hint("merge"), ["group", "i", "j"])
 
 
 def _count_with_giants(members: DataFrame, large: Lookup, k: int, tile_items: int) -> DataFrame:

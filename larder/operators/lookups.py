@@ -41,7 +41,7 @@ def lookup_join(
     """An inner, left, left semi or left anti join on equally named columns.
 
     The lookup is measured, unless that has been done. If it is small it is broadcast and ``rows`` does not
-    move. Otherwise both sides are shuffled, with the hot keys of ``rows`` salted over many tasks.
+    move. Otherwise a first pass over ``rows`` finds the hot keys, and the shuffle salts them over many tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(lookup, Lookup):
@@ -65,8 +65,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         marked = side.select("*", bucket).join(hot_buckets, "_bucket", "left")
         return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
 
-    # The salt comes from the row's content, so a task that runs again sends each row to the same place.
+    # The salt comes from a row's content and, to part exact copies, its input partition. Unlike a random one, it
+    # stays the same when a task runs again.
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    spread_rows = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts))
     copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread_rows.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")

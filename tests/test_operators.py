@@ -55,8 +55,9 @@ def test_salted_lookup_equals_a_plain_join(spark, frame, rng, how):
         assert_rows(lookup_join(rows, lookup, "k", how), rows_of(rows.join(lookup, "k", how)))
 
 
-def test_salting_spreads_a_hot_key_over_tasks(spark):
-    rows = spark.range(4000).withColumn("k", F.least(F.col("id"), F.lit(1)))
+@pytest.mark.parametrize("columns", [["id", "k"], ["k"]], ids=["different rows", "exact copies"])
+def test_salting_spreads_a_hot_key_over_tasks(spark, columns):
+    rows = spark.range(4000, numPartitions=64).withColumn("k", F.least(F.col("id"), F.lit(1))).select(columns)
     lookup = spark.range(3).toDF("k")
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": False}):
         per_task = lookup_join(rows, lookup, "k").groupBy(F.spark_partition_id()).count().collect()

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -51,3 +52,17 @@ def tables(spark, tmp_path):
     """Writes the tables given as keywords, with all others empty, and returns their folder."""
     numbers = count()
     return lambda **rows: write_tables(tmp_path / f"tables-{next(numbers)}", rows)
+
+
+@pytest.fixture
+def check_together(subtests):
+    """Runs named checks side by side, as subtests. One job on tiny tables mostly waits and leaves cores idle."""
+
+    def run(checks: dict) -> None:
+        with ThreadPoolExecutor(6) as pool:
+            outcomes = {name: pool.submit(check) for name, check in checks.items()}
+        for name, outcome in outcomes.items():
+            with subtests.test(name):
+                outcome.result()
+
+    return run

@@ -119,11 +119,11 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
-def stop_before_publishing(table: str, version: int = 0):
-    """A context in which a job dies after writing that version of the table, but before publishing it."""
+def stop_before_publishing(*tables: str, version: int = 0):
+    """A context in which a job dies after writing that version of a table, but before publishing it."""
 
     def create_or_stop(spark, location: str) -> None:
-        if f"/{table}/_published/{version:012d}" in location:
+        if any(f"/{table}/_published/{version:012d}" in location for table in tables):
             raise Stopped(location)
         create_marker(spark, location)
 

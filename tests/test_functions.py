@@ -26,7 +26,7 @@ def test_title_case(evaluate):
         "MT.ORVA": "Mt.Orva",
         "st. louis": "St. Louis",
         "O'FALLON a`b c=d": "O'fallon A`b C=d",
-        "a\tb\nc d": "A\tB\nC d",
+        "a\tb\nc\xa0d": "A\tB\nC\xa0d",
         "a--b_c\\d[e]": "A--B_C\\D[E]",
         "  île  PEÑA ": "  Île  Peña ",
         "3RD st": "3rd St",
@@ -107,6 +107,7 @@ def test_payload_fields(evaluate):
     assert evaluate(field, "s string", cases) == list(cases.values())
 
 
+# These corrupted payloads are made up for the test.
 @pytest.mark.parametrize("invalid", ["{bad", "", '{"k":1}}', '{"k":1,"k":2}'])
 def test_strict_parsing_fails_on_invalid_json(evaluate, invalid):
     with pytest.raises(PySparkException, match="Invalid JSON payload"):

@@ -2,8 +2,7 @@
 
 import importlib
 import importlib.util
-
-import pytest
+from functools import partial
 
 from larder.cli import find_jobs
 from larder.plans.publishing import REPORTS
@@ -35,17 +34,15 @@ def check(spark, data_dir: str, name: str) -> None:
         assert unwanted not in plan
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, awkward_dir, name)
+def test_on_awkward_tables(spark, awkward_dir, check_together):
+    check_together({name: partial(check, spark, awkward_dir, name) for name in JOBS if statement_of(name)})
 
 
-@pytest.mark.parametrize("name", [report.__name__ for report in REPORTS])
-def test_main_reports_on_sample_tables(spark, small_dir, name):
-    check(spark, small_dir, name)
+def test_main_reports_on_sample_tables(spark, small_dir, check_together):
+    check_together({report.__name__: partial(check, spark, small_dir, report.__name__) for report in REPORTS})
 
 
-@pytest.mark.parametrize("name", ["nearest_supplier", "recipe_recommendation", "duplicate_customer_groups"])
-def test_when_nothing_may_be_broadcast(spark, awkward_dir, name):
+def test_when_nothing_may_be_broadcast(spark, awkward_dir, check_together):
+    names = ["nearest_supplier", "recipe_recommendation", "duplicate_customer_groups", "best_matching_recipes"]
     with settings(spark, NO_BROADCAST):
-        check(spark, awkward_dir, name)
+        check_together({name: partial(check, spark, awkward_dir, name) for name in names})

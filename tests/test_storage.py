@@ -33,7 +33,8 @@ def test_a_failed_write_leaves_the_snapshot_as_it_was(spark, tmp_path):
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
-    texts = [*NAMES, "\r", "\n", "a\rb", '""', '\\"', "ends in \\", "﻿mark", "nul\x00l", "x" * 100_000]
+    # Made-up texts that are hard on CSV.
+    texts = [*NAMES, "\r", "\n", "a\rb", '""', '\\"', "ends in \\", "\ufeffmark", "nul\x00l", "x" * 100_000]
     rows = [(number, text, text) for number, text in enumerate(texts)]
     table = CsvTable(spark, str(tmp_path), "id bigint, a string, b string")
     table.replace(spark.createDataFrame(rows, table.schema))

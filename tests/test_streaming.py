@@ -1,6 +1,7 @@
 """Stream and refresh jobs must end where the batch statements do, whatever stops, repeats and delays occur."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,21 +40,30 @@ def send(spark, tmp_path):
     return deliver
 
 
-@pytest.mark.parametrize(
-    "job, table, sql",
-    [
-        pytest.param(events.stream_session_metrics, "sessions", SESSION_METRICS, id="sessions"),
-        pytest.param(events.stream_session_visits, "visits", SESSION_VISITS, id="visits"),
-        pytest.param(events.stream_search_outcomes, "outcomes", SEARCH_OUTCOMES, id="outcomes"),
-        pytest.param(events.stream_recipe_view_windows, "leaders", RECIPE_VIEW_WINDOWS, id="leaders"),
-        pytest.param(daily_report.stream_daily_session_report, "days", DAILY_SESSION_REPORT, id="report"),
-        pytest.param(assignments.stream_supplier_assignment, "assignments", SUPPLIER_ASSIGNMENT, id="suppliers"),
-    ],
-)
-def test_a_stream_stopped_in_its_second_batch_resumes(spark, awkward_dir, tmp_path, job, table, sql):
-    with stop_before_publishing(table, version=1), pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, sql)
+def test_streams_stopped_in_their_second_batch_resume(spark, awkward_dir, tmp_path, check_together):
+    # Each job by its folder and the table at which it is stopped.
+    jobs = {
+        "metrics/sessions": (events.stream_session_metrics, SESSION_METRICS),
+        "visits/visits": (events.stream_session_visits, SESSION_VISITS),
+        "searches/outcomes": (events.stream_search_outcomes, SEARCH_OUTCOMES),
+        "windows/leaders": (events.stream_recipe_view_windows, RECIPE_VIEW_WINDOWS),
+        "report/days": (daily_report.stream_daily_session_report, DAILY_SESSION_REPORT),
+        "suppliers/assignments": (assignments.stream_supplier_assignment, SUPPLIER_ASSIGNMENT),
+    }
+
+    def run(table):
+        return jobs[table][0](spark, awkward_dir, str((tmp_path / table).parent))
+
+    def stops(table):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            run(table)
+
+    def resumes(table):
+        assert_matches_sql(run(table), awkward_dir, jobs[table][1])
+
+    with stop_before_publishing(*jobs, version=1):
+        check_together({f"{table} stops": partial(stops, table) for table in jobs})
+    check_together({f"{table} resumes": partial(resumes, table) for table in jobs})
 
 
 def test_streamed_events_equal_the_cleaned_log(spark, awkward_dir):

@@ -17,7 +17,8 @@ from larder.sources.scratch import materialize, release
 QUEUE_ROWS_PER_TASK = 1_000_000
 # Lists of near suppliers start at this length and grow by this factor for customers who run out.
 LIST_GROWTH = 8
-CHAINED_PASSES = 8
+# The first chain of passes ends just as the first lists can run out.
+CHAINED_PASSES = LIST_GROWTH + 1
 MAX_ID_RANGES = 2000
 
 

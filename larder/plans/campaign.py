@@ -7,13 +7,14 @@ from larder.functions.numbers import rounded_ratio, seeded_uniform, whole_quotie
 from larder.functions.text import empty_to_null
 from larder.operators.events import recipe_views
 from larder.operators.graph import connected_components, links_by_shared_key
-from larder.operators.lookups import lookup_join
+from larder.operators.lookups import lookup_join, measure
 from larder.operators.places import address_towns, geocode
 from larder.operators.ranking import first_per_group, with_running_total
 from larder.operators.tags import first_answers, tagged_recipes
 from larder.plans.event_log import read_log
 from larder.plans.geocoding import city_dedup
 from larder.plans.preferences import read_tag_sets, recipe_per_tag
+from larder.session import run_together
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
@@ -47,8 +48,8 @@ def _audience(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
 
 def recipe_recommendation(spark: SparkSession, data_dir: str, n: int = 3, by_email: bool = True) -> DataFrame:
     """The campaign table: each eligible customer's first three preferences, and a recipe for the first."""
-    audience = _audience(spark, data_dir, n)
-    suggestions = recipe_per_tag(spark, data_dir).withColumnRenamed("tag", "preference1")
+    per_tag = recipe_per_tag(spark, data_dir).withColumnRenamed("tag", "preference1")
+    audience, suggestions = run_together(spark, [lambda: _audience(spark, data_dir, n), lambda: measure(per_tag)])
     campaign = lookup_join(audience, suggestions, "preference1", "left")
     campaign = campaign.select(*audience.columns, "suggested_recipe")
     return campaign.orderBy(F.asc_nulls_last("email"), "customer_id") if by_email else campaign

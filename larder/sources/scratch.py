@@ -4,11 +4,12 @@ A written table cuts lineage, survives the loss of any executor and tells the op
 """
 
 import tempfile
+from contextlib import AbstractContextManager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import is_single_machine
+from larder.session import default_settings, is_single_machine
 from larder.sources.files import TemporaryFolder
 
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
@@ -52,3 +53,11 @@ def release(stored: DataFrame) -> None:
     """Free the space of a table from ``materialize`` that is no longer needed. Others are left alone."""
     if stored in _folders:
         _folders.pop(stored).remove()
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark frees each query's shuffle files as it ends, not at some later garbage collection.
+
+    For a chain of ``materialize`` calls, disk use is then that of the largest step rather than of all together.
+    """
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -8,7 +8,7 @@ from larder.functions.numbers import whole_quotient
 from larder.operators.events import daily_report, summarize_days
 from larder.operators.lookups import lookup_join
 from larder.plans.event_log import clean_events
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, scratch_scope
 from larder.sources.tables import read_table
 
 # Each measure of a session, with the reason given when it is the one that stands out most.
@@ -64,7 +64,8 @@ def unusual_sessions(spark: SparkSession, data_dir: str, threshold: float = UNUS
 
 def daily_human_session_report(spark: SparkSession, data_dir: str, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """The daily session report without unusual sessions and without events that name no session."""
-    events = materialize(clean_events(spark, data_dir).where(F.col("session_id").isNotNull()))
-    unusual = score_sessions(events, threshold).where("is_unusual").select("session_id")
-    totals = summarize_days(lookup_join(events, unusual, "session_id", "left_anti"))
+    with scratch_scope() as keep:
+        events = materialize(clean_events(spark, data_dir).where(F.col("session_id").isNotNull()))
+        unusual = score_sessions(events, threshold).where("is_unusual").select("session_id")
+        totals = keep(materialize(summarize_days(lookup_join(events, unusual, "session_id", "left_anti"))))
     return daily_report(totals, read_table(spark, data_dir, "recipe")).orderBy(F.desc("event_day"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.lookups import Lookup, lookup_join, measure
+from larder.operators.lookups import Lookup, lookup_join, measure, repeated_lookups
 from larder.operators.reshape import small_table, stack
-from larder.sources.scratch import materialize, release
+from larder.sources.scratch import materialize, release, scratch_scope
 
 PAGE_RANK_PASSES_PER_WRITE = 5
 # The number of PageRank's extra node, and the size of a node's number together with one value.
@@ -24,23 +24,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, moving = measure(_downward(links)), True
     while moving:
-        parents = links.rows.groupBy("high").agg(F.min("low"))
-        of_high = Lookup(parents.toDF("high", "high_parent"), links.size_bytes)
-        of_low = Lookup(parents.toDF("low", "low_parent"), links.size_bytes)
-        joined = lookup_join(lookup_join(links.rows, of_low, "low", "left"), of_high, "high")
-        leads_to_parent = F.col("low") == F.col("high_parent")
-        source = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
-        target = F.coalesce("low_parent", "low")
-        moved = measure(
-            joined.where(source != target)
-            .groupBy(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
-            .agg(F.bool_or(~leads_to_parent | F.col("low_parent").isNotNull()).alias("moved"))
-        )
+        with scratch_scope() as keep:
+            moved = measure(_move_links(links))
+            keep(moved.rows)
         release(links.rows)
         links, moving = moved, not moved.rows.where("moved").isEmpty()
     return links.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _move_links(links: Lookup) -> DataFrame:
+    parents = links.rows.groupBy("high").agg(F.min("low"))
+    of_high = Lookup(parents.toDF("high", "high_parent"), links.size_bytes)
+    of_low = Lookup(parents.toDF("low", "low_parent"), links.size_bytes)
+    joined = lookup_join(lookup_join(links.rows, of_low, "low", "left"), of_high, "high")
+    leads_to_parent = F.col("low") == F.col("high_parent")
+    source = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
+    target = F.coalesce("low_parent", "low")
+    return (
+        joined.where(source != target)
+        .groupBy(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
+        .agg(F.bool_or(~leads_to_parent | F.col("low_parent").isNotNull()).alias("moved"))
+    )
+
+
 def _downward(links: DataFrame) -> DataFrame:
     a, b = links.columns
     different = links.where(F.col(a) != F.col(b))
@@ -68,16 +74,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     node_count = numbered.count()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    flows = _flows(numbered, edges, node_count, damping)
 
     amounts = stored = small_table(nodes.sparkSession, "source bigint, amount double", [(_BASE, 1 / node_count)])
-    for done in range(1, iterations + 1):
-        sent = lookup_join(flows, Lookup(amounts, _BYTES_PER_NODE * (node_count + 1)), "source")
-        amounts = sent.groupBy("target").agg(F.sum(F.col("amount") * F.col("share"))).toDF("source", "amount")
-        if done % PAGE_RANK_PASSES_PER_WRITE == 0 or done == iterations:
-            amounts = materialize(amounts)
-            release(stored)
-            stored = amounts
+    with scratch_scope() as keep:
+        flows = _flows(numbered, edges, node_count, damping)
+        with repeated_lookups(flows, "source", _BYTES_PER_NODE * (node_count + 1)) as send:
+            for done in range(1, iterations + 1):
+                amounts = send(amounts).groupBy("target").agg(F.expr("sum(amount * share)")).toDF("source", "amount")
+                if done % PAGE_RANK_PASSES_PER_WRITE == 0 or done == iterations:
+                    amounts = keep(materialize(amounts))
+                    release(stored)
+                    stored = amounts
     base = amounts.where(F.col("source") == _BASE).select("amount").scalar()
     return numbered.join(amounts, "source", "left").select("node", (F.zeroifnull("amount") + base).alias("score"))
 

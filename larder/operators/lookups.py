@@ -4,14 +4,15 @@ Between two stored tables a plain join is enough: Spark knows their sizes, and s
 runs. It can do neither for the output of an aggregate or a window, and that is the case handled here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.session import task_count
-from larder.sources.scratch import materialize, stored_bytes
+from larder.sources.scratch import is_materialized, materialize, stored_bytes
 
 BROADCAST_BYTES_SETTING = "spark.larder.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -41,18 +42,46 @@ def lookup_join(
     """An inner, left, left semi or left anti join on equally named columns.
 
     The lookup is measured, unless that has been done. If it is small it is broadcast and ``rows`` does not
-    move. Otherwise a first pass over ``rows`` finds the hot keys, and the shuffle salts them over many tasks.
+    move. Otherwise ``rows`` is stored, so that it is computed only once, and its hot keys are counted and salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not isinstance(lookup, Lookup):
         lookup = measure(lookup)
-    if lookup.size_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if _may_broadcast(rows.sparkSession, lookup.size_bytes):
         return rows.join(F.broadcast(lookup.rows), keys, how)
-    return _salted_join(rows, lookup.rows, keys, how)
+    spread_rows, copy_per_salt = _salt(rows, keys)
+    return spread_rows.join(copy_per_salt(lookup.rows), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Give each bucket of keys one salt per share of the rows that it holds, and copy its lookup rows as often."""
+@contextmanager
+def repeated_lookups(rows: DataFrame, key: str, size_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins the same rows to one lookup of at most ``size_bytes`` after another.
+
+    The rows are salted and partitioned once at most, and from then on only the lookups move.
+    """
+    if _may_broadcast(rows.sparkSession, size_bytes):
+        yield lambda lookup: rows.join(F.broadcast(lookup), key)
+        return
+    spread_rows, copy_per_salt = _salt(rows, [key])
+    keys = [key, "_salt"]
+    placed = spread_rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        placed.count()
+        yield lambda lookup: placed.join(copy_per_salt(lookup), keys).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
+def _may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _salt(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with a ``_salt``, and a function that copies a lookup's rows once for each salt of their key.
+
+    A bucket of keys gets one salt per share of the rows that it holds.
+    """
+    rows = rows if is_materialized(rows) else materialize(rows)
     shares = SHARES_PER_TASK * task_count(rows.sparkSession)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys])
     bucket = F.pmod(key_hash, F.lit(BUCKETS_PER_SHARE * shares)).alias("_bucket")
@@ -69,5 +98,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     # stays the same when a task runs again.
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     spread_rows = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts))
-    copied_lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_rows.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
+    return spread_rows, lambda lookup: salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))

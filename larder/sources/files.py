@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,19 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    """The total length of the files in a folder; 0 if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 class TemporaryFolder:
     """A new folder with a random name. It is removed on request, or else when the application ends."""
 

@@ -4,7 +4,9 @@ A written table cuts lineage, survives the loss of any executor and tells the op
 """
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from larder.sources.files import TemporaryFolder
 
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one, which lasts as long as the application."""
-    return TemporaryFolder(spark, shared_folder(spark)).location
+    """A new, empty folder inside the shared one, which lasts as long as the application or a ``scratch_scope``."""
+    return _new_folder(spark).location
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None, packed: bool = True) -> DataFrame:
@@ -37,13 +40,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, packed: bool
     Unless ``packed``, every value is written out in full, so that ``stored_bytes`` is the size of the data.
     """
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder = _new_folder(spark)
     rows.write.options(**({} if packed else _UNPACKED)).parquet(f"{folder.location}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _folders[stored] = folder
     return stored
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether this is a table from ``materialize``."""
+    return rows in _folders
+
+
 def stored_bytes(stored: DataFrame) -> int:
     """The size on disk of a table from ``materialize``."""
     return _folders[stored].size_bytes()
@@ -55,9 +63,34 @@ def release(stored: DataFrame) -> None:
         _folders.pop(stored).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block at whose end all scratch that this thread made in it is freed, except tables passed to ``keep``."""
+    made, outer = [], _made_in_scope.get([])
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(_folders[stored])
+        outer.append(_folders[stored])
+        return stored
+
+    token = _made_in_scope.set(made)
+    try:
+        yield keep
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
     """A block in which Spark frees each query's shuffle files as it ends, not at some later garbage collection.
 
     For a chain of ``materialize`` calls, disk use is then that of the largest step rather than of all together.
     """
     return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder

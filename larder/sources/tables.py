@@ -1,8 +1,10 @@
 """The input tables: their declared schemas, how to read them and how to check them.
 
-A table called ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. Only the first columns
-of ``customer_data``, ``supplier_info``, ``recipe_tags``, ``recipe``, ``customer``, ``orders`` and ``part``
-are trusted to be unique and filled. Anything else may be null, and any other row may repeat.
+A table called ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``. With ``catalog:shop`` for
+``data_dir`` it is the session's table ``shop.name`` instead, and with ``catalog:`` its table or view ``name``.
+
+Only the first columns of ``customer_data``, ``supplier_info``, ``recipe_tags``, ``recipe``, ``customer``,
+``orders`` and ``part`` are trusted to be unique and filled. Anything else may be null, and any other row may repeat.
 """
 
 from collections.abc import Iterable
@@ -33,6 +35,9 @@ SCHEMAS = {
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double, l_extendedprice double",
     "part": "p_partkey bigint, p_name string",
 }
+CATALOG = "catalog:"
+# What a named table may hold in place of a declared type, as the TPC-H standard does.
+_ALSO_ACCEPTED = {"double": "decimal", "timestamp_ntz": "date", "bigint": "int"}
 
 
 class InputSchemaError(ValueError):
@@ -44,11 +49,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with all the columns and the types that it is stored with."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(_catalog_name(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares Spark a job to infer one."""
+    """Read a table with its declared schema, which for files spares Spark a job to infer one."""
+    if data_dir.startswith(CATALOG):
+        return _as_declared(read_stored(spark, data_dir, name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, as a stream of the table's present and future files."""
+    if data_dir.startswith(CATALOG):
+        return _as_declared(spark.readStream.table(_catalog_name(data_dir, name)), name)
+    # A stream takes a single file only if it is named by a pattern.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Compare stored schemas with the declared ones, and raise one error that lists every difference.
 
@@ -61,13 +83,22 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
 
 def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     try:
-        stored_schema = spark.read.parquet(table_path(data_dir, name)).schema
+        stored_schema = read_stored(spark, data_dir, name).schema
     except AnalysisException as error:
         return [f"{name} cannot be read ({error.getCondition()})"]
     stored = {field.name.lower(): field.dataType.simpleString() for field in stored_schema}
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    accepted = _ALSO_ACCEPTED if data_dir.startswith(CATALOG) else {}
     return [
         f"{name}.{column} must be {data_type} but is {stored.get(column, 'missing')}"
         for column, data_type in declared.items()
-        if stored.get(column) != data_type
+        if stored.get(column) != data_type and stored.get(column, "").split("(")[0] != accepted.get(data_type)
     ]
+
+
+def _catalog_name(data_dir: str, name: str) -> str:
+    return f"{data_dir.removeprefix(CATALOG)}.{name}".lstrip(".")
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    return table.select([table[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])

@@ -12,7 +12,7 @@ from larder.functions.text import words
 from larder.operators.events import SEARCH, VIEW, events_with_terms, in_timeline, is_type
 from larder.operators.lookups import lookup_join
 from larder.operators.sequences import with_next_event
-from larder.plans.event_log import read_log
+from larder.plans.event_log import read_bursts, read_log
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
@@ -27,8 +27,9 @@ def search_conversion_model(spark: SparkSession, data_dir: str, scored_days: int
     """For each search of the last two weeks, the chance of a recipe view next, learned from earlier ones."""
     timeline = in_timeline(read_table(spark, data_dir, "website_activity"))
     last_day = timeline.agg(day_of(F.max("event_timestamp"))).first()[0]
+    events = events_with_terms(in_timeline(read_log(spark, data_dir)))
     searches = materialize(
-        with_next_event(events_with_terms(in_timeline(read_log(spark, data_dir))), "event_type")
+        with_next_event(events, read_bursts(spark, data_dir), "event_type")
         .where(is_type(SEARCH))
         .select(
             "session_id",

@@ -2,24 +2,71 @@
 
 One shared device can put a large part of the log into one session, so no step here sorts a whole session.
 Sessions are cut into slices of clock time that are worked on in parallel, and only a summary of each slice
-meets the rest of its session. The number of those summaries depends on the calendar, not on the traffic.
+meets the rest of its session. A burst, such as from a stuck clock, is cut further by ranges of the event order.
+The number of summaries depends on the calendar and the cluster, not on the traffic.
 
 Inputs are events with a session and a timestamp.
 """
 
+from collections import defaultdict
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clock import MINUTE, day_of, period_number, seconds
-from larder.operators.events import SAVE, SEARCH, VIEW, is_type
-from larder.operators.reshape import stack
+from larder.functions.numbers import seeded_uniform
+from larder.operators.events import SAVE, SEARCH, VIEW, in_timeline, is_type
+from larder.operators.reshape import small_table, stack
+from larder.session import task_count
+from larder.sources.scratch import materialize
 
 # Slices divide a day evenly, so none spans midnight.
 SLICE_SECONDS = 5 * MINUTE
 # A pause of this length or more ends a visit.
 VISIT_GAP_SECONDS = 30 * MINUTE
+# Bursts are cut at events drawn from the whole log: this many for each task, within a bound on the broadcast.
+CUTS_PER_TASK = 16
+MAX_CUTS = (1 << 16) - 1
 
 _SLICE = ["session_id", "_slice"]
+_FIRST_ID, _LAST_ID = -(2**63), 2**63 - 1
+
+
+class Bursts(NamedTuple):
+    """The ``cuts`` of each ``session_id`` and ``_slice`` that holds a large share of a log; None if none does."""
+
+    cuts: DataFrame | None
+
+    @classmethod
+    def of(cls, log: DataFrame) -> "Bursts":
+        """Find them from the sessions, timestamps and ids of log rows or events. No result depends on the cuts."""
+        wanted = min(CUTS_PER_TASK * task_count(log.sparkSession), MAX_CUTS // 2)
+        is_drawn = seeded_uniform(0, "session_id", "event_timestamp", "event_id") * log.count() < wanted
+        drawn = _sliced(in_timeline(log).where(is_drawn)).select(*_SLICE, _order_key().alias("cut"))
+        by_slice = defaultdict(list)
+        for session_id, number, cut in drawn.distinct().take(MAX_CUTS):
+            by_slice[session_id, number].append(tuple(cut))
+        bursts = [(*key, sorted(cuts)) for key, cuts in by_slice.items() if len(cuts) > 2]
+        schema = "session_id string, _slice bigint, cuts array<struct<at: timestamp_ntz, id: bigint>>"
+        return cls(small_table(log.sparkSession, schema, bursts) if bursts else None)
+
+    def slice(self, events: DataFrame) -> DataFrame:
+        """Add ``_slice``, which rises along each session."""
+        if self.cuts is None:
+            return _sliced(events)
+
+        def bisect(passed: Column, step: Column) -> Column:
+            return F.when(F.get("cuts", passed + step - 1) <= _order_key(), passed + step).otherwise(passed)
+
+        steps = F.lit([1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))])
+        passed = F.when(F.col("cuts").isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), bisect))
+        marked = _sliced(events).join(F.broadcast(self.cuts), _SLICE, "left")
+        return marked.select(*events.columns, (F.col("_slice") * (MAX_CUTS + 1) + passed).alias("_slice"))
+
+
+def _order_key() -> Column:
+    return F.struct(F.col("event_timestamp").alias("at"), F.coalesce("event_id", F.lit(_LAST_ID)).alias("id"))
 
 
 def _sliced(events: DataFrame, width: int = SLICE_SECONDS) -> DataFrame:
@@ -31,7 +78,7 @@ def _event_order(events: DataFrame) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns if column in events.columns]
 
 
-def with_next_event(events: DataFrame, *columns: str) -> DataFrame:
+def with_next_event(events: DataFrame, bursts: Bursts, *columns: str) -> DataFrame:
     """Add ``next``, a struct of these columns from the session's following event; null after the last.
 
     The events must be distinct. Only the last event of a slice looks beyond it, to the first of a later one.
@@ -40,7 +87,7 @@ def with_next_event(events: DataFrame, *columns: str) -> DataFrame:
     following = F.lead(F.struct(*columns))
     in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
     marked = (
-        _sliced(events)
+        bursts.slice(events)
         .withColumns({"next": following.over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
         .withColumn("_closes", F.col("next").isNull())
     )
@@ -52,7 +99,7 @@ def with_next_event(events: DataFrame, *columns: str) -> DataFrame:
     return marked.where(~F.col("_closes")).unionByName(closing).drop("_slice", "_opens", "_closes")
 
 
-def view_efforts(events: DataFrame) -> DataFrame:
+def view_efforts(events: DataFrame, bursts: Bursts) -> DataFrame:
     """Count the searches since the session's previous view, for every view.
 
     Returns partial totals to be added up: ``event_day``, ``views``, ``direct_views`` (without any search),
@@ -63,7 +110,7 @@ def view_efforts(events: DataFrame) -> DataFrame:
     note = F.when(is_type(VIEW), F.count_if(is_type(SEARCH)).over(in_slice))
     previous_note = F.max("note").over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
     slices = (
-        _sliced(events)
+        bursts.slice(events)
         .withColumn("note", note)
         .withColumn("effort", F.col("note") - previous_note)
         .groupBy(*_SLICE)
@@ -137,20 +184,26 @@ def visit_fragments(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
 
 def merge_visits(fragments: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Join a session's fragments, or whole visits, that overlap or lie less than the gap apart."""
+    return sum_visits(number_visits(fragments, gap_seconds))
+
+
+def number_visits(fragments: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Add ``visit``, which the fragments of one visit share within their session."""
     in_order = Window.partitionBy("session_id").orderBy("visit_start")
     latest_end = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        fragments.withColumn("_after_gap", F.col("visit_start") - latest_end >= seconds(gap_seconds))
-        .withColumn("_visit", F.count_if("_after_gap").over(in_order))
-        .groupBy("session_id", "_visit")
-        .agg(
-            F.min("visit_start").alias("visit_start"),
-            F.max("visit_end").alias("visit_end"),
-            F.sum("event_count").alias("event_count"),
-            F.sum("recipe_views").alias("recipe_views"),
-        )
-        .drop("_visit")
+    marked = fragments.withColumn("_after_gap", F.col("visit_start") - latest_end >= seconds(gap_seconds))
+    return marked.withColumn("visit", F.count_if("_after_gap").over(in_order)).drop("_after_gap")
+
+
+def sum_visits(numbered: DataFrame) -> DataFrame:
+    """One row for each visit of numbered fragments."""
+    visits = numbered.groupBy("session_id", "visit").agg(
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("recipe_views").alias("recipe_views"),
     )
+    return visits.drop("visit")
 
 
 def first_view_after(searches: DataFrame, views: DataFrame, within_seconds: int) -> DataFrame:
@@ -158,24 +211,28 @@ def first_view_after(searches: DataFrame, views: DataFrame, within_seconds: int)
 
     Searches have ``session_id``, ``event_id`` and ``searched_at``; views have ``session_id``, ``viewed_at``
     and ``recipe_id``. This as-of join never pairs a search with all views in range. Both are sorted together
-    in slices as long as the limit, with each view also entered in the slice before its own.
+    in slices, and each slice is also given the first view of those after it.
     """
-    view_slice = period_number("viewed_at", within_seconds)
-    sliced_views = views.select(
-        "session_id",
-        F.explode(F.array(view_slice, view_slice - 1)).alias("_slice"),
-        F.struct("viewed_at", "recipe_id").alias("view"),
+    # A view takes the first place of its instant, so that no search of that instant lies in an earlier slice.
+    placed_views = views.select(
+        "session_id", F.lit(_FIRST_ID).alias("event_id"), F.struct("viewed_at", "recipe_id").alias("view")
     )
-    timeline = stack([searches.withColumn("_slice", period_number("searched_at", within_seconds)), sliced_views])
+    both = stack([searches.select("session_id", "event_id", "searched_at"), placed_views])
+    events = materialize(both.withColumn("event_timestamp", F.coalesce("searched_at", "view.viewed_at")))
+    timeline = Bursts.of(events).slice(events)
+
+    later_slices = Window.partitionBy("session_id").orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = timeline.groupBy(*_SLICE).agg(F.min(F.min("view")).over(later_slices).alias("view"))
     # Going back in time, a search comes before views of the same instant and so does not see them.
     later_rows = (
         Window.partitionBy(*_SLICE)
-        .orderBy(F.coalesce("searched_at", "view.viewed_at").desc(), F.col("view").isNotNull())
+        .orderBy(F.desc_nulls_first("event_timestamp"), F.col("view").isNotNull())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     in_time = F.col("first.viewed_at") - F.col("searched_at") <= seconds(within_seconds)
     return (
-        timeline.withColumn("first", F.min("view").over(later_rows))
+        stack([timeline, carried])
+        .withColumn("first", F.min("view").over(later_rows))
         .where(F.col("searched_at").isNotNull())
         .withColumn("outcome", F.when(in_time, F.col("first")))
         .select("session_id", "event_id", "searched_at", "outcome.recipe_id", "outcome.viewed_at")

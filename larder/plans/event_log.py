@@ -7,8 +7,11 @@ from larder.functions.clock import day_of
 from larder.functions.numbers import seeded_uniform
 from larder.functions.payload import json_type
 from larder.operators.events import EVENT_COLUMNS, distinct_events, parse_log
+from larder.operators.lookups import lookup_join
 from larder.operators.reshape import use_all_cores
+from larder.operators.sequences import Bursts
 from larder.operators.summaries import distinct_sample
+from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
 
@@ -18,6 +21,11 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(log, "event_id", "session_id", "event_timestamp")
 
 
+def read_bursts(spark: SparkSession, data_dir: str) -> Bursts:
+    """Where the log's bursts are to be cut. No payload is read for this."""
+    return Bursts.of(read_table(spark, data_dir, "website_activity"))
+
+
 def clean_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every event once, with its type and recipe. With ``strict``, invalid JSON fails the job."""
     return distinct_events(read_log(spark, data_dir), strict)
@@ -78,3 +86,42 @@ def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "reused_id_events",
         )
     )
+
+
+def activity_drift(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """How far each day's mix of event types and recipes departs from that of the week before, and which moved most.
+
+    The drift is half the sum of the changes in share, from 0 to 1, and is null without any event in that week.
+    """
+    activity = ["event_type", "recipe_id"]
+    events = clean_events(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    is_today = F.col("age") == 0
+    counts = materialize(
+        events.groupBy(day_of("event_timestamp").alias("day"), *activity)
+        .count()
+        .withColumn("is_first", F.col("day") == F.min("day").over(Window.partitionBy(*activity)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .groupBy(F.date_add("day", "age").alias("event_day"), *activity)
+        .agg(
+            F.sum(F.when(is_today, F.col("count")).otherwise(0)).alias("today"),
+            F.sum(F.when(is_today, 0).otherwise(F.col("count"))).alias("before"),
+            F.bool_or(is_today & F.col("is_first")).alias("is_new"),
+        )
+    )
+    totals = counts.groupBy("event_day").agg(F.sum("today").alias("event_count"), F.sum("before").alias("baseline"))
+    # Shares are brought to one denominator, so that equal shifts are exactly equal.
+    day_total, week_total = (F.col(name).cast("decimal(18,0)") for name in ("event_count", "baseline"))
+    shift = F.abs(F.col("today") * week_total - F.col("before") * day_total)
+    nulls_last = [part for name in activity for part in (F.isnull(name), F.col(name))]
+    mover = F.min(F.when(F.col("baseline") > 0, F.struct(-shift, *nulls_last)))
+    return (
+        lookup_join(counts, totals.where("event_count > 0"), "event_day")
+        .groupBy("event_day", "event_count")
+        .agg(
+            F.count_if(F.col("today") > 0).alias("activity_count"),
+            F.count_if("is_new").alias("new_activities"),
+            F.try_divide(F.sum(shift).cast("double"), 2 * F.max(day_total * week_total)).alias("drift"),
+            mover["event_type"].alias("mover_type"),
+            mover["recipe_id"].alias("mover_recipe_id"),
+        )
+    )

@@ -4,7 +4,8 @@ PARSED_LOG = """
 SELECT *, trim(payload ->> '$.recipe_id', '"') AS recipe_id, trim(payload ->> '$.event', '"') AS event_type
 FROM (
     SELECT * EXCLUDE (parsed),
-           CASE WHEN json_type(parsed) = 'OBJECT' AND len(json_keys(parsed)) = list_unique(json_keys(parsed))
+           CASE WHEN json_type(parsed) = 'OBJECT'
+                 AND (SELECT count(*) = count(DISTINCT (parent, key)) FROM json_tree(parsed))
                 THEN parsed END AS payload
     FROM (SELECT *, try_cast(event_details AS JSON) AS parsed FROM website_activity))
 """
@@ -42,3 +43,24 @@ SELECT logged.event_day, raw_rows, raw_rows - distinct_rows AS exact_repeats,
        distinct_rows - event_count AS payload_variants, event_count, reused_id_events
 FROM logged JOIN cleaned ON logged.event_day IS NOT DISTINCT FROM cleaned.event_day
 """
+
+ACTIVITY_DRIFT = f"""
+WITH events AS (SELECT event_timestamp::DATE AS day, event_type, recipe_id FROM ({CLEAN_EVENTS})),
+counts AS (
+    SELECT event_day, event_type, recipe_id, count(*) FILTER (day = event_day) AS today,
+           count(*) FILTER (event_day - day BETWEEN 1 AND 7) AS before, min(day) = event_day AS is_new
+    FROM (SELECT DISTINCT day AS event_day FROM events) JOIN events ON day <= event_day
+    GROUP BY event_day, event_type, recipe_id),
+shifts AS (
+    SELECT *, sum(today) OVER same_day AS total, nullif(sum(before) OVER same_day, 0) AS baseline,
+           abs(today * baseline - before * total) AS shift
+    FROM counts
+    WHERE today + before > 0
+    WINDOW same_day AS (PARTITION BY event_day))
+SELECT event_day, total::BIGINT AS event_count, count(*) FILTER (today > 0) AS activity_count,
+       count(*) FILTER (is_new) AS new_activities, sum(shift) / (2 * total * baseline) AS drift,
+       first(event_type ORDER BY shift DESC, event_type, recipe_id) FILTER (shift >= 0) AS mover_type,
+       first(recipe_id ORDER BY shift DESC, event_type, recipe_id) FILTER (shift >= 0) AS mover_recipe_id
+FROM shifts
+GROUP BY event_day, total, baseline
+"""

@@ -30,7 +30,7 @@ from larder.operators.sequences import (
     visit_fragments,
     with_next_event,
 )
-from larder.plans.event_log import clean_events, read_log
+from larder.plans.event_log import clean_events, read_bursts, read_log
 from larder.sources.tables import read_table
 
 
@@ -45,18 +45,22 @@ def daily_top_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_winners(daily_recipe_counts(distinct_events(log)))
 
 
-def daily_rollup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def daily_session_sums(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The sums behind the daily report, which add up to weeks or months, for all days with a session."""
     return summarize_days(clean_events(spark, data_dir, strict)).where(F.col("sessions") > 0)
 
 
+def daily_rollup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Sessions averaged by their first day and joined to that day's top recipe and its name, in no order."""
+    return daily_report(daily_session_sums(spark, data_dir, strict), read_table(spark, data_dir, "recipe"))
+
+
 def daily_session_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """By day, newest first: sessions, their mean length, searches per recipe view and the top recipe.
 
     With ``strict``, invalid JSON in the log fails the job.
     """
-    report = daily_report(daily_rollup(spark, data_dir, strict), read_table(spark, data_dir, "recipe"))
-    return report.orderBy(F.desc("event_day"))
+    return daily_rollup(spark, data_dir, strict).orderBy(F.desc("event_day"))
 
 
 def daily_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def searches_before_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, how many searches visitors make between one recipe view and the next."""
     events = rows_of_type(in_timeline(read_log(spark, data_dir)), SEARCH, VIEW).distinct()
     return (
-        view_efforts(events)
+        view_efforts(events, read_bursts(spark, data_dir))
         .groupBy("event_day")
         .agg(
             F.sum("views").alias("views"),
@@ -141,7 +145,8 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What visitors do next after each type of event, and how soon."""
-    events = with_next_event(in_timeline(clean_events(spark, data_dir)), "event_type", "event_timestamp")
+    timeline = in_timeline(clean_events(spark, data_dir))
+    events = with_next_event(timeline, read_bursts(spark, data_dir), "event_type", "event_timestamp")
     micros = F.sum(micros_between("event_timestamp", "next.event_timestamp").cast("decimal(28,0)"))
     counts = (
         events.where(F.col("next").isNotNull())
@@ -160,7 +165,8 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_term_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What visitors search for, and how often each term leads straight to a recipe."""
-    events = with_next_event(events_with_terms(in_timeline(read_log(spark, data_dir))), "event_type")
+    timeline = events_with_terms(in_timeline(read_log(spark, data_dir)))
+    events = with_next_event(timeline, read_bursts(spark, data_dir), "event_type")
     return (
         events.where(F.col("term").isNotNull())
         .groupBy("term")

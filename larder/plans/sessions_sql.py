@@ -31,7 +31,7 @@ GROUP BY event_day, recipe_id
 ORDER BY total_views DESC, recipe_id
 """
 
-DAILY_ROLLUP = f"""
+DAILY_SESSION_SUMS = f"""
 WITH days AS (
     SELECT min_event_timestamp::DATE AS event_day, count(*) AS sessions, count(session_id) AS named_sessions,
            sum(length_seconds)::BIGINT AS length_sum, count(searches_per_recipe_view) AS rated_sessions,
@@ -42,7 +42,7 @@ WITH days AS (
 SELECT * FROM days LEFT JOIN ({DAILY_TOP_RECIPE}) USING (event_day)
 """
 
-DAILY_SESSION_REPORT = f"""
+DAILY_ROLLUP = f"""
 WITH days AS (
     SELECT min_event_timestamp::DATE AS event_day, count(session_id) AS total_sessions,
            floor(avg(length_seconds) + 0.5)::BIGINT AS average_session_length,
@@ -51,9 +51,10 @@ WITH days AS (
     GROUP BY event_day)
 SELECT days.*, recipe_name AS days_top_recipe
 FROM days JOIN ({DAILY_TOP_RECIPE}) USING (event_day) JOIN recipe USING (recipe_id)
-ORDER BY days.event_day DESC
 """
 
+DAILY_SESSION_REPORT = f"SELECT * FROM ({DAILY_ROLLUP}) ORDER BY event_day DESC"
+
 DAILY_REPORT_GAPS = f"""
 SELECT event_day,
        CASE WHEN sessions IS NULL THEN 'no_session_start'
@@ -62,7 +63,7 @@ SELECT event_day,
        coalesce(named_sessions, 0) AS lost_sessions, winner.recipe_id
 FROM (SELECT DISTINCT event_timestamp::DATE AS event_day FROM website_activity WHERE event_day IS NOT NULL)
 ANTI JOIN ({DAILY_SESSION_REPORT}) USING (event_day)
-LEFT JOIN ({DAILY_ROLLUP}) USING (event_day)
+LEFT JOIN ({DAILY_SESSION_SUMS}) USING (event_day)
 LEFT JOIN ({DAILY_TOP_RECIPE}) AS winner USING (event_day)
 """
 

@@ -1,41 +1,47 @@
-"""Reading an input table a few files at a time."""
+"""Reading an input table a part at a time: as a stream of files, or as scheduled deliveries."""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.sources.stored import SnapshotTable
-from larder.sources.tables import SCHEMAS, read_table, table_path
+from larder.sources.files import size_bytes
+from larder.sources.scratch import materialize
+from larder.sources.tables import SCHEMAS, follow_table, read_table
 
 DELIVERIES = 3
+MAX_FILE_ROWS = 4_000_000
+MAX_BATCH_BYTES_PER_CORE = 512 << 20
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder into which Parquet files of the named table arrive."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limits).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Follow a folder into which Parquet files of the named table arrive. A batch has at least one file."""
+    limit = MAX_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", min(batch_bytes or limit, limit))
+    return reader.parquet(folder)
 
 
-def as_files(spark: SparkSession, data_dir: str, name: str, copy_dir: str, count: int) -> tuple[str, list[str]]:
-    """A folder that holds the table in at least ``count`` files if it has the rows, and those files.
+def replay_stream(spark: SparkSession, data_dir: str, name: str, replay_dir: str, batches: int) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, or more if they would be too large.
 
-    A table with enough files is used where it lies. A smaller one is cut up in its order of arrival, once,
-    so that a resumed job finds the same files.
+    The table is first cut into small files under ``replay_dir``, by a stream whose checkpoint records the source
+    files done. Each call adds those that have arrived since, so a job that resumes misses nothing.
     """
+    file_count = batches * spark.sparkContext.defaultParallelism
+    file_rows = min(read_table(spark, data_dir, name).count() // file_count + 1, MAX_FILE_ROWS)
+    files = f"{replay_dir}/files"
+    cutter = follow_table(spark, data_dir, name).writeStream.trigger(availableNow=True)
+    options = {"checkpointLocation": f"{replay_dir}/checkpoint", "maxRecordsPerFile": file_rows}
+    cutter.start(files, "parquet", **options).awaitTermination()
+    data_bytes = size_bytes(spark, files) - size_bytes(spark, f"{files}/_spark_metadata")
+    # Half a batch of room spares a last batch of leftovers.
+    return read_stream(spark, files, name, int(data_bytes / (batches - 0.5)))
+
+
+def as_deliveries(spark: SparkSession, data_dir: str, name: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """The whole table as ``count`` consecutive parts of about equal size."""
     table = read_table(spark, data_dir, name)
-    files = table.inputFiles()
-    if len(files) >= max(count, 2):
-        return table_path(data_dir, name), sorted(files)
-    copy = SnapshotTable(spark, copy_dir, SCHEMAS[name])
-    if copy.latest_version() < 0:
-        file_count = count * spark.sparkContext.defaultParallelism
-        copy.replace(table, rows_per_file=max(table.count() // file_count, 1))
-    return copy.location(), sorted(copy.read().inputFiles())
-
-
-def as_deliveries(
-    spark: SparkSession, data_dir: str, name: str, copy_dir: str, count: int = DELIVERIES
-) -> list[DataFrame]:
-    """The whole table as ``count`` batches of files."""
-    folder, files = as_files(spark, data_dir, name, copy_dir, count)
-    shares = [files[index * len(files) // count : (index + 1) * len(files) // count] for index in range(count)]
-    reader = spark.read.schema(SCHEMAS[name]).option("basePath", folder)
-    return [reader.parquet(*share) for share in shares if share]
+    numbered = materialize(table.withColumn("_arrival", F.monotonically_increasing_id()))
+    cuts = numbered.approxQuantile("_arrival", [part / count for part in range(1, count)], 0.01) or [0] * (count - 1)
+    bounds = [-1, *map(int, cuts), 2**63 - 1]
+    return [numbered.where(F.col("_arrival").between(low + 1, high)).drop("_arrival") for low, high in pairwise(bounds)]

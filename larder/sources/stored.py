@@ -5,6 +5,7 @@ write, a stopped job can simply run again, and nothing is ever overwritten or de
 writer at a time. ``superseded`` lists the folders that a retention policy may remove.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from larder.operators.ranking import first_per_group
 from larder.operators.reshape import small_table
-from larder.sources.files import create_marker, list_names
+from larder.sources.files import create_marker, list_names, size_bytes
+
+_VERSION_NAME = re.compile(r"\d{12}-(whole|changes)-[0-9a-f]{12}")
 
 
 class Version(NamedTuple):
@@ -38,9 +41,14 @@ class VersionedTable:
         return max((version.number for version in self._versions()), default=-1)
 
     def superseded(self) -> list[str]:
-        """Folders that are needed neither to read the table nor to repeat its newest write."""
-        needed = {*self._current(), *self._current(as_of=self.latest_version() - 1)}
-        return [version.path for version in self._versions() if version not in needed]
+        """Folders needed neither to read the table nor to repeat its newest write, with those of stopped writes.
+
+        A folder with a number beyond the newest version may still be being written, and is not listed.
+        """
+        latest = self.latest_version()
+        needed = {version.path for version in (*self._current(), *self._current(as_of=latest - 1))}
+        written = [name for name in list_names(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
+        return sorted({f"{self.path}/{name}" for name in written if int(name.split("-")[0]) <= latest} - needed)
 
     def _versions(self) -> list[Version]:
         names = list_names(self.spark, f"{self.path}/_published")
@@ -84,15 +92,12 @@ class SnapshotTable(VersionedTable):
         table.replace(rows, partition_by)
         return table.read()
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the table's content, in one step for its readers."""
         if partition_by:
             # Unlike a repartition, a rebalance splits a partition value that holds too many rows.
             rows = rows.hint("rebalance", *partition_by)
-        writer = self._writer(rows).partitionBy(*partition_by)
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        self._publish(self.latest_version() + 1, True, writer.save)
+        self._publish(self.latest_version() + 1, True, self._writer(rows).partitionBy(*partition_by).save)
 
     def location(self) -> str:
         """The folder with the table's current files."""
@@ -131,6 +136,11 @@ class CsvTable(SnapshotTable):
         reader = self.spark.read.options(**self.DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
         return reader.load(self.location(), "csv", self.schema or None)
 
+    def files(self) -> list[str]:
+        """The current CSV files."""
+        folder = self.location()
+        return [f"{folder}/{name}" for name in list_names(self.spark, folder) if name.endswith(".csv")]
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**self.DIALECT, maxRecordsPerFile=self.ROWS_PER_FILE)
 
@@ -156,7 +166,8 @@ class KeyedTable(VersionedTable):
     """A table with one row per key, changed by numbered batches of upserts and deletes.
 
     A batch writes only what it changes and readers take each key's newest row. Once ``compact_after``
-    versions have piled up, the next one stores the whole table again. Null is a key like any other.
+    versions have piled up and their changes outweigh the last whole table, the next one stores the whole table
+    again. So rewriting never costs more than twice what the batches wrote. Null is a key like any other.
 
     ``time_key`` names a key column that grows with time. Readers of recent keys then skip older files.
     """
@@ -185,7 +196,7 @@ class KeyedTable(VersionedTable):
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
         current = self._current()
-        compact = len(current) >= self.compact_after
+        compact = len(current) >= self.compact_after and self._is_mostly_changes(current)
         if compact:
             changes = self._newest(self._log(current).unionByName(changes))
             if self.time_key:
@@ -212,6 +223,9 @@ class KeyedTable(VersionedTable):
         log = self._log([stored for stored in self._versions() if stored.number == version])
         return log.where((F.col("_version") == version) & ~F.col("_deleted")).drop("_version", "_deleted")
 
+    def _is_mostly_changes(self, versions: Sequence[Version]) -> bool:
+        return sum(size_bytes(self.spark, stored.path) * (-1 if stored.is_whole else 1) for stored in versions) >= 0
+
     def _log(self, versions: Sequence[Version]) -> DataFrame:
         return self._scan(versions, f"{self.schema}, _deleted boolean, _version bigint")
 

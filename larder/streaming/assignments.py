@@ -1,6 +1,7 @@
 """Assigning customers to suppliers as their addresses arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators.delivery import DeliveryMap, suppliers_by_customer
 from larder.operators.lookups import measure
@@ -15,6 +16,7 @@ class LiveAssignments(MergingJob):
     """Each customer's nearest supplier over all addresses so far.
 
     Towns are assigned once, at the start. An address then costs a lookup and a comparison with the stored row.
+    Files of accounts and assignments outside a batch's range of customer ids are skipped.
     """
 
     SCHEMA = "customer_id bigint, supplier_id bigint, distance_km double"
@@ -24,13 +26,15 @@ class LiveAssignments(MergingJob):
         super().__init__(spark, job_dir)
         self.customers = delivery.customers.select("customer_id")
         self.served_towns = measure(delivery.served_towns())
-        self.assignments = KeyedTable(spark, f"{self.job_dir}/assignments", self.SCHEMA, ["customer_id"])
+        self.assignments = KeyedTable(spark, f"{self.job_dir}/assignments", self.SCHEMA, ["customer_id"], "customer_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return address_towns(stream)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        offers = suppliers_by_customer(self.customers, batch, self.served_towns).drop("choice")
+        lowest, highest = batch.agg(F.min("customer_id"), F.max("customer_id")).first()
+        customers = self.customers.where(F.col("customer_id").between(lowest, highest))
+        offers = suppliers_by_customer(customers, batch, self.served_towns).drop("choice")
         before = self.assignments.read(version - 1, batch.select("customer_id"))
         after = closest_per_group(before.unionByName(offers), ["customer_id"], "supplier_id")
         self.assignments.merge(version, after.drop("choice"))

@@ -1,5 +1,7 @@
 """Keeping the daily session report right as late and repeated events arrive, by stream or in deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from larder.operators.events import (
 from larder.operators.reshape import stack, use_all_cores
 from larder.session import run_together
 from larder.sources.deliveries import DELIVERIES, as_deliveries
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import materialize, scratch_folder, scratch_scope
 from larder.sources.stored import AppendTable, KeyedTable
 from larder.sources.tables import read_table
 from larder.streaming.job import MergingJob
@@ -49,31 +51,27 @@ class DailyReportTables:
 
     def absorb(self, new_events: DataFrame, version: int) -> None:
         """Add events that have not been seen before. Only the sessions and days they touch are written."""
-        run_together(
-            self.spark,
-            [lambda: self._update_sessions(new_events, version), lambda: self._update_counts(new_events, version)],
-        )
-        self._update_days(version)
+        with scratch_scope():
+            old = materialize(self.sessions.read(version - 1, new_events.select("session_id")))
+            new = combine_session_totals(old, session_totals(new_events))
+            update_sessions = partial(self.sessions.merge, version, new)
+            run_together(self.spark, [update_sessions, partial(self._update_counts, new_events, version)])
+            self._update_days(old, version)
         changed = self.days.upserted(version)
         self.report.merge(version, daily_report(changed, self.recipes), deletes=changed)
 
-    def _update_sessions(self, new_events: DataFrame, version: int) -> None:
-        before = self.sessions.read(version - 1, new_events.select("session_id"))
-        self.sessions.merge(version, combine_session_totals(before, session_totals(new_events)))
-
     def _update_counts(self, new_events: DataFrame, version: int) -> None:
         added = daily_recipe_counts(new_events)
         before = self.counts.read(version - 1, added.select(*self.counts.key))
         after = stack([before, added]).groupBy(*self.counts.key).agg(F.sum("total_views").alias("total_views"))
         self.counts.merge(version, after)
 
-    def _update_days(self, version: int) -> None:
+    def _update_days(self, old: DataFrame, version: int) -> None:
         """Take each changed session out of its old day and put it into its new one.
 
         Counts only rise, so a day's new winner is its old one or a recipe that was just counted.
         """
         new = self.sessions.upserted(version)
-        old = self.sessions.read(version - 1, new.select("session_id"))
         moves = stack([new.withColumns(session_shares(1)), old.withColumns(session_shares(-1))])
         changes = stack([moves.withColumn("event_day", day_of("min_event_timestamp")), self.counts.upserted(version)])
         before = self.days.read(version - 1)
@@ -140,6 +138,7 @@ def daily_report_refresh(
 ) -> DataFrame:
     """Merge the log, one delivery at a time, into the stored daily session report, and read that back."""
     refresh = DailyReportRefresh(spark, read_table(spark, data_dir, "recipe"), output_dir or scratch_folder(spark))
-    for delivery in as_deliveries(spark, data_dir, "website_activity", scratch_folder(spark), deliveries):
-        refresh.apply(delivery)
+    with scratch_scope():
+        for delivery in as_deliveries(spark, data_dir, "website_activity", deliveries):
+            refresh.apply(delivery)
     return refresh.read()

@@ -1,6 +1,6 @@
 """Live tables of events, sessions, visits, search outcomes and leading recipes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,7 +19,8 @@ from larder.operators.events import (
 )
 from larder.operators.ranking import top_per_group
 from larder.operators.reshape import stack
-from larder.operators.sequences import first_view_after, merge_visits, visit_fragments
+from larder.operators.sequences import first_view_after, number_visits, sum_visits, visit_fragments
+from larder.sources.scratch import materialize
 from larder.sources.stored import KeyedTable
 from larder.sources.tables import read_table
 from larder.streaming.job import MergingJob, StreamJob
@@ -59,7 +60,7 @@ class LiveSessionMetrics(MergingJob):
 
 
 class LiveVisits(MergingJob):
-    """Visits, extended or joined as late events fill their pauses. Stored events are never read again."""
+    """Visits, extended or joined as late events fill their pauses. A batch writes only the visits it changes."""
 
     SCHEMA = (
         "session_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, event_count bigint, "
@@ -75,7 +76,10 @@ class LiveVisits(MergingJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         before = self.visits.read(version - 1, batch.select("session_id"))
-        self.visits.merge(version, merge_visits(stack([before, visit_fragments(batch)])), deletes=before)
+        pieces = number_visits(stack([before, visit_fragments(batch).withColumn("is_new", F.lit(True))]))
+        is_changed = F.max("is_new").over(Window.partitionBy("session_id", "visit"))
+        changed = materialize(pieces.withColumn("is_changed", is_changed).where("is_changed"))
+        self.visits.merge(version, sum_visits(changed), deletes=changed.where(F.col("is_new").isNull()))
 
     def read(self) -> DataFrame:
         return self.visits.read()

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.session import SHUFFLE_PARTITIONS, default_settings, task_count
-from larder.sources.deliveries import DELIVERIES, as_files, read_stream
-from larder.sources.scratch import materialize, release, scratch_folder
+from larder.sources.deliveries import DELIVERIES, replay_stream
+from larder.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # State that never expires must not live on the heap.
 STATE_SETTINGS = {
@@ -45,12 +45,9 @@ class StreamJob(ABC):
     def replay(self, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
         """Backfill: stream the stored input table through the job in several batches, and read the result.
 
-        Calling this again resumes the same backfill. To take in rows that arrive later, use ``start``.
+        Calling this again resumes the same backfill, and takes in any files that the table has gained.
         """
-        folder, files = as_files(self.spark, data_dir, self.source_table, f"{self.job_dir}/replay", batches)
-        # Rounding up spares a last batch of leftovers, but with few files it would give too few batches.
-        files_per_batch = -(-len(files) // batches) if len(files) >= batches**2 else max(len(files) // batches, 1)
-        stream = read_stream(self.spark, folder, self.source_table, files_per_batch)
+        stream = replay_stream(self.spark, data_dir, self.source_table, f"{self.job_dir}/replay", batches)
         self.start(stream).awaitTermination()
         return self.read()
 
@@ -70,15 +67,12 @@ class MergingJob(StreamJob):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, version: int) -> None:
-        """Merge one prepared batch into the stored tables."""
+        """Merge one prepared batch into the stored tables. Scratch tables made here are freed afterwards."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Stateful steps must run to their end exactly once, however often the batch is read afterwards.
-        stored = materialize(batch, self.spark)
-        try:
-            self.absorb(stored, batch_id)
-        finally:
-            release(stored)
+        with scratch_scope():
+            self.absorb(materialize(batch, self.spark), batch_id)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -110,16 +111,42 @@ def test_late_events_move_sessions_and_remove_days(spark, tables, tmp_path):
 
 def test_a_stopped_refresh_is_completed_by_any_later_delivery(spark, awkward_dir, tmp_path):
     state = str(tmp_path / "state")
-    last = as_deliveries(spark, awkward_dir, "website_activity", str(tmp_path / "copy"), 4)[-1]
+    last = as_deliveries(spark, awkward_dir, "website_activity", 4)[-1]
     with stop_before_publishing("days"), pytest.raises(Stopped):
         daily_report.DailyReportRefresh(spark, read_table(spark, awkward_dir, "recipe"), state).apply(last)
     assert_matches_sql(daily_report.daily_report_refresh(spark, awkward_dir, state), awkward_dir, DAILY_SESSION_REPORT)
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    for number in range(4):
-        path = tmp_path / f"website_activity.parquet/{number}.parquet"
-        write_rows(path, "website_activity", [(1, "s", at(number), None)])
-    job = events.LiveSessionMetrics(spark, str(tmp_path / "job"))
-    assert_rows(job.replay(str(tmp_path)), [("s", at(0), at(3), 180, None)])
-    assert job.sessions.latest_version() == 3 and not (tmp_path / "job/replay").exists()
+def test_a_rerun_takes_in_new_files_however_many_there_were(spark, tmp_path, check_together):
+    def check(files):
+        data, expected = tmp_path / f"from-{files}", []
+        for numbers in (range(files), [files], []):
+            for number in numbers:
+                rows = [(number, "s", at(minute), None) for minute in range(3)]
+                write_rows(data / f"website_activity.parquet/{number}.parquet", "website_activity", rows)
+                expected += [(*row, None) for row in rows]
+            assert_rows(events.stream_clean_events(spark, str(data), str(data / "job")), expected)
+
+    check_together({f"{files} files": partial(check, files) for files in (1, 2, 3)})
+
+
+def test_a_single_file_is_replayed_in_several_batches(spark, tables):
+    job = events.LiveSessionMetrics(spark)
+    data = tables(website_activity=[(1, "s", at(minute), None) for minute in range(100)])
+    assert_rows(job.replay(data), [("s", at(0), at(99), 5940, None)])
+    assert job.sessions.latest_version() >= 2
+
+
+def test_a_new_event_of_an_endless_session_writes_only_its_own_visit(spark, send):
+    job = events.LiveVisits(spark)
+    send(job, *[(hour, "kiosk", at(60 * hour), SEARCH) for hour in range(500)])
+    assert send(job, (999, "kiosk", at(601), SEARCH)).count() == 500
+    written = spark.read.parquet(f"{job.visits.path}/{1:012d}-*").select("visit_start", "event_count", "_deleted")
+    assert_rows(written, [(at(600), 2, False), (at(600), None, True)])
+
+
+def test_a_delivery_reads_the_stored_sessions_once(spark, awkward_dir, tmp_path):
+    refresh = daily_report.DailyReportRefresh(spark, read_table(spark, awkward_dir, "recipe"), str(tmp_path))
+    with mock.patch.object(refresh.tables.sessions, "read", wraps=refresh.tables.sessions.read) as read:
+        refresh.apply(read_table(spark, awkward_dir, "website_activity"))
+    assert read.call_count == 1

@@ -1,25 +1,22 @@
-"""Matching sets of tags by equi-joins on their subsets, since a join on single tags pairs nearly everything.
+"""Matching sets of tags by their subsets or by sorting, since a join on single tags pairs nearly everything.
 
 A tag set is a sorted array ``tags`` without repeats.
 """
 
-import math
+import json
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.lookups import lookup_join, measure
 from larder.operators.ranking import first_per_group, top_per_group
 from larder.operators.reshape import fan_out, stack
-from larder.sources.scratch import materialize
-
-# Sets whose similar partners lack at most this many of their tags are matched exactly.
-MAX_DROPPED_TAGS = 3
-# Longer sets are matched by MinHash. A pair of similarity 0.8 shares one of these bands 99.9% of the time.
-BANDS = 30
-HASHES_PER_BAND = 7
+from larder.session import task_count
+from larder.sources.scratch import materialize, release
 
 
 def best_overlaps(wishes: DataFrame, items: DataFrame, item_id: str, wish_size: int, k: int) -> DataFrame:
@@ -53,12 +50,41 @@ def best_overlaps(wishes: DataFrame, items: DataFrame, item_id: str, wish_size:
     return top_per_group(matches, ["wish"], [F.desc("matched_count"), item_id], k)
 
 
-def similar_partners(items: DataFrame, threshold: float) -> DataFrame:
+def greedy_cover(items: DataFrame, demand: Mapping[str, int], shortlist: int = 1000) -> list[tuple[object, int]]:
+    """The ``id`` and gain of items picked one by one, each for the most ``demand`` among its uncovered ``tags``.
+
+    Ties go to the least id. Each pass scores all items and collects a ``shortlist`` of the best. Gains only fall,
+    so picks are made from it for as long as they still beat the place at which it ended.
+    """
+    items, picks = items.select("id", "tags"), []
+    while demand:
+        open_tags = F.from_json(F.lit(json.dumps(demand)), "map<string, bigint>")
+        useful = items.withColumn("tags", F.sort_array(F.array_intersect("tags", F.map_keys(open_tags))))
+        previous, items = items, materialize(useful.groupBy("tags").agg(F.min("id").alias("id")))
+        release(previous)
+        loss = F.aggregate("tags", F.lit(0).cast("long"), lambda total, tag: total - open_tags[tag]).alias("loss")
+        best = items.where(F.size("tags") > 0).select(loss, "id", "tags").orderBy("loss", "id").take(shortlist)
+        if not best:
+            break
+        while True:
+            loss, item_id, tags = min((-sum(demand.get(tag, 0) for tag in row.tags), row.id, row.tags) for row in best)
+            if (loss, item_id) > best[-1][:2]:
+                break
+            picks.append((item_id, -loss))
+            demand = {tag: count for tag, count in demand.items() if tag not in tags}
+    release(items)
+    return picks
+
+
+def similar_partners(items: DataFrame, threshold: float, orders: int = 32) -> DataFrame:
     """For each ``id``, one ``partner`` whose tags have a Jaccard ``similarity`` of at least ``threshold``.
 
-    Equal sets are paired by grouping. Every other set is filed under keys that it must share with a similar
-    set, or for long sets almost surely does, and each candidate is verified.
+    Equal sets are paired by grouping and are never missed. All other sets, of any length, are compared with their
+    ``sorted_neighbours``, and every pair is verified on its tags. A set with a partner is missed only if each of
+    the ``orders`` puts a dissimilar set between the two.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     items = materialize(items.select("id", "tags")).where(F.size("tags") > 0)
     sets = materialize(items.groupBy("tags").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
     repeated = sets.where(F.col("id") != F.col("last_id")).withColumnRenamed("id", "first_id")
@@ -66,86 +92,47 @@ def similar_partners(items: DataFrame, threshold: float) -> DataFrame:
     equal = lookup_join(items, repeated, "tags").select(
         "id", other_copy.alias("partner"), F.lit(1.0).alias("similarity")
     )
-    return equal.unionByName(_near_partners(sets, Fraction(str(threshold))))
-
-
-def _near_partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One similar partner for each set that occurs once."""
-    if not 0 < threshold < 1:
-        raise ValueError("threshold must lie strictly between 0 and 1")
-    longest_exact = math.ceil((MAX_DROPPED_TAGS + 1) / (1 - threshold)) - 1
-    hashed = fan_out(sets, "id").select(
-        "id",
-        F.size("tags").alias("size"),
-        (F.col("id") == F.col("last_id")).alias("seeks"),
-        F.transform("tags", lambda tag: F.xxhash64(tag)).alias("hashes"),
+    exact = Fraction(str(threshold))
+    close = _at_least(sorted_neighbours(sets, orders), exact).selectExpr("stack(2, id, partner, partner, id)")
+    candidates = (
+        close.toDF("id", "partner")
+        .distinct()
+        .join(sets.where("id = last_id").select("id", "tags"), "id")
+        .join(sets.select("id", "tags").toDF("partner", "partner_tags"), "partner")
     )
-    cores = _core_keys(hashed.where(F.col("size") <= longest_exact), threshold)
-    bands = materialize(_band_keys(hashed.where(F.col("size") >= math.ceil((longest_exact + 1) * threshold))))
-
-    # Of all sets around one core the smallest is everybody's best partner, so two per key lose nothing.
-    union_size = F.col("size") + F.col("partner_size") - F.col("core_size")
-    close_enough = F.col("core_size") * threshold.denominator >= union_size * threshold.numerator
-    candidates = _pair_with_smallest(stack([cores, bands])).where(F.col("core_size").isNull() | close_enough)
-    found = materialize(_best_verified(candidates, sets, threshold))
-
-    # That also settles crowds of similar long sets. The long sets still alone try everyone in their bands.
-    alone = fan_out(bands.where("seeks"), "id").join(found, "id", "left_anti")
-    band_mates = lookup_join(alone, bands.select("key", F.col("id").alias("partner")), "key")
-    return found.unionByName(_best_verified(band_mates, sets, threshold))
-
-
-def _core_keys(hashed: DataFrame, threshold: Fraction) -> DataFrame:
-    """A key for each subset that is large enough to be all that a set shares with a similar one."""
-    whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda key, tag_hash: key.bitwiseXOR(tag_hash))
-    level = hashed.withColumns({"key": whole, "core_size": F.col("size"), "dropped": F.lit(-1)})
-    levels = [level]
-    may_shrink = (F.col("core_size") - 1) * threshold.denominator >= F.col("size") * threshold.numerator
-    for _ in range(MAX_DROPPED_TAGS):
-        level = (
-            level.where(may_shrink)
-            .select("*", F.posexplode_outer("hashes").alias("index", "tag_hash"))
-            .where(F.col("index") > F.col("dropped"))
-            .withColumn("key", F.col("key").bitwiseXOR(F.col("tag_hash")))
-            .withColumns({"core_size": F.col("core_size") - 1, "dropped": F.col("index")})
-            .drop("index", "tag_hash")
-        )
-        levels.append(level)
-    return stack(levels).select("id", "size", "seeks", "key", "core_size")
-
-
-def _band_keys(hashed: DataFrame) -> DataFrame:
-    """A key for each MinHash band of a set."""
-    minima = [
-        F.expr(f"array_min(transform(hashes, tag_hash -> xxhash64(tag_hash, band, {row})))")
-        for row in range(HASHES_PER_BAND)
-    ]
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-    return banded.select("id", "size", "seeks", F.xxhash64(*minima).alias("key"))
-
-
-def _pair_with_smallest(keyed: DataFrame) -> DataFrame:
-    """Pair each seeking set with the two smallest sets under each of its keys."""
-    smallest = (
-        top_per_group(keyed, ["key"], ["size", "id"], 2)
-        .groupBy("key")
-        .agg(F.expr("collect_list(struct(id AS partner, size AS partner_size)) AS smallest"))
-        .where(F.size("smallest") == 2)
+    return equal.unionByName(first_per_group(_at_least(candidates, exact), ["id"], [F.desc("similarity"), "partner"]))
+
+
+def sorted_neighbours(sets: DataFrame, orders: int) -> DataFrame:
+    """The pairs of sets that are adjacent when sorted, under so many random orders of the tags, with hashed tags.
+
+    Under a random order, two sets of similarity s begin with the same n tags with a chance of about s^n. Sorting
+    gives each set the one that agrees with it longest, so buckets narrow by themselves as sets crowd together.
+    There are at most ``orders`` pairs per set, and ranges of the sort spread any crowd over tasks.
+    """
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = []
+        for batch in batches:
+            rows = pa.concat_batches([*last, batch])
+            yield pa.record_batch([*rows[:-1].columns, *rows[1:].columns], ["id", "tags", "partner", "partner_tags"])
+            last = [rows[-1:]]
+
+    ordered = materialize(
+        fan_out(sets, "id")
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .select("id", F.sort_array(F.transform("tags", lambda tag: F.hash("order", tag))).alias("tags"))
     )
-    return lookup_join(keyed.where("seeks"), smallest, "key").select("*", F.inline("smallest"))
+    schema = ordered.selectExpr("*", "id AS partner", "tags AS partner_tags").schema
+    in_order = ordered.repartitionByRange(task_count(sets.sparkSession), "tags").sortWithinPartitions("tags")
+    return in_order.mapInArrow(pair_up, schema)
 
 
-def _best_verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's most similar candidate, if that reaches the threshold."""
+def _at_least(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs whose ``tags`` and ``partner_tags`` reach the threshold, with their ``similarity``."""
     either = F.size("tags") + F.size("partner_tags") - F.col("both")
-    verified = (
-        candidates.where(F.col("id") != F.col("partner"))
-        .select("id", "partner")
-        .distinct()
-        .join(sets.select(F.col("id").alias("partner"), F.col("tags").alias("partner_tags")), "partner")
-        .join(sets.select("id", "tags"), "id")
-        .withColumn("both", F.size(F.array_intersect("tags", "partner_tags")))
+    return (
+        pairs.withColumn("both", F.size(F.array_intersect("tags", "partner_tags")))
         .where(F.col("both") * threshold.denominator >= either * threshold.numerator)
         .select("id", "partner", (F.col("both") / either).alias("similarity"))
     )
-    return first_per_group(verified, ["id"], [F.desc("similarity"), "partner"])

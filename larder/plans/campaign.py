@@ -10,7 +10,9 @@ from larder.operators.graph import connected_components, links_by_shared_key
 from larder.operators.lookups import lookup_join, measure
 from larder.operators.places import address_towns, geocode
 from larder.operators.ranking import first_per_group, with_running_total
-from larder.operators.tags import first_answers, tagged_recipes
+from larder.operators.reshape import small_table
+from larder.operators.tag_sets import greedy_cover
+from larder.operators.tags import clean_tag, first_answers, tagged_recipes
 from larder.plans.event_log import read_log
 from larder.plans.geocoding import city_dedup
 from larder.plans.preferences import read_tag_sets, recipe_per_tag
@@ -20,6 +22,7 @@ from larder.sources.tables import read_table
 
 # A stratum's draw is ranked in this many parallel stretches.
 DRAW_BANDS = 4096
+MENU_SCHEMA = "pick int, recipe_id string, recipe_name string, customers_gained bigint, customers_left bigint"
 
 
 def _place_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +124,20 @@ def campaign_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     reachable = recipe_recommendation(spark, data_dir, by_email=False).where(F.col("email").contains("@"))
     grouped = reachable.join(duplicate_customer_groups(spark, data_dir), "customer_id")
     return first_per_group(grouped, ["group_id"], ["customer_id"])
+
+
+def campaign_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short menu that serves every first preference that can be served, the most useful recipe first.
+
+    Only the number of customers per tag is collected, which the tag catalogue bounds.
+    """
+    demand = dict(_audience(spark, data_dir, 1).groupBy("preference1").count().collect())
+    left = sum(demand.values())
+    demand.pop(None, None)
+    named = read_table(spark, data_dir, "recipe").dropna(subset="recipe_name")
+    recipes = named.select(F.struct("recipe_id", "recipe_name"), F.transform("tag_list", lambda tag: clean_tag(tag)))
+    menu = []
+    for pick, (recipe, gain) in enumerate(greedy_cover(recipes.toDF("id", "tags"), demand), 1):
+        left -= gain
+        menu.append((pick, *recipe, gain, left))
+    return small_table(spark, MENU_SCHEMA, menu)

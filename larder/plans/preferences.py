@@ -1,12 +1,11 @@
 """What customers say they like, and how well the recipes cover it."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import title_case
 from larder.operators.lookups import lookup_join
-from larder.operators.reshape import small_table
+from larder.operators.subsets import count_subsets
 from larder.operators.tag_sets import best_overlaps
 from larder.operators.tags import (
     active_tag_sets,
@@ -17,7 +16,7 @@ from larder.operators.tags import (
     tagged_recipes,
     with_tag_set,
 )
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, release
 from larder.sources.tables import read_table
 
 
@@ -113,18 +112,11 @@ def frequent_tag_sets(
 ) -> DataFrame:
     """All combinations of preferences held by one customer in 500, and by at least ten: themed boxes."""
     tag_sets = materialize(read_tag_sets(spark, data_dir).select("tags"))
-    customers = tag_sets.count()
-    needed = max(-(-customers // one_in), min_customers)
-    if needed > customers:
-        return small_table(spark, "tag_set string, set_size int, customer_count bigint")
-    # FP-growth takes a share and rounds the count up; half a customer less keeps that safe from float error.
-    miner = FPGrowth(
-        itemsCol="tags",
-        minSupport=(needed - 0.5) / customers,
-        numPartitions=spark.sparkContext.defaultParallelism,
-    )
-    return miner.fit(tag_sets).freqItemsets.select(
-        F.array_join(F.sort_array("items"), "|").alias("tag_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("customer_count"),
+    needed = max(-(-tag_sets.count() // one_in), min_customers)
+    frequent = count_subsets(tag_sets, lambda counts: counts.where(F.col("holders") >= needed))
+    release(tag_sets)
+    return frequent.select(
+        F.array_join("subset", "|").alias("tag_set"),
+        F.size("subset").alias("set_size"),
+        F.col("holders").alias("customer_count"),
     )

@@ -1,18 +1,21 @@
 """How much attention recipes get, and how they relate to each other."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clock import MICROS_PER_SECOND, day_of, micros_between, week_of
+from larder.functions.payload import may_mention
 from larder.operators.cooccurrence import top_partners
-from larder.operators.events import SAVE, VIEW, in_timeline, is_type, recipe_views, viewed_recipes
+from larder.operators.events import SAVE, VIEW, events_with_terms, in_timeline, is_type, recipe_views, viewed_recipes
 from larder.operators.graph import page_rank
+from larder.operators.lookups import lookup_join, measure
 from larder.operators.ranking import exact_median, top_per_group
 from larder.operators.reshape import fan_out
 from larder.operators.sequences import VISIT_GAP_SECONDS, with_next_event
+from larder.operators.subsets import count_subsets
 from larder.operators.tag_sets import similar_partners
 from larder.operators.tags import with_tag_set
-from larder.plans.event_log import clean_events, read_log
+from larder.plans.event_log import clean_events, read_bursts, read_log
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
@@ -22,7 +25,7 @@ def recipe_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     pause = micros_between("event_timestamp", "next.event_timestamp")
     dwell = F.when(is_type(VIEW) & (pause < VISIT_GAP_SECONDS * MICROS_PER_SECOND), pause)
     actions = materialize(
-        with_next_event(in_timeline(clean_events(spark, data_dir)), "event_timestamp")
+        with_next_event(in_timeline(clean_events(spark, data_dir)), read_bursts(spark, data_dir), "event_timestamp")
         .where(F.col("event_type").isin(VIEW, SAVE) & F.col("recipe_id").isNotNull())
         .select("recipe_id", F.when(is_type(VIEW), F.col("session_id")).alias("viewer"), dwell.alias("dwell"))
     )
@@ -94,7 +97,7 @@ def recipe_view_rank(spark: SparkSession, data_dir: str, iterations: int = 20, d
     recipes = read_table(spark, data_dir, "recipe")
     views = recipe_views(in_timeline(read_log(spark, data_dir))).join(recipes, "recipe_id", "left_semi")
     edges = (
-        with_next_event(views, "recipe_id")
+        with_next_event(views, read_bursts(spark, data_dir), "recipe_id")
         .where(F.col("recipe_id") != F.col("next.recipe_id"))
         .groupBy(F.col("recipe_id").alias("source"), F.col("next.recipe_id").alias("target"))
         .agg(F.count("*").alias("weight"))
@@ -103,7 +106,36 @@ def recipe_view_rank(spark: SparkSession, data_dir: str, iterations: int = 20, d
     return page_rank(nodes, edges, iterations, damping).toDF("recipe_id", "score")
 
 
-def similar_recipes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def similar_recipes(spark: SparkSession, data_dir: str, threshold: float = 0.8, orders: int = 32) -> DataFrame:
     """For each recipe that has one, a substitute that shares at least 80% of their combined tags."""
     recipes = with_tag_set(read_table(spark, data_dir, "recipe")).withColumnRenamed("recipe_id", "id")
-    return similar_partners(recipes, threshold).toDF("recipe_id", "similar_recipe_id", "similarity")
+    return similar_partners(recipes, threshold, orders).toDF("recipe_id", "similar_recipe_id", "similarity")
+
+
+def search_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search term, how many recipes have all its words in their name or tags, and how many words none has.
+
+    Terms are never joined to recipes. A recipe's sorted words are extended one at a time, for as long as they are
+    the beginning of some term's.
+    """
+    log = in_timeline(read_log(spark, data_dir)).where(may_mention("event_details", ["search_term"]))
+    searches = events_with_terms(log).dropna(subset="term").groupBy("term").agg(F.count("*").alias("searches"))
+    terms = materialize(searches.withColumn("subset", _word_set(F.col("term"))))
+    words = terms.select("term", "subset", F.posexplode("subset").alias("index", "word"))
+    beginnings = F.array(F.array("word"), F.slice("subset", 1, F.col("index") + 1))
+    wanted = materialize(words.select(F.explode(beginnings).alias("subset")).distinct())
+
+    recipes = read_table(spark, data_dir, "recipe").select(_word_set(F.concat_ws(" ", "recipe_name", "tag_list")))
+    counts = measure(count_subsets(recipes, lambda found: found.join(wanted, "subset", "left_semi")))
+    unknown = lookup_join(words.select("term", F.array("word").alias("subset")), counts, "subset", "left_anti")
+    return (
+        lookup_join(terms, counts, "subset", "left")
+        .join(unknown.groupBy("term").count(), "term", "left")
+        .select("term", "searches", F.col("holders").alias("matching_recipes"), F.col("count").alias("unknown_words"))
+        .fillna(0)
+    )
+
+
+def _word_set(text: Column) -> Column:
+    """The distinct runs of letters, marks and numbers in the lower-cased text, sorted."""
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))

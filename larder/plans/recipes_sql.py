@@ -2,7 +2,7 @@
 
 from larder.plans.event_log_sql import CLEAN_EVENTS
 from larder.plans.preferences_sql import TAGS_ON_RECIPES
-from larder.plans.sessions_sql import TIMELINE
+from larder.plans.sessions_sql import SEARCH_TERM_CONVERSION, TIMELINE
 
 VIEWS = f"SELECT * FROM ({CLEAN_EVENTS}) WHERE event_type = 'view_recipe' AND recipe_id IS NOT NULL"
 
@@ -58,3 +58,18 @@ SELECT week_start, tag, count(*) AS views, count(DISTINCT session_id) AS session
 FROM views JOIN ({TAGS_ON_RECIPES}) USING (recipe_id)
 GROUP BY week_start, tag, all_views
 """
+
+
+def _words(text: str) -> str:
+    return rf"list_distinct(regexp_extract_all(lower({text}), '[\pL\pM\pN]+'))"
+
+
+SEARCH_CATALOG_COVERAGE = f"""
+WITH offered AS (SELECT {_words("concat_ws(' ', recipe_name, array_to_string(tag_list, ' '))")} AS words FROM recipe),
+vocabulary AS (SELECT DISTINCT unnest(words) AS word FROM offered),
+terms AS (SELECT term, searches, {_words("term")} AS wanted FROM ({SEARCH_TERM_CONVERSION}))
+SELECT term, searches,
+       (SELECT count(*) FROM offered WHERE len(wanted) > 0 AND list_has_all(words, wanted)) AS matching_recipes,
+       (SELECT count(*) FROM (SELECT unnest(wanted) AS word) ANTI JOIN vocabulary USING (word)) AS unknown_words
+FROM terms
+"""

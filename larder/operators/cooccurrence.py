@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larder.operators.lookups import Lookup, lookup_join, measure
 from larder.operators.ranking import top_per_group
 from larder.operators.reshape import fan_out, stack
+from larder.sources.scratch import materialize
 
 # No task pairs more than about this many items of a group with as many others.
 TILE_ITEMS = 256
@@ -21,9 +22,10 @@ def top_partners(members: DataFrame, k: int, tile_items: int = TILE_ITEMS) -> Da
 
     Ties go to the least partner, and ``position`` counts from 1. ``members`` is read several times.
 
-    Giant groups are never expanded into pairs. Each item gets a bit mask of the giants it is in, and two
-    masks tell how many giants two items share. A best partner then either shares an ordinary group with the
-    item, or is among the best by giants alone, and those are the same for all items with one mask.
+    Each item gets a bit mask of the giant groups it is in, and two masks tell how many giants two items share.
+    A best partner then either shares an ordinary group with the item, or is among the best by giants alone.
+    For those, a few items stand in for all with their mask. So giants never cost more pairs than plain pairing,
+    they cost next to none unless they overlap in many different ways, and the largest is not paired at all.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large = measure(sizes.where(F.col("size") > tile_items))
@@ -78,34 +80,30 @@ def _count_with_giants(members: DataFrame, large: Lookup, k: int, tile_items: in
     in_giants = F.coalesce(F.expr("bit_count(mask & partner_mask)"), F.lit(0))
     in_full = masked.select("item", "partner", (F.col("shared") + in_giants).alias("shared"))
 
-    by_giants = lookup_join(masks.rows, _best_by_giants(masks.rows, k + 1), "mask")
-    return (
-        in_full.unionByName(by_giants.where(F.col("item") != F.col("partner")).select(*in_full.columns))
-        .groupBy("item", "partner")
-        .agg(F.max("shared").alias("shared"))
-    )
+    by_giants = _best_by_giants(masks, k, tile_items)
+    return stack([in_full, by_giants]).groupBy("item", "partner").agg(F.max("shared").alias("shared"))
 
 
-def _best_by_giants(masks: DataFrame, k: int) -> DataFrame:
-    """For each distinct mask, the ``k`` items that share most giants with it.
+def _best_by_giants(masks: Lookup, k: int, tile_items: int) -> DataFrame:
+    """Pairs that include each item's ``k`` best by giants alone, with lower bounds that are exact for those.
 
-    Only the first ``k`` items of any mask can be among them. From a mask's largest giant even less is needed,
-    its first ``k`` items in all, because items that share more than this giant are found through the others.
-    Giants are numbered from the largest, so a mask's largest is its lowest bit.
+    Only the first ``k + 1`` items of a mask are paired; later ones have the same partners as the last of these.
+    Giants are numbered from the largest. Its items that share nothing else rank by id, so its first few suffice.
     """
-    each_bit = F.explode(F.expr(f"filter(sequence(0, {MAX_GIANTS - 1}), bit -> getbit(mask, bit) = 1)"))
-    offers = (
-        top_per_group(masks.toDF("partner", "partner_mask"), ["partner_mask"], ["partner"], k)
-        .withColumn("mask", F.col("partner_mask"))
-        .select("partner", "partner_mask", each_bit.alias("bit"))
-    )
-    first_offers = top_per_group(offers, ["bit"], ["partner"], k).drop("position")
-    by_role = stack([first_offers.withColumn("is_largest", F.lit(True)), offers.withColumn("is_largest", F.lit(False))])
-    wants = (
-        fan_out(masks.select("mask").distinct(), "mask")
-        .withColumn("bit", each_bit)
-        .withColumn("is_largest", F.expr("(mask & -mask) = (1L << bit)"))
+    stand_ins = materialize(top_per_group(masks.rows, ["mask"], ["item"], k + 1))
+    other_giants = F.explode(F.expr(f"filter(sequence(1, {MAX_GIANTS - 1}), bit -> getbit(mask, bit) = 1)"))
+    marked = F.struct("item", F.getbit("mask", F.lit(0)).alias("in_largest"))
+    members = stand_ins.select(other_giants.alias("group"), marked.alias("item"))
+    sizes = measure(members.groupBy("group").agg(F.count("*").alias("size")))
+    counted = _count_pairs(_tiles(members, sizes, tile_items)).selectExpr(
+        "item.item AS stand_in", "partner.item AS partner", "shared + item.in_largest * partner.in_largest AS shared"
     )
-    candidates = lookup_join(wants, by_role, ["bit", "is_largest"])
-    scored = candidates.selectExpr("mask", "partner", "bigint(bit_count(mask & partner_mask)) AS shared")
-    return top_per_group(scored.distinct(), ["mask"], [F.desc("shared"), "partner"], k).drop("position")
+    best = top_per_group(counted, ["stand_in"], [F.desc("shared"), "partner"], k).drop("position")
+
+    last = Lookup(stand_ins.groupBy("mask").agg(F.max("item").alias("last")), masks.size_bytes)
+    represented = lookup_join(masks.rows, last, "mask").select("item", F.least("item", "last").alias("stand_in"))
+    in_largest = masks.rows.where("getbit(mask, 0) = 1").select("item")
+    first_few = in_largest.orderBy("item").limit(k + 1).agg(F.collect_list("item")).scalar()
+    by_largest = in_largest.withColumn("partner", first_few).withColumn("partner", F.explode("partner"))
+    by_others = lookup_join(represented, best, "stand_in").drop("stand_in")
+    return stack([by_others, by_largest.where("item != partner").withColumn("shared", F.lit(1))])

@@ -1,78 +1,145 @@
 """Suggesting what goes with the things that a customer or a session already has."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.operators.cooccurrence import top_partners
 from larder.operators.events import viewed_recipes
 from larder.operators.lookups import lookup_join
-from larder.operators.ranking import top_per_group, with_running_total
+from larder.operators.ranking import first_per_group, top_per_group, with_running_total
 from larder.operators.reshape import fan_out, stack
 from larder.plans.event_log import read_log
 from larder.plans.preferences import read_tag_sets
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
-# The size of the model: how many partners it remembers per item.
-NEIGHBOURS = 20
-# Every item counts as held this many more times without any partner, which damps chance pairs of rare items.
+# The table of all tag pairs is held in memory, so a larger catalogue is an error.
+MAX_TAGS = 2_000
+# Every tag counts as held this many more times without any partner, which damps chance pairs of rare tags.
 SHRINKAGE = 20
 # The most that popularity alone adds to a score. It breaks ties and fills lists that the model leaves short.
 POPULARITY_WEIGHT = 1e-6
+# How much of a taste is plain popularity, relative to what it learns, so that no item is impossible in it.
+SMOOTHING = 0.3
+_EVERYONE = 0
 _RANKS_PER_TASK = 4096
 _RANK_BANDS = 256
+# Sums are taken as decimals, so that ranks do not depend on the order in which rows meet.
+_EXACT = "decimal(28,18)"
+
+
+def suggest_tags(tag_sets: DataFrame, n: int) -> DataFrame:
+    """For each ``customer_id``, ``n`` tags that others have and their ``tags`` lack, with ``position`` and ``score``.
+
+    Each of a customer's tags votes for every other tag, with the chance that its holders have that one too.
+    """
+    tag_sets = materialize(tag_sets)
+    pairs = tag_sets.select(F.explode("tags").alias("tag"), "tags").withColumn("partner", F.explode("tags"))
+    counts = pairs.groupBy("tag", "partner").count().limit(MAX_TAGS**2 + 1).toArrow().to_pandas()
+    catalogue = pd.Index(sorted(set(counts["tag"])), dtype=object)
+    if len(catalogue) > MAX_TAGS or len(counts) > MAX_TAGS**2:
+        raise ValueError(f"There are more than {MAX_TAGS} active tags")
+    shared = np.zeros((len(catalogue), len(catalogue)))
+    shared[catalogue.get_indexer(counts["tag"]), catalogue.get_indexer(counts["partner"])] = counts["count"]
+    holders = shared.diagonal()
+    votes, popularity = shared / (holders[:, None] + SHRINKAGE), POPULARITY_WEIGHT * holders / holders.sum()
+
+    def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for customer_id, tags in zip(batch["customer_id"], batch["tags"]):
+                held = catalogue.searchsorted(tags)
+                scores = votes[held].sum(axis=0) + popularity
+                scores[held] = -1
+                best = np.argsort(-scores, kind="stable")[: min(n, len(catalogue) - len(held))]
+                rows += [(customer_id, place, catalogue[tag], scores[tag]) for place, tag in enumerate(best, 1)]
+            if rows:
+                yield pd.DataFrame(rows)
+
+    schema = "customer_id long, position int, tag string, score double"
+    return fan_out(tag_sets, "customer_id").mapInPandas(suggest, schema)
 
 
-def suggest_items(members: DataFrame, n: int) -> DataFrame:
+def suggest_items(members: DataFrame, n: int, tastes: int) -> DataFrame:
     """For each ``group``, ``n`` items that other groups hold and it does not, with ``position`` and ``score``.
 
-    This is an item-to-item model. Each item of a group votes for its usual partners with the chance that a
-    group holding the item also holds the partner. The input pairs of ``group`` and ``item`` are distinct.
+    The model is a mixture of ``tastes``, each a distribution over all items. A taste starts from one of the most
+    popular items and learns from the groups that hold it. A group is then given the taste under which all its
+    items are likeliest, and that taste's likeliest items. No two items are ever paired, so the work is linear in
+    the input, whose pairs of ``group`` and ``item`` are distinct.
     """
     members = materialize(members)
+    sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size")))
     popularity = materialize(members.groupBy("item").agg(F.count("*").alias("holders")))
-    model = (
-        top_partners(members, NEIGHBOURS)
-        .join(popularity, "item")
-        .select("item", "partner", (F.col("shared") / (F.col("holders") + SHRINKAGE)).alias("vote"))
-    )
-    votes = lookup_join(fan_out(members, "group", "item"), model, "item").select(
-        "group", F.col("partner").alias("item"), "vote"
-    )
-    # Votes are summed as decimals, so that ranks do not depend on the order in which rows meet.
+    weights = materialize(_taste_weights(members, popularity, tastes))
+    everyone = {"taste": F.lit(_EVERYONE)}
+    wishes = stack([_likeliest_tastes(members, sizes, popularity, weights, tastes), sizes.withColumns(everyone)])
+    rankings = stack([weights, popularity.withColumnRenamed("holders", "weight").withColumns(everyone)])
     scores = (
-        stack([votes, _popular_votes(members, popularity, n), members.withColumn("held", F.lit(True))])
+        stack([_leading_votes(wishes, rankings, n), members.withColumn("held", F.lit(True))])
         .groupBy("group", "item")
-        .agg(F.sum(F.col("vote").cast("decimal(18,15)")).alias("score"), F.count("held").alias("held"))
+        .agg(F.sum(F.col("vote").cast(_EXACT)).alias("score"), F.count("held").alias("held"))
         .where(F.col("held") == 0)
     )
     best = top_per_group(scores, ["group"], [F.desc("score"), "item"], n)
     return best.select("group", "position", "item", F.col("score").cast("double"))
 
 
-def _popular_votes(members: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """Small votes for ``n`` more of the most popular items than a group holds, so at least ``n`` are new."""
-    band = F.struct(-F.col("holders"), F.pmod(F.xxhash64("item"), F.lit(_RANK_BANDS)))
-    ranked = with_running_total(popularity, [], band, ["item"], F.lit(1)).select(
-        "item", F.col("running_total").alias("rank"), (POPULARITY_WEIGHT / F.col("running_total")).alias("vote")
+def _taste_weights(members: DataFrame, popularity: DataFrame, tastes: int) -> DataFrame:
+    """The ``weight`` of each ``item`` in each ``taste``. A group is shared evenly among the tastes it has seeds of."""
+    by_holders = [F.desc("holders"), F.asc("item")]
+    number = F.row_number().over(Window.orderBy(*by_holders)).alias("taste")
+    seeds = F.broadcast(popularity.orderBy(*by_holders).limit(tastes).select("item", number))
+    seeded = members.join(seeds, "item").groupBy("group").agg(F.collect_list("taste").alias("tastes"))
+    return (
+        lookup_join(members, seeded, "group")
+        .select("item", F.explode("tastes").alias("taste"), (1 / F.size("tastes")).cast(_EXACT).alias("share"))
+        .groupBy("item", "taste")
+        .agg(F.sum("share").cast("double").alias("weight"))
     )
-    stretches = (
-        members.groupBy("group")
-        .agg((F.count("*") + n).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_TASK))))
+
+
+def _likeliest_tastes(
+    members: DataFrame, sizes: DataFrame, popularity: DataFrame, weights: DataFrame, tastes: int
+) -> DataFrame:
+    """The ``taste`` and ``size`` of each group that has an item of any taste, by naive Bayes."""
+    smoothing = SMOOTHING / tastes
+    evidence = F.log1p(F.col("weight") / (smoothing * F.col("holders"))).cast("decimal(8,5)").alias("evidence")
+    masses = weights.groupBy("taste").agg(F.log(F.sum("weight") + smoothing * members.count()).alias("log_mass"))
+    scored = (
+        lookup_join(members, weights.join(popularity, "item").select("item", "taste", evidence), "item")
+        .groupBy("group", "taste")
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(F.broadcast(masses), "taste")
+        .join(sizes, "group")
+    )
+    likeliest_first = [F.expr("evidence - size * round(log_mass, 5)").desc(), "taste"]
+    return first_per_group(scored, ["group"], likeliest_first).select("group", "size", "taste")
+
+
+def _leading_votes(wishes: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
+    """Votes for ``n`` more of a taste's leading items than the group holds, which include its best ``n`` new ones."""
+    band = F.struct(-F.col("weight"), F.pmod(F.xxhash64("item"), F.lit(_RANK_BANDS)))
+    strength = F.when(F.col("taste") == _EVERYONE, POPULARITY_WEIGHT).otherwise(1.0)
+    ranked = with_running_total(rankings, ["taste"], band, ["item"], F.lit(1)).select(
+        "taste", "item", F.col("running_total").alias("rank"), (strength / F.col("running_total")).alias("vote")
     )
-    each_rank = F.explode(F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_TASK - 1)))
-    wanted = fan_out(stretches, "group", "first").select("group", each_rank.alias("rank"))
-    return lookup_join(wanted, ranked, "rank").drop("rank")
+    last = F.col("size") + n
+    stretches = wishes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_TASK))))
+    each_rank = F.explode(F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_TASK - 1)))
+    wanted = fan_out(stretches, "group", "first").select("group", "taste", each_rank.alias("rank"))
+    return lookup_join(wanted, ranked, ["taste", "rank"]).select("group", "item", "vote")
 
 
 def preference_suggestions(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The three further tags that each customer would most likely choose, learned from all answers."""
-    chosen = read_tag_sets(spark, data_dir, known_only=True).select("customer_id", F.explode("tags"))
-    return suggest_items(chosen.toDF("group", "item"), n).toDF("customer_id", "position", "tag", "score")
+    return suggest_tags(read_tag_sets(spark, data_dir, known_only=True), n)
 
 
-def session_recipe_suggestions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Five unseen recipes to show each session, learned from what sessions view together."""
+def session_recipe_suggestions(spark: SparkSession, data_dir: str, n: int = 5, tastes: int = 64) -> DataFrame:
+    """Five unseen recipes to show each session, from the taste that its views point to."""
     viewed = viewed_recipes(read_log(spark, data_dir), read_table(spark, data_dir, "recipe"))
-    return suggest_items(viewed.toDF("group", "item"), n).toDF("session_id", "position", "recipe_id", "score")
+    return suggest_items(viewed.toDF("group", "item"), n, tastes).toDF("session_id", "position", "recipe_id", "score")

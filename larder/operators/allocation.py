@@ -1,103 +1,134 @@
 """Assigning customers to suppliers that have limited room.
 
-The working table has a row per customer: which ``choice`` on their list they have reached, that supplier and
-distance, and whether it has ``refused`` them. Lists are kept per ``home``, a set of points that customers share.
+Applications are only ever added. Each supplier has a cutoff, the distance and id of the last applicant for whom
+it has room, and an application stands while it is within the cutoff. So a pass moves only the customers just
+turned away, and new cutoffs are found from counts. Lists of near suppliers are kept per ``home``, a set of points
+that customers share. Suppliers are few, and only their loads and cutoffs are collected.
 """
 
+import json
+from collections import Counter
+from itertools import count
+
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.lookups import Lookup, lookup_join, measure
-from larder.operators.ranking import with_running_total
+from larder.operators.reshape import small_table
 from larder.operators.spatial import nearest_sites
-from larder.sources.scratch import materialize, release
+from larder.sources.scratch import materialize, scratch_folder, scratch_scope
+from larder.sources.stored import AppendTable
 
-# A supplier's queue is sorted by one task only if there are at most this many customers in all.
-QUEUE_ROWS_PER_TASK = 1_000_000
-# Lists of near suppliers start at this length and grow by this factor for customers who run out.
-LIST_GROWTH = 8
-# The first chain of passes ends just as the first lists can run out.
-CHAINED_PASSES = LIST_GROWTH + 1
+# Equally distant applicants are counted by ranges of ids. Only the range that holds a cutoff is sorted.
+ID_RANGE_ROWS = 1_000_000
 MAX_ID_RANGES = 2000
+MAX_SUPPLIERS = 100_000
+# Lists of near suppliers start at this length and grow by this factor for customers who run out.
+LIST_GROWTH = 16
+
+APPLICANT = ["customer_id", "home", "id_range"]
+APPLICATION_SCHEMA = "customer_id bigint, home bigint, id_range double, supplier int, distance_km double"
+_ADMITS_ALL = {"distance_km": 1e9, "customer_id": 0}
 
 
 def assign_with_capacity(
-    customers: DataFrame, sites: DataFrame, capacity: int, rows_per_task: int = QUEUE_ROWS_PER_TASK
+    customers: DataFrame, sites: DataFrame, capacity: int, rows_per_task: int = ID_RANGE_ROWS
 ) -> DataFrame:
     """Give each customer (``customer_id``, ``points``) a supplier (``supplier_id``, ``site_point``).
 
     The result is that of taking all pairs by distance, customer and supplier, and accepting each pair whose
     customer is free and whose supplier has room. As both sides rank by the same distance, that is the only
-    stable assignment, and deferred acceptance finds it in parallel: everyone applies to their nearest
-    supplier, suppliers keep their nearest applicants, and those turned away try their next, until nobody is.
-    That takes about as many passes as the largest town fills suppliers.
+    stable assignment, and deferred acceptance finds it in parallel: everyone applies to the nearest supplier
+    that would take them, suppliers keep their nearest applicants, and those turned away apply again.
 
     Both inputs are read several times.
     """
+    spark = customers.sparkSession
+    supplier_ids = sorted(row[0] for row in sites.select("supplier_id").distinct().take(MAX_SUPPLIERS + 1))
+    if len(supplier_ids) > MAX_SUPPLIERS:
+        raise ValueError(f"There are more than {MAX_SUPPLIERS} suppliers")
     customer_count = customers.count()
-    if customer_count > capacity * sites.select("supplier_id").distinct().count():
+    if customer_count > capacity * len(supplier_ids):
         raise ValueError("The suppliers do not have room for all customers")
-    homes = measure(customers.groupBy("points").agg(F.min("customer_id").alias("home")))
-    options = measure(_nearest_options(homes.rows, sites, LIST_GROWTH))
+    if customer_count == 0:
+        return small_table(spark, "customer_id bigint, supplier_id bigint, distance_km double")
+    numbers = F.broadcast(small_table(spark, "supplier int, supplier_id bigint", enumerate(supplier_ids)))
 
-    standing = lookup_join(customers, homes, "points").selectExpr(
-        "customer_id", "home", "0 AS choice", "NULL AS supplier_id", "NULL AS distance_km", "true AS refused"
-    )
-    advance = _passes_over_whole_queues
-    if customer_count > rows_per_task:
-        standing = _with_id_range(standing, min(customer_count // rows_per_task + 1, MAX_ID_RANGES))
-        advance = _pass_over_split_queues
-
-    while True:
-        previous, standing = standing, materialize(advance(standing, options, capacity))
-        release(previous)
-        list_run_out = F.max(F.when(F.col("supplier_id").isNull(), F.col("choice") - 1))
-        refused, length_run_out = standing.agg(F.count_if("refused"), list_run_out).first()
-        if length_run_out:
-            running_low = standing.where(F.col("choice") > LIST_GROWTH // 2).select("home").distinct()
-            needy_homes = homes.rows.join(running_low, "home", "left_semi")
-            longer = _nearest_options(needy_homes, sites, LIST_GROWTH * length_run_out)
-            options = measure(options.rows.unionByName(longer).distinct())
-        elif not refused:
-            return standing.select("customer_id", "supplier_id", "distance_km")
-
-
-def _nearest_options(homes: DataFrame, sites: DataFrame, length: int) -> DataFrame:
+    with scratch_scope() as keep:
+        homes = measure(customers.groupBy("points").agg(F.min("customer_id").alias("home")))
+        id_ranges = min(customer_count // rows_per_task + 2, MAX_ID_RANGES)
+        applicants = _with_id_range(lookup_join(customers, homes, "points"), id_ranges)
+        accepted = _defer_acceptance(applicants, homes.rows, sites.join(numbers, "supplier_id"), supplier_ids, capacity)
+        return keep(materialize(accepted.join(numbers, "supplier").select("customer_id", "supplier_id", "distance_km")))
+
+
+def _defer_acceptance(
+    waiting: DataFrame, homes: DataFrame, sites: DataFrame, suppliers: list[int], capacity: int
+) -> DataFrame:
+    applications = AppendTable(waiting.sparkSession, scratch_folder(waiting.sparkSession), APPLICATION_SCHEMA)
+    cutoffs, loads, length = [_ADMITS_ALL] * len(suppliers), Counter(), LIST_GROWTH
+    lists = measure(_supplier_lists(homes, sites, length))
+    for number in count():
+        applications.append(number, _apply(waiting.select(APPLICANT), lists, cutoffs))
+        loads.update(dict(applications.batch(number).groupBy("supplier").count().collect()))
+        standing = applications.read().where(_is_within(cutoffs))
+        lists_ran_out = loads.pop(None, 0)
+        crowded = [supplier for supplier, load in loads.items() if load > capacity]
+        if not crowded and not lists_ran_out:
+            return standing
+
+        waiting = applications.batch(number).where(F.col("supplier").isNull())
+        if crowded:
+            queues = standing.where(F.col("supplier").isin(crowded))
+            for supplier, distance_km, customer_id in _last_admitted(queues, capacity).collect():
+                cutoffs[supplier], loads[supplier] = {"distance_km": distance_km, "customer_id": customer_id}, capacity
+            waiting = waiting.union(queues.where(~_is_within(cutoffs)))
+        if lists_ran_out:
+            length = min(length * LIST_GROWTH, len(suppliers))
+            ever_refused = applications.read().where(~_is_within(cutoffs)).select("home").distinct()
+            longer = _supplier_lists(homes.join(ever_refused, "home", "left_semi"), sites, length)
+            lists = measure(lists.rows.join(ever_refused, "home", "left_anti").union(longer))
+
+
+def _supplier_lists(homes: DataFrame, sites: DataFrame, length: int) -> DataFrame:
     points = homes.select("home", F.explode("points").alias("point"))
-    return nearest_sites(points, ["home"], sites, "supplier_id", length)
+    options = F.sort_array(F.collect_list(F.struct("distance_km", "supplier"))).alias("options")
+    return nearest_sites(points, ["home"], sites, "supplier", length).groupBy("home").agg(options)
 
 
-def _with_id_range(standing: DataFrame, ranges: int) -> DataFrame:
+def _with_id_range(customers: DataFrame, ranges: int) -> DataFrame:
     """Add ``id_range``, which rises with the customer id and holds about equally many customers per value."""
     splitter = QuantileDiscretizer(
         inputCol="customer_id", outputCol="id_range", numBuckets=ranges, relativeError=0.25 / ranges
     )
-    return splitter.fit(standing).transform(standing).withMetadata("id_range", {})
-
-
-def _applications(standing: DataFrame, options: Lookup) -> DataFrame:
-    """Move the refused on to their next choice. Those at the end of their list wait, with a null supplier."""
-    moved_on = standing.withColumn("choice", F.col("choice") + F.col("refused").cast("int"))
-    return lookup_join(moved_on.drop("supplier_id", "distance_km"), options, ["home", "choice"], "left")
-
-
-def _with_answers(applications: DataFrame, place_in_queue: Column, capacity: int) -> DataFrame:
-    return applications.withColumn("refused", F.col("supplier_id").isNotNull() & (place_in_queue > capacity))
-
-
-def _passes_over_whole_queues(standing: DataFrame, options: Lookup, capacity: int) -> DataFrame:
-    """Several passes in one plan, for so few customers that any queue fits into a task."""
-    place = F.row_number().over(Window.partitionBy("supplier_id").orderBy("distance_km", "customer_id"))
-    for _ in range(CHAINED_PASSES):
-        standing = _with_answers(_applications(standing, options), place, capacity)
-    return standing
-
-
-def _pass_over_split_queues(standing: DataFrame, options: Lookup, capacity: int) -> DataFrame:
-    """One pass in which each queue is numbered by many tasks, split by distance and by range of ids."""
-    is_held = F.col("supplier_id").isNotNull() & ~F.col("refused")
-    applications = _applications(standing.where(~is_held), options).unionByName(standing.where(is_held))
-    band = F.struct("distance_km", "id_range")
-    queued = with_running_total(applications, ["supplier_id"], band, ["customer_id"], F.lit(1))
-    return _with_answers(queued, F.col("running_total"), capacity).select(*standing.columns)
+    return splitter.fit(customers).transform(customers).withMetadata("id_range", {})
+
+
+def _is_within(cutoffs: list[dict], option: Column | None = None) -> Column:
+    """Whether the row's application, or the customer's ``option``, is within its supplier's cutoff."""
+    option = F.struct("distance_km", "supplier") if option is None else option
+    by_supplier = F.from_json(F.lit(json.dumps(cutoffs)), "array<struct<distance_km: double, customer_id: bigint>>")
+    claim = F.struct(option["distance_km"].alias("distance_km"), "customer_id")
+    return claim <= F.get(by_supplier, option["supplier"])
+
+
+def _apply(waiting: DataFrame, lists: Lookup, cutoffs: list[dict]) -> DataFrame:
+    """Each customer's application to the first supplier on their list that would take them; null if none would."""
+    first_open = F.get(F.filter("options", lambda option: _is_within(cutoffs, option)), 0)
+    applied = lookup_join(waiting, lists, "home").select(*APPLICANT, F.inline(F.array(first_open)))
+    # Sorted files let later passes skip the suppliers that they do not ask about.
+    return applied.sortWithinPartitions("supplier")
+
+
+def _last_admitted(queues: DataFrame, capacity: int) -> DataFrame:
+    """The application at place ``capacity`` of each supplier's queue."""
+    band = ["supplier", "distance_km", "id_range"]
+    ahead = F.sum("count").over(Window.partitionBy("supplier").orderBy(*band)) - F.col("count")
+    last_bands = queues.groupBy(*band).count().withColumn("room", capacity - ahead).where("room BETWEEN 1 AND count")
+    return (
+        queues.join(F.broadcast(last_bands), band)
+        .withColumn("place", F.row_number().over(Window.partitionBy("supplier").orderBy("customer_id")))
+        .where("place = room")
+        .select("supplier", "distance_km", "customer_id")
+    )

@@ -3,11 +3,14 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import accumulate, permutations
+from itertools import accumulate, combinations, pairwise, permutations
+from math import comb
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators import allocation, cooccurrence, lookups, subsets
 from larder.operators.allocation import assign_with_capacity
 from larder.operators.cooccurrence import MAX_GIANTS, top_partners
 from larder.operators.extent import central_points, widest_spread
@@ -17,7 +20,7 @@ from larder.operators.ranking import exact_median, with_running_total
 from larder.operators.spatial import nearest_sites, sites_within
 from larder.operators.spelling import close_spellings
 from larder.operators.summaries import distinct_sample, frequent_values
-from larder.operators.tag_sets import similar_partners
+from larder.operators.tag_sets import greedy_cover, similar_partners, sorted_neighbours
 from larder.sources.scratch import materialize
 from tests import brute_force
 from tests.brute_force import great_circle_km, rounded_km
@@ -36,6 +39,11 @@ def frame(spark):
     return lambda rows, schema: materialize(spark.createDataFrame(rows, schema))
 
 
+def spy(module, name):
+    """A context that records the calls of a module's function."""
+    return mock.patch.object(module, name, wraps=getattr(module, name))
+
+
 def scattered_points(rng, count):
     """Points all over the globe, in a tight cluster, around a pole and along the 180th meridian."""
     makers = [
@@ -64,6 +72,20 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, columns):
     assert max(row["count"] for row in per_task) < 1200
 
 
+def test_chained_salted_lookups_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).mapInArrow(counting, "id long")
+    with settings(spark, NO_BROADCAST):
+        assert lookup_join(lookup_join(rows, spark.range(400), "id"), spark.range(300), "id").count() == 300
+    assert computed.value == 500
+
+
 def test_a_small_lookup_is_broadcast_and_the_rows_stay_put(spark):
     joined = lookup_join(spark.range(1000), spark.range(3), "id")
     assert len(joined.collect()) == 3
@@ -152,6 +174,22 @@ def test_capacity_assignment_equals_the_greedy_one(frame, rng, rows_per_task):
     assert_rows(found, brute_force.greedy_assignment(brute_force.least_distances(points, sites), 4))
 
 
+def test_capacity_passes_move_fewer_and_fewer_customers_of_a_crowded_town(frame, rng):
+    towns = [(rng.uniform(-90, -80), rng.uniform(35, 45)) for _ in range(200)]
+    points = [(key, rng.choice(towns) if key % 3 else towns[0]) for key in range(1800)]
+    sites, moved = list(enumerate(towns[1:61])), []
+
+    def counting(waiting, *rest, apply=allocation._apply):
+        moved.append(waiting.count())
+        return apply(waiting, *rest)
+
+    customers = frame([(key, [point]) for key, point in points], f"customer_id long, points array<{POINT}>")
+    with mock.patch.object(allocation, "_apply", counting), mock.patch.object(allocation, "LIST_GROWTH", 4):
+        found = assign_with_capacity(customers, frame(sites, f"supplier_id long, site_point {POINT}"), 60, 100)
+    assert_rows(found, brute_force.greedy_assignment(brute_force.least_distances(points, sites), 60))
+    assert moved[0] == 1800 and moved[1] < 800 and all(later <= earlier for earlier, later in pairwise(moved))
+
+
 def test_capacity_assignment_needs_room_for_everyone(frame):
     customers = frame([(key, [(0.0, 0.0)]) for key in range(3)], f"customer_id long, points array<{POINT}>")
     with pytest.raises(ValueError, match="room"):
@@ -176,6 +214,15 @@ def test_page_rank(frame, rng, edge_count):
     assert_rows(scores, brute_force.page_rank(nodes, weights, 7).items())
 
 
+def test_page_rank_salts_its_edges_once_however_many_passes_it_makes(spark, frame):
+    nodes, weights = list("abc"), Counter({("a", "b"): 2, ("a", "c"): 1, ("b", "a"): 1})
+    edges = frame([(*edge, weight) for edge, weight in weights.items()], "source string, target string, weight long")
+    with settings(spark, NO_BROADCAST), spy(lookups, "_salt") as salt:
+        scores = page_rank(frame([(node,) for node in nodes], "node string"), edges, 6, 0.85)
+        assert_rows(scores, brute_force.page_rank(nodes, weights, 6).items())
+    assert sum("share" in call.args[0].columns for call in salt.call_args_list) == 1
+
+
 @pytest.mark.parametrize("large_groups", [0, 3, MAX_GIANTS + 10])
 def test_top_partners(frame, rng, large_groups):
     groups = [rng.sample(range(60), rng.randrange(1, 6)) for _ in range(40)]
@@ -199,6 +246,56 @@ def test_top_partners_does_not_pair_a_giant_group(spark):
     assert_rows(partners, [(0, 1, 1, 2), (0, 2, 2, 2), (99_999, 1, 0, 2), (99_999, 2, 1, 2)])
 
 
+@pytest.mark.parametrize("count", [30, 70])
+def test_overlapping_large_groups_cost_no_more_pairs_than_plain_pairing(frame, rng, count):
+    groups = [rng.sample(range(400), 80) for _ in range(count)]
+    members = [(key, item) for key, group in enumerate([range(20_000), *groups]) for item in group]
+    with spy(cooccurrence, "_count_pairs") as count_pairs:
+        partners = top_partners(frame(members, "group int, item int"), 1, tile_items=32)
+    formed = [cooccurrence._count_pairs(*call.args).agg(F.sum("shared")).first()[0] for call in count_pairs.mock_calls]
+    assert sum(filter(None, formed)) // 2 <= count * comb(80, 2)
+    shared = Counter(pair for group in groups for pair in permutations(group, 2))
+    worst_first = sorted(shared, key=lambda pair: (shared[pair], -pair[1]))
+    best = {item: (item, 1, partner, shared[item, partner] + 1) for item, partner in worst_first}
+    assert_rows(partners.where(F.col("item").isin(list(best))), best.values())
+
+
+def test_subsets_with_an_element_that_most_baskets_hold(frame, rng):
+    baskets = [sorted({*rng.sample("bcdefghijklm", 4), *["a"] * (number % 10)}) for number in range(3000)]
+    counts = Counter(subset for basket in baskets for size in range(1, 6) for subset in combinations(basket, size))
+    shares = []
+
+    def recording(rows):
+        sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        shares.extend(size / sum(sizes) for size in sizes if sum(sizes) > 200)
+        return materialize(rows)
+
+    with mock.patch.object(subsets, "materialize", recording):
+        found = subsets.count_subsets(frame(zip(baskets), "tags array<string>"), lambda c: c.where("holders >= 50"))
+    assert_rows(found, [(list(subset), count) for subset, count in counts.items() if count >= 50])
+    assert max(shares) < 0.25
+
+
+@pytest.mark.parametrize("shortlist", [2, 1000])
+def test_greedy_cover(frame, rng, shortlist):
+    demand = {f"t{number}": rng.randint(1, 4) for number in range(20)} | {"unserved": 9}
+    items = [(key, rng.choices([*list(demand)[:-1], None, "unwanted"], k=3)) for key in range(80)]
+    left, expected = dict(demand), []
+    while (best := min((-sum(left.get(tag, 0) for tag in set(tags)), key) for key, tags in items))[0]:
+        expected.append((best[1], -best[0]))
+        left = {tag: count for tag, count in left.items() if tag not in items[best[1]][1]}
+    assert greedy_cover(frame([*items, (99, None)], "id int, tags array<string>"), demand, shortlist) == expected
+
+
+def test_a_crowd_of_long_lists_just_below_the_threshold_has_few_candidates(frame, rng):
+    vocabulary = [f"t{number:03}" for number in range(272)]
+    crowd = [sorted(rng.sample(vocabulary[:90], 82) + rng.sample(vocabulary[90:], 8)) for _ in range(4000)]
+    planted = [sorted(rng.sample(tags, 86) + [f"own{key}"]) for key, tags in enumerate(crowd[:200])]
+    items = frame(list(enumerate(crowd + planted)), "id int, tags array<string>")
+    assert sorted_neighbours(items, 32).count() <= 32 * 4200
+    assert similar_partners(items, 0.8).where("id < 200 OR id >= 4000").count() == 400
+
+
 def test_similar_partners(frame, rng):
     vocabulary = [f"t{number}" for number in range(200)]
     sets = [set(), set()]

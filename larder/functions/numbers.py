@@ -18,13 +18,16 @@ def is_finite(number: Column | str) -> Column:
 
 
 def money(amount: Column | str) -> Column:
-    """The amount rounded half up to the cent, as a decimal, so that sums do not depend on row order."""
-    return F.when(is_finite(amount), as_column(amount).cast("decimal(28,2)"))
+    """The amount rounded half up to the cent, as a decimal, so that sums do not depend on row order.
+
+    An amount of 10^26 or more is no more a price than infinity or NaN is, and like them it gives null.
+    """
+    return F.when(is_finite(amount), as_column(amount).try_cast("decimal(28,2)"))
 
 
 def round_to_long(number: Column | str) -> Column:
-    """The nearest whole number, halves away from zero. A plain cast would truncate."""
-    return F.round(number).cast("long")
+    """The nearest whole number, halves away from zero; null if it does not fit. A plain cast would truncate."""
+    return F.round(number).try_cast("long")
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

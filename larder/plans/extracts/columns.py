@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.clock import day_of, seconds_crossed
-from larder.functions.geo import distance_km, make_point
-from larder.functions.numbers import is_finite, round_to_long
+from larder.functions.geo import make_point
+from larder.functions.numbers import round_to_long
 from larder.functions.payload import field_text, json_type
 from larder.functions.text import remove_quotes, strip_quotes, title_case
 from larder.operators.events import parse_log, session_spans
+from larder.operators.extent import widest_spread
 from larder.operators.places import located
 from larder.plans.event_log import read_log
 from larder.plans.extracts.joins import geocoded_addresses
+from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
 
 
@@ -89,8 +91,8 @@ def whole_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integer_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's total as the nearest integer; null if it is not finite."""
-    total = F.when(is_finite("o_totalprice"), round_to_long("o_totalprice")).alias("whole_total")
+    """Each order's total as the nearest integer; null if it is not finite or does not fit into 64 bits."""
+    total = round_to_long("o_totalprice").alias("whole_total")
     return read_table(spark, data_dir, "orders").select("o_orderkey", total)
 
 
@@ -124,6 +126,8 @@ def address_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_address_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilometres from each customer's westernmost to their easternmost address."""
-    points = located(geocoded_addresses(spark, data_dir)).groupBy("customer_id")
-    return points.agg(distance_km(F.min("point"), F.max("point")).alias("span_km"))
+    """Kilometres between each customer's two addresses that lie farthest apart; 0 if all share one point."""
+    points = located(geocoded_addresses(spark, data_dir)).where(F.col("customer_id").isNotNull())
+    points = materialize(points.select("customer_id", "point").distinct())
+    spans = points.select("customer_id").distinct().join(widest_spread(points, ["customer_id"]), "customer_id", "left")
+    return spans.select("customer_id", F.zeroifnull("spread_km").alias("span_km"))

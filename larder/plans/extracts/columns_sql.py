@@ -57,10 +57,9 @@ TYPED_SEARCH_TERMS = f"SELECT event_id, payload ->> '$.search_term' AS search_te
 ADDRESS_POINTS = f"SELECT customer_id, long AS lon, lat FROM ({GEOCODED_ADDRESSES})"
 
 CUSTOMER_ADDRESS_SPANS = f"""
-SELECT customer_id, {rounded_km("west", "east")} AS span_km
-FROM (
-    SELECT customer_id, min(struct_pack(long, lat)) AS west, max(struct_pack(long, lat)) AS east
-    FROM ({GEOCODED_ADDRESSES})
-    WHERE isfinite(lat) AND isfinite(long)
-    GROUP BY customer_id)
+WITH points AS (
+    SELECT DISTINCT customer_id, lat, long FROM ({GEOCODED_ADDRESSES}) WHERE isfinite(lat) AND isfinite(long))
+SELECT customer_id, max({rounded_km("a", "b")}) AS span_km
+FROM points AS a JOIN points AS b USING (customer_id)
+GROUP BY customer_id
 """

@@ -8,6 +8,7 @@ TYPED_ADDRESSES = "SELECT * FROM customer_address"
 ABOVE_AVERAGE_SPENDERS = """
 SELECT o_custkey, sum(try_cast(o_totalprice::VARCHAR AS DECIMAL(28, 2)))::DOUBLE AS total_spent
 FROM orders
+WHERE o_custkey IS NOT NULL
 GROUP BY o_custkey
 QUALIFY total_spent > avg(total_spent) OVER ()
 """

@@ -14,7 +14,6 @@ from larder.operators.orders import (
     priciest_items,
 )
 from larder.operators.ranking import top_per_group
-from larder.operators.reshape import stack
 from larder.sources.tables import read_table
 
 
@@ -90,20 +89,21 @@ def top_parts_by_spend(
 def segment_priority_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by segment and priority, and the share of it in each customer's three priciest line items.
 
-    Rows are reduced per order before they meet orders, and per customer before they meet customers, so no join
-    sees a huge order or customer.
+    Line items are read once, and reduced per order before they meet orders. Until the last step the input's splits
+    are kept apart, so no group outgrows a split however large an order or a customer is.
     """
-    priced = read_table(spark, data_dir, "lineitem").where(is_finite("l_extendedprice"))
-    orders = read_table(spark, data_dir, "orders")
-    buyer = ["o_custkey", "o_orderpriority"]
-    price, priciest_first = money("l_extendedprice"), [F.desc("l_extendedprice")]
 
-    order_totals = priced.groupBy("l_orderkey").agg(F.sum(price).alias("spent"))
-    totals = items_of_orders(order_totals, orders).groupBy(*buyer).agg(F.sum("spent").alias("spent"))
-    contenders = items_of_orders(top_per_group(priced, ["l_orderkey"], priciest_first, 3), orders)
-    top_three = top_per_group(contenders, buyer, priciest_first, 3).select(*buyer, price.alias("top"))
+    def reduced(rows: DataFrame, *keys: str) -> DataFrame:
+        top_three = F.slice(F.sort_array(F.flatten(F.collect_list("top")), asc=False), 1, 3)
+        return rows.groupBy(*keys).agg(F.sum("spent").alias("spent"), top_three.alias("top"))
+
+    items = read_table(spark, data_dir, "lineitem").select("l_orderkey", money("l_extendedprice").alias("spent"))
+    priced = items.dropna().withColumns({"top": F.array("spent"), "split": F.spark_partition_id()})
+    ordered = items_of_orders(reduced(priced, "l_orderkey", "split"), read_table(spark, data_dir, "orders"))
+    buyer = ["o_custkey", "o_orderpriority"]
     return (
-        stack([totals, top_three])
+        reduced(reduced(ordered, *buyer, "split"), *buyer)
+        .withColumn("top", sum(F.zeroifnull(F.get("top", place)) for place in range(3)))
         .join(read_table(spark, data_dir, "customer"), F.col("o_custkey") == F.col("c_custkey"))
         .groupBy("c_mktsegment", "o_orderpriority")
         .agg(

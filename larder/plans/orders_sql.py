@@ -17,7 +17,7 @@ QUALIFY price_rank <= 3
 """
 
 # Going through text rounds the price as it is written, not the binary fraction just below it.
-PRICE_IN_CENTS = "CASE WHEN isfinite(l_extendedprice) THEN l_extendedprice::VARCHAR::DECIMAL(28, 2) END"
+PRICE_IN_CENTS = "try_cast(l_extendedprice::VARCHAR AS DECIMAL(28, 2))"
 
 ORDER_SUMMARY = f"""
 SELECT o_custkey, max(o_orderdate) AS last_order_date,
@@ -65,7 +65,7 @@ WITH items AS (
     SELECT c_mktsegment, o_orderpriority, c_custkey, {PRICE_IN_CENTS} AS price,
            row_number() OVER (PARTITION BY c_custkey, o_orderpriority ORDER BY l_extendedprice DESC) AS place
     FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
-    WHERE isfinite(l_extendedprice))
+    WHERE price IS NOT NULL)
 SELECT c_mktsegment, o_orderpriority, count(DISTINCT c_custkey) AS customer_count,
        sum(price)::DOUBLE AS total_spent, (sum(price) FILTER (place <= 3))::DOUBLE AS top_three_spent,
        top_three_spent / nullif(total_spent, 0) AS top_three_share

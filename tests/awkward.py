@@ -53,6 +53,7 @@ ODD_PAYLOADS = [
     '{"event":"search"}{"event":"search"}',
     '{"event":"search"}]',
     '{"event":"search","event":"view_recipe"}',
+    '{"event":"search","origin":{"page":1,"page":2}}',
     '{"event":null,"recipe_id":"r1"}',
     '{"Event":"search","Recipe_Id":"r1"}',
     '{"event":"Search"}',
@@ -185,7 +186,7 @@ def _orders(rng: random.Random) -> dict[str, list[tuple]]:
     segments = ["AUTOMOBILE"] * 4 + ["automobile", "BUILDING", None]
     priorities = ["1-URGENT"] * 3 + ["1-URGENT ", "2-HIGH", "3-MEDIUM", None]
     dates = [None, datetime(1995, 1, 1), datetime(1995, 1, 1, 23, 59), datetime(2024, 3, 10, 2, 30)]
-    prices = [10.0, 10.0, 0.1, 0.2, 1.005, 2.675, 2.5, -2.5, 0.0, 99999.99] * 4 + [None, NAN, INF]
+    prices = [10.0, 10.0, 0.1, 0.2, 1.005, 2.675, 2.5, -2.5, 0.0, 99999.99] * 4 + [None, NAN, INF, 1e30]
     return {
         "customer": [(0, "AUTOMOBILE")] + [(key, rng.choice(segments)) for key in range(1, 40)],
         "orders": [

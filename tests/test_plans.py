@@ -18,6 +18,10 @@ def test_order_filters_reach_the_scans_and_ranks_are_cut_before_the_only_shuffle
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_spend_by_segment_reads_line_items_once(spark, small_dir):
+    assert final_plan(orders.segment_priority_spend(spark, small_dir)).count("FileScan parquet [l_orderkey") == 1
+
+
 def test_the_town_filter_reaches_the_scan(spark, small_dir):
     assert "In(customer_state, [CA,KY,TX])" in final_plan(geocoding.customers_in_cities(spark, small_dir))
 

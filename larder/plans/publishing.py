@@ -4,6 +4,7 @@ Each replaces its tables under ``output_dir`` and returns what it reads back. Wi
 trial run: it writes to a scratch folder that lasts as long as the application.
 """
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from larder.plans.orders import top_urgent_parts
 from larder.plans.sessions import daily_session_report
 from larder.plans.suppliers import nearest_supplier
 from larder.session import run_together
-from larder.sources.scratch import materialize, scratch_folder
+from larder.sources.files import write_text
+from larder.sources.scratch import materialize, release, scratch_folder, scratch_scope
 from larder.sources.stored import CsvTable, SnapshotTable
 from larder.sources.tables import check_tables
 
@@ -52,13 +54,24 @@ def publish_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def campaign_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the campaign as CSV to ``sendable``, and the rows without a usable email to ``unsendable``."""
+    """Export the campaign as CSV to ``sendable``, and the rows without a usable email to ``unsendable``.
+
+    ``manifest.json`` lists the files of both, relative to itself. It is written last, so a sender who follows it
+    gets one whole export, and a rerun replaces both parts at once.
+    """
     check_tables(spark, data_dir, CAMPAIGN_INPUTS)
     output_dir = output_dir or scratch_folder(spark)
-    campaign = materialize(recipe_recommendation(spark, data_dir, by_email=False))
     is_sendable = F.coalesce(F.col("email").contains("@"), F.lit(False))
-    CsvTable.store(campaign.where(~is_sendable), f"{output_dir}/unsendable")
-    return CsvTable.store(campaign.where(is_sendable), f"{output_dir}/sendable")
+    with scratch_scope():
+        campaign = materialize(recipe_recommendation(spark, data_dir, by_email=False))
+        CsvTable.store(campaign.where(~is_sendable), f"{output_dir}/unsendable")
+        exported = CsvTable.store(campaign.where(is_sendable), f"{output_dir}/sendable")
+    manifest = {
+        part: [file.removeprefix(f"{output_dir}/") for file in CsvTable(spark, f"{output_dir}/{part}").files()]
+        for part in ("sendable", "unsendable")
+    }
+    write_text(spark, f"{output_dir}/manifest.json", json.dumps(manifest, indent=2))
+    return exported
 
 
 def event_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,8 +104,10 @@ def event_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
         events.select("event_day", F.lit("loaded").alias("status")),
         quarantine.select(day_of("event_timestamp").alias("event_day"), "status"),
     ]
-    return (
+    account = materialize(
         stack(ledger)
         .groupBy("event_day", "status")
         .agg(F.count("is_input").alias("input_rows"), F.count_if(F.isnull("is_input")).alias("stored_rows"))
     )
+    release(checked)
+    return account

@@ -1,6 +1,7 @@
 """Stored tables and the jobs that publish them: reruns, stops and exact round trips."""
 
 import csv
+import json
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from larder.plans.campaign_sql import RECIPE_RECOMMENDATION
 from larder.plans.extracts.selections import store_segment_orders
 from larder.plans.orders_sql import SEGMENT_ORDERS
 from larder.plans.publishing_sql import EVENT_LOG_LOAD, PUBLISH_REPORTS
-from larder.sources.scratch import materialize, release, shared_folder
+from larder.sources.scratch import materialize, release, scratch_scope, shared_folder
 from larder.sources.stored import CsvTable, KeyedTable, SnapshotTable
 from larder.sources.tables import SCHEMAS, InputSchemaError
 from tests.awkward import NAMES
@@ -32,6 +33,16 @@ def test_a_failed_write_leaves_the_snapshot_as_it_was(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_the_folder_of_a_stopped_write_is_superseded_once_the_write_is_repeated(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "numbers"))
+    with stop_before_publishing("numbers"), pytest.raises(Stopped):
+        table.replace(spark.range(3))
+    (abandoned,) = (tmp_path / "numbers").iterdir()
+    assert table.superseded() == []
+    table.replace(spark.range(3))
+    assert table.superseded() == [str(abandoned)]
+
+
 def test_csv_keeps_every_text(spark, tmp_path):
     # Made-up texts that are hard on CSV.
     texts = [*NAMES, "\r", "\n", "a\rb", '""', '\\"', "ends in \\", "\ufeffmark", "nul\x00l", "x" * 100_000]
@@ -80,6 +91,25 @@ def test_keyed_table_finds_recent_and_null_times(spark, tmp_path):
     assert_rows(table.read(matching=wanted.where("day IS NULL")), [(None, 1)])
 
 
+def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=1)
+    for version, rows in enumerate([100_000, 1, 1, 1]):
+        table.merge(version, spark.range(rows))
+    assert len(list(tmp_path.glob("*-whole-*"))) == 1 and table.read().count() == 100_000
+
+
+def test_a_scope_frees_all_its_scratch_but_what_is_kept(spark):
+    def exist(*files):
+        return [Path(file.removeprefix("file://")).exists() for file in files]
+
+    with scratch_scope():
+        with scratch_scope() as keep:
+            spent, kept = materialize(spark.range(1)), keep(materialize(spark.range(1)))
+            files = [spent.inputFiles()[0], kept.inputFiles()[0]]
+        assert exist(*files) == [False, True]
+    assert exist(*files) == [False, False]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_released(spark, small_dir):
     stored = materialize(spark.range(5))
     file = Path(stored.inputFiles()[0].removeprefix("file://"))
@@ -115,6 +145,14 @@ def test_exported_and_set_aside_rows_are_the_campaign(spark, awkward_dir, small_
     set_aside = CsvTable(spark, f"{tmp_path}/unsendable", exported.schema.toDDL()).read()
     assert_matches_sql(exported.union(set_aside), awkward_dir, RECIPE_RECOMMENDATION)
 
+    manifest = json.loads((tmp_path / "manifest.json").read_text())
+    for part, expected in {"sendable": exported, "unsendable": set_aside}.items():
+        ids = []
+        for name in manifest[part]:
+            with (tmp_path / name).open(encoding="utf-8", newline="") as lines:
+                ids += [(int(row["customer_id"]),) for row in csv.DictReader(lines)]
+        assert_rows(expected.select("customer_id"), ids)
+
 
 def test_the_log_load_resumes_and_quarantines_rows_unchanged(spark, awkward_dir, tmp_path):
     with stop_before_publishing("quarantine"), pytest.raises(Stopped):

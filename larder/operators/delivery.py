@@ -13,6 +13,9 @@ from larder.operators.lookups import Lookup, lookup_join, measure
 from larder.operators.places import TOWN, address_towns, distinct_places, geocode, geocode_suppliers, located
 from larder.operators.spatial import closest_per_group, nearest_sites
 from larder.sources.scratch import materialize
+from larder.sources.stored import SnapshotTable
+
+TERRITORY_DIR_SETTING = "spark.larder.territoryDir"
 
 
 def suppliers_by_town(town_points: DataFrame, sites: DataFrame, k: int = 1) -> DataFrame:
@@ -79,7 +82,23 @@ class DeliveryMap:
         return self.places.rows.select(*TOWN).distinct().join(nearest, TOWN, "left")
 
     def served_towns(self) -> DataFrame:
-        """Like ``territories``, but a town that cannot be measured goes to the supplier with the least id."""
+        """Like ``territories``, but a town that cannot be measured goes to the supplier with the least id.
+
+        If ``spark.larder.territoryDir`` is set, the table is kept there under a fingerprint of the places and the
+        suppliers, and all jobs share it until either changes.
+        """
+        spark = self.listed.sparkSession
+        folder = spark.conf.get(TERRITORY_DIR_SETTING, None)
+        if not folder:
+            return self._measure_served_towns()
+        digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)").alias("digest")
+        fingerprint = self.listed.select(digest).union(self.suppliers.select(digest)).agg(F.sum("digest")).first()[0]
+        table = SnapshotTable(spark, f"{folder}/{fingerprint}")
+        if table.latest_version() < 0:
+            table.replace(self._measure_served_towns())
+        return table.read()
+
+    def _measure_served_towns(self) -> DataFrame:
         default = self.geocoded_suppliers.agg(F.min("supplier_id")).scalar()
         served = self.territories().withColumn("supplier_id", F.coalesce("supplier_id", default))
         return served.where(F.col("supplier_id").isNotNull())

@@ -6,8 +6,9 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import PySparkException
 
+from larder.operators.delivery import TERRITORY_DIR_SETTING
 from larder.plans import campaign, event_log, geocoding, orders, sessions, suppliers
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 ANN = (1, "Ann", "Lee", "ann@example.test")
 BOB = (2, "Bob", None, None)
@@ -47,6 +48,19 @@ def test_suppliers_are_ranked_after_rounding(spark, tables):
     assert_rows(suppliers.nearest_supplier(spark, data), expected, ordered=True)
 
 
+def test_stored_territories_are_shared_until_a_supplier_moves(spark, tables, tmp_path):
+    shop = {
+        "customer_data": [ANN],
+        "customer_address": [(1, "Home", "OR")],
+        "us_cities": [place("HOME", "OR", 0.0, 0.0), place("AWAY", "OR", 1.0, 0.0)],
+    }
+    with settings(spark, {TERRITORY_DIR_SETTING: tmp_path / "territories"}):
+        for town, km in [("Home", 0.0), ("Home", 0.0), ("Away", 111.2)]:
+            data = tables(**shop, supplier_info=[(1, "mill", town, "OR")])
+            assert_rows(suppliers.nearest_supplier(spark, data), [(*ANN, 1, "mill", km)])
+    assert len(list(tmp_path.glob("territories/*/*-whole-*"))) == 2
+
+
 def test_nobody_is_served_without_a_matched_supplier(spark, tables):
     data = tables(
         customer_data=[ANN],

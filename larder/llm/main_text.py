@@ -40,7 +40,7 @@ PRIOR_WEIGHTS = (-0.3, 0.6, -6.0, 0.5, 0.5, 0.8)
 # The log-odds that a block's place adds: in marked boilerplate, in the article's region, and elsewhere.
 _BOILERPLATE, _ARTICLE, _ELSEWHERE = -12.0, 3.0, -2.5
 # The costs of parting two blocks that follow each other, and two that are siblings or cousins.
-_ADJACENCY, _SIBLINGS, _COUSINS = 0.2, 0.8, 0.3
+_ADJACENCY, _SIBLINGS, _COUSINS = 0.2, 1.2, 0.3
 _CAPACITY_UNITS = 20
 # The prior counts for as much as this share of the sample, so that one site's habits cannot override it.
 _PRIOR_SHARE = 0.25
@@ -96,9 +96,10 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     blocks, elements = read_blocks(html)
     if not blocks:
         return ""
-    log_odds = np.array([_shape(block) for block in blocks]) @ weights + _places(blocks, elements)
+    places = _places(blocks, elements)
+    log_odds = np.array([_shape(block) for block in blocks]) @ weights + places
     terminals = np.rint(_CAPACITY_UNITS * log_odds).astype(int).tolist()
-    edges = ((a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _smoothness(blocks))
+    edges = ((a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _smoothness(blocks, places))
     return "\n\n".join(block.text for block, is_content in zip(blocks, source_side(terminals, edges)) if is_content)
 
 
@@ -109,19 +110,22 @@ def _shape(block: Block) -> list[float]:
     return [1.0, length, 0.0 if tag == "h1" else block.link_chars / len(text), *map(float, flags)]
 
 
-def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
-    """Each block is tied to the one before, and to the last under its parent and under its grandparent."""
-    last_under: dict[Element, int] = {}
-    for number, block in enumerate(blocks):
+def _smoothness(blocks: list[Block], places: list[float]) -> Iterator[tuple[int, int, float]]:
+    """Each block is tied to the one before, and to the last under its parent and under its grandparent.
+
+    Ties in the tree pass over blocks of another place, so an advert inside an article does not pull at it.
+    """
+    last_under: dict[tuple[Element, float], int] = {}
+    for number, (block, place) in enumerate(zip(blocks, places)):
         if number:
             yield number - 1, number, _ADJACENCY
         parent = block.element.parent
         for ancestor, cost in ((block.element, _SIBLINGS), (parent, _SIBLINGS), (parent and parent.parent, _COUSINS)):
             # Everything lies under the body, so sharing it says nothing.
             if ancestor and ancestor.parent:
-                if ancestor in last_under:
-                    yield last_under[ancestor], number, cost
-                last_under[ancestor] = number
+                if (ancestor, place) in last_under:
+                    yield last_under[ancestor, place], number, cost
+                last_under[ancestor, place] = number
 
 
 def _places(blocks: list[Block], elements: list[Element]) -> list[float]:

@@ -122,13 +122,13 @@ def _compressed_sizes(contents: list[bytes], dictionary: bytes) -> np.ndarray:
 
 
 def _terms(advantages: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A line in the advantage, which gives way to a constant as texts get too short to tell."""
+    """A line in the advantage in percent, which gives way to a constant as texts get too short to tell."""
     weight = sizes / (sizes + _HALF_WEIGHT_BYTES)
-    return np.column_stack([weight, weight * advantages, 1 - weight])
+    return np.column_stack([np.ones(len(sizes)), 100 * weight * advantages, 1 - weight])
 
 
 def _platt_scaling(terms: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     """The targets stop short of 0 and 1, so that separable classes give finite weights."""
     n_good, n_bad = is_good.sum(), (~is_good).sum()
     targets = np.where(is_good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    return fit_logistic(terms, targets, np.zeros(terms.shape[1]), penalty=1e-6)
+    return fit_logistic(terms, targets, np.zeros(terms.shape[1]), penalty=0.1)

@@ -92,3 +92,9 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def code_points(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of UTF-8 bytes, and their bounds in those bytes."""
+    characters = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), np.uint32)
+    return characters, np.append(np.flatnonzero(content & 0xC0 != 0x80), len(content))

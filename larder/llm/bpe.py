@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding in NumPy, with the results of the ``tokenizers`` library.
 
-The distinct words of a batch lie in one flat array of symbols. In each round every word merges its pair of the
-lowest rank, and ranks are found by binary search over the sorted keys of all mergeable pairs.
+``bpe_words`` cuts a batch of texts into words, and those not met recently go through the rounds of ``merges``.
 """
 
 import json
@@ -16,16 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, changes, list_lengths
+from larder.llm.arrays import as_binary, bounds_of, bytes_of, list_lengths
 from larder.llm.batches import Columns, text_of, with_fields
 from larder.llm.bpe_words import word_bounds
+from larder.llm.merges import BYTE_OF_LETTER, MergeTable
 from larder.llm.word_cache import WordCache
 
 CACHE_BYTES = 12 << 20
-_NO_MERGE = np.iinfo(np.int32).max
-# The bytes that vocabulary files write as themselves. The others take the characters from U+0100 on, in order.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 class ByteBpe:
@@ -33,26 +29,14 @@ class ByteBpe:
 
     def __init__(self, description: dict):
         _check_supported(description)
-        vocabulary = description["model"]["vocab"]
+        self._merges = MergeTable(description["model"])
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
-        unprintable = sorted(set(range(256)) - set(_PRINTABLE))
-        byte_of = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): byte for n, byte in enumerate(unprintable)}
-        self._id_of_byte = np.array([vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32)
-
-        contents = {number: bytes(byte_of.get(letter, 0) for letter in token) for token, number in vocabulary.items()}
-        contents |= {number: token.encode() for token, number in self._added.items()}
-        # One id beyond the vocabulary ends each word while merging, and stands for unknown ids while decoding.
-        self._end = max(contents) + 1
-        self._contents = pa.array([contents.get(number, b"") for number in range(self._end + 1)], pa.binary())
-
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"]]
-        merges = np.array([[vocabulary[a], vocabulary[b], vocabulary[a + b]] for a, b in pairs], np.int32)
-        left, right, self._merged = merges.T
-        made_at = np.full(self._end, -1)
-        made_at[self._merged] = np.arange(len(merges))
-        if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merges))).any():
-            raise ValueError("a merge is listed before one that makes its parts")
-        self._pair_keys, self._pair_ranks = np.unique(self._key(left, right), return_index=True)
+        contents = {
+            number: token.encode() if token in self._added else bytes(map(BYTE_OF_LETTER.get, token))
+            for token, number in (description["model"]["vocab"] | self._added).items()
+        }
+        self._unknown = max(contents) + 1
+        self._contents = pa.array([contents.get(number, b"") for number in range(self._unknown + 1)], pa.binary())
 
     @classmethod
     def from_file(cls, path: str) -> "ByteBpe":
@@ -69,7 +53,8 @@ class ByteBpe:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        content, bounds = bytes_of(self._contents.take(np.where((flat >= 0) & (flat < self._end), flat, self._end)))
+        known = np.where((flat >= 0) & (flat < self._unknown), flat, self._unknown)
+        content, bounds = bytes_of(self._contents.take(known))
         texts = as_binary(content, bounds[bounds_of(list_lengths(ids))])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
@@ -84,47 +69,10 @@ class ByteBpe:
         return np.array(spans, np.int64).reshape(-1, 2)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        content, bounds = bytes_of(words)
-        merged = self._merge(np.insert(self._id_of_byte[content], bounds[1:], self._end), len(words))
+        merged = self._merges.encode_words(words)
         added = pc.index_in(words, value_set=pa.array(list(self._added), pa.string()))
         return pc.coalesce(pa.array([[number] for number in self._added.values()], merged.type).take(added), merged)
 
-    def _merge(self, symbols: np.ndarray, word_count: int) -> pa.ListArray:
-        """Run merge rounds on words that each close with the end symbol. Finished words leave the array."""
-        words = np.arange(word_count)
-        ranks = self._rank(symbols, np.roll(symbols, -1))
-        finished_words, finished_symbols = [words[:0]], [symbols[:0]]
-        while len(words):
-            bounds = np.append(0, np.flatnonzero(symbols == self._end) + 1)
-            lowest = np.minimum.reduceat(ranks, bounds[:-1])
-            wanted = np.repeat(lowest, np.diff(bounds))
-            stays = wanted != _NO_MERGE
-            finished_words.append(words[lowest == _NO_MERGE])
-            finished_symbols.append(symbols[~stays])
-            words = words[lowest != _NO_MERGE]
-
-            at = np.flatnonzero(stays & (ranks == wanted))
-            # In a run of one symbol the pairs overlap, and every other one merges, from the left.
-            run_start = np.maximum.accumulate(np.where(changes(at - np.arange(len(at))), at, 0))
-            at = at[(at - run_start) % 2 == 0]
-            symbols[at], ranks[at], stays[at + 1] = self._merged[ranks[at]], -1, False
-            symbols, ranks = symbols[stays], ranks[stays]
-            at = np.flatnonzero(ranks < 0)
-            ranks[at] = self._rank(symbols[at], symbols[at + 1])
-            ranks[at - 1] = self._rank(symbols[at - 1], symbols[at])
-
-        symbols = np.concatenate(finished_symbols)
-        bounds = np.append(0, np.flatnonzero(symbols == self._end) - np.arange(word_count))
-        return as_lists(symbols[symbols != self._end], bounds).take(np.argsort(np.concatenate(finished_words)))
-
-    def _key(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.int64) * (self._end + 1) + right
-
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = self._key(left, right)
-        slots = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._pair_keys) - 1)
-        return np.where(self._pair_keys[slots] == keys, self._pair_ranks[slots], _NO_MERGE).astype(np.int32)
-
 
 def encode_texts(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of each whole text; none for a null or empty one.
@@ -154,10 +102,9 @@ def round_trip(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataF
 
 
 def _check_supported(description: dict) -> None:
-    model, splitter = description["model"], description.get("pre_tokenizer") or {}
+    splitter = description.get("pre_tokenizer") or {}
     if (
-        model.get("type", "BPE") != "BPE"
-        or any(model.get(option) for option in _UNSUPPORTED_OPTIONS)
+        description["model"].get("end_of_word_suffix")
         or description.get("normalizer")
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")

@@ -7,7 +7,7 @@ there is one; or a run of white space, whose last character stands apart if more
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
-from larder.llm.arrays import changes, ranges
+from larder.llm.arrays import changes, code_points, ranges
 
 # What may follow an apostrophe in a contraction.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -18,8 +18,7 @@ _kind_of_character = np.zeros(0x110000, np.uint8)
 
 def word_bounds(content: np.ndarray, text_bounds: np.ndarray, whole_spans: np.ndarray) -> np.ndarray:
     """The bounds of the words in the UTF-8 ``content``. Each of ``whole_spans``, a start and an end, is one word."""
-    characters = np.frombuffer(content.tobytes().decode().encode("utf-32-le"), np.uint32)
-    byte_at = np.append(np.flatnonzero(content & 0xC0 != 0x80), len(content))
+    characters, byte_at = code_points(content)
     spans = np.searchsorted(byte_at, whole_spans)
     fences = np.zeros(len(byte_at), bool)
     fences[np.searchsorted(byte_at, text_bounds)] = fences[spans.ravel()] = True

@@ -1,20 +1,37 @@
-"""Token ids from any ``tokenizers`` file, computed once per distinct word where the tokenizer allows it."""
+"""The token ids of any ``tokenizers`` file, computed once per distinct word where the tokenizer allows it."""
 
 import json
+import unicodedata
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from larder.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, changes, code_points, sums
 from larder.llm.batches import slices
+from larder.llm.merges import MergeTable
 from larder.llm.word_cache import WordCache
 from larder.llm.words import Words
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 16 << 20
 # The library keeps about a hundred bytes per token, so it is given little text at a time.
 _CALL_BYTES = 512 << 10
-_PROBE = " It's  12\tcafé\n\n'll x.\r\n.\v\u0301a\f! 3 4 "
+# How tokenizers with word ends prepare text: composed, lower-cased, and cut into pieces without white space.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_UNKNOWN, _LETTER, _NUMBER, _SIGN, _NEEDS_CONTEXT = range(5)
+_KIND_OF_CATEGORY = {"L": _LETTER, "N": _NUMBER, "P": _SIGN, "S": _SIGN}
+_HANGUL_JAMO = range(0x1100, 0x1200)
 
 
 class TextEncoder:
@@ -22,11 +39,17 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._description = Path(path).read_text(encoding="utf-8")
-        self._marks_word_ends = bool(json.loads(self._description)["model"].get("end_of_word_suffix"))
+        description = json.loads(self._description)
+        normalizers = (description["normalizer"] or {}).get("normalizers")
+        splitters = (description["pre_tokenizer"] or {}).get("pretokenizers")
+        added = [token["content"] for token in description["added_tokens"]]
+        by_word = normalizers == _WORD_NORMALIZERS and splitters == _WORD_SPLITTERS and " " not in "".join(added)
+        self._merges = MergeTable(description["model"]) if by_word else None
+        self._openers = {"'", *(token[0] for token in added)}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text."""
-        if self._cache is None:
+        if self._merges is None:
             return self._by_library(texts)
         words = Words.of(texts)
         return self._cache.encode_texts(words.vocabulary, words.codes, words.bounds)
@@ -39,10 +62,12 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _cache(self) -> WordCache | None:
-        """A tokenizer that marks word ends and drops white space gives a word the same ids wherever it stands."""
-        whole, by_word = (self._by_library(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
-        return WordCache(self._by_library, CACHE_BYTES) if self._marks_word_ends and whole == by_word else None
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words, CACHE_BYTES)
+
+    @cached_property
+    def _character_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros(0x110000, np.uint8), np.zeros(0x110000, np.uint32)
 
     def _by_library(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
@@ -50,3 +75,32 @@ class TextEncoder:
             encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
         return pa.concat_arrays(parts)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words whose characters can be treated one by one are merged in NumPy, and the few others by the library."""
+        content, byte_bounds = bytes_of(words)
+        characters, byte_at = code_points(content)
+        bounds = np.searchsorted(byte_at, byte_bounds)
+        kinds, normal = self._look_up(characters)
+        is_plain = sums(kinds == _NEEDS_CONTEXT, bounds) == 0
+        in_plain = np.repeat(is_plain, np.diff(bounds))
+        kinds, normal, bounds = kinds[in_plain], normal[in_plain], bounds_of(np.diff(bounds)[is_plain])
+
+        opens = np.append(changes(kinds) | (kinds == _NUMBER), True)
+        opens[bounds] = True
+        content = np.frombuffer(normal.tobytes().decode("utf-32-le").encode(), np.uint8)
+        pieces = as_binary(content, code_points(content)[1][opens]).dictionary_encode()
+        by_piece = self._merges.encode_words(pieces.dictionary).take(pieces.indices)
+        plain = as_lists(by_piece.values, by_piece.offsets.to_numpy()[bounds_of(opens)[bounds]])
+        both = pa.concat_arrays([plain, self._by_library(words.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
+    def _look_up(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each character's kind and normal form. Those that may compose or open a longer match need context."""
+        kinds, normal = self._character_tables
+        for code in np.unique(characters[kinds[characters] == _UNKNOWN]).tolist():
+            form, category = self._tokenizer.normalizer.normalize_str(chr(code)), unicodedata.category(chr(code))[0]
+            stands_alone = len(form) == 1 and form not in self._openers and code not in _HANGUL_JAMO and code < 0x10000
+            kinds[code] = _KIND_OF_CATEGORY.get(category, _NEEDS_CONTEXT) if stands_alone else _NEEDS_CONTEXT
+            normal[code] = ord(form[0])
+        return kinds[characters], normal[characters]

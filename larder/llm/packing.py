@@ -131,7 +131,7 @@ def pack_documents(
     sequence_tokens: int = 4096,
     open_windows: int = 64,
     max_padding: int = 16,
-    merge_fan_in: int = 256,
+    merge_fan_in: int = 16,
 ) -> DataFrame:
     """Tokenize every whole text, add ``end_id``, and return one row per piece of a document in a sequence.
 

@@ -50,7 +50,8 @@ def find_near_duplicates(
         fields = "node long, n_shingles long, digest binary, bands array<long>, sketch binary"
         signatures = materialize(map_slices(texts, fields, partial(_sign, plan, shingle_words)))
         families = _families(signatures.where("node IS NOT NULL AND n_shingles > 0"), plan, block_members)
-        members = texts.join(families, "node").withColumnRenamed("text", "content")
+        # Families grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+        members = texts.join(families.hint("shuffle_hash"), "node").withColumnRenamed("text", "content")
         confirm = partial(_exact_matcher, shingle_words, Fraction(similarity).limit_denominator(10**6))
         components = link_within_groups(members, confirm, block_members=block_members)
     release(families)

@@ -6,6 +6,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +14,13 @@ from larder import models, plans, streaming
 from larder.session import build_session
 from larder.sources.stored import SnapshotTable
 
+SHOP_PACKAGES = (plans, models, streaming)
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def find_jobs(packages: Sequence[ModuleType] = SHOP_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and the folder of input tables, by name."""
     jobs = {}
-    for package in (plans, models, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 signature = inspect.signature(function)
@@ -44,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--input", required=True, help="folder of the input tables")
+    run.add_argument("--input", required=True, help="folder of the input tables, or catalog:DATABASE")
     run.add_argument("--output", help="folder to store the result in; without it, first rows are shown")
     run.add_argument("--master", help="Spark master, if not started by spark-submit")
     run.add_argument(
@@ -53,11 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = SHOP_PACKAGES) -> None:
     """Run the command line."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    jobs = find_jobs()
+    jobs = find_jobs(packages)
     if arguments.command == "list":
         for name, job in sorted(jobs.items()):
             print(f"{name:33} {inspect.getdoc(job).splitlines()[0]}")

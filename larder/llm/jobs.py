@@ -88,6 +88,5 @@ def near_duplicate_groups(
 def passage_removals(spark: SparkSession, data_dir: str, window_words: int = 20) -> DataFrame:
     """How many words every document loses to earlier passages, and a digest of the rest joined by one space."""
     docs = read_corpus_table(spark, data_dir, "documents", spread=True)
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    cut = remove_repeated_passages(docs, window_words=window_words)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    cut = remove_repeated_passages(docs, window_words=window_words, keep_layout=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -22,35 +22,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import (
-    as_binary,
-    as_lists,
-    bounds_of,
-    bytes_of,
-    covered,
-    fold_windows,
-    list_lengths,
-    mix,
-    owners_of,
-    ranges,
-    run_bounds,
-    sums,
-)
+from larder.llm.arrays import as_lists, covered, fold_windows, list_lengths, mix, owners_of, run_bounds, sums
 from larder.llm.batches import Columns, map_slices, text_of, unused_name, with_fields
-from larder.llm.words import Words
+from larder.llm.words import Layout, Words
 from larder.sources.scratch import materialize, prompt_shuffle_cleanup, release
 
 FIELDS = "n_words long, n_removed long, removed_spans array<struct<start: int, length: int>>, kept_text string"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", window_words: int = 50
+    docs: DataFrame, key: str = "doc_id", text: str = "text", window_words: int = 50, keep_layout: bool = True
 ) -> DataFrame:
     """Cut every word covered by a window of ``window_words`` words that also starts earlier in the input.
 
     Earlier means under a smaller integer ``key``, or under the same at an earlier word. Adds ``n_words``,
     ``n_removed``, the ``removed_spans`` in words, and ``kept_text``, which lacks each removed word and the white
-    space after it and is otherwise unchanged.
+    space after it and is otherwise unchanged. Without ``keep_layout`` it is the kept words joined by one space.
 
     A null text is empty, and texts count whole. A row without a key neither loses words nor takes them from
     others. Rows with the same key tie, so a repeated row does not cut its twin. Other columns are kept, except
@@ -70,13 +57,14 @@ def remove_repeated_passages(
 
     doc, found = unused_name(), unused_name()
     joined = docs.join(spans.toDF(doc, found), F.col(key).cast("long") == F.col(doc), "left")
-    return with_fields(joined, FIELDS, _verify_and_cut, text_of(text), F.col(found)).drop(doc, found)
+    cut = partial(_verify_and_cut, keep_layout=keep_layout)
+    return with_fields(joined, FIELDS, cut, text_of(text), F.col(found)).drop(doc, found)
 
 
 def candidate_stretches(texts: DataFrame, k: int) -> DataFrame:
     """The runs of windows whose minimizer occurs more than once: ``doc``, ``start``, ``text`` and a ``stretch`` id.
 
-    ``likeness`` is a MinHash, which similar stretches tend to share.
+    ``likeness`` is the least of a stretch's minimizers, which similar stretches tend to share.
     """
     segments = map_slices(texts, "anchor long, doc long, start int, edges int, shared boolean", partial(_segments, k))
     is_shared = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
@@ -84,9 +72,9 @@ def candidate_stretches(texts: DataFrame, k: int) -> DataFrame:
         segments.withColumn("shared", is_shared)
         .where("shared")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", "edges")).alias("segments"))
+        .agg(F.collect_list(F.struct("start", "edges", F.shiftright("anchor", 32).cast("int"))).alias("segments"))
     )
-    fields = "doc long, start int, text string, likeness long"
+    fields = "doc long, start int, text string, likeness int"
     stretches = map_slices(texts.join(wanted, "doc"), fields, partial(_cut_stretches, k))
     return stretches.withColumn("stretch", F.monotonically_increasing_id())
 
@@ -155,7 +143,7 @@ def _segments(k: int, batch: pa.RecordBatch) -> Columns:
     starts, anchors = starts[runs[:-1]], phrases[chosen[runs[:-1]]]
     _, first, inverse, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
     # A minimizer that repeats within the batch is settled. One row speaks for it, and the others scatter.
-    keys = mix(anchors, starts.astype(np.uint64))
+    keys = anchors ^ starts.astype(np.uint64)
     keys[first] = anchors[first]
     owners = words.owners[starts]
     docs = batch["doc"].take(owners)
@@ -163,16 +151,17 @@ def _segments(k: int, batch: pa.RecordBatch) -> Columns:
 
 
 def _cut_stretches(k: int, batch: pa.RecordBatch) -> Columns:
-    words = Words.of(batch["text"])
-    owners, (starts, edges) = _unnest(batch["segments"])
+    layout = Layout(batch["text"])
+    rows, (firsts, edges, minimizers) = _unnest(batch["segments"])
     # A segment overruns its text only if it came from another row with the same key.
-    edges = np.minimum(edges, words.counts[owners] - k + 1 - starts)
-    wanted = covered((words.bounds[owners] + starts)[edges > 0], edges[edges > 0], len(words.codes))
-    starts, edges = _true_runs(wanted, words)
-    owners, lengths = words.owners[starts], edges + k - 1
-    likeness = np.minimum.reduceat(fold_windows(words.hashes, k, mix)[ranges(starts, edges)], bounds_of(edges)[:-1])
-    texts = _spell(words, starts, lengths)
-    return [batch["doc"].take(owners), starts - words.bounds[owners], texts, likeness.view(np.int64)]
+    edges = np.minimum(edges, layout.counts[rows] - k + 1 - firsts)
+    firsts, minimizers, edges = (column[edges > 0] for column in (layout.bounds[rows] + firsts, minimizers, edges))
+    starts, edges = layout.runs(covered(firsts, edges, len(layout.owners)))
+    likeness = np.full(len(starts), np.iinfo(np.int32).max, np.int32)
+    np.minimum.at(likeness, np.searchsorted(starts, firsts, "right") - 1, minimizers)
+    rows = layout.owners[starts]
+    texts = pa.array(layout.excerpts(starts, edges + k - 1), pa.binary())
+    return [batch["doc"].take(rows), starts - layout.bounds[rows], texts, likeness]
 
 
 def _edges_of(k: int, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -203,38 +192,26 @@ def _count_edges(k: int, batch: pa.RecordBatch) -> Columns:
 
 def _spell_paths(k: int, batch: pa.RecordBatch) -> Columns:
     """Paths share no edge, so along a stretch the n-th head belongs to the n-th tail."""
-    words = Words.of(batch["text"])
+    spaced = Layout(Layout(batch["text"]).single_spaced())
     rows, (positions, edges) = _unnest(batch["heads"])
     lengths = batch["tails"].flatten().to_numpy() - positions + k - 1
-    starts = words.bounds[rows] + positions - batch["start"].to_numpy()[rows]
-    return [edges, lengths, batch["doc"].take(rows), positions, _digests(words, starts, lengths)]
+    starts = spaced.bounds[rows] + positions - batch["start"].to_numpy()[rows]
+    return [edges, lengths, batch["doc"].take(rows), positions, _digests(spaced, starts, lengths)]
 
 
-def _verify_and_cut(texts: pa.Array, spans: pa.ListArray) -> Columns:
-    words = Words.of(texts)
+def _verify_and_cut(texts: pa.Array, spans: pa.ListArray, keep_layout: bool = True) -> Columns:
+    layout = Layout(texts)
+    spaced = Layout(layout.single_spaced())
     rows, (starts, lengths, digests) = _unnest(spans)
-    inside = starts + lengths <= words.counts[rows]
-    starts, lengths = (words.bounds[rows] + starts)[inside], lengths[inside]
-    same = np.array(_digests(words, starts, lengths), object) == digests[inside]
-    removed = covered(starts[same], lengths[same], len(words.codes))
-
-    starts, lengths = _true_runs(removed, words)
-    runs = pa.StructArray.from_arrays([starts - words.bounds[words.owners[starts]], lengths], ["start", "length"])
-    removed_spans = as_lists(runs, np.searchsorted(starts, words.bounds))
-    return [words.counts, sums(removed, words.bounds), removed_spans, _without(texts, words, starts, lengths)]
-
-
-def _without(texts: pa.Array, words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The texts less the bytes from each run's first word up to the word after it."""
-    content, bounds = bytes_of(texts)
-    is_white = (content == 0x20) | (content - np.uint8(0x09) < 5)
-    follows_white = np.append(True, is_white)
-    follows_white[bounds] = True
-    word_at = np.append(np.flatnonzero(follows_white[:-1] & ~is_white), len(content))
-    rows = words.owners[starts]
-    cut_bytes = np.minimum(word_at[starts + lengths], bounds[rows + 1]) - word_at[starts]
-    kept = np.delete(content, ranges(word_at[starts], cut_bytes))
-    return as_binary(kept, bounds - bounds_of(cut_bytes)[np.searchsorted(starts, words.bounds)]).view(pa.string())
+    inside = starts + lengths <= layout.counts[rows]
+    starts, lengths = (layout.bounds[rows] + starts)[inside], lengths[inside]
+    same = np.array(_digests(spaced, starts, lengths), object) == digests[inside]
+
+    starts, lengths = layout.runs(covered(starts[same], lengths[same], len(layout.owners)))
+    runs = pa.StructArray.from_arrays([starts - layout.bounds[layout.owners[starts]], lengths], ["start", "length"])
+    by_text = np.searchsorted(starts, layout.bounds)
+    kept = layout.without(starts, lengths) if keep_layout else pc.ascii_rtrim(spaced.without(starts, lengths), " ")
+    return [layout.counts, sums(lengths, by_text), as_lists(runs, by_text), kept]
 
 
 def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -243,21 +220,6 @@ def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
     return owners_of(list_lengths(lists)), [field.to_numpy(zero_copy_only=False) for field in fields]
 
 
-def _true_runs(flags: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The start and length of each run of flagged words within a text."""
-    runs = run_bounds(flags, words.owners)
-    return runs[:-1][flags[runs[:-1]]], np.diff(runs)[flags[runs[:-1]]]
-
-
-def _spell(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The words of each span, joined by one space."""
-    chosen = words.vocabulary.take(words.codes[ranges(starts, lengths)])
-    return pc.binary_join(as_lists(chosen, bounds_of(lengths)), " ")
-
-
-def _digests(words: Words, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    """A cryptographic digest of each span. Spans overlap heavily, so they are read from one joined text."""
-    joined = memoryview(bytes_of(_spell(words, np.zeros(1, int), np.array([len(words.codes)])))[0])
-    word_at = bounds_of(pc.binary_length(words.vocabulary).to_numpy()[words.codes] + 1)
-    ends = zip(word_at[starts].tolist(), (word_at[starts + lengths] - 1).tolist())
-    return [hashlib.blake2b(joined[start:stop], digest_size=16).digest() for start, stop in ends]
+def _digests(spaced: Layout, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """A cryptographic digest of each span of single-spaced texts."""
+    return [hashlib.blake2b(span, digest_size=16).digest() for span in spaced.excerpts(starts, lengths)]

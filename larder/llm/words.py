@@ -1,5 +1,6 @@
 """The words of many texts at once. A word is a run of characters other than space and U+0009 to U+000D."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from larder.llm.arrays import bounds_of, list_lengths, owners_of, ranges
+from larder.llm.arrays import as_binary, bounds_of, bytes_of, list_lengths, owners_of, ranges, run_bounds
 
 
 @dataclass(frozen=True)
@@ -52,3 +53,50 @@ class Words:
         missing = np.where(self.counts > 0, np.maximum(width - self.counts, 0), 0)
         codes = np.insert(self.codes, np.repeat(self.bounds[1:], missing), len(self.vocabulary))
         return Words(pa.concat_arrays([self.vocabulary, pa.array([""])]), codes, bounds_of(self.counts + missing))
+
+
+class Layout:
+    """Where the words of many texts lie in their bytes, for cutting texts without making strings of their words.
+
+    Spans of words are given as ``starts`` and ``lengths``, with words numbered through all texts.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self._content, self._text_at = bytes_of(texts)
+        self._is_white = (self._content == 0x20) | (self._content - np.uint8(0x09) < 5)
+        follows_white = np.append(True, self._is_white)
+        follows_white[self._text_at] = True
+        self._follows_white = follows_white[:-1]
+        self._word_at = np.append(np.flatnonzero(self._follows_white & ~self._is_white), len(self._content))
+        self.bounds = np.searchsorted(self._word_at, self._text_at)
+        self.counts = np.diff(self.bounds)
+        self.owners = owners_of(self.counts)
+
+    def single_spaced(self) -> pa.Array:
+        """Each text's words joined by one space."""
+        surplus = self._is_white & self._follows_white
+        content = np.where(self._is_white, np.uint8(0x20), self._content)[~surplus]
+        bounds = self._text_at - np.searchsorted(np.flatnonzero(surplus), self._text_at)
+        return pc.ascii_rtrim_whitespace(as_binary(content, bounds).view(pa.string()))
+
+    def runs(self, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans of consecutive flagged words within a text."""
+        runs = run_bounds(flags, self.owners)
+        return runs[:-1][flags[runs[:-1]]], np.diff(runs)[flags[runs[:-1]]]
+
+    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
+        """The bytes from the first word of each span to its last."""
+        content = self._content.tobytes()
+        return (content[start:stop].rstrip() for start, stop in zip(*map(list, self._reach(starts, lengths))))
+
+    def without(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The texts less these ordered, disjoint spans and the white space after each."""
+        first, stop = self._reach(starts, lengths)
+        ends = np.concatenate([[0], np.column_stack([first, stop]).ravel(), [len(self._content)]])
+        stays = np.repeat(np.arange(len(ends) - 1) % 2 == 0, np.diff(ends))
+        bounds = self._text_at - bounds_of(stop - first)[np.searchsorted(starts, self.bounds)]
+        return as_binary(self._content[stays], bounds).view(pa.string())
+
+    def _reach(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        end_of_text = self._text_at[self.owners[starts] + 1]
+        return self._word_at[starts], np.minimum(self._word_at[starts + lengths], end_of_text)

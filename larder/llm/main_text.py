@@ -37,8 +37,9 @@ _PROSE_TAGS = frozenset("blockquote p pre".split())
 
 # Log-odds per unit of: a constant, log length, share of links, a sentence's end, a prose tag, a heading tag.
 PRIOR_WEIGHTS = (-0.3, 0.6, -6.0, 0.5, 0.5, 0.8)
-# The log-odds that a block's place adds: in marked boilerplate, in the article's region, and elsewhere.
-_BOILERPLATE, _ARTICLE, _ELSEWHERE = -12.0, 3.0, -2.5
+# The log-odds that a block's place adds: in marked boilerplate, in the article's region, outside a region that
+# the author marked, and outside one that was only inferred.
+_BOILERPLATE, _ARTICLE, _OUTSIDE, _ELSEWHERE = -12.0, 3.0, -6.0, -2.5
 # The costs of parting two blocks that follow each other, and two that are siblings or cousins.
 _ADJACENCY, _SIBLINGS, _COUSINS = 0.2, 1.2, 0.3
 _CAPACITY_UNITS = 20
@@ -51,8 +52,8 @@ def fit_block_weights(
 ) -> tuple[float, ...]:
     """Adapt the classifier to a crawl, from at most ``blocks_per_page`` blocks of ``sample_size`` pages.
 
-    Blocks inside marked articles and marked boilerplate are the examples, and only their shape is learned, which
-    carries over to pages without marks. With no examples the prior weights are returned.
+    Blocks whose place in the page settles what they are serve as examples. Only their shape is learned, which
+    carries over to doubtful places. With no examples the prior weights are returned.
     """
 
     def examples(batch: pa.RecordBatch) -> Columns:
@@ -131,9 +132,10 @@ def _smoothness(blocks: list[Block], places: list[float]) -> Iterator[tuple[int,
 def _places(blocks: list[Block], elements: list[Element]) -> list[float]:
     """What each block's place in the tree says about it."""
     boilerplate = _marked_boilerplate(blocks, elements)
-    region = _article_region([block for block in blocks if block.element not in boilerplate], elements)
+    region, is_marked = _article_region([block for block in blocks if block.element not in boilerplate], elements)
+    beyond = _OUTSIDE if is_marked else _ELSEWHERE
     return [
-        _BOILERPLATE if block.element in boilerplate else _ARTICLE if block.element in region else _ELSEWHERE
+        _BOILERPLATE if block.element in boilerplate else _ARTICLE if block.element in region else beyond
         for block in blocks
     ]
 
@@ -162,22 +164,20 @@ def _marked_boilerplate(blocks: list[Block], elements: list[Element]) -> set[Ele
     return marked
 
 
-def _article_region(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements inside the article: the marked one if it has much of the prose, else where the prose gathers."""
+def _article_region(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], bool]:
+    """The elements inside the article, and whether it is marked. If not, it is where the prose gathers."""
     prose = _prose_under(blocks, elements)
     total = prose[elements[0]]
     weighty = [element for element in elements if prose[element] and 4 * prose[element] >= total]
     articles = [element for element in elements if element.tag == "article" and prose[element]]
     longest = max((prose[element] for element in articles), default=0)
-    region = (
-        {element for element in articles if 20 * longest >= total and 4 * prose[element] >= longest}
-        or {element for element in weighty if _name_words(element.tag, element.names) & _ARTICLE_WORDS}
-        or {_densest_container(blocks, elements, prose)}
-    )
+    by_tag = {element for element in articles if 20 * longest >= total and 4 * prose[element] >= longest}
+    marked = by_tag or {element for element in weighty if _name_words(element.tag, element.names) & _ARTICLE_WORDS}
+    region = marked or {_densest_container(blocks, elements, prose)}
     for element in elements:
         if element.parent in region:
             region.add(element)
-    return region
+    return region, bool(marked)
 
 
 def _densest_container(blocks: list[Block], elements: list[Element], prose: Counter) -> Element:

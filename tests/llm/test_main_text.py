@@ -27,6 +27,7 @@ LAYOUTS = {
     "bare": BODY,
     "inserts": f'<article>{BODY}<div class="ad">{ASIDE}</div>{MENU}<form><p>{ASIDE}</p></form></article>',
     "long comments": f'<main><article>{BODY}</article><div id="comments">{f"<article><p>{ASIDE}</article>" * 50}',
+    "unmarked comments": f"<article>{BODY}</article><section><h2>Replies</h2><p>{ASIDE * 20}</p></section>",
     "wrappers": f'<form><div class="has-sidebar"><div class="sidebar-layout"><main>{BODY}</main></div></div></form>',
     "article header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1>By us</header>')}",
     "unshown": f'<title>T</title><script>"</p>"</script><!-- <p>x --><article>{BODY}<p hidden>{ASIDE}</article>',

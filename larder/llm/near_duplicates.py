@@ -25,7 +25,7 @@ from larder.llm.batches import Columns, map_slices, text_of, unused_name
 from larder.llm.linking import BLOCK_MEMBERS, link_within_groups
 from larder.llm.odd_sketch import SKETCH_BITS, SketchPlan, estimate, min_hashes, odd_sketches, shingle_sets
 from larder.llm.words import Words
-from larder.sources.scratch import materialize, prompt_shuffle_cleanup, release
+from larder.sources.scratch import materialize, prompt_shuffle_cleanup, release, scratch_scope
 
 
 def find_near_duplicates(
@@ -49,7 +49,9 @@ def find_near_duplicates(
     with prompt_shuffle_cleanup(docs.sparkSession):
         fields = "node long, n_shingles long, digest binary, bands array<long>, sketch binary"
         signatures = materialize(map_slices(texts, fields, partial(_sign, plan, shingle_words)))
-        families = _families(signatures.where("node IS NOT NULL AND n_shingles > 0"), plan, block_members)
+        with scratch_scope() as keep:
+            linkable = signatures.where("node IS NOT NULL AND n_shingles > 0")
+            families = keep(materialize(_families(linkable, plan, block_members)))
         # Families grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
         members = texts.join(families.hint("shuffle_hash"), "node").withColumnRenamed("text", "content")
         confirm = partial(_exact_matcher, shingle_words, Fraction(similarity).limit_denominator(10**6))
@@ -103,10 +105,7 @@ def _families(signatures: DataFrame, plan: SketchPlan, block_members: int) -> Da
     candidates = buckets.join(shared, "group", "left_semi").join(leaders.select("node", "content"), "node")
     linked = link_within_groups(candidates, partial(_sketch_matcher, plan), same_samples, block_members)
     roots = linked.select(F.col("component").alias("node"), "component").distinct()
-    families = materialize(linked.union(roots).toDF("node", "group"))
-    release(leaders)
-    release(shared)
-    return families
+    return linked.union(roots).toDF("node", "group")
 
 
 def _sketch_matcher(plan: SketchPlan, contents: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:

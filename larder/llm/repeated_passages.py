@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import as_lists, covered, fold_windows, list_lengths, mix, owners_of, run_bounds, sums
 from larder.llm.batches import Columns, map_slices, text_of, unused_name, with_fields
 from larder.llm.words import Layout, Words
+from larder.session import task_count
 from larder.sources.scratch import materialize, prompt_shuffle_cleanup, release
 
 FIELDS = "n_words long, n_removed long, removed_spans array<struct<start: int, length: int>>, kept_text string"
@@ -84,10 +85,11 @@ def repeated_edges(stretches: DataFrame, k: int) -> DataFrame:
 
     Similar stretches are brought together beforehand, so that most copies are counted before the shuffle.
     """
-    neighbours = stretches.repartitionByRange("likeness", "stretch").sortWithinPartitions("likeness")
+    # Long stretches have the least minimizers, and without another hash would all fall into the first range.
+    ranges = stretches.repartitionByRange(task_count(stretches.sparkSession), F.hash("likeness"), "stretch")
     fields = "edge long, copies long, low int, high int, doc long, position int, stretch long"
     return (
-        map_slices(neighbours, fields, partial(_count_edges, k))
+        map_slices(ranges.sortWithinPartitions("likeness"), fields, partial(_count_edges, k))
         .groupBy("edge")
         .agg(
             F.sum("copies").alias("copies"),

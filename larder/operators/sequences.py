@@ -8,7 +8,6 @@ The number of summaries depends on the calendar and the cluster, not on the traf
 Inputs are events with a session and a timestamp.
 """
 
-from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.clock import MINUTE, day_of, period_number, seconds
 from larder.functions.numbers import seeded_uniform
 from larder.operators.events import SAVE, SEARCH, VIEW, in_timeline, is_type
-from larder.operators.reshape import small_table, stack
+from larder.operators.reshape import stack
 from larder.session import task_count
 from larder.sources.scratch import materialize
 
@@ -44,12 +43,10 @@ class Bursts(NamedTuple):
         wanted = min(CUTS_PER_TASK * task_count(log.sparkSession), MAX_CUTS // 2)
         is_drawn = seeded_uniform(0, "session_id", "event_timestamp", "event_id") * log.count() < wanted
         drawn = _sliced(in_timeline(log).where(is_drawn)).select(*_SLICE, _order_key().alias("cut"))
-        by_slice = defaultdict(list)
-        for session_id, number, cut in drawn.distinct().take(MAX_CUTS):
-            by_slice[session_id, number].append(tuple(cut))
-        bursts = [(*key, sorted(cuts)) for key, cuts in by_slice.items() if len(cuts) > 2]
-        schema = "session_id string, _slice bigint, cuts array<struct<at: timestamp_ntz, id: bigint>>"
-        return cls(small_table(log.sparkSession, schema, bursts) if bursts else None)
+        by_slice = drawn.distinct().limit(MAX_CUTS).groupBy(*_SLICE)
+        bursts = by_slice.agg(F.sort_array(F.collect_list("cut")).alias("cuts")).where(F.size("cuts") > 2)
+        found = bursts.toArrow()
+        return cls(log.sparkSession.createDataFrame(found, bursts.schema) if len(found) else None)
 
     def slice(self, events: DataFrame) -> DataFrame:
         """Add ``_slice``, which rises along each session."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.sources.files import size_bytes
 from larder.sources.scratch import materialize
-from larder.sources.tables import SCHEMAS, follow_table, read_table
+from larder.sources.tables import ANY_FILE_AGE, SCHEMAS, follow_table, read_table
 
 DELIVERIES = 3
 MAX_FILE_ROWS = 4_000_000
@@ -17,8 +17,8 @@ MAX_BATCH_BYTES_PER_CORE = 512 << 20
 def read_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of the named table arrive. A batch has at least one file."""
     limit = MAX_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", min(batch_bytes or limit, limit))
-    return reader.parquet(folder)
+    reader = spark.readStream.options(**ANY_FILE_AGE, maxBytesPerTrigger=min(batch_bytes or limit, limit))
+    return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay_stream(spark: SparkSession, data_dir: str, name: str, replay_dir: str, batches: int) -> DataFrame:

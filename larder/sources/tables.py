@@ -36,6 +36,8 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_name string",
 }
 CATALOG = "catalog:"
+# By default a stream silently skips a new file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # What a named table may hold in place of a declared type, as the TPC-H standard does.
 _ALSO_ACCEPTED = {"double": "decimal", "timestamp_ntz": "date", "bigint": "int"}
 
@@ -65,10 +67,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, as a stream of the table's present and future files."""
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if data_dir.startswith(CATALOG):
-        return _as_declared(spark.readStream.table(_catalog_name(data_dir, name)), name)
+        return _as_declared(reader.table(_catalog_name(data_dir, name)), name)
     # A stream takes a single file only if it is named by a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:

@@ -1,5 +1,6 @@
 """Stream and refresh jobs must end where the batch statements do, whatever stops, repeats and delays occur."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 from unittest import mock
@@ -123,7 +124,10 @@ def test_a_rerun_takes_in_new_files_however_many_there_were(spark, tmp_path, che
         for numbers in (range(files), [files], []):
             for number in numbers:
                 rows = [(number, "s", at(minute), None) for minute in range(3)]
-                write_rows(data / f"website_activity.parquet/{number}.parquet", "website_activity", rows)
+                path = data / f"website_activity.parquet/{number}.parquet"
+                write_rows(path, "website_activity", rows)
+                a_month_older_each = path.stat().st_mtime - number * 30 * 86_400
+                os.utime(path, (a_month_older_each, a_month_older_each))
                 expected += [(*row, None) for row in rows]
             assert_rows(events.stream_clean_events(spark, str(data), str(data / "job")), expected)
 

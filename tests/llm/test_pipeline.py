@@ -9,11 +9,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from larder import llm
+from larder.cli import main
 from larder.llm import jobs, jobs_sql
 from larder.llm.tables import SCHEMAS, read_corpus_table, tokenizer_path
 from larder.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.support import assert_rows, rows_of
+from tests.test_executor_loss import lose_executors
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +54,19 @@ def test_jobs_equal_their_statements(spark, small_dir, job):
         assert_rows(result, stated.fetchall())
 
 
+@pytest.mark.parametrize("job", [jobs.near_duplicate_groups, jobs.passage_removals, jobs.packed_pieces])
+def test_results_survive_lost_executors(spark, small_dir, job):
+    result = job(spark, small_dir)
+    undisturbed = rows_of(result)
+    lose_executors(spark)
+    assert_rows(result, undisturbed)
+
+
+def test_the_command_line_lists_the_corpus_jobs(capsys):
+    main(["list"], [llm])
+    assert "passage_removals " in capsys.readouterr().out
+
+
 def test_sample_pages_give_their_articles(spark, small_dir):
     expected = []
     for page in read_corpus_table(spark, small_dir, "pages").collect():

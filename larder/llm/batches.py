@@ -39,6 +39,8 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     sizes = 4 * list_lengths(values) if is_list else pc.binary_length(values).fill_null(0).to_numpy()
     for start, stop in pairwise(run_bounds(bounds_of(sizes + _ROW_BYTES)[:-1] // limit)):
         yield slice(start, stop)
+        # Workers are reused, and Arrow would keep the most memory that any slice has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,6 @@ _FIELDS = (
     "doc_id long, start long, doc_tokens long, ids binary, length long, sequence_id long, offset long, leftover_of long"
 )
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 4 << 20
 
 
 class Piece(NamedTuple):
@@ -195,7 +194,7 @@ def _pack_partition(
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     windows = BestFit(limits, 0, TaskContext.get().partitionId())
-    for batch in sliced(batches, "text", _SLICE_BYTES):
+    for batch in sliced(batches, "text"):
         encoded = encoder.value.encode(batch["text"])
         lengths = list_lengths(encoded)
         ids = np.insert(encoded.flatten().to_numpy().astype(_ID), bounds_of(lengths)[1:], end_id)

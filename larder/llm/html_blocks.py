@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -10,18 +11,27 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup legend li main menu nav ol p pre search section summary table td th tr ul".split()
+    "footer form header hgroup label legend li main menu nav ol p pre search section summary table td th tr ul".split()
 )
 _UNSHOWN_TAGS = "audio canvas iframe noframes noscript object script select style svg template textarea title video"
+_NESTING_UNSHOWN_TAGS = ("object", "svg", "template")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Opening the tag on the left ends an innermost open element on the right. Any block ends a paragraph.
 _ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_SIBLING["tr"] = {"td", "th", "tr"}
 
+# Words of an element's names that mark an advert.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split())
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# A name such as "has-sidebar" or "tag-social" describes an element's surroundings or topic, not what it is.
+_DESCRIPTIVE_NAME = re.compile("^(has|with|no|tag|category)-|^comments-(open|closed)$|-(enabled|disabled)$")
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.DOTALL
 )
-_END_OF = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _UNSHOWN_TAGS.split()}
+_UNSHOWN = {tag: re.compile(rf"</{tag}\s*>|(<){tag}[\s>]", re.IGNORECASE) for tag in _UNSHOWN_TAGS.split()}
+# A final slash that touches an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])[^\s"'=/]*+/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -29,7 +39,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, or any hidden one. ``names`` joins its class, id and role."""
+    """A block-level element, or any hidden one. ``names`` joins all that its author calls it."""
 
     tag: str
     parent: "Element | None"
@@ -57,11 +67,11 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
         tag = tag.lower()
         if closes:
             reader.close(tag)
-        elif tag not in _END_OF:
+        elif tag not in _UNSHOWN:
             reader.open(tag, attributes)
-        elif tag not in unclosed and not attributes.endswith("/"):
-            if end := _END_OF[tag].search(html, position):
-                position = end.end()
+        elif tag not in unclosed and not _SELF_CLOSING.search(attributes):
+            if end := _end_of_unshown(tag, html, position):
+                position = end
             elif tag in ("script", "style"):
                 position = len(html)
             else:
@@ -71,6 +81,32 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return reader.blocks, reader.elements
 
 
+@lru_cache(maxsize=4096)
+def name_words(names: str) -> frozenset[str]:
+    """The lower-cased words of an element's names, parted at punctuation and at capitals."""
+    own = (name for name in names.split() if not _DESCRIPTIVE_NAME.search(name))
+    return frozenset(word.lower() for name in own for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
+
+
+def _end_of_unshown(tag: str, html: str, position: int) -> int | None:
+    depth = 1
+    for found in _UNSHOWN[tag].finditer(html, position):
+        depth += (tag in _NESTING_UNSHOWN_TAGS) if found[1] else -1
+        if not depth:
+            return found.end()
+    return None
+
+
+def _names(tag: str, values: dict[str, str]) -> str:
+    """The naming attributes, a custom tag, and a label of one word. A longer label is a title."""
+    names = [values[name] for name in _NAMING_ATTRIBUTES if name in values]
+    if "-" in tag:
+        names.append(tag)
+    if values.get("aria-label", "").isalpha():
+        names.append(values["aria-label"])
+    return " ".join(names)
+
+
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
@@ -78,45 +114,54 @@ class _Reader:
         self._current = self.elements[0]
         self._open_tags = Counter()
         self._parts: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._has_text = 0, False, False
 
     def add_text(self, raw: str) -> None:
         if raw and not self._current.hidden:
             self._parts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
+            self._has_text = self._has_text or not raw.isspace()
             if self._in_link:
                 self._link_chars += len(self._parts[-1].strip())
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._has_text = [], 0, False
 
     def open(self, tag: str, attributes: str) -> None:
         values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
         hidden = "hidden" in values or bool("style" in values and _HIDING_STYLE.search(values["style"].lower()))
+        names = _names(tag, values)
         if tag == "br":
             self.add_text(" ")
         elif tag == "hr":
             self.end_block()
-        elif tag in _BLOCK_TAGS:
+        elif tag in _BLOCK_TAGS or ("-" in tag and not self._is_in_text()):
             self.end_block()
             while self._current.tag == "p" or self._current.tag in _ENDS_SIBLING.get(tag, ()):
                 self._leave()
-            self._enter(tag, " ".join(values[name] for name in ("class", "id", "role") if name in values), hidden)
-        elif hidden and tag not in _VOID_TAGS and tag not in ("html", "body"):
-            self._enter(tag, "", hidden)
+            self._enter(tag, names, hidden)
+        elif hidden or not ADVERT_WORDS.isdisjoint(name_words(names)):
+            # An inline advert is left out like hidden text, which keeps the block around it in one piece.
+            if tag not in _VOID_TAGS and tag not in ("html", "body") and not _SELF_CLOSING.search(attributes):
+                self._enter(tag, "", True)
         elif tag == "a":
             self._in_link = "href" in values
 
     def close(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        ends_block = tag in _BLOCK_TAGS or ("-" in tag and self._open_tags[tag] and not self._current.hidden)
+        if ends_block:
             self.end_block()
-        if tag == "a" or tag in _BLOCK_TAGS:
+        if tag == "a" or ends_block:
             self._in_link = False
         if self._open_tags[tag]:
             while self._leave() != tag:
                 pass
 
+    def _is_in_text(self) -> bool:
+        """Whether a line of text is under way, in which a custom element is inline."""
+        return self._has_text or self._current.tag in ("p", "li") or self._current.tag in HEADINGS
+
     def _enter(self, tag: str, names: str, hidden: bool) -> None:
         self._current = Element(tag, self._current, names, hidden or self._current.hidden)
         self.elements.append(self._current)

@@ -6,10 +6,7 @@ something to cut. A short line thus stays with the article around it, and a stra
 """
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +17,14 @@ from larder.llm.batches import Columns, map_slices, text_of, with_fields
 from larder.llm.fitting import bounded_sample, fit_logistic
 from larder.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from larder.llm.min_cut import source_side
+from larder.llm.page_regions import Place, block_places
 
-# Tags, and words of a class, id or role, by which authors mark what is not the article.
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form header menu nav search".split())
-_BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
-    "login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# A name such as "has-sidebar" or "tag-social" describes an element's surroundings or topic, not what it is.
-_DESCRIPTIVE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _PROSE_TAGS = frozenset("blockquote p pre".split())
 
 # Log-odds per unit of: a constant, log length, share of links, a sentence's end, a prose tag, a heading tag.
 PRIOR_WEIGHTS = (-0.3, 0.6, -6.0, 0.5, 0.5, 0.8)
-# The log-odds that a block's place adds: in marked boilerplate, in the article's region, outside a region that
-# the author marked, and outside one that was only inferred.
-_BOILERPLATE, _ARTICLE, _OUTSIDE, _ELSEWHERE = -12.0, 3.0, -6.0, -2.5
+# The log-odds that a block's place adds.
+_PLACE_LOG_ODDS = {Place.BOILERPLATE: -12.0, Place.ARTICLE: 3.0, Place.OUTSIDE: -6.0, Place.ELSEWHERE: -2.5}
 # The costs of parting two blocks that follow each other, and two that are siblings or cousins.
 _ADJACENCY, _SIBLINGS, _COUSINS = 0.2, 1.2, 0.3
 _CAPACITY_UNITS = 20
@@ -60,10 +45,10 @@ def fit_block_weights(
         shapes, labels = [], []
         for page in batch["text"].to_pylist():
             blocks, elements = read_blocks(page)
-            marked = [pair for pair in zip(blocks, _places(blocks, elements)) if pair[1] != _ELSEWHERE]
+            marked = [pair for pair in zip(blocks, block_places(blocks, elements)) if pair[1] != Place.ELSEWHERE]
             for block, place in marked[:: math.ceil(len(marked) / blocks_per_page) or 1]:
                 shapes.append(_shape(block))
-                labels.append(float(place == _ARTICLE))
+                labels.append(float(place == Place.ARTICLE))
         return [shapes, labels]
 
     keyed = pages.select(F.col(key).alias("key"), text_of(html).alias("text"))
@@ -97,8 +82,8 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     blocks, elements = read_blocks(html)
     if not blocks:
         return ""
-    places = _places(blocks, elements)
-    log_odds = np.array([_shape(block) for block in blocks]) @ weights + places
+    places = block_places(blocks, elements)
+    log_odds = np.array([_shape(block) for block in blocks]) @ weights + [_PLACE_LOG_ODDS[place] for place in places]
     terminals = np.rint(_CAPACITY_UNITS * log_odds).astype(int).tolist()
     edges = ((a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _smoothness(blocks, places))
     return "\n\n".join(block.text for block, is_content in zip(blocks, source_side(terminals, edges)) if is_content)
@@ -111,12 +96,12 @@ def _shape(block: Block) -> list[float]:
     return [1.0, length, 0.0 if tag == "h1" else block.link_chars / len(text), *map(float, flags)]
 
 
-def _smoothness(blocks: list[Block], places: list[float]) -> Iterator[tuple[int, int, float]]:
+def _smoothness(blocks: list[Block], places: list[Place]) -> Iterator[tuple[int, int, float]]:
     """Each block is tied to the one before, and to the last under its parent and under its grandparent.
 
     Ties in the tree pass over blocks of another place, so an advert inside an article does not pull at it.
     """
-    last_under: dict[tuple[Element, float], int] = {}
+    last_under: dict[tuple[Element, Place], int] = {}
     for number, (block, place) in enumerate(zip(blocks, places)):
         if number:
             yield number - 1, number, _ADJACENCY
@@ -127,84 +112,3 @@ def _smoothness(blocks: list[Block], places: list[float]) -> Iterator[tuple[int,
                 if (ancestor, place) in last_under:
                     yield last_under[ancestor, place], number, cost
                 last_under[ancestor, place] = number
-
-
-def _places(blocks: list[Block], elements: list[Element]) -> list[float]:
-    """What each block's place in the tree says about it."""
-    boilerplate = _marked_boilerplate(blocks, elements)
-    region, is_marked = _article_region([block for block in blocks if block.element not in boilerplate], elements)
-    beyond = _OUTSIDE if is_marked else _ELSEWHERE
-    return [
-        _BOILERPLATE if block.element in boilerplate else _ARTICLE if block.element in region else beyond
-        for block in blocks
-    ]
-
-
-def _marked_boilerplate(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """Marked elements and all inside, except wrappers around the whole article and the headings of its header."""
-    prose, titled = _prose_under(blocks, elements), set()
-    for element in reversed(elements):
-        if element.tag in ("h1", "main") or element in titled:
-            titled.add(element.parent)
-
-    marked, articles, article_headers = set(), set(), set()
-    for element in elements:
-        words = _name_words(element.tag, element.names)
-        marks = (words & _BOILERPLATE_WORDS) | ({element.tag} & _BOILERPLATE_TAGS)
-        is_wrapper = element.tag == "main" or (element in titled and 2 * prose[element] > prose[elements[0]])
-        if element.parent in articles or words & _ARTICLE_WORDS:
-            articles.add(element)
-        opens_header = marks == {"header"} and element in articles and element.parent not in marked
-        if opens_header or (element.parent in article_headers and not marks):
-            article_headers.add(element)
-            if element.tag not in HEADINGS:
-                marked.add(element)
-        elif element.parent in marked or (marks and not (is_wrapper and element.tag != "header")):
-            marked.add(element)
-    return marked
-
-
-def _article_region(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], bool]:
-    """The elements inside the article, and whether it is marked. If not, it is where the prose gathers."""
-    prose = _prose_under(blocks, elements)
-    total = prose[elements[0]]
-    weighty = [element for element in elements if prose[element] and 4 * prose[element] >= total]
-    articles = [element for element in elements if element.tag == "article" and prose[element]]
-    longest = max((prose[element] for element in articles), default=0)
-    by_tag = {element for element in articles if 20 * longest >= total and 4 * prose[element] >= longest}
-    marked = by_tag or {element for element in weighty if _name_words(element.tag, element.names) & _ARTICLE_WORDS}
-    region = marked or {_densest_container(blocks, elements, prose)}
-    for element in elements:
-        if element.parent in region:
-            region.add(element)
-    return region, bool(marked)
-
-
-def _densest_container(blocks: list[Block], elements: list[Element], prose: Counter) -> Element:
-    """The innermost element with several blocks and most of the prose; with the title, if the page has one."""
-    counts = _summed_upwards(Counter(block.element for block in blocks), elements)
-    titles = _summed_upwards(Counter(block.element for block in blocks if block.element.tag == "h1"), elements)
-    body = elements[0]
-    dense = [element for element in elements if counts[element] > 1 and 2 * prose[element] > prose[body]]
-    return ([element for element in dense if titles[element] and element is not body] or dense or [body])[-1]
-
-
-def _prose_under(blocks: list[Block], elements: list[Element]) -> Counter:
-    """The characters outside links that each element holds at any depth."""
-    prose = Counter()
-    for block in blocks:
-        prose[block.element] += len(block.text) - block.link_chars
-    return _summed_upwards(prose, elements)
-
-
-def _summed_upwards(amounts: Counter, elements: list[Element]) -> Counter:
-    for element in reversed(elements):
-        if amount := amounts.get(element):
-            amounts[element.parent] += amount
-    return amounts
-
-
-@lru_cache(maxsize=4096)
-def _name_words(tag: str, names: str) -> frozenset[str]:
-    own = (name for name in names.split() if not name.startswith(_DESCRIPTIVE_PREFIXES))
-    return frozenset([tag, *(word.lower() for name in own for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))])

@@ -15,7 +15,8 @@ from tests.support import assert_rows
 FIRST = "Soak the beans overnight, then simmer them with an onion and a bay leaf until they are soft all through."
 LAST = "Fry the spices in plenty of oil, stir them into the pot and leave it to stand for an hour before you serve it."
 ASIDE = "Our newest box has twelve dinners for the price of ten, and it is delivered to your door free of charge."
-BODY = f"<h1>Bean stew</h1><p>{FIRST}</p><p>Salt</p><p>{LAST}</p>"
+TITLE, PARAGRAPHS = "<h1>Bean stew</h1>", f"<p>{FIRST}</p><p>Salt</p><p>{LAST}</p>"
+BODY, SUBTITLED = TITLE + PARAGRAPHS, f"<h2>Bean stew</h2>{PARAGRAPHS}"
 ARTICLE = f"Bean stew\n\n{FIRST}\n\nSalt\n\n{LAST}"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/all">All our recipes</a></ul>'
 LAYOUTS = {
@@ -31,6 +32,34 @@ LAYOUTS = {
     "wrappers": f'<form><div class="has-sidebar"><div class="sidebar-layout"><main>{BODY}</main></div></div></form>',
     "article header": f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1>By us</header>')}",
     "unshown": f'<title>T</title><script>"</p>"</script><!-- <p>x --><article>{BODY}<p hidden>{ASIDE}</article>',
+    "inline advert": f'<article>{BODY.replace("Salt", f"Salt <span class=ad>{ASIDE}</span>")}</article>',
+    "custom element": f"<div>{BODY}<cookie-notice><p>{ASIDE}</p></cookie-notice></div>",
+    "label as name": f'<main>{BODY}<section aria-label="Comments"><p>{ASIDE}</p></section></main>',
+    "microdata": f'<div>{f"<p>{ASIDE}</p>" * 3}</div><div itemprop="articleBody">{SUBTITLED}</div>',
+    "names run together": f'<div>{BODY}<div class="cookiebanner">{ASIDE}</div><p id="sitefooter">{ASIDE}</div>',
+    "form without a title": f"<form><div>{MENU}</div><article>{SUBTITLED}</article></form>",
+    "frame without a title": f'<div class="sidebar-left"><div id="content">{SUBTITLED}</div><p id="side">{ASIDE}',
+    "state as name": f'<article class="post comments-open">{SUBTITLED}</article><footer>{ASIDE}</footer>',
+    "title above the text": f'<div>{TITLE}<div class="entry-content">{PARAGRAPHS}</div></div><div>{MENU}</div>',
+    "title above the article": f"<main>{TITLE}<article>{PARAGRAPHS}</article></main>",
+    "teasers": f"<main><article>{BODY}</article>{f'<article><h3>More</h3><p>{ASIDE}</p></article>' * 3}</main>",
+    "comments by heading": f"<div>{BODY}</div><div><h3>Reader comments</h3>{f'<div><p>{ASIDE}</p></div>' * 9}</div>",
+    "comments as siblings": f"<article>{BODY}<h2>2 comments</h2><h3>Tasty</h3><p>{ASIDE}</p></article>",
+    "comments as articles": f"<article>{BODY}<section>{f'<article><p>{ASIDE}</p></article>' * 2}</section></article>",
+    "nested drawings": f"<article>{BODY}<svg><svg></svg><text>{ASIDE}</text></svg></article>",
+    "field without a form": f"<article>{BODY}<label>Your email <input></label></article>",
+    "final slashes": f'<script src="a"/><article>{BODY}<script src=/a/>"{ASIDE}"</script></article>',
+    "nested names": f'<div id="content"><div class="post">{BODY}</div><div class="box"><p>{ASIDE}</p></div></div>',
+}
+FRAGMENTS = "<p|</|div|<!--|<svg>|<a href>| hidden|body|<h1>|<h2>|comments|<article>|<a-b>|</a-b>| id=ad".split("|")
+# Parts of an article that look like boilerplate, and their texts.
+LOOKALIKES = {
+    '<h2 id="side-dishes">Side dishes</h2>': "Side dishes",
+    '<section id="cookie-dough"><h2>Cookie dough</h2><p>Chill it.</p></section>': "Cookie dough\n\nChill it.",
+    '<table><tr class="header"><th>Item<tr><td>Beans</table>': "Item\n\nBeans",
+    '<pre>salt = 1 <span class="comment"># grams</span></pre>': "salt = 1 # grams",
+    '<p class="commentary">It keeps for <time-span>two days</time-span> or more.</p>': "It keeps for two days or more.",
+    "<h2>Advertisement</h2><p>Buy now.</p><h2>Serving</h2>": "Serving",
 }
 
 
@@ -58,6 +87,16 @@ def test_the_article_is_found_in_any_layout(layout, fitted_weights):
     assert main_text(LAYOUTS[layout], fitted_weights) == ARTICLE
 
 
+@pytest.mark.parametrize("part", LOOKALIKES)
+def test_what_only_looks_like_boilerplate_stays(part):
+    assert main_text(f"<article>{BODY}{part}</article>") == f"{ARTICLE}\n\n{LOOKALIKES[part]}"
+
+
+@pytest.mark.parametrize("frame", ['div id="comments"', "aside", "footer"])
+def test_a_page_without_an_article_stays_empty(frame):
+    assert main_text(f"<nav>{MENU}</nav><{frame}><article><p>{ASIDE}</p></article>") == ""
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful = '<p>See <a href="/stock">our stock recipe</a></p>'
     assert "stock" in main_text(f"<article><p>{FIRST}</p>{doubtful}<p>{LAST}</p></article>")
@@ -70,7 +109,7 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/\"'= a&#;9", "<p", "</", "div", "<!--", "<svg>", "<a href>", " hidden", "body"])))
+@given(st.lists(st.sampled_from([*"<>/\"'= a&#;9", *FRAGMENTS])))
 def test_broken_markup_never_fails(fragments):
     assert isinstance(main_text("".join(fragments)), str)
 

@@ -62,15 +62,25 @@ def remove_repeated_passages(
     return with_fields(joined, FIELDS, cut, text_of(text), F.col(found)).drop(doc, found)
 
 
+def minimizer_segments(texts: DataFrame, k: int) -> DataFrame:
+    """The runs of windows with one minimizer: its ``anchor``, and whether it is already known to be ``shared``.
+
+    Anchors are shuffle keys, and depend on which texts share a batch. The sort makes a task that runs again form
+    the same batches. Otherwise it could send a segment to a reducer that has finished, and the segment would be lost.
+    """
+    fields = "anchor long, doc long, start int, edges int, shared boolean"
+    return map_slices(texts.sortWithinPartitions("doc", "text"), fields, partial(_segments, k))
+
+
 def candidate_stretches(texts: DataFrame, k: int) -> DataFrame:
     """The runs of windows whose minimizer occurs more than once: ``doc``, ``start``, ``text`` and a ``stretch`` id.
 
     ``likeness`` is the least of a stretch's minimizers, which similar stretches tend to share.
     """
-    segments = map_slices(texts, "anchor long, doc long, start int, edges int, shared boolean", partial(_segments, k))
     is_shared = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     wanted = (
-        segments.withColumn("shared", is_shared)
+        minimizer_segments(texts, k)
+        .withColumn("shared", is_shared)
         .where("shared")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("start", "edges", F.shiftright("anchor", 32).cast("int"))).alias("segments"))

@@ -9,12 +9,13 @@ from larder.llm.repeated_passages import (
     _verify_and_cut,
     candidate_stretches,
     compact_paths,
+    minimizer_segments,
     remove_repeated_passages,
     repeated_edges,
 )
 from larder.sources.scratch import materialize
 from tests.llm.brute_force import ODD_TEXTS, kept_words, prose, words_of
-from tests.support import NO_BROADCAST, assert_rows, settings
+from tests.support import NO_BROADCAST, assert_rows, rows_of, settings
 
 
 @pytest.mark.parametrize("width", [1, 5, 20])
@@ -42,6 +43,12 @@ def test_nonbranching_paths_compact_to_one_span_each(table):
     assert_rows(paths.select("doc", "position", "length"), [(1, 1, 3), (1, 3, 3), (1, 5, 3)])
 
 
+def test_a_task_that_runs_again_in_another_row_order_gives_the_same_shuffle_keys(table):
+    rows = [(number % 7, f"{prose(number, 15)} {prose(99, 30)}") for number in range(20)]
+    first, again = (table(order, "doc long, text string").coalesce(1) for order in (rows, rows[::-1]))
+    assert_rows(minimizer_segments(again, 5), rows_of(minimizer_segments(first, 5)))
+
+
 def test_layout_odd_keys_and_clashing_columns(table):
     rows = [
         (1, " a b\nc ", " a b\nc ", []),

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.reshape import use_all_cores
-from larder.sources.tables import table_path
+from larder.sources.tables import read_stored
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,8 +17,8 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with the types that it was stored with. With ``spread``, a small one is dealt to all cores."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    """Read a Parquet or named table with its stored types. With ``spread``, a small one is dealt to all cores."""
+    table = read_stored(spark, data_dir, name)
     return use_all_cores(table, SCHEMAS[name].split()[0]) if spread else table
 
 

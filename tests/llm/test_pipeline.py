@@ -62,6 +62,12 @@ def test_results_survive_lost_executors(spark, small_dir, job):
     assert_rows(result, undisturbed)
 
 
+def test_a_corpus_table_can_be_a_named_view(spark, small_dir):
+    session = spark.newSession()
+    read_corpus_table(session, small_dir, "pages").createTempView("pages")
+    assert_rows(jobs.url_verdicts(session, "catalog:"), rows_of(jobs.url_verdicts(spark, small_dir)))
+
+
 def test_the_command_line_lists_the_corpus_jobs(capsys):
     main(["list"], [llm])
     assert "passage_removals " in capsys.readouterr().out

@@ -1,21 +1,18 @@
-"""Matching sets of tags by their subsets or by sorting, since a join on single tags pairs nearly everything.
+"""Matching sets of tags by their subsets, since a join on single tags pairs nearly everything.
 
 A tag set is a sorted array ``tags`` without repeats.
 """
 
 import json
-from collections.abc import Iterator, Mapping
-from fractions import Fraction
+from collections.abc import Mapping
 from itertools import combinations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.lookups import lookup_join, measure
 from larder.operators.ranking import first_per_group, top_per_group
 from larder.operators.reshape import fan_out, stack
-from larder.session import task_count
 from larder.sources.scratch import materialize, release
 
 
@@ -74,65 +71,3 @@ def greedy_cover(items: DataFrame, demand: Mapping[str, int], shortlist: int = 1
             demand = {tag: count for tag, count in demand.items() if tag not in tags}
     release(items)
     return picks
-
-
-def similar_partners(items: DataFrame, threshold: float, orders: int = 32) -> DataFrame:
-    """For each ``id``, one ``partner`` whose tags have a Jaccard ``similarity`` of at least ``threshold``.
-
-    Equal sets are paired by grouping and are never missed. All other sets, of any length, are compared with their
-    ``sorted_neighbours``, and every pair is verified on its tags. A set with a partner is missed only if each of
-    the ``orders`` puts a dissimilar set between the two.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    items = materialize(items.select("id", "tags")).where(F.size("tags") > 0)
-    sets = materialize(items.groupBy("tags").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
-    repeated = sets.where(F.col("id") != F.col("last_id")).withColumnRenamed("id", "first_id")
-    other_copy = F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id"))
-    equal = lookup_join(items, repeated, "tags").select(
-        "id", other_copy.alias("partner"), F.lit(1.0).alias("similarity")
-    )
-    exact = Fraction(str(threshold))
-    close = _at_least(sorted_neighbours(sets, orders), exact).selectExpr("stack(2, id, partner, partner, id)")
-    candidates = (
-        close.toDF("id", "partner")
-        .distinct()
-        .join(sets.where("id = last_id").select("id", "tags"), "id")
-        .join(sets.select("id", "tags").toDF("partner", "partner_tags"), "partner")
-    )
-    return equal.unionByName(first_per_group(_at_least(candidates, exact), ["id"], [F.desc("similarity"), "partner"]))
-
-
-def sorted_neighbours(sets: DataFrame, orders: int) -> DataFrame:
-    """The pairs of sets that are adjacent when sorted, under so many random orders of the tags, with hashed tags.
-
-    Under a random order, two sets of similarity s begin with the same n tags with a chance of about s^n. Sorting
-    gives each set the one that agrees with it longest, so buckets narrow by themselves as sets crowd together.
-    There are at most ``orders`` pairs per set, and ranges of the sort spread any crowd over tasks.
-    """
-
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = []
-        for batch in batches:
-            rows = pa.concat_batches([*last, batch])
-            yield pa.record_batch([*rows[:-1].columns, *rows[1:].columns], ["id", "tags", "partner", "partner_tags"])
-            last = [rows[-1:]]
-
-    ordered = materialize(
-        fan_out(sets, "id")
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-        .select("id", F.sort_array(F.transform("tags", lambda tag: F.hash("order", tag))).alias("tags"))
-    )
-    schema = ordered.selectExpr("*", "id AS partner", "tags AS partner_tags").schema
-    in_order = ordered.repartitionByRange(task_count(sets.sparkSession), "tags").sortWithinPartitions("tags")
-    return in_order.mapInArrow(pair_up, schema)
-
-
-def _at_least(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose ``tags`` and ``partner_tags`` reach the threshold, with their ``similarity``."""
-    either = F.size("tags") + F.size("partner_tags") - F.col("both")
-    return (
-        pairs.withColumn("both", F.size(F.array_intersect("tags", "partner_tags")))
-        .where(F.col("both") * threshold.denominator >= either * threshold.numerator)
-        .select("id", "partner", (F.col("both") / either).alias("similarity"))
-    )

@@ -12,8 +12,8 @@ from larder.operators.lookups import lookup_join, measure
 from larder.operators.ranking import exact_median, top_per_group
 from larder.operators.reshape import fan_out
 from larder.operators.sequences import VISIT_GAP_SECONDS, with_next_event
+from larder.operators.similar_sets import similar_partners
 from larder.operators.subsets import count_subsets
-from larder.operators.tag_sets import similar_partners
 from larder.operators.tags import with_tag_set
 from larder.plans.event_log import clean_events, read_bursts, read_log
 from larder.sources.scratch import materialize

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate, combinations, pairwise, permutations
 from math import comb
 from unittest import mock
@@ -10,17 +11,18 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import allocation, cooccurrence, lookups, subsets
+from larder.operators import allocation, cooccurrence, lookups, similar_sets, subsets
 from larder.operators.allocation import assign_with_capacity
 from larder.operators.cooccurrence import MAX_GIANTS, top_partners
 from larder.operators.extent import central_points, widest_spread
 from larder.operators.graph import connected_components, page_rank
 from larder.operators.lookups import lookup_join
 from larder.operators.ranking import exact_median, with_running_total
+from larder.operators.similar_sets import exact_partners, similar_partners, sorted_neighbours
 from larder.operators.spatial import nearest_sites, sites_within
 from larder.operators.spelling import close_spellings
 from larder.operators.summaries import distinct_sample, frequent_values
-from larder.operators.tag_sets import greedy_cover, similar_partners, sorted_neighbours
+from larder.operators.tag_sets import greedy_cover
 from larder.sources.scratch import materialize
 from tests import brute_force
 from tests.brute_force import great_circle_km, rounded_km
@@ -296,6 +298,16 @@ def test_a_crowd_of_long_lists_just_below_the_threshold_has_few_candidates(frame
     assert similar_partners(items, 0.8).where("id < 200 OR id >= 4000").count() == 400
 
 
+def test_the_search_for_similar_sets_goes_on_until_the_audit_is_met(frame, rng):
+    originals = [[f"t{tag}" for tag in rng.sample(range(5000), 10)] for _ in range(3000)]
+    sets = [sorted(tags[:size]) for tags in originals for size in (10, 8)]
+    with spy(similar_sets, "sorted_neighbours") as passes:
+        found = similar_partners(frame(list(enumerate(sets)), "id int, tags array<string>"), 0.8, 1, audit_size=100)
+    rows = rows_of(found)
+    assert passes.call_count > 1 and len({row[0] for row in rows}) == len(rows) >= 0.95 * len(sets)
+    assert all(partner == key ^ 1 and value == 0.8 for key, partner, value in rows)
+
+
 def test_similar_partners(frame, rng):
     vocabulary = [f"t{number}" for number in range(200)]
     sets = [set(), set()]
@@ -315,6 +327,10 @@ def test_similar_partners(frame, rng):
     assert sorted(row[0] for row in found) == sorted(have_partner)
     assert all(a != b and value == similarity(a, b) >= 0.8 for a, b, value in found)
 
+    best = {a: min(set(range(len(sets))) - {a}, key=lambda b: (-similarity(a, b), b)) for a in have_partner}
+    tagged = items.where("size(tags) > 0")
+    assert_rows(exact_partners(tagged, tagged, Fraction(4, 5)), [(a, b, similarity(a, b)) for a, b in best.items()])
+
 
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_close_spellings(frame, rng, max_edits):

@@ -7,9 +7,10 @@
     {# comment #}
 
 A minus inside a tag's brace strips the white space on that side. Expressions have literals, the constants given
-to the compiler, ``message.role``, ``message.text``, ``loop.first``, ``loop.last``, ``loop.index0``,
-``loop.length``, ``+``, ``%``, comparisons, ``in``, ``and``, ``or``, ``not``, ``a if b else c`` and calls of the
-functions given to the compiler. Nothing else parses and nothing is passed to ``eval``, so a template can reach no
+to the compiler, a message's ``role`` and ``text`` (or ``content``), and the loop's ``first``, ``last``, ``index``,
+``index0`` and ``length``, written ``message.role`` or ``message["role"]``. They combine by ``+``, ``-``, ``%``,
+comparisons, ``in``, ``and``, ``or``, ``not``, ``a if b else c`` and the functions given to the compiler, written
+``trim(a)`` or ``a | trim``. Nothing else parses and nothing is passed to ``eval``, so a template can reach no
 object, and its time is linear in the conversation.
 """
 
@@ -20,13 +21,16 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+_STRING = r""""(?:\\.|[^"\\])*+"|'(?:\\.|[^'\\])*+'"""
 _TAG = re.compile(
-    r"""\{(?P<kind>[{%])(?P<left>-?)(?P<code>(?:"(?:\\.|[^"\\])*+"|'(?:\\.|[^'\\])*+'|[^"'])*?)(?P<right>-?)[%}]\}"""
-    r"|\{\#.*?\#\}",
-    re.DOTALL,
+    r"\{(?P<kind>[{%])(?P<left>-?)(?P<code>(?:" + _STRING + r"""|[^"'])*?)(?P<right>-?)[%}]\}|\{\#.*?\#\}""", re.DOTALL
 )
+# A filter binds tighter than a sum, as Python's ``@`` does. The two signs trade places outside strings.
+_STRING_OR_SIGN = re.compile(_STRING + "|[|@]", re.DOTALL)
+_SWAPPED_SIGNS = {"|": "@", "@": "|"}
 _OPERATORS = {
     ast.Add: operator.add,
+    ast.Sub: operator.sub,
     ast.Mod: lambda a, b: operator.index(a) % operator.index(b),
     ast.Not: operator.not_,
     ast.Eq: operator.eq,
@@ -41,10 +45,13 @@ _OPERATORS = {
 _LOOP_FIELDS = {
     "first": lambda state: state.index == 0,
     "last": lambda state: state.index == state.length - 1,
+    "index": lambda state: state.index + 1,
     "index0": lambda state: state.index,
     "length": lambda state: state.length,
 }
 _MESSAGE_FIELDS = {"role": lambda state: state.message[0], "text": lambda state: state.message[1]}
+_MESSAGE_FIELDS["content"] = _MESSAGE_FIELDS["text"]
+_LITERALS = {"true": True, "false": False}
 FUNCTIONS = {"lower": str.lower, "upper": str.upper, "trim": str.strip}
 
 
@@ -93,7 +100,7 @@ def compile_template(
 
 def parse(source: str, constants: Mapping[str, object], functions: Mapping[str, Callable]) -> Node:
     """The syntax tree: a conversation node whose children come before, for each, and after the messages."""
-    parser = _Parser(_tokens(source), constants, functions)
+    parser = _Parser(_tokens(source), _LITERALS | dict(constants), functions)
     before, (_, header) = parser.sequence("for")
     if not (loop := re.fullmatch(r"(\w+)\s+in\s+messages", header)):
         raise TemplateError(f"a loop must be over messages, not {header!r}")
@@ -147,6 +154,10 @@ def _tokens(source: str) -> Iterator[tuple[str, str]]:
         position, strips = tag.end(), bool(tag["right"])
 
 
+def _swap_signs(code: str) -> str:
+    return _STRING_OR_SIGN.sub(lambda found: _SWAPPED_SIGNS.get(found[0], found[0]), code)
+
+
 @dataclass
 class _Parser:
     tokens: Iterator[tuple[str, str]]
@@ -180,7 +191,7 @@ class _Parser:
 
     def _expression(self, code: str) -> Node:
         try:
-            return self._convert(ast.parse(code.strip(), mode="eval").body)
+            return self._convert(ast.parse(_swap_signs(code.strip()), mode="eval").body)
         except SyntaxError as error:
             raise TemplateError(f"cannot parse {code!r}") from error
 
@@ -195,6 +206,10 @@ class _Parser:
                 return Node("constant", value=self.constants[name])
             case ast.Attribute(ast.Name(name), attribute) if attribute in self.records.get(name, ()):
                 return Node("field", value=self.records[name][attribute])
+            case ast.Subscript(record, ast.Constant(str() as attribute)):
+                return self._convert(ast.Attribute(record, attribute))
+            case ast.BinOp(argument, ast.MatMult(), ast.Name(name)) if name in self.functions:
+                return node("call", [argument], self.functions[name])
             case ast.Call(ast.Name(name), arguments, []) if name in self.functions:
                 return node("call", arguments, self.functions[name])
             case ast.List(items) | ast.Tuple(items):
@@ -208,7 +223,7 @@ class _Parser:
                 return node("and" if isinstance(sign, ast.And) else "or", [first, second])
             case ast.IfExp(test, then, otherwise):
                 return node("if", [test, then, otherwise])
-        raise TemplateError(f"{ast.unparse(tree)!r} is not allowed here")
+        raise TemplateError(f"{_swap_signs(ast.unparse(tree))!r} is not allowed here")
 
 
 def _generate(node: Node) -> Callable[[Rendering], object]:

@@ -40,6 +40,12 @@ def test_every_construct_and_parts_that_add_up():
     assert "".join(render([message], index, 3)[0] for index, message in enumerate(messages)) == render(messages)[0]
 
 
+def test_subscripts_and_filters_that_bind_tighter_than_a_sum():
+    turn = "{{ '<|' + m['role'] + '@|> ' + m['content'] | trim | upper + ' ' }}"
+    render = compile_template(looped(turn + "{% if loop.last == true %}{{ loop.index - 1 }}{% endif %}"))
+    assert render([("user", " hi "), ("assistant", "a|b")])[0] == "<|user@|> HI <|assistant@|> A|B 1"
+
+
 def test_constants_fold_into_one_text_and_dead_branches_go():
     source = looped('a{{ upper(x + "c") }}{% if debug and m.text %}{{ m.role }}{% else %}{{ 1 + 2 }}{% endif %}')
     folded = fold_constants(parse(source, {"x": "b", "debug": False}, FUNCTIONS))
@@ -52,6 +58,7 @@ def test_constants_fold_into_one_text_and_dead_branches_go():
         *map(looped, ["{{ m.__class__ }}", "{{ m.text.upper() }}", "{{ open('f') }}", "{{ messages[0] }}"]),
         *map(looped, ["{{ 'a' * 999999 }}", "{{ '%999d' % 1 }}", "{{ [x for x in 'a'] }}", "{{ lambda: 1 }}"]),
         *map(looped, ["{{ 1 + }}", "{{ m.text", "{% if 1 %}", "{% include 'f' %}", looped("")]),
+        *map(looped, ["{{ m['__class__'] }}", "{{ m.text | eval }}", "{{ m.text @ trim }}", "{{ m.text['a'] }}"]),
         "{{ m.text }}" + looped(""),
         "no loop",
     ],

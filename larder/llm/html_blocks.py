@@ -45,6 +45,7 @@ class Element:
     parent: "Element | None"
     names: str = ""
     hidden: bool = False
+    id: str = ""
 
 
 class Block(NamedTuple):
@@ -140,7 +141,7 @@ class _Reader:
             self.end_block()
             while self._current.tag == "p" or self._current.tag in _ENDS_SIBLING.get(tag, ()):
                 self._leave()
-            self._enter(tag, names, hidden)
+            self._enter(tag, names, hidden, values.get("id", ""))
         elif hidden or not ADVERT_WORDS.isdisjoint(name_words(names)):
             # An inline advert is left out like hidden text, which keeps the block around it in one piece.
             if tag not in _VOID_TAGS and tag not in ("html", "body") and not _SELF_CLOSING.search(attributes):
@@ -162,8 +163,8 @@ class _Reader:
         """Whether a line of text is under way, in which a custom element is inline."""
         return self._has_text or self._current.tag in ("p", "li") or self._current.tag in HEADINGS
 
-    def _enter(self, tag: str, names: str, hidden: bool) -> None:
-        self._current = Element(tag, self._current, names, hidden or self._current.hidden)
+    def _enter(self, tag: str, names: str, hidden: bool, own_id: str = "") -> None:
+        self._current = Element(tag, self._current, names, hidden or self._current.hidden, own_id)
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 

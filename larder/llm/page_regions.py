@@ -85,14 +85,14 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
 
 
 def _named_after_headings(blocks: list[Block]) -> set[Element]:
-    """Headings and sections whose name spells the heading, as "side-dishes" does. It tells their topic only."""
+    """Headings and sections whose id spells the heading, as "side-dishes" does. It tells their topic only."""
     return {
         element
         for block in blocks
         if block.element.tag in HEADINGS and " " in block.text
         for element in (block.element, block.element.parent)
-        if element.names and element.tag not in _BOILERPLATE_TAGS
-        if re.findall("[a-z]+", element.names.lower()) == re.findall("[a-z]+", block.text.lower())
+        if element.tag in (block.element.tag, "section") and element.names == element.id
+        if name_words(element.id) == name_words(block.text)
     }
 
 
@@ -140,11 +140,11 @@ def _article_region(blocks: list[Block], elements: list[Element]) -> tuple[set[E
 def _tagged_articles(elements: list[Element], prose: Counter, titles: Counter) -> list[Element]:
     """The ``article`` elements, less teasers: those much shorter than another, or untitled beside a titled one."""
     articles = [element for element in elements if element.tag == "article" and prose[element]]
-    titled = [element for element in articles if titles[element]]
-    longest = max((prose[element] for element in titled or articles), default=0)
-    if not titled and 20 * longest < prose[elements[0]]:
+    longest = max((prose[element] for element in articles), default=0)
+    if 20 * longest < prose[elements[0]]:
         return []
-    return [element for element in titled or articles if 4 * prose[element] >= longest]
+    weighty = [element for element in articles if 4 * prose[element] >= longest]
+    return [element for element in weighty if titles[element]] or weighty
 
 
 def _named_articles(elements: list[Element], prose: Counter, titles: Counter) -> list[Element]:

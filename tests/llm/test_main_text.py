@@ -49,6 +49,8 @@ LAYOUTS = {
     "nested drawings": f"<article>{BODY}<svg><svg></svg><text>{ASIDE}</text></svg></article>",
     "field without a form": f"<article>{BODY}<label>Your email <input></label></article>",
     "final slashes": f'<script src="a"/><article>{BODY}<script src=/a/>"{ASIDE}"</script></article>',
+    "titled notice": f'<div>{BODY}<section class="cookie-notice"><h2>Cookie notice</h2><p>{ASIDE}</section></div>',
+    "site name as article": f"<article><h1>Shop</h1></article><article>{SUBTITLED}</article>",
     "nested names": f'<div id="content"><div class="post">{BODY}</div><div class="box"><p>{ASIDE}</p></div></div>',
 }
 FRAGMENTS = "<p|</|div|<!--|<svg>|<a href>| hidden|body|<h1>|<h2>|comments|<article>|<a-b>|</a-b>| id=ad".split("|")

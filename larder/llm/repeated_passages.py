@@ -52,7 +52,7 @@ def remove_repeated_passages(
         edges = materialize(repeated_edges(stretches, window_words))
         paths = materialize(compact_paths(edges, stretches, window_words))
         release(edges)
-        spans = materialize(_later_occurrences(paths, stretches, window_words))
+        spans = materialize(later_occurrences(paths, stretches, window_words))
     release(stretches)
     release(paths)
 
@@ -72,21 +72,25 @@ def minimizer_segments(texts: DataFrame, k: int) -> DataFrame:
     return map_slices(texts.sortWithinPartitions("doc", "text"), fields, partial(_segments, k))
 
 
-def candidate_stretches(texts: DataFrame, k: int) -> DataFrame:
-    """The runs of windows whose minimizer occurs more than once: ``doc``, ``start``, ``text`` and a ``stretch`` id.
-
-    ``likeness`` is the least of a stretch's minimizers, which similar stretches tend to share.
-    """
+def shared_segments(texts: DataFrame, k: int) -> DataFrame:
+    """Each ``doc`` with its ``segments`` whose minimizer occurs again, as a set that repeated rows do not enlarge."""
     is_shared = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
-    wanted = (
+    return (
         minimizer_segments(texts, k)
         .withColumn("shared", is_shared)
         .where("shared")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", "edges", F.shiftright("anchor", 32).cast("int"))).alias("segments"))
+        .agg(F.collect_set(F.struct("start", "edges", F.shiftright("anchor", 32).cast("int"))).alias("segments"))
     )
+
+
+def candidate_stretches(texts: DataFrame, k: int) -> DataFrame:
+    """The runs of windows whose minimizer occurs more than once: ``doc``, ``start``, ``text`` and a ``stretch`` id.
+
+    ``likeness`` is the least of a stretch's minimizers, which similar stretches tend to share.
+    """
     fields = "doc long, start int, text string, likeness int"
-    stretches = map_slices(texts.join(wanted, "doc"), fields, partial(_cut_stretches, k))
+    stretches = map_slices(texts.join(shared_segments(texts, k), "doc"), fields, partial(_cut_stretches, k))
     return stretches.withColumn("stretch", F.monotonically_increasing_id())
 
 
@@ -132,15 +136,15 @@ def compact_paths(edges: DataFrame, stretches: DataFrame, k: int) -> DataFrame:
     return map_slices(stretches.join(ends, "stretch"), fields, partial(_spell_paths, k))
 
 
-def _later_occurrences(paths: DataFrame, stretches: DataFrame, k: int) -> DataFrame:
-    """For each ``doc``, the ``spans`` in which it runs along a path whose source is earlier."""
+def later_occurrences(paths: DataFrame, stretches: DataFrame, k: int) -> DataFrame:
+    """For each ``doc``, the set of ``spans`` in which it runs along a path whose source is earlier."""
     occurrences = map_slices(stretches, "edge long, at_doc long, start int", partial(_list_edges, k))
     is_later = F.expr("at_doc > doc OR at_doc = doc AND start > position")
     return (
         occurrences.join(paths, "edge")
         .where(is_later)
         .groupBy(F.col("at_doc").alias("doc"))
-        .agg(F.collect_list(F.struct("start", "length", "digest")).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "length", "digest")).alias("spans"))
     )
 
 

@@ -9,9 +9,11 @@ from larder.llm.repeated_passages import (
     _verify_and_cut,
     candidate_stretches,
     compact_paths,
+    later_occurrences,
     minimizer_segments,
     remove_repeated_passages,
     repeated_edges,
+    shared_segments,
 )
 from larder.sources.scratch import materialize
 from tests.llm.brute_force import ODD_TEXTS, kept_words, prose, words_of
@@ -49,6 +51,15 @@ def test_a_task_that_runs_again_in_another_row_order_gives_the_same_shuffle_keys
     assert_rows(minimizer_segments(again, 5), rows_of(minimizer_segments(first, 5)))
 
 
+def test_copies_of_a_row_do_not_multiply_what_each_is_joined_with(table):
+    passage = prose(0, 40)
+    texts = table([(1, passage), *[(2, passage)] * 300], "doc long, text string").repartition(4)
+    assert len(shared_segments(texts, 5).where("doc = 2").first().segments) <= 36
+    stretches = materialize(candidate_stretches(texts, 5))
+    paths = compact_paths(materialize(repeated_edges(stretches, 5)), stretches, 5)
+    assert_rows(later_occurrences(paths, stretches, 5).select("doc", "spans.start", "spans.length"), [(2, [0], [40])])
+
+
 def test_layout_odd_keys_and_clashing_columns(table):
     rows = [
         (1, " a b\nc ", " a b\nc ", []),

@@ -56,7 +56,7 @@ def fit_classifier(
     excerpt_chars: int = 2_048,
     dictionary_bytes: int = 256 << 10,
 ) -> CompressionClassifier:
-    """Learn from the documents of at most ``sample_size`` labels: 1 for good, 0 for bad.
+    """Learn from the documents of at most ``sample_size`` labelled keys: 1 for good, 0 for bad.
 
     Half of the sample's distinct texts each give an excerpt of ``excerpt_chars`` to the dictionaries, which bounds
     what is collected. The other half is scored whole, on the cluster, for calibration. Copies of a text count
@@ -64,7 +64,9 @@ def fit_classifier(
     both kinds of text, the classifier gives every text the smoothed share of good ones, or 0.5 without any.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    chosen = F.broadcast(bounded_sample(known, sample_size, "key"))
+    # Repeats of one label would be drawn together and crowd the others out of the sample.
+    by_key = known.dropna().groupBy("key").agg(F.min("label").alias("label"))
+    chosen = F.broadcast(bounded_sample(by_key, sample_size, "key"))
     texts = docs.select(F.col(key).alias("key"), text_of(text).alias("text")).join(chosen, "key")
     sample = materialize(texts.groupBy("text").agg(F.min("label").alias("label")))
     draw = seeded_uniform(0, "text")

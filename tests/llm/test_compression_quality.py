@@ -46,6 +46,12 @@ def test_the_model_ignores_layout_repeats_and_unusable_labels(table, labelled):
     assert fit_classifier(docs.union(docs).repartition(5), labels.union(unusable)) == fit_classifier(docs, labels)
 
 
+def test_much_repeated_labels_take_no_more_of_the_sample(table, labelled):
+    docs, labels = labelled
+    repeats = table([(None, 0), (1, 1), (2, 1), (3, 0)] * 500, LABELS)
+    assert fit_classifier(docs, labels.union(repeats), sample_size=200) == fit_classifier(docs, labels, sample_size=200)
+
+
 @pytest.mark.parametrize("wanted, predicted", [("false", 1), ("quality = 1", 1), ("quality = 0", 0)])
 def test_without_both_classes_all_texts_get_one_verdict(labelled, wanted, predicted):
     docs, labels = labelled

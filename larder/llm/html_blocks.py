@@ -13,15 +13,19 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form header hgroup label legend li main menu nav ol p pre search section summary table td th tr ul".split()
 )
-_UNSHOWN_TAGS = "audio canvas iframe noframes noscript object script select style svg template textarea title video"
+_UNSHOWN_TAGS = (
+    "audio canvas datalist iframe noframes noscript object script select style svg template textarea title video"
+)
 _NESTING_UNSHOWN_TAGS = ("object", "svg", "template")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Opening the tag on the left ends an innermost open element on the right. Any block ends a paragraph.
 _ENDS_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_SIBLING["tr"] = {"td", "th", "tr"}
 
-# Words of an element's names that mark an advert.
-ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split())
+# Words of an element's names that mark an advert or an ornament, even in the middle of a sentence.
+INSERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts decorative sponsor sponsored".split()
+)
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 # A name such as "has-sidebar" or "tag-social" describes an element's surroundings or topic, not what it is.
 _DESCRIPTIVE_NAME = re.compile("^(has|with|no|tag|category)-|^comments-(open|closed)$|-(enabled|disabled)$")
@@ -105,6 +109,9 @@ def _names(tag: str, values: dict[str, str]) -> str:
         names.append(tag)
     if values.get("aria-label", "").isalpha():
         names.append(values["aria-label"])
+    # Only a mark, not proof that it is unseen: a page saved with a dialog open has it around the whole article.
+    if values.get("aria-hidden", "").lower() == "true":
+        names.append("decorative")
     return " ".join(names)
 
 
@@ -142,8 +149,8 @@ class _Reader:
             while self._current.tag == "p" or self._current.tag in _ENDS_SIBLING.get(tag, ()):
                 self._leave()
             self._enter(tag, names, hidden, values.get("id", ""))
-        elif hidden or not ADVERT_WORDS.isdisjoint(name_words(names)):
-            # An inline advert is left out like hidden text, which keeps the block around it in one piece.
+        elif hidden or not INSERT_WORDS.isdisjoint(name_words(names)):
+            # An inline insert is left out like hidden text, which keeps the block around it in one piece.
             if tag not in _VOID_TAGS and tag not in ("html", "body") and not _SELF_CLOSING.search(attributes):
                 self._enter(tag, "", True)
         elif tag == "a":

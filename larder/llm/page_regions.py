@@ -6,12 +6,12 @@ from collections.abc import Iterable
 from enum import Enum, auto
 from functools import lru_cache
 
-from larder.llm.html_blocks import ADVERT_WORDS, HEADINGS, Block, Element, name_words
+from larder.llm.html_blocks import HEADINGS, INSERT_WORDS, Block, Element, name_words
 
 # Tags, words of an element's names, and headings by which authors mark what is not the article.
 _BOILERPLATE_TAGS = frozenset("aside button dialog footer form header label menu nav search".split())
 _COMMENT_WORDS = frozenset("comment discussion disqus replies reply respond".split())
-_BOILERPLATE_WORDS = ADVERT_WORDS | _COMMENT_WORDS | frozenset(
+_BOILERPLATE_WORDS = INSERT_WORDS | _COMMENT_WORDS | frozenset(
     "alert complementary consent contentinfo copyright dialog disclaimer foot gdpr header login masthead menu menubar "
     "modal nav navbar navigation notice pager pagination popup promo recommended related share sharing side signup "
     "social subscribe toolbar topbar widget".split()

@@ -51,6 +51,10 @@ LAYOUTS = {
     "final slashes": f'<script src="a"/><article>{BODY}<script src=/a/>"{ASIDE}"</script></article>',
     "titled notice": f'<div>{BODY}<section class="cookie-notice"><h2>Cookie notice</h2><p>{ASIDE}</section></div>',
     "site name as article": f"<article><h1>Shop</h1></article><article>{SUBTITLED}</article>",
+    "ornament": f'<article>{BODY}<blockquote aria-hidden="true">{FIRST}</blockquote></article>',
+    "inline icon": f'<article>{BODY.replace("Salt", "<i aria-hidden=true>star</i> Salt")}</article>',
+    "page behind a dialog": f'<div aria-hidden="true"><article>{BODY}</article></div><div role="dialog">{ASIDE}</div>',
+    "suggested values": f"<article>{BODY}<input list=a><datalist id=a><option>{ASIDE}</datalist></article>",
     "nested names": f'<div id="content"><div class="post">{BODY}</div><div class="box"><p>{ASIDE}</p></div></div>',
 }
 FRAGMENTS = "<p|</|div|<!--|<svg>|<a href>| hidden|body|<h1>|<h2>|comments|<article>|<a-b>|</a-b>| id=ad".split("|")

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 SCHEMAS = {
     "customer_data": "customer_id bigint, first_name string, last_name string, email string",
@@ -38,8 +38,9 @@ SCHEMAS = {
 CATALOG = "catalog:"
 # By default a stream silently skips a new file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
-# What a named table may hold in place of a declared type, as the TPC-H standard does.
+# What named tables and the order files may hold in place of a declared type, as the TPC-H standard does.
 _ALSO_ACCEPTED = {"double": "decimal", "timestamp_ntz": "date", "bigint": "int"}
+_ORDER_TABLES = ("customer", "orders", "lineitem", "part")
 
 
 class InputSchemaError(ValueError):
@@ -59,9 +60,11 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which for files spares Spark a job to infer one."""
+    """Read a table with its declared schema, which for most files spares Spark a job to infer one."""
     if data_dir.startswith(CATALOG):
         return _as_declared(read_stored(spark, data_dir, name), name)
+    if name in _ORDER_TABLES:
+        return _read_order_files(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -84,6 +87,17 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
         raise InputSchemaError("; ".join(problems))
 
 
+def _read_order_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet reader widens integers and dates by itself. Decimal amounts must be read as such, then cast."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    has_amounts = any(field.dataType == DoubleType() for field in declared)
+    stored = read_stored(spark, data_dir, name).schema if has_amounts else []
+    decimals = {field.name.lower(): field.dataType for field in stored if isinstance(field.dataType, DecimalType)}
+    schema = StructType([StructField(field.name, decimals.get(field.name, field.dataType)) for field in declared])
+    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return _as_declared(table, name) if decimals else table
+
+
 def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     try:
         stored_schema = read_stored(spark, data_dir, name).schema
@@ -91,7 +105,7 @@ def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]
         return [f"{name} cannot be read ({error.getCondition()})"]
     stored = {field.name.lower(): field.dataType.simpleString() for field in stored_schema}
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
-    accepted = _ALSO_ACCEPTED if data_dir.startswith(CATALOG) else {}
+    accepted = _ALSO_ACCEPTED if data_dir.startswith(CATALOG) or name in _ORDER_TABLES else {}
     return [
         f"{name}.{column} must be {data_type} but is {stored.get(column, 'missing')}"
         for column, data_type in declared.items()

@@ -1,9 +1,9 @@
-"""Named tables as input and output."""
+"""Named tables as input and output, and order tables with the standard types."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from larder.plans.orders import top_urgent_parts
+from larder.plans.orders import segment_priority_spend, top_urgent_parts
 from larder.plans.warehouse import STANDARD_TYPES, warehouse_migration
 from larder.plans.warehouse_sql import CONTROL_TOTALS
 from larder.sources.catalog import store_named
@@ -26,6 +26,19 @@ def test_views_with_decimal_prices_and_dates_give_the_same_report(spark, small_d
         check_tables(session, "catalog:", ["recipe"])
 
 
+def test_files_with_decimal_prices_dates_and_narrow_keys_give_the_same_reports(spark, small_dir, tmp_path):
+    names, standard = ["customer", "orders", "lineitem"], STANDARD_TYPES | {"c_custkey": "int", "o_custkey": "int"}
+    for name in names:
+        raw = read_stored(spark, small_dir, name)
+        typed = [raw[column].cast(standard.get(column, kind)).alias(column.upper()) for column, kind in raw.dtypes]
+        raw.select(typed).write.parquet(f"{tmp_path}/{name}.parquet")
+    check_tables(spark, str(tmp_path), names)
+    for report in (top_urgent_parts, segment_priority_spend):
+        from_standard, from_raw = report(spark, str(tmp_path)), report(spark, small_dir)
+        assert from_standard.dtypes == from_raw.dtypes
+        assert_rows(from_standard, rows_of(from_raw))
+
+
 def test_a_second_migration_replaces_the_first(spark, small_dir, tables, tmp_path):
     prices = [1.005, 9_999_999_999.99, 1e10, float("nan"), None]
     odd_amounts = tables(lineitem=[(1, 1, float("inf"), price) for price in prices])

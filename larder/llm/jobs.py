@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from larder.llm.bpe import ByteBpe, round_trip
 from larder.llm.compression_quality import fit_classifier, score_quality
+from larder.llm.divergence import audit_sources
+from larder.llm.fill_in_middle import fill_in_middle, restored_text
 from larder.llm.main_text import extract_main_text, fit_block_weights
 from larder.llm.near_duplicates import find_near_duplicates
 from larder.llm.packing import pack_documents
 from larder.llm.repeated_passages import remove_repeated_passages
 from larder.llm.repetition import judge_repetition
+from larder.llm.suffix_dedup import remove_repeated_bytes
 from larder.llm.tables import read_corpus_table, tokenizer_path
 from larder.llm.url_rules import ALLOW, BLOCK, judge_urls
 from larder.llm.vector_search import build_index, search
@@ -90,3 +93,35 @@ def passage_removals(spark: SparkSession, data_dir: str, window_words: int = 20)
     docs = read_corpus_table(spark, data_dir, "documents", spread=True)
     cut = remove_repeated_passages(docs, window_words=window_words, keep_layout=False)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def byte_removals(spark: SparkSession, data_dir: str, window_bytes: int = 100) -> DataFrame:
+    """How many bytes every document loses to earlier strings, in how many spans, and a digest of the rest."""
+    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    return remove_repeated_bytes(docs, window_bytes=window_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str, min_docs: int = 30, top_terms: int = 50) -> DataFrame:
+    """How far each source's vocabulary lies from the others of its language, and the terms that it overuses."""
+    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    return audit_sources(docs, min_docs=min_docs, top_terms=top_terms)
+
+
+def infill_examples(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Every document's cuts for fill-in-the-middle training, with digests of the output and of the text restored."""
+    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    return fill_in_middle(docs, seed=seed).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )

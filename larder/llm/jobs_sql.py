@@ -57,3 +57,56 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCES = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, {_ASCII_LOWER.format("text")} AS text
+    FROM documents),
+used AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts),
+kept AS (SELECT lang, term, count(*) AS n FROM used GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 30),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+shares AS (
+    SELECT lang, source, term, coalesce(own, 0) AS uses,
+           1 + 1000000000::HUGEINT * (uses + 5) // sum(uses + 5) OVER (PARTITION BY lang, source) AS p,
+           1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS q
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS own FROM used GROUP BY ALL) USING (lang, source, term)),
+findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(a.p - other.p)), 0) AS value
+    FROM (SELECT * FROM sources LEFT JOIN shares USING (lang, source)) AS a
+    JOIN sources AS b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN shares AS other ON (other.lang, other.source, other.term) = (b.lang, b.source, a.term)
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE uses > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+INFILL_EXAMPLES = """
+WITH texts AS (
+    SELECT doc_id, coalesce(documents.text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens,
+           len(tokens) AS n, sha256('1:' || doc_id) AS digest,
+           list_transform([1, 9, 17, 25], lambda place: ('0x' || substr(digest, place, 8))::BIGINT) AS draws
+    FROM documents),
+parts AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+           coalesce(array_to_string(tokens[:low], ''), '') AS prefix,
+           coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(tokens[high + 1:], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+                WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM texts)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""

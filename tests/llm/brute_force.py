@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
+from hashlib import sha256
 
 import numpy as np
 
@@ -90,3 +91,58 @@ def nearest_rows(vectors: Sequence[tuple], query_ids: Iterable[int], k: int) ->
         order = [at for at in np.lexsort((ids, -scores))[: k + 1] if ids[at] != query_id][:k]
         rows += [(query_id, rank, int(ids[at]), float(scores[at])) for rank, at in enumerate(order, 1)]
     return rows
+
+
+def removed_bytes(texts: Iterable[str | None], width: int) -> list[tuple[list[tuple[int, int]], bytes]]:
+    """For each text in turn, the spans that strings seen before cover, as start and length, and the other bytes."""
+    seen, results = set(), []
+    for text in texts:
+        content = (text or "").encode()
+        flags = bytearray(len(content))
+        for start in range(len(content) - width + 1):
+            if content[start : start + width] in seen:
+                flags[start : start + width] = b"\x01" * width
+            seen.add(content[start : start + width])
+        spans = [(run.start(), len(run[0])) for run in re.finditer(b"\x01+", flags)]
+        results.append((spans, bytes(byte for byte, is_removed in zip(content, flags) if not is_removed)))
+    return results
+
+
+def divergence_rows(docs: Sequence[tuple], min_docs: int, top: int) -> list[tuple]:
+    """The audit of rows of language, source and text, from one frequency table per source."""
+    rows, by_lang = [], defaultdict(list)
+    for lang, source, text in docs:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        by_lang[lang or ""].append((source or "", terms))
+    for lang, texts in by_lang.items():
+        holders = Counter(term for _, terms in texts for term in set(terms))
+        kept = [term for term, count in holders.items() if count >= min_docs]
+        counts = defaultdict(Counter)
+        for source, terms in texts:
+            counts[source].update(terms)
+
+        def shares(used: Counter) -> dict[str, int]:
+            total = sum(used[term] + 5 for term in kept)
+            return {term: 1 + 10**9 * (used[term] + 5) // total for term in kept}
+
+        overall, own = shares(sum(counts.values(), Counter())), {name: shares(used) for name, used in counts.items()}
+        for source, p in own.items():
+            pairs = [(-sum(abs(p[t] - q[t]) for t in kept), other) for other, q in own.items() if other != source]
+            terms = [(overall[t] - p[t], t) for t in kept if counts[source][t] and p[t] > overall[t]]
+            for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
+                rows += [(lang, source, part, item, -value, rank) for rank, (value, item) in enumerate(found, 1)]
+    return rows
+
+
+def infill_row(key: int | None, text: str | None, seed: int = 1) -> tuple:
+    """A text's tokens, form, characters in prefix and middle, and output."""
+    text = text or ""
+    tokens, digest = re.findall("[A-Za-z]+|[^A-Za-z]", text), sha256(f"{seed}:{key}".encode()).hexdigest()
+    draws = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)]
+    if key is None or not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return len(tokens), "plain", None, None, text
+    low, high = sorted(draw % (len(tokens) + 1) for draw in draws[:2])
+    prefix, middle, suffix = ("".join(part) for part in (tokens[:low], tokens[low:high], tokens[high:]))
+    if draws[3] % 100 < 20:
+        return len(tokens), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(tokens), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"

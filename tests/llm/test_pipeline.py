@@ -44,7 +44,10 @@ def test_document_jobs_equal_brute_force(spark, small_dir, docs):
     assert_rows(jobs.token_digests(spark, small_dir), tokens)
 
 
-@pytest.mark.parametrize("job", [jobs.url_verdicts, jobs.near_duplicate_groups, jobs.passage_removals])
+@pytest.mark.parametrize(
+    "job",
+    [jobs.url_verdicts, jobs.near_duplicate_groups, jobs.passage_removals, jobs.source_divergences, jobs.infill_examples],
+)
 def test_jobs_equal_their_statements(spark, small_dir, job):
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators.reshape import small_table
 from larder.plans.publishing import REPORT_INPUTS, REPORTS
 from larder.session import run_together
-from larder.sources.catalog import store_named
+from larder.sources.catalog import default_database, store_named
 from larder.sources.scratch import scratch_folder
 from larder.sources.tables import CATALOG, check_tables, read_stored
 
@@ -31,11 +31,11 @@ def warehouse_migration(
 
     Amounts become decimals, rounded half up; those that are not finite or do not fit become null and are counted.
     The tables' files go under ``output_dir``, and a rerun points the names at new ones. Without ``output_dir`` it
-    is a trial run, into a scratch folder and by default a database named after that.
+    is a trial run, into a scratch folder and by default the database ``larder_trial``.
     """
     check_tables(spark, data_dir, REPORT_INPUTS)
     folder = output_dir or scratch_folder(spark)
-    database = database or ("larder" if output_dir else folder.rpartition("/")[2].replace("-", "_"))
+    database = database or default_database(output_dir)
 
     def store(name: str, rows: DataFrame, nulled_values: int = 0) -> tuple:
         stored = store_named(rows, database, name, folder)

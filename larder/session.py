@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from threading import RLock
 from typing import TypeVar
 
@@ -20,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative and stream jobs repeat more stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a join of bucketed tables rely on the order of their files instead of sorting again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -39,6 +42,12 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def share_code(spark: SparkSession) -> None:
+    """Let local Python workers import Larder from any working folder. A cluster gets it by ``--py-files``."""
+    if is_single_machine(spark):
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of partitions for a shuffle that adaptive execution will not resize."""
     cores = spark.sparkContext.defaultParallelism

@@ -3,29 +3,43 @@
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.stored import SnapshotTable
 
+DATABASE, TRIAL_DATABASE = "larder", "larder_trial"
 
-def store_named(rows: DataFrame, database: str, name: str, folder: str) -> DataFrame:
-    """Store ``rows`` under ``folder``, make them the external table ``database.name`` and read that by its name.
 
-    An existing table is pointed at the new files and none are deleted. A managed table of that name is an error,
-    since replacing it would delete its data.
+def default_database(output_dir: str | None) -> str:
+    """Trial runs share a database of their own, so that they replace each other's tables and never lasting ones."""
+    return DATABASE if output_dir else TRIAL_DATABASE
+
+
+def claim_name(spark: SparkSession, database: str, name: str, folder: str) -> str:
+    """Make sure that ``database.name`` can become an external table, and return ``folder`` as an absolute location.
+
+    A managed table of that name is an error, since replacing it would delete its data.
     """
-    spark, full_name = rows.sparkSession, f"{database}.{name}"
     # The catalog would resolve a relative folder against its own, not against the working folder.
     folder = folder if urlparse(folder).scheme else os.path.abspath(folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{folder}}", folder=folder)
-    exists = spark.catalog.tableExists(full_name)
-    if exists and spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+    full_name = f"{database}.{name}"
+    if spark.catalog.tableExists(full_name) and spark.catalog.getTable(full_name).tableType != "EXTERNAL":
         raise ValueError(f"{full_name} exists and is not an external table")
+    return folder
 
+
+def store_named(rows: DataFrame, database: str, name: str, folder: str) -> DataFrame:
+    """Store ``rows`` under ``folder``, make them the external table ``database.name`` and read that by its name.
+
+    An existing table is pointed at the new files and none are deleted.
+    """
+    spark, full_name = rows.sparkSession, f"{database}.{name}"
+    folder = claim_name(spark, database, name, folder)
     schema = rows.schema.toNullable()
     files = SnapshotTable(spark, f"{folder}/{name}")
     files.replace(rows)
-    if exists and spark.table(full_name).dtypes == rows.dtypes:
+    if spark.catalog.tableExists(full_name) and spark.table(full_name).dtypes == rows.dtypes:
         spark.sql(f"ALTER TABLE {full_name} SET LOCATION {{location}}", location=files.location())
     else:
         spark.sql(f"DROP TABLE IF EXISTS {full_name}")

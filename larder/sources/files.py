@@ -1,13 +1,14 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -19,6 +20,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def data_files(spark: SparkSession, location: str) -> Iterator[str]:
+    """The files at or under a location that Spark would read, one at a time; none if it does not exist."""
+    file_system, path = _resolve(spark, location)
+    listing = file_system.listStatusIterator(path) if file_system.exists(path) else None
+    while listing is not None and listing.hasNext():
+        status = listing.next()
+        found = status.getPath().toString()
+        if not found.rpartition("/")[2].startswith(("_", ".")):
+            yield from data_files(spark, found) if status.isDirectory() else [found]
+
+
+def parquet_layout(spark: SparkSession, file: str) -> str:
+    """The columns and types in a Parquet file's footer, as text. Unlike inferring a schema, this starts no job."""
+    parquet = "org.apache.parquet.hadoop"
+    path, configuration = _resolve(spark, file)[1], spark._jsc.hadoopConfiguration()
+    source = getattr(spark._jvm, f"{parquet}.util.HadoopInputFile").fromPath(path, configuration)
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(configuration).build()
+    with closing(getattr(spark._jvm, f"{parquet}.ParquetFileReader").open(source, options)) as reader:
+        return reader.getFileMetaData().getSchema().toString()
+
+
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def set_modified(spark: SparkSession, file: str, milliseconds: int) -> None:
+    """Set the time by which a file stream orders its files. Object stores ignore this."""
+    file_system, path = _resolve(spark, file)
+    file_system.setTimes(path, milliseconds, -1)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = _resolve(spark, location)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.ranking import first_per_group
 from larder.operators.reshape import small_table
-from larder.sources.files import create_marker, list_names, size_bytes
+from larder.sources.files import create_folder, create_marker, list_names, size_bytes
 
 _VERSION_NAME = re.compile(r"\d{12}-(whole|changes)-[0-9a-f]{12}")
 
@@ -99,16 +99,25 @@ class SnapshotTable(VersionedTable):
             rows = rows.hint("rebalance", *partition_by)
         self._publish(self.latest_version() + 1, True, self._writer(rows).partitionBy(*partition_by).save)
 
-    def location(self) -> str:
-        """The folder with the table's current files."""
-        versions = self._current()
+    def replace_by(self, write: Callable[[str], None]) -> None:
+        """Like ``replace``, with whatever ``write`` puts into the folder that it is given, which may be nothing."""
+
+        def write_folder(location: str) -> None:
+            write(location)
+            create_folder(self.spark, location)
+
+        self._publish(self.latest_version() + 1, True, write_folder)
+
+    def location(self, version: int | None = None) -> str:
+        """The folder with the files of a version, by default the newest."""
+        versions = self._current(version)
         if not versions:
             raise FileNotFoundError(f"Nothing has been published to {self.path}")
         return versions[-1].path
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        return self.spark.read.load(self.location(), "parquet", self.schema or None)
+    def read(self, version: int | None = None) -> DataFrame:
+        """The content of a version, by default the newest."""
+        return self.spark.read.load(self.location(version), "parquet", self.schema or None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
@@ -131,10 +140,10 @@ class CsvTable(SnapshotTable):
     # A file with quoted line breaks cannot be split among tasks, so files are kept small.
     ROWS_PER_FILE = 1_000_000
 
-    def read(self) -> DataFrame:
+    def read(self, version: int | None = None) -> DataFrame:
         # Spark reads "" as null unless null has a spelling of its own; a random one matches no real value.
         reader = self.spark.read.options(**self.DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-        return reader.load(self.location(), "csv", self.schema or None)
+        return reader.load(self.location(version), "csv", self.schema or None)
 
     def files(self) -> list[str]:
         """The current CSV files."""
@@ -157,6 +166,10 @@ class AppendTable(VersionedTable):
         """The rows of all batches."""
         return self._scan(self._current(), self.schema)
 
+    def locations(self) -> list[str]:
+        """The folders of all batches, in order."""
+        return [version.path for version in self._current()]
+
     def batch(self, version: int) -> DataFrame:
         """The rows of one batch."""
         return self._scan([stored for stored in self._versions() if stored.number == version], self.schema)

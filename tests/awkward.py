@@ -7,6 +7,7 @@ customer, one session, one recipe and one order each hold about a third of their
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 
 NAN, INF = float("nan"), float("inf")
 
@@ -187,6 +188,7 @@ def _orders(rng: random.Random) -> dict[str, list[tuple]]:
     priorities = ["1-URGENT"] * 3 + ["1-URGENT ", "2-HIGH", "3-MEDIUM", None]
     dates = [None, datetime(1995, 1, 1), datetime(1995, 1, 1, 23, 59), datetime(2024, 3, 10, 2, 30)]
     prices = [10.0, 10.0, 0.1, 0.2, 1.005, 2.675, 2.5, -2.5, 0.0, 99999.99] * 4 + [None, NAN, INF, 1e30]
+    rates = [0.04, 0.0, 0.1, 0.015, 1.0, -0.07, 99.99, 99.995, 0.08, 0.02, None, NAN]
     return {
         "customer": [(0, "AUTOMOBILE")] + [(key, rng.choice(segments)) for key in range(1, 40)],
         "orders": [
@@ -194,8 +196,8 @@ def _orders(rng: random.Random) -> dict[str, list[tuple]]:
             for key in range(200)
         ],
         "lineitem": [
-            (_hot(rng, range(205)), rng.choice([1, 2, 3, 4, 5, None]), rng.choice([1.0, 3.0, 0.0, None]), price)
-            for price in rng.choices(prices, k=900)
+            (_hot(rng, range(205)), rng.choice([1, 2, 3, 4, 5, None]), rng.choice([1.0, 3.0, 0.0, None]), price, *rest)
+            for price, *rest in zip(rng.choices(prices, k=900), cycle(rates), cycle(rates[1:]))
         ],
         "part": [(1, "bolt"), (2, " nut "), (3, None)],
     }

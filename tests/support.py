@@ -1,8 +1,9 @@
 """Helpers for writing small tables and comparing results."""
 
 import math
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -20,13 +21,15 @@ from larder.sources.tables import SCHEMAS
 
 NO_BROADCAST = {BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+# Columns that only some jobs read. Rows may end before them.
+FURTHER_COLUMNS = {"lineitem": ", l_discount double, l_tax double, l_linenumber int, l_shipdate timestamp_ntz"}
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write rows, in the order of the table's declared columns, as one Parquet file."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table] + FURTHER_COLUMNS.get(table, "")))
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    records = [dict(zip(schema.names, row, strict=table not in FURTHER_COLUMNS)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
@@ -99,6 +102,24 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and give the plan that it ended with."""
+    frame.collect()
+    return executed_plan(frame)
+
+
+def jobs_started(spark, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark, values: Mapping[str, object]):
     """Change session settings for the length of the block."""

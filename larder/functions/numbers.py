@@ -1,6 +1,6 @@
 """Exact arithmetic for money and counts, repeatable draws and distinct-count sketches."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KB per sketch.
@@ -25,6 +25,11 @@ def money(amount: Column | str) -> Column:
     return F.when(is_finite(amount), as_column(amount).try_cast("decimal(28,2)"))
 
 
+def with_double_amounts(rows: DataFrame) -> DataFrame:
+    """Cast all decimal columns to double: the last step of a report that was worked out on exact amounts."""
+    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if kind[:7] == "decimal"})
+
+
 def round_to_long(number: Column | str) -> Column:
     """The nearest whole number, halves away from zero; null if it does not fit. A plain cast would truncate."""
     return F.round(number).try_cast("long")

@@ -22,7 +22,7 @@ def typed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def above_average_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose orders add up to more than the average customer's. Ownerless orders do not count."""
-    orders = read_table(spark, data_dir, "orders").where(F.col("o_custkey").isNotNull())
+    orders = read_table(spark, data_dir, "orders", exact_money=True).where(F.col("o_custkey").isNotNull())
     spend = orders.groupBy("o_custkey").agg(F.sum(money("o_totalprice")).alias("sum"))
     average = spend.agg(F.avg("sum")).scalar()
     return spend.where(F.col("sum") > average).select("o_custkey", F.col("sum").cast("double").alias("total_spent"))

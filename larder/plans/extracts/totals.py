@@ -72,7 +72,7 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact sum of each order's line item prices."""
-    orders = read_table(spark, data_dir, "lineitem").groupBy("l_orderkey")
+    orders = read_table(spark, data_dir, "lineitem", exact_money=True).groupBy("l_orderkey")
     return orders.agg(F.sum(money("l_extendedprice")).cast("double").alias("total_price"))
 
 

@@ -14,7 +14,7 @@ _BANDS_PER_E_FOLD = 256
 
 
 def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = read_table(spark, data_dir, "orders").dropna(subset=["o_custkey", "o_orderdate"])
+    orders = read_table(spark, data_dir, "orders", exact_money=True).dropna(subset=["o_custkey", "o_orderdate"])
     spent = F.zeroifnull(money("o_totalprice"))
     return orders.select("o_custkey", day_of("o_orderdate").alias("day"), spent.alias("spent"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import is_finite, money
+from larder.functions.numbers import is_finite, money, with_double_amounts
 from larder.operators.orders import (
     PRIORITY,
     SEGMENT,
@@ -25,19 +25,23 @@ def segment_orders(
     return orders_in_segment(customers, orders, segment, priority)
 
 
+def _exact_top_items(spark: SparkSession, data_dir: str, segment: str, priority: str, n: int) -> DataFrame:
+    orders = segment_orders(spark, data_dir, segment, priority)
+    return priciest_items(read_table(spark, data_dir, "lineitem", exact_money=True), orders, n)
+
+
 def top_line_items(
     spark: SparkSession, data_dir: str, segment: str = SEGMENT, priority: str = PRIORITY, n: int = 3
 ) -> DataFrame:
     """The three priciest urgent line items of every automobile customer, one per row."""
-    orders = segment_orders(spark, data_dir, segment, priority)
-    return priciest_items(read_table(spark, data_dir, "lineitem"), orders, n)
+    return with_double_amounts(_exact_top_items(spark, data_dir, segment, priority, n))
 
 
 def order_summary(
     spark: SparkSession, data_dir: str, segment: str = SEGMENT, priority: str = PRIORITY, n: int = 3
 ) -> DataFrame:
     """The latest date, order numbers and spend of each customer's priciest line items."""
-    return top_line_items(spark, data_dir, segment, priority, n).groupBy("o_custkey").agg(*item_summary())
+    return _exact_top_items(spark, data_dir, segment, priority, n).groupBy("o_custkey").agg(*item_summary())
 
 
 def ranks_to_columns(
@@ -56,8 +60,8 @@ def top_urgent_parts(
     customers: int = 100,
 ) -> DataFrame:
     """The three priciest urgent line items and their summary, for the 100 customers with the latest ones."""
-    ranked = top_line_items(spark, data_dir, segment, priority, n)
-    report = items_side_by_side(ranked, n, *item_summary())
+    ranked = _exact_top_items(spark, data_dir, segment, priority, n)
+    report = with_double_amounts(items_side_by_side(ranked, n, *item_summary()))
     return report.orderBy(F.desc_nulls_first("last_order_date"), "o_custkey").limit(customers)
 
 
@@ -65,7 +69,7 @@ def top_parts_by_spend(
     spark: SparkSession, data_dir: str, segment: str = SEGMENT, priority: str = PRIORITY, n: int = 3
 ) -> DataFrame:
     """The three parts on which each customer spent most, with repeat purchases added up."""
-    priced = read_table(spark, data_dir, "lineitem").where(
+    priced = read_table(spark, data_dir, "lineitem", exact_money=True).where(
         F.col("l_partkey").isNotNull() & is_finite("l_extendedprice")
     )
     spend = (
@@ -97,7 +101,8 @@ def segment_priority_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         top_three = F.slice(F.sort_array(F.flatten(F.collect_list("top")), asc=False), 1, 3)
         return rows.groupBy(*keys).agg(F.sum("spent").alias("spent"), top_three.alias("top"))
 
-    items = read_table(spark, data_dir, "lineitem").select("l_orderkey", money("l_extendedprice").alias("spent"))
+    line_items = read_table(spark, data_dir, "lineitem", exact_money=True)
+    items = line_items.select("l_orderkey", money("l_extendedprice").alias("spent"))
     priced = items.dropna().withColumns({"top": F.array("spent"), "split": F.spark_partition_id()})
     ordered = items_of_orders(reduced(priced, "l_orderkey", "split"), read_table(spark, data_dir, "orders"))
     buyer = ["o_custkey", "o_orderpriority"]

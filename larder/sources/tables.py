@@ -10,8 +10,12 @@ Only the first columns of ``customer_data``, ``supplier_info``, ``recipe_tags``,
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from larder.functions.payload import parse_payload
+from larder.sources.files import data_files, parquet_layout
 
 SCHEMAS = {
     "customer_data": "customer_id bigint, first_name string, last_name string, email string",
@@ -41,6 +45,9 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # What named tables and the order files may hold in place of a declared type, as the TPC-H standard does.
 _ALSO_ACCEPTED = {"double": "decimal", "timestamp_ntz": "date", "bigint": "int"}
 _ORDER_TABLES = ("customer", "orders", "lineitem", "part")
+# A list may also be stored as a JSON array.
+_LIST, _JSON_FORMS = "array<string>", ("string", "variant")
+_MONEY_COLUMNS = ("o_totalprice", "l_extendedprice")
 
 
 class InputSchemaError(ValueError):
@@ -59,12 +66,14 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which for most files spares Spark a job to infer one."""
-    if data_dir.startswith(CATALOG):
-        return _as_declared(read_stored(spark, data_dir, name), name)
-    if name in _ORDER_TABLES:
-        return _read_order_files(spark, data_dir, name)
+def read_table(spark: SparkSession, data_dir: str, name: str, exact_money: bool = False) -> DataFrame:
+    """Read a table with its declared schema, which for most files spares Spark a job to infer one.
+
+    With ``exact_money``, prices that are stored as decimals stay decimals. A list that is stored as JSON is parsed,
+    and is null unless it is a valid array.
+    """
+    if data_dir.startswith(CATALOG) or _needs_converting(spark, data_dir, name):
+        return _as_declared(read_stored(spark, data_dir, name), name, exact_money)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -87,15 +96,15 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
         raise InputSchemaError("; ".join(problems))
 
 
-def _read_order_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet reader widens integers and dates by itself. Decimal amounts must be read as such, then cast."""
-    declared = StructType.fromDDL(SCHEMAS[name])
-    has_amounts = any(field.dataType == DoubleType() for field in declared)
-    stored = read_stored(spark, data_dir, name).schema if has_amounts else []
-    decimals = {field.name.lower(): field.dataType for field in stored if isinstance(field.dataType, DecimalType)}
-    schema = StructType([StructField(field.name, decimals.get(field.name, field.dataType)) for field in declared])
-    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return _as_declared(table, name) if decimals else table
+def _needs_converting(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """The Parquet reader widens integers and dates by itself, but not decimals or JSON. One footer tells."""
+    if name not in ("orders", "lineitem", "recipe"):
+        return False
+    file = next(data_files(spark, table_path(data_dir, name)), None)
+    if file is None:
+        return True
+    layout = parquet_layout(spark, file).lower()
+    return "tag_list (list)" not in layout if name == "recipe" else "decimal" in layout
 
 
 def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
@@ -109,7 +118,9 @@ def _schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]
     return [
         f"{name}.{column} must be {data_type} but is {stored.get(column, 'missing')}"
         for column, data_type in declared.items()
-        if stored.get(column) != data_type and stored.get(column, "").split("(")[0] != accepted.get(data_type)
+        if stored.get(column) != data_type
+        and stored.get(column, "").split("(")[0] != accepted.get(data_type)
+        and not (data_type == _LIST and stored.get(column) in _JSON_FORMS)
     ]
 
 
@@ -117,5 +128,15 @@ def _catalog_name(data_dir: str, name: str) -> str:
     return f"{data_dir.removeprefix(CATALOG)}.{name}".lstrip(".")
 
 
-def _as_declared(table: DataFrame, name: str) -> DataFrame:
-    return table.select([table[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])
+def _as_declared(table: DataFrame, name: str, exact_money: bool = False) -> DataFrame:
+    stored = {column.lower(): kind for column, kind in table.dtypes}
+
+    def declared(field: StructField) -> Column:
+        column, kind = table[field.name], stored[field.name]
+        if exact_money and field.name in _MONEY_COLUMNS and kind.startswith("decimal"):
+            return column
+        if field.dataType.simpleString() == _LIST and kind in _JSON_FORMS:
+            return F.try_variant_get(parse_payload(column) if kind == "string" else column, "$", _LIST)
+        return column.cast(field.dataType)
+
+    return table.select([declared(field).alias(field.name) for field in StructType.fromDDL(SCHEMAS[name])])

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import as_column
 
+# JSON's types other than number, by the first letters of the name that Spark gives them.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+
 
 def parse_payload(text: Column | str, strict: bool = False) -> Column:
     """The text as a variant. Invalid JSON gives null, or fails the job if ``strict``.
@@ -55,15 +58,9 @@ def is_object(payload: Column | str, text: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """JSON's own name for the type of a variant."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.isNotNull(), "number")
-    )
+    names = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
+    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.when(F.isnotnull(value), F.coalesce(named, F.lit("number")))
 
 
 def may_mention(text: Column | str, words: Iterable[str]) -> Column:

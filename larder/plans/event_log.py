@@ -7,6 +7,7 @@ from larder.functions.clock import day_of
 from larder.functions.numbers import seeded_uniform
 from larder.functions.payload import json_type
 from larder.operators.events import EVENT_COLUMNS, distinct_events, parse_log
+from larder.operators.flatten import flatten_json
 from larder.operators.lookups import lookup_join
 from larder.operators.reshape import use_all_cores
 from larder.operators.sequences import Bursts
@@ -58,6 +59,15 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payload_flatten(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every member and element of every payload, at any depth, as a row with its path, JSON type and value.
+
+    Payloads that are null, a lone scalar or invalid give no row. With ``strict``, invalid ones fail the job.
+    """
+    nodes = flatten_json(read_log(spark, data_dir), "event_details", strict)
+    return nodes.withColumnsRenamed({"key": "payload_key", "index": "element_index"})
+
+
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, the log rows that cleaning removes as repeats, and the events that share an id and stay."""
     log = read_log(spark, data_dir)

@@ -28,6 +28,26 @@ FROM ({PARSED_LOG}), json_each(payload) AS field
 GROUP BY ALL
 """
 
+PAYLOAD_FLATTEN = """
+WITH RECURSIVE nodes AS (
+    SELECT event_id, session_id, event_timestamp, '' AS pointer, NULL::VARCHAR AS member, NULL::INT AS element, node
+    FROM (SELECT *, try_cast(event_details AS JSON) AS node FROM website_activity)
+    WHERE (SELECT count(*) = count(DISTINCT (parent, key)) FROM json_tree(node))
+    UNION ALL
+    SELECT event_id, session_id, event_timestamp, pointer || '/' || replace(replace(child.key, '~', '~0'), '/', '~1'),
+           CASE WHEN json_type(node) = 'OBJECT' THEN child.key END,
+           CASE WHEN json_type(node) = 'ARRAY' THEN child.key::INT END, child.value
+    FROM (SELECT * FROM nodes WHERE json_type(node) IN ('OBJECT', 'ARRAY')), json_each(node) AS child)
+SELECT event_id, session_id, event_timestamp, pointer AS path, member AS payload_key, element AS element_index,
+       CASE WHEN json_type(node) = 'VARCHAR' THEN 'string'
+            WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE coalesce(lower(json_type(node)), 'null') END AS json_type,
+       CASE WHEN json_type(node) = 'DOUBLE' THEN regexp_replace(node ->> '$', '[.]0$', '')
+            WHEN json_type(node) NOT IN ('OBJECT', 'ARRAY') THEN node ->> '$' END AS value
+FROM nodes
+WHERE pointer <> ''
+"""
+
 DUPLICATE_EVENT_AUDIT = f"""
 WITH logged AS (
     SELECT event_timestamp::DATE AS event_day, count(*) AS raw_rows,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import day_of
 from larder.functions.payload import is_object
-from larder.operators.events import EVENT_COLUMNS, parse_log
+from larder.operators.events import EVENT_COLUMNS, EVENT_SCHEMA, parse_log
 from larder.operators.reshape import stack
 from larder.plans.campaign import recipe_recommendation
 from larder.plans.event_log import event_payload_sample, read_log
@@ -24,7 +24,7 @@ from larder.session import run_together
 from larder.sources.files import write_text
 from larder.sources.scratch import materialize, release, scratch_folder, scratch_scope
 from larder.sources.stored import CsvTable, SnapshotTable
-from larder.sources.tables import check_tables
+from larder.sources.tables import SCHEMAS, check_tables
 
 REPORTS = (
     nearest_supplier,
@@ -74,10 +74,20 @@ def campaign_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return exported
 
 
+class LoadedLog:
+    """The tables that ``event_log_load`` keeps under a folder. The events are partitioned by day."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        totals = "event_day date, status string, input_rows bigint, stored_rows bigint"
+        self.events = SnapshotTable(spark, f"{folder}/events", f"{EVENT_SCHEMA}, event_day date")
+        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", f"{SCHEMAS['website_activity']}, status string")
+        self.account = SnapshotTable(spark, f"{folder}/account", totals)
+
+
 def event_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store valid events by day in ``events`` and other rows in ``quarantine``, and account for every row."""
+    """Store valid events by day in ``events`` and other rows in ``quarantine``, and ``account`` for every row."""
     check_tables(spark, data_dir, ["website_activity"])
-    output_dir = output_dir or scratch_folder(spark)
+    stored = LoadedLog(spark, output_dir or scratch_folder(spark))
     log = read_log(spark, data_dir)
     status = (
         F.when(F.col("event_timestamp").isNull(), "no_timestamp")
@@ -96,18 +106,18 @@ def event_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     loaded = checked.where(is_loaded).select(*EVENT_COLUMNS, "event_day").distinct()
     rejected = checked.where(~is_loaded).select(*log.columns, "status")
-    events = SnapshotTable.store(loaded, f"{output_dir}/events", partition_by=["event_day"])
-    quarantine = SnapshotTable.store(rejected, f"{output_dir}/quarantine")
+    stored.events.replace(loaded, partition_by=["event_day"])
+    stored.quarantine.replace(rejected)
 
     ledger = [
         checked.select("event_day", "status", F.lit(True).alias("is_input")),
-        events.select("event_day", F.lit("loaded").alias("status")),
-        quarantine.select(day_of("event_timestamp").alias("event_day"), "status"),
+        stored.events.read().select("event_day", F.lit("loaded").alias("status")),
+        stored.quarantine.read().select(day_of("event_timestamp").alias("event_day"), "status"),
     ]
-    account = materialize(
+    stored.account.replace(
         stack(ledger)
         .groupBy("event_day", "status")
         .agg(F.count("is_input").alias("input_rows"), F.count_if(F.isnull("is_input")).alias("stored_rows"))
     )
     release(checked)
-    return account
+    return stored.account.read()

@@ -54,3 +54,13 @@ def seconds_crossed(start: Column | str, end: Column | str) -> Column:
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact difference in microseconds."""
     return ((as_column(end) - as_column(start)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+
+
+def to_micros(timestamp: Column | str) -> Column:
+    """The timestamp as a whole number of microseconds, for arithmetic."""
+    return micros_between(F.expr(_ORIGIN), timestamp)
+
+
+def from_micros(micros: Column | str) -> Column:
+    """The timestamp that ``to_micros`` gave that number."""
+    return F.expr(_ORIGIN) + F.expr("INTERVAL 1 MICROSECOND") * as_column(micros)

@@ -14,6 +14,7 @@ from larder.operators.reshape import stack
 SEARCH = "search"
 VIEW = "view_recipe"
 SAVE = "save_recipe"
+ERROR = "client_error"
 
 EVENT_COLUMNS = ["event_id", "session_id", "event_timestamp", "recipe_id", "event_type"]
 EVENT_SCHEMA = (

@@ -70,7 +70,8 @@ def _sliced(events: DataFrame, width: int = SLICE_SECONDS) -> DataFrame:
     return events.withColumn("_slice", period_number("event_timestamp", width))
 
 
-def _event_order(events: DataFrame) -> list[Column]:
+def event_order(events: DataFrame) -> list[Column]:
+    """The order of a session's events, on those of the event columns that they have."""
     columns = ("event_timestamp", "event_id", "event_type", "recipe_id")
     return [F.asc_nulls_last(column) for column in columns if column in events.columns]
 
@@ -80,7 +81,7 @@ def with_next_event(events: DataFrame, bursts: Bursts, *columns: str) -> DataFra
 
     The events must be distinct. Only the last event of a slice looks beyond it, to the first of a later one.
     """
-    order = _event_order(events)
+    order = event_order(events)
     following = F.lead(F.struct(*columns))
     in_slice = Window.partitionBy(*_SLICE).orderBy(*order)
     marked = (
@@ -102,7 +103,7 @@ def view_efforts(events: DataFrame, bursts: Bursts) -> DataFrame:
     Returns partial totals to be added up: ``event_day``, ``views``, ``direct_views`` (without any search),
     ``searches`` and ``max_searches``. The events must be distinct.
     """
-    in_slice = Window.partitionBy(*_SLICE).orderBy(*_event_order(events))
+    in_slice = Window.partitionBy(*_SLICE).orderBy(*event_order(events))
     # The count of searches so far is noted at each view, and a view's effort is the step between two notes.
     note = F.when(is_type(VIEW), F.count_if(is_type(SEARCH)).over(in_slice))
     previous_note = F.max("note").over(in_slice.rowsBetween(Window.unboundedPreceding, -1))

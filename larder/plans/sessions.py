@@ -1,11 +1,23 @@
 """How visitors use the site: sessions, visits, searches and the steps between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.clock import HOUR, MICROS_PER_SECOND, day_of, floor_time, micros_between, period_number
+from larder.functions.clock import (
+    HOUR,
+    MICROS_PER_SECOND,
+    day_of,
+    floor_time,
+    from_micros,
+    micros_between,
+    period_number,
+    to_micros,
+)
 from larder.functions.payload import may_mention
 from larder.operators.events import (
+    ERROR,
     SEARCH,
     VIEW,
     daily_recipe_counts,
@@ -21,6 +33,8 @@ from larder.operators.events import (
     session_totals,
     summarize_days,
 )
+from larder.operators.intervals import longest_overlaps
+from larder.operators.patterns import Step, find_matches
 from larder.operators.sequences import (
     SLICE_SECONDS,
     VISIT_GAP_SECONDS,
@@ -33,6 +47,8 @@ from larder.operators.sequences import (
 from larder.plans.event_log import clean_events, read_bursts, read_log
 from larder.sources.tables import read_table
 
+FAILED_SEARCH = (Step("searches", SEARCH), Step("errors", ERROR))
+
 
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each session began and ended, and how many searches it took per recipe view."""
@@ -100,6 +116,39 @@ def session_visits(spark: SparkSession, data_dir: str, gap_seconds: int = VISIT_
     return merge_visits(visit_fragments(events, gap_seconds), gap_seconds)
 
 
+def visit_overlaps(spark: SparkSession, data_dir: str, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """For each visit, how many others ran alongside it and which did so longest, to spot a visitor tracked twice.
+
+    Ties go to the shortest other visit, then the earliest, then the least session id.
+    """
+    visits = session_visits(spark, data_dir, gap_seconds)
+    intervals = visits.select("session_id", to_micros("visit_start"), to_micros("visit_end"))
+    return longest_overlaps(intervals.toDF("name", "start", "end")).select(
+        F.col("name").alias("session_id"),
+        from_micros("start").alias("visit_start"),
+        from_micros("end").alias("visit_end"),
+        F.col("overlapping").alias("overlapping_visits"),
+        F.col("other_name").alias("other_session_id"),
+        from_micros("other_start").alias("other_visit_start"),
+        F.col("overlap").alias("overlap_microseconds"),
+    )
+
+
+def session_pattern_matches(
+    spark: SparkSession, data_dir: str, steps: Sequence[Sequence] = FAILED_SEARCH, not_before: Sequence[str] = (VIEW,)
+) -> DataFrame:
+    """Every occurrence of a pattern in a session; by default, searches that run into errors and no recipe view.
+
+    A step is a name for its count, an event type, and optionally its least and greatest number of events. Events of
+    types that are neither in a step nor in ``not_before`` are passed over.
+    """
+    steps = [Step(*step) for step in steps]
+    types = sorted({*[step.event_type for step in steps], *not_before})
+    events = rows_of_type(in_timeline(read_log(spark, data_dir)), *types).distinct()
+    matches = find_matches(events, read_bursts(spark, data_dir), steps, not_before)
+    return matches.withColumn("searched_again", F.col("next_type").eqNullSafe(SEARCH)).drop("next_type")
+
+
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour, how many sessions began and the most that were open at once, for sizing the site.
 

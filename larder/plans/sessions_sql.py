@@ -92,6 +92,44 @@ FROM (
 GROUP BY session_id, pauses_ahead
 """
 
+VISIT_OVERLAPS = f"""
+WITH visits AS ({SESSION_VISITS})
+SELECT DISTINCT ON (own.session_id, own.visit_start) own.session_id, own.visit_start, own.visit_end,
+       count(other.session_id) OVER (PARTITION BY own.session_id, own.visit_start) AS overlapping_visits,
+       other.session_id AS other_session_id, other.visit_start AS other_visit_start,
+       CASE WHEN other.session_id IS NOT NULL THEN epoch_us(least(own.visit_end, other.visit_end))
+            - epoch_us(greatest(own.visit_start, other.visit_start)) END AS overlap_microseconds
+FROM visits AS own
+LEFT JOIN visits AS other
+  ON other.visit_start <= own.visit_end AND other.visit_end >= own.visit_start AND other.session_id <> own.session_id
+ORDER BY overlap_microseconds DESC, epoch_us(other.visit_end) - epoch_us(other.visit_start), other.visit_start,
+         other.session_id
+"""
+
+SESSION_PATTERN_MATCHES = f"""
+WITH marked AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY step)
+              - row_number() OVER (PARTITION BY session_id, event_type ORDER BY step) AS others_before
+    FROM ({TIMELINE})
+    WHERE event_type IN ('search', 'client_error', 'view_recipe')),
+runs AS (
+    SELECT session_id, event_type, min(step) AS first_step, count(*) AS size,
+           min(event_timestamp) AS first_at, max(event_timestamp) AS last_at
+    FROM marked
+    GROUP BY session_id, event_type, others_before),
+matches AS (
+    SELECT session_id, first_step, first_at AS started_at, lead(last_at) OVER in_session AS ended_at,
+           size AS searches, lead(size) OVER in_session AS errors,
+           lead(event_type, 2) OVER in_session IS NOT NULL AS searched_again
+    FROM runs
+    WINDOW in_session AS (PARTITION BY session_id ORDER BY first_step)
+    QUALIFY event_type = 'search' AND lead(event_type) OVER in_session = 'client_error'
+        AND lead(event_type, 2) OVER in_session IS DISTINCT FROM 'view_recipe')
+SELECT session_id, row_number() OVER (PARTITION BY session_id ORDER BY first_step) AS match_number,
+       started_at, ended_at, searches, errors, searched_again
+FROM matches
+"""
+
 CONCURRENT_SESSIONS = f"""
 WITH spans AS (
     SELECT min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at

@@ -1,16 +1,21 @@
 """Reading an input table a part at a time: as a stream of files, or as scheduled deliveries."""
 
+import math
+import time
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.sources.files import size_bytes
-from larder.sources.scratch import materialize
+from larder.functions.numbers import whole_quotient
+from larder.operators.lookups import lookup_join, measure
+from larder.sources.files import data_files, set_modified, size_bytes
+from larder.sources.scratch import materialize, scratch_scope
+from larder.sources.stored import AppendTable
 from larder.sources.tables import ANY_FILE_AGE, SCHEMAS, follow_table, read_table
 
 DELIVERIES = 3
-MAX_FILE_ROWS = 4_000_000
+LEAST_FILE_ROWS, MAX_FILE_ROWS = 5_000, 4_000_000
 MAX_BATCH_BYTES_PER_CORE = 512 << 20
 
 
@@ -38,6 +43,39 @@ def replay_stream(spark: SparkSession, data_dir: str, name: str, replay_dir: str
     return read_stream(spark, files, name, int(data_bytes / (batches - 0.5)))
 
 
+def replay_in_order(spark: SparkSession, data_dir: str, name: str, replay_dir: str, batches: int) -> DataFrame:
+    """Like ``replay_stream``, for jobs to which the order of arrival matters. The table must consist of files.
+
+    Batches are equal, consecutive stretches of its rows, taken by file name and then by place in the file. That costs
+    one shuffle. Rows of files that the table has gained since the last call follow those.
+    """
+    origin = [F.col("_metadata.file_path").alias("_source"), F.col("_metadata.row_index").alias("_row")]
+    table = read_table(spark, data_dir, name).select("*", *origin)
+    files_per_batch = min(max(table.count() // batches // LEAST_FILE_ROWS, 1), spark.sparkContext.defaultParallelism)
+    cuts = AppendTable(spark, replay_dir, "_source string")
+    with scratch_scope():
+        # This window has one row for each file.
+        rows_before = F.sum("count").over(Window.orderBy("_source")) - F.col("count")
+        sizes = table.groupBy("_source").count().join(cuts.read().distinct(), "_source", "left_anti")
+        fresh = measure(sizes.withColumn("_before", rows_before))
+        total = fresh.rows.agg(F.sum("count")).first()[0] or 0
+        if total or not cuts.locations():
+            files = files_per_batch * max(batches, math.ceil(total / files_per_batch / MAX_FILE_ROWS))
+            file = whole_quotient((F.col("_before") + F.col("_row")) * files, max(total, 1)).cast("int")
+            dealt = lookup_join(table, fresh, "_source").repartitionById(files, file)
+            cuts.append(cuts.latest_version() + 1, dealt.drop("_row", "_before", "count"))
+
+    def task_number(file: str) -> int:
+        return int(file.rpartition("/")[2].split("-")[1])
+
+    in_order = [file for folder in cuts.locations() for file in sorted(data_files(spark, folder), key=task_number)]
+    for second, file in enumerate(in_order, int(time.time()) - len(in_order)):
+        set_modified(spark, file, 1000 * second)
+    published = ",".join(folder.rpartition("/")[2] for folder in cuts.locations())
+    reader = spark.readStream.options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(f"{replay_dir}/{{{published}}}")
+
+
 def as_deliveries(spark: SparkSession, data_dir: str, name: str, count: int = DELIVERIES) -> list[DataFrame]:
     """The whole table as ``count`` consecutive parts of about equal size."""
     table = read_table(spark, data_dir, name)

@@ -1,8 +1,9 @@
-"""Planning the delivery network: zones, new sites, better sites and balanced loads."""
+"""Planning the delivery network: zones, new sites, better sites, balanced loads and routes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.geo import distance_km
 from larder.operators.allocation import assign_with_capacity
 from larder.operators.extent import central_points
 from larder.operators.graph import connected_components
@@ -10,6 +11,7 @@ from larder.operators.lookups import lookup_join, measure
 from larder.operators.places import TOWN, address_towns
 from larder.operators.reshape import small_table
 from larder.operators.spatial import linked_patches, patch_of, sites_within
+from larder.operators.tours import plan_round_trips
 from larder.plans.suppliers import read_delivery_map
 from larder.sources.scratch import materialize
 
@@ -99,3 +101,30 @@ def territory_best_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     southernmost = F.expr("array_min(transform(points, point -> struct(point.lat AS lat, point.lon AS lon)))")
     points = served.join(delivery.customer_points, "customer_id").withColumn("point", southernmost)
     return central_points(points, "supplier_id").withColumnRenamed("weight", "customer_count")
+
+
+def delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each supplier, a short round trip from its depot through the places of all the customers that it serves.
+
+    The depot is the supplier's southernmost point, and a customer is served at their point nearest to it. Customers
+    are counted into stops before any trip is planned, so a large town costs no more than a hamlet.
+    """
+    delivery = read_delivery_map(spark, data_dir)
+
+    def south_first(point: Column) -> Column:
+        return F.struct(point["lat"].alias("lat"), point["lon"].alias("lon"))
+
+    def ranked(point: Column) -> Column:
+        return F.struct(distance_km("depot", point), south_first(point).alias("point"))
+
+    depots = delivery.sites.groupBy("supplier_id").agg(F.min(south_first(F.col("site_point"))).alias("depot"))
+    served = delivery.assignments().where(F.col("distance_km").isNotNull()).select("customer_id", "supplier_id")
+    stops = (
+        lookup_join(served.join(delivery.customer_points, "customer_id"), depots, "supplier_id")
+        .withColumn("point", F.array_min(F.transform("points", ranked))["point"])
+        .groupBy("supplier_id", "depot", "point")
+        .agg(F.count("*").alias("customer_count"))
+    )
+    trips = plan_round_trips(stops, "supplier_id")
+    place = ["point.lat", F.col("point.lon").alias("long")]
+    return trips.select("supplier_id", *place, "customer_count", "position", "leg_km", "trip_km")

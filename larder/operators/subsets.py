@@ -1,11 +1,11 @@
-"""Counting the baskets that contain chosen subsets, one element longer per pass."""
+"""Counting the baskets that contain subsets: all that qualify, grown an element per pass, or given ones."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.lookups import lookup_join, measure
+from larder.operators.lookups import Lookup, lookup_join, measure
 from larder.operators.reshape import fan_out, stack
 from larder.sources.scratch import materialize, release, scratch_scope
 
@@ -35,3 +35,32 @@ def count_subsets(baskets: DataFrame, choose: Callable[[DataFrame], DataFrame])
             if chosen.rows.isEmpty():
                 return stack(found)
             level, previous = lookup_join(grown, chosen, "subset", "left_semi"), merged
+
+
+def count_containing(wanted: DataFrame, baskets: DataFrame) -> DataFrame:
+    """For each distinct ``id`` with a ``subset``, its ``holders`` and the number of its elements that are ``unknown``.
+
+    The baskets are one column of text sets, and holders are those that contain the whole subset. An empty subset has no
+    row. A subset meets only the distinct baskets with both its two rarest elements, and is checked against each. So the
+    number of passes does not depend on its size.
+    """
+    merged = materialize(baskets.toDF("basket").groupBy("basket").agg(F.count("*").alias("holders")))
+    members = merged.withColumn("element", F.explode("basket"))
+    rarity = members.groupBy("element").agg(F.sum("holders").alias("holders"))
+    elements = lookup_join(wanted.select("id", F.explode("subset").alias("element")), rarity, "element", "left")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "element")))
+    subsets = materialize(
+        elements.groupBy("id").agg(
+            rarest_first["element"].alias("subset"),
+            rarest_first[0]["holders"].alias("holders"),
+            F.count_if(F.isnull("holders")).alias("unknown"),
+        )
+    )
+    first, second = F.get("subset", 0).alias("element"), F.get("subset", 1).alias("second")
+    index = measure(subsets.where("unknown = 0 AND size(subset) > 1").select("id", "subset", first, second))
+    firsts = Lookup(index.rows.select("element").distinct(), index.size_bytes)
+    pairs = lookup_join(members, firsts, "element", "left_semi").withColumn("second", F.explode("basket"))
+    held = lookup_join(pairs, index, ["element", "second"]).where(F.size(F.array_except("subset", "basket")) == 0)
+    singles = subsets.select("id", F.when(F.size("subset") == 1, F.col("holders")).alias("holders"), "unknown")
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("holders", "unknown")]
+    return stack([singles, held.select("id", "holders")]).groupBy("id").agg(*totals)

@@ -8,12 +8,11 @@ from larder.functions.payload import may_mention
 from larder.operators.cooccurrence import top_partners
 from larder.operators.events import SAVE, VIEW, events_with_terms, in_timeline, is_type, recipe_views, viewed_recipes
 from larder.operators.graph import page_rank
-from larder.operators.lookups import lookup_join, measure
 from larder.operators.ranking import exact_median, top_per_group
 from larder.operators.reshape import fan_out
 from larder.operators.sequences import VISIT_GAP_SECONDS, with_next_event
 from larder.operators.similar_sets import similar_partners
-from larder.operators.subsets import count_subsets
+from larder.operators.subsets import count_containing
 from larder.operators.tags import with_tag_set
 from larder.plans.event_log import clean_events, read_bursts, read_log
 from larder.sources.scratch import materialize
@@ -113,27 +112,14 @@ def similar_recipes(spark: SparkSession, data_dir: str, threshold: float = 0.8,
 
 
 def search_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every search term, how many recipes have all its words in their name or tags, and how many words none has.
-
-    Terms are never joined to recipes. A recipe's sorted words are extended one at a time, for as long as they are
-    the beginning of some term's.
-    """
+    """For every search term, how many recipes have all its words in name or tags, and how many words none has."""
     log = in_timeline(read_log(spark, data_dir)).where(may_mention("event_details", ["search_term"]))
     searches = events_with_terms(log).dropna(subset="term").groupBy("term").agg(F.count("*").alias("searches"))
-    terms = materialize(searches.withColumn("subset", _word_set(F.col("term"))))
-    words = terms.select("term", "subset", F.posexplode("subset").alias("index", "word"))
-    beginnings = F.array(F.array("word"), F.slice("subset", 1, F.col("index") + 1))
-    wanted = materialize(words.select(F.explode(beginnings).alias("subset")).distinct())
-
+    # A digest stands for the term, which would otherwise be copied once for each of its words.
+    terms = materialize(searches).withColumn("id", F.unhex(F.sha2("term", 256)))
     recipes = read_table(spark, data_dir, "recipe").select(_word_set(F.concat_ws(" ", "recipe_name", "tag_list")))
-    counts = measure(count_subsets(recipes, lambda found: found.join(wanted, "subset", "left_semi")))
-    unknown = lookup_join(words.select("term", F.array("word").alias("subset")), counts, "subset", "left_anti")
-    return (
-        lookup_join(terms, counts, "subset", "left")
-        .join(unknown.groupBy("term").count(), "term", "left")
-        .select("term", "searches", F.col("holders").alias("matching_recipes"), F.col("count").alias("unknown_words"))
-        .fillna(0)
-    )
+    counts = count_containing(terms.select("id", _word_set(F.col("term")).alias("subset")), recipes)
+    return terms.join(counts.toDF("id", "matching_recipes", "unknown_words"), "id", "left").drop("id").fillna(0)
 
 
 def _word_set(text: Column) -> Column:

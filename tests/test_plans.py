@@ -1,14 +1,11 @@
 """What keeps the jobs fast on large tables, checked in their physical plans."""
 
+import json
 import re
+from datetime import datetime
 
-from larder.plans import event_log, geocoding, orders, sessions, suppliers
-from tests.support import executed_plan
-
-
-def final_plan(frame) -> str:
-    frame.collect()
-    return executed_plan(frame)
+from larder.plans import event_log, geocoding, orders, recipes, sessions, suppliers
+from tests.support import assert_rows, final_plan, jobs_started
 
 
 def test_order_filters_reach_the_scans_and_ranks_are_cut_before_the_only_shuffle(spark, small_dir):
@@ -18,6 +15,10 @@ def test_order_filters_reach_the_scans_and_ranks_are_cut_before_the_only_shuffle
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_no_job_is_needed_to_learn_the_types_of_the_order_tables(spark, small_dir):
+    assert jobs_started(spark, lambda: orders.top_urgent_parts(spark, small_dir)) == 0
+
+
 def test_spend_by_segment_reads_line_items_once(spark, small_dir):
     assert final_plan(orders.segment_priority_spend(spark, small_dir)).count("FileScan parquet [l_orderkey") == 1
 
@@ -43,3 +44,18 @@ def test_jobs_that_need_no_payloads_do_not_read_them(spark, small_dir):
 
 def test_sampling_sessions_needs_no_shuffle(spark, small_dir):
     assert "Exchange" not in final_plan(event_log.session_sample(spark, small_dir))
+
+
+def test_a_long_search_term_takes_no_more_jobs_than_a_short_one(spark, tables):
+    def jobs_for(count: int) -> int:
+        words = [f"w{number}" for number in range(count)]
+        catalogue = [words, words[::-1], words[1:], words[:-1], [*words, "more"]]
+        term = " ".join(words)
+        data = tables(
+            recipe=[(str(number), None, tags) for number, tags in enumerate(catalogue)],
+            website_activity=[(1, "s", datetime(2024, 3, 4), json.dumps({"event": "search", "search_term": term}))],
+        )
+        return jobs_started(spark, lambda: assert_rows(recipes.search_catalog_coverage(spark, data), [(term, 1, 3, 0)]))
+
+    # Adaptive execution may plan a job more or less, depending on which stage finishes first.
+    assert abs(jobs_for(200) - jobs_for(3)) <= 2

@@ -4,13 +4,14 @@ One dictionary is built from texts labelled good and one from texts labelled bad
 saves, per byte of text, become a probability by Platt scaling on labelled texts that neither dictionary has seen.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import seeded_uniform
@@ -21,7 +22,8 @@ from larder.sources.scratch import materialize, release
 # Texts are compressed in blocks, as a long one would soon draw on itself rather than on the dictionary.
 BLOCK_BYTES = 1024
 _LEVEL = 3
-_LEAST_TRAINING_BYTES = 16 << 10
+# The least that the dictionary trainer accepts as input and as output.
+_LEAST_TRAINING_BYTES, _LEAST_DICTIONARY_BYTES = 16 << 10, 1 << 10
 # A few bytes compress under neither dictionary. At this length the difference gets half its full weight.
 _HALF_WEIGHT_BYTES = 128
 
@@ -53,15 +55,15 @@ def fit_classifier(
     text: str = "text",
     label: str = "quality",
     sample_size: int = 12_000,
-    excerpt_chars: int = 2_048,
+    sample_bytes: int = 256 << 20,
     dictionary_bytes: int = 256 << 10,
 ) -> CompressionClassifier:
     """Learn from the documents of at most ``sample_size`` labelled keys: 1 for good, 0 for bad.
 
-    Half of the sample's distinct texts each give an excerpt of ``excerpt_chars`` to the dictionaries, which bounds
-    what is collected. The other half is scored whole, on the cluster, for calibration. Copies of a text count
-    once, as bad if any label says so. Null keys, other labels and labels without a document are ignored. Without
-    both kinds of text, the classifier gives every text the smoothed share of good ones, or 0.5 without any.
+    No text is cut. Half of the sample's distinct texts are collected for the dictionaries, and the other half is
+    scored on the cluster for calibration. Should the first half exceed ``sample_bytes``, its longest texts change
+    sides. Copies of a text count once, as bad if any label says so. Null keys, other labels and labels without a
+    document are ignored. Without both kinds of text, every text gets the smoothed share of good ones, or else 0.5.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     # Repeats of one label would be drawn together and crowd the others out of the sample.
@@ -71,15 +73,18 @@ def fit_classifier(
     sample = materialize(texts.groupBy("text").agg(F.min("label").alias("label")))
     draw = seeded_uniform(0, "text")
 
-    start = F.floor(seeded_uniform(1, "text") * F.greatest(F.length("text") - excerpt_chars, F.lit(0))) + 1
-    excerpt = F.substring("text", start.cast("int"), excerpt_chars).cast("binary")
-    excerpts = sorted(sample.where(draw < 0.5).select(draw, "label", excerpt).limit(sample_size).collect())
-    good, bad = _without_shared_lines([(kind, bytes(content)) for _, kind, content in excerpts])
+    by_size = F.struct(F.octet_length("text").alias("size"), draw.alias("draw"))
+    sizes = sample.where(draw < 0.5).select(by_size.alias("by_size")).orderBy("by_size").limit(sample_size)
+    fits = F.sum("by_size.size").over(Window.orderBy("by_size")) <= sample_bytes
+    longest = sizes.withColumn("fits", fits).where("fits").agg(F.max("by_size")).first()[0] or (0, 0.0)
+    is_collected = (draw < 0.5) & (by_size <= F.struct(*map(F.lit, longest)))
+    collected = sorted(sample.where(is_collected).select(draw, "label", F.col("text").cast("binary")).collect())
+    good, bad = _without_shared_lines([(kind, bytes(content)) for _, kind, content in collected])
     # Dictionaries of unequal size would favour the commoner class.
     size = min(dictionary_bytes, sum(map(len, good)), sum(map(len, bad)))
     model = CompressionClassifier(_build_dictionary(good, size), _build_dictionary(bad, size))
 
-    unseen = with_fields(sample.where(draw >= 0.5), "advantage double, size long", model.evidence, F.col("text"))
+    unseen = with_fields(sample.where(~is_collected), "advantage double, size long", model.evidence, F.col("text"))
     points = sorted(unseen.select("advantage", "size", "label").limit(sample_size).collect())
     release(sample)
     advantages, sizes, kinds = np.array(points, float).reshape(-1, 3).T
@@ -100,21 +105,22 @@ def _blocks(content: bytes) -> list[bytes]:
     return [content[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES)]
 
 
-def _without_shared_lines(excerpts: list[tuple[int, bytes]]) -> tuple[list[bytes], list[bytes]]:
-    """The good and the bad excerpts. A stock line in one dictionary would decide every text that has it."""
-    holders = Counter(line for _, content in excerpts for line in set(content.split(b"\n")))
+def _without_shared_lines(texts: list[tuple[int, bytes]]) -> tuple[list[bytes], list[bytes]]:
+    """The good and the bad texts. A stock line in one dictionary would decide every text that has it."""
+    holders = Counter(line for _, content in texts for line in set(content.split(b"\n")))
     by_label = {0: [], 1: []}
-    for label, content in excerpts:
+    for label, content in texts:
         by_label[label].append(b"\n".join(line for line in content.split(b"\n") if holders[line] == 1))
     return by_label[1], by_label[0]
 
 
-def _build_dictionary(excerpts: list[bytes], size: int) -> bytes:
-    """Select the most useful segments. Too little text to select from serves as it is."""
-    if size < _LEAST_TRAINING_BYTES:
-        return b"".join(excerpts)[:size]
-    blocks = [block for excerpt in excerpts for block in _blocks(excerpt)]
-    return zstandard.train_dictionary(size, blocks, k=256, d=8, level=_LEVEL).as_bytes()
+def _build_dictionary(texts: list[bytes], size: int) -> bytes:
+    """Select the most useful segments of the texts, which are offered as often as the trainer needs."""
+    if not size:
+        return b""
+    blocks = [block for content in texts for block in _blocks(content)]
+    blocks *= math.ceil(_LEAST_TRAINING_BYTES / sum(map(len, blocks)))
+    return zstandard.train_dictionary(max(size, _LEAST_DICTIONARY_BYTES), blocks, k=256, d=8, level=_LEVEL).as_bytes()
 
 
 def _compressed_sizes(contents: list[bytes], dictionary: bytes) -> np.ndarray:

@@ -1,10 +1,15 @@
 """The compression classifier, on the sample corpus and on made-up prose and made-up spam."""
 
+import math
+import zlib
+
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
-from larder.llm.compression_quality import fit_classifier, score_quality
-from larder.llm.jobs import quality_scores
+from larder.llm.compression_quality import BLOCK_BYTES, fit_classifier, score_quality
+from larder.llm.jobs import is_held_out, quality_scores
 from larder.llm.tables import read_corpus_table
 from tests.llm.brute_force import ODD_TEXTS, prose
 from tests.support import assert_rows, rows_of
@@ -57,3 +62,45 @@ def test_without_both_classes_all_texts_get_one_verdict(labelled, wanted, predic
     docs, labels = labelled
     model = fit_classifier(docs, labels.where(wanted))
     assert_rows(score_quality(docs, model).select("predicted").distinct(), [(predicted,)])
+
+
+def test_scores_equal_a_plain_computation_from_the_dictionaries(table, labelled):
+    model = fit_classifier(*labelled)
+
+    def compressed(content: bytes, dictionary: bytes) -> int:
+        options = {"dict_data": zstandard.ZstdCompressionDict(dictionary), "write_dict_id": False}
+        blocks = [content[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES)]
+        return sum(len(zstandard.ZstdCompressor(level=3, **options).compress(block)) for block in blocks)
+
+    def score(text: str | None) -> float:
+        content = (text or "").encode()
+        saved_percent = 100 * (compressed(content, model.bad) - compressed(content, model.good)) / max(len(content), 1)
+        trust, (constant, slope, when_short) = len(content) / (len(content) + 128), model.weights
+        return 1 / (1 + math.exp(-constant - slope * trust * saved_percent - when_short * (1 - trust)))
+
+    texts = [*ODD_TEXTS, *[f"{prose(n, 40 * n, 300)} {spam(n, 400 - 40 * n)}" for n in range(11)]]
+    assert_rows(score_quality(table(enumerate(texts)), model).select("doc_id", "score"), enumerate(map(score, texts)))
+
+
+def test_training_texts_count_whole(table):
+    # Every text opens with the same long line, so that only its end tells the classes apart.
+    ends = [prose(number, 30, 300) if number % 2 else spam(number, 30) for number in range(60)]
+    docs = table([(number, f"{'-' * 500_000}\n{end}") for number, end in enumerate(ends)])
+    model = fit_classifier(docs, table([(number, number % 2) for number in range(60)], LABELS))
+    assert b"BUY!!" in model.bad and b"BUY!!" not in model.good
+
+
+def test_the_smallest_texts_give_trained_dictionaries_too(table):
+    docs, labels = table(enumerate("abcdefghijklmnop")), table([(n, n % 2) for n in range(16)], LABELS)
+    model = fit_classifier(docs, labels)
+    assert all(zstandard.ZstdCompressionDict(dictionary).dict_id() for dictionary in (model.good, model.bad))
+
+
+def test_the_job_learns_nothing_from_held_out_labels(spark, small_dir, tmp_path):
+    read_corpus_table(spark, small_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = read_corpus_table(spark, small_dir, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    scores = rows_of(quality_scores(spark, small_dir))
+    assert_rows(quality_scores(spark, str(tmp_path)), scores)
+    assert all(held_out == (zlib.crc32(str(key).encode()) % 3 == 1) for key, held_out, *_ in scores)

@@ -2,7 +2,7 @@
 
 Centroids are fitted on a bounded sample, which also tells how many lists a query must probe. Every vector goes to
 its nearest centroid's list. The lists are laid end to end and cut into shards of equal size, so a huge list is
-split and small ones share a task. A block of queries meets only the shards that hold lists which it probes.
+split and small ones share a task. Each shard is shuffled once, and the queries that probe it stream past it in blocks.
 """
 
 import math
@@ -22,12 +22,16 @@ from larder.llm.batches import Columns, map_batches, sliced, with_fields
 from larder.llm.dimension_scan import Rotation, Vectors, directions, scan_lists
 from larder.llm.fitting import bounded_sample
 from larder.operators.ranking import top_per_group
-from larder.operators.reshape import fan_out, small_table
+from larder.operators.reshape import small_table
 from larder.sources.scratch import materialize
 
 RESULT = "query_id long, rank int, vec_id long, score double"
 _K_MEANS_PASSES = 10
 _MIN_SAMPLES_PER_LIST = 16
+_LEAST_SAMPLE = 32_768
+_LEAST_SHARD_VECTORS, _MOST_SHARD_NUMBERS = 4_096, 1 << 23
+# Vectors are compared with centroids in matrices of about this many numbers.
+_CELLS_AT_ONCE = 1 << 22
 _TRIAL_QUERIES = 256
 
 
@@ -47,29 +51,30 @@ def build_index(
     vector: str = "embedding",
     k: int = 20,
     recall: float = 0.97,
-    sample_size: int = 32_768,
+    sample_size: int = 1 << 19,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable row, with centroids from half of a sample of at most ``sample_size`` rows.
 
-    The number of probes is the least that finds ``recall`` of the true ``k`` nearest within the other half; a
-    recall of 1 probes every list. A row is unusable if its integer key is null, or its vector is null, zero, holds
-    a null or non-finite number, or is not of the commonest length. Other columns are ignored.
+    There are as many lists as the square root of the rows, and the sample grows with them; at its bound there is one
+    list for 32 of its rows. The number of probes is the least that finds ``recall`` of the true ``k`` nearest within
+    the other half; a recall of 1 probes every list. A row is unusable if its integer key is null, or its vector is
+    null, zero, or holds a null or non-finite number. Shorter vectors count as padded with zeros to the longest.
+    Other columns are ignored.
     """
     usable = _usable(vectors, key, vector)
-    shape = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if shape is None:
+    dimensions, count = usable.agg(F.max(F.size("vector")), F.count("*")).first()
+    if not count:
         return VectorIndex(usable.withColumn("list", F.lit(0)), np.zeros((0, 0)), np.zeros(0, np.int64), 0)
-    dimensions, count = shape
-    usable = usable.where(F.size("vector") == dimensions)
 
+    sample_size = min(max(2 * _MIN_SAMPLES_PER_LIST * math.isqrt(count), _LEAST_SAMPLE), sample_size)
     sample = _matrix(bounded_sample(usable, sample_size, "id", seed, count).toArrow()["vector"], dimensions)
     fitting, trial = sample[::2], sample[1::2]
     centroids = _k_means(fitting, max(min(math.isqrt(count), len(fitting) // _MIN_SAMPLES_PER_LIST), 1))
     probes = _probes_needed(trial, centroids, k, recall)
 
     def nearest_list(batch: pa.Array) -> Columns:
-        return [np.argmax(directions(_matrix(batch, dimensions))[0] @ centroids.T, axis=1)]
+        return [_nearest_lists(directions(_matrix(batch, dimensions))[0], centroids)]
 
     rows = materialize(with_fields(usable, "list int", nearest_list, F.col("vector")))
     sizes = dict(rows.groupBy("list").count().collect())
@@ -84,7 +89,7 @@ def search(
     k: int = 20,
     block_dimensions: int = 16,
     significance: float = 0.002,
-    shard_vectors: int = 16_384,
+    shard_vectors: int | None = None,
     block_queries: int = 1_024,
     seed: int = 0,
 ) -> DataFrame:
@@ -93,36 +98,31 @@ def search(
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id.
     A query skips the rows with its own id, and gets all others if they are fewer than ``k``. Unusable queries, and
     an empty table on either side, give no rows. Repeated indexed rows are separate candidates; of queries that
-    share an id, the greatest vector is asked. A task holds about ``shard_vectors`` and ``block_queries`` vectors.
+    share an id, the greatest vector is asked. A query longer than every indexed vector is an error.
+
+    A task holds ``shard_vectors`` and ``block_queries`` vectors. By default there is a shard for each core, unless
+    that would give it over eight million numbers. A query is copied once for each shard that it probes.
     """
     spark = queries.sparkSession
     if not len(index.centroids):
         return small_table(spark, RESULT)
     dimensions = index.centroids.shape[1]
-    asked = _usable(queries, key, vector).where(F.size("vector") == dimensions)
-    asked = asked.groupBy("id").agg(F.max("vector").alias("vector"))
+    asked = _usable(queries, key, vector).groupBy("id").agg(F.max("vector").alias("vector"))
+    count = int(index.list_sizes.sum())
+    per_core = max(math.ceil(count / spark.sparkContext.defaultParallelism), _LEAST_SHARD_VECTORS)
+    shard_vectors = shard_vectors or min(per_core, math.ceil(_MOST_SHARD_NUMBERS / dimensions))
 
     route = partial(_route, index.centroids, index.list_sizes, index.probes, k, shard_vectors)
-    routed = materialize(map_batches(asked, "shard long, id long, vector array<double>, lists array<int>", route))
-    blocks = materialize(routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
-    query_tiles = routed.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-
+    routed = map_batches(asked, f"shard long, id long, vector {dict(asked.dtypes)['vector']}, lists array<int>", route)
     layout = zip(range(len(index.list_sizes)), bounds_of(index.list_sizes).tolist(), index.list_sizes.tolist())
     place = F.col("first") + F.pmod(F.xxhash64("id", "vector"), "size")
-    stored_tiles = (
-        index.rows.join(F.broadcast(small_table(spark, "list int, first long, size long", layout)), "list")
-        .select("id", "vector", "list", F.floor(place / shard_vectors).alias("shard"))
-        .join(blocks, "shard")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    stored = index.rows.join(F.broadcast(small_table(spark, "list int, first long, size long", layout)), "list").select(
+        F.floor(place / shard_vectors).alias("shard"), "id", "vector", F.array("list").alias("lists")
     )
-    rotation, list_count = Rotation.draw(dimensions, block_dimensions, significance, seed), len(index.centroids)
-
-    def scan(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        return _scan_tile(asking, stored, rotation, list_count, k)
-
-    tile = ["shard", "block"]
-    left, right = (fan_out(side.drop("blocks"), *tile).groupBy(*tile) for side in (query_tiles, stored_tiles))
-    found = left.cogroup(right).applyInArrow(scan, "query_id long, vec_id long, score double")
+    both = stored.withColumn("asks", F.lit(False)).union(routed.withColumn("asks", F.lit(True)))
+    shards = both.repartitionById(math.ceil(count / shard_vectors), F.col("shard").cast("int"))
+    scan = partial(_scan_shard, Rotation.draw(dimensions, block_dimensions, significance, seed), k, block_queries)
+    found = map_batches(shards.sortWithinPartitions("asks", "id"), "query_id long, vec_id long, score double", scan)
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -134,7 +134,17 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, dimensions)
+    lengths = np.asarray(pc.list_value_length(vectors))
+    if lengths.max(initial=0) > dimensions:
+        raise ValueError(f"A vector has {lengths.max()} dimensions, but the index has {dimensions}")
+    matrix = np.zeros((len(lengths), dimensions))
+    matrix[np.arange(dimensions) < lengths[:, None]] = np.asarray(pc.list_flatten(vectors))
+    return matrix
+
+
+def _nearest_lists(units: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(units, len(units) * len(centroids) // _CELLS_AT_ONCE + 1)
+    return np.concatenate([np.argmax(part @ centroids.T, axis=1) for part in parts])
 
 
 def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
@@ -145,7 +155,7 @@ def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
     centroids = units[:count].copy()
     for _ in range(_K_MEANS_PASSES):
         totals = np.zeros_like(centroids)
-        np.add.at(totals, np.argmax(units @ centroids.T, axis=1), units)
+        np.add.at(totals, _nearest_lists(units, centroids), units)
         used = totals.any(axis=1)
         centroids[used] = directions(totals[used])[0]
     return centroids
@@ -156,11 +166,11 @@ def _probes_needed(trial: np.ndarray, centroids: np.ndarray, k: int, recall: flo
     if recall >= 1 or len(trial) <= k + 1:
         return len(centroids)
     units = directions(trial)[0]
-    closeness = units.astype(np.float32) @ centroids.T
+    closeness = units[:_TRIAL_QUERIES] @ centroids.T
     scores = units[:_TRIAL_QUERIES] @ trial.T
     np.fill_diagonal(scores, -np.inf)
-    lists_of_nearest = closeness.argmax(axis=1)[np.argpartition(scores, -k, axis=1)[:, -k:]]
-    list_ranks = np.argsort(np.argsort(-closeness[:_TRIAL_QUERIES], axis=1, kind="stable"), axis=1)
+    lists_of_nearest = _nearest_lists(units, centroids)[np.argpartition(scores, -k, axis=1)[:, -k:]]
+    list_ranks = np.argsort(np.argsort(-closeness, axis=1, kind="stable"), axis=1)
     return int(np.quantile(np.take_along_axis(list_ranks, lists_of_nearest, axis=1), recall, method="higher")) + 1
 
 
@@ -185,14 +195,25 @@ def _route(
         yield [shards[first], *batch.take(queries[first]).columns, as_lists(lists[by_shard], runs)]
 
 
-def _scan_tile(asking: pa.Table, stored: pa.Table, rotation: Rotation, list_count: int, k: int) -> pa.Table:
-    stored, probed = stored.sort_by([("list", "ascending"), ("id", "ascending")]), asking["lists"].combine_chunks()
-    probe_ranks = np.full((len(asking), list_count), np.inf)
-    lengths = list_lengths(probed)
-    probe_ranks[owners_of(lengths), probed.flatten().to_numpy()] = ranges(np.zeros_like(lengths), lengths)
-    queries, vectors = (
-        Vectors(side["id"].to_numpy(), _matrix(side["vector"], len(rotation.matrix)), rotation)
-        for side in (asking, stored)
-    )
-    found = scan_lists(queries, probe_ranks, vectors, stored["list"].to_numpy(), rotation, k)
-    return pa.table(list(found), names=["query_id", "vec_id", "score"])
+def _scan_shard(rotation: Rotation, k: int, block_queries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Hold the stored vectors, which come first, and scan them for one block of queries after another."""
+
+    def laid_out(rows: pa.RecordBatch) -> Vectors:
+        return Vectors(rows["id"].to_numpy(), _matrix(rows["vector"], len(rotation.matrix)), rotation)
+
+    held, stored = [], None
+    for batch in batches:
+        first_query = batch["asks"].false_count
+        if first_query:
+            held.append(batch[:first_query])
+        if stored is None and held and first_query < len(batch):
+            rows = pa.concat_batches(held)
+            rows = rows.take(pc.sort_indices(rows["lists"].flatten()))
+            stored, lists = laid_out(rows), rows["lists"].flatten().to_numpy()
+        for start in range(first_query, len(batch), block_queries) if stored else ():
+            asking = batch[start : start + block_queries]
+            lengths, probed = list_lengths(asking["lists"]), asking["lists"].flatten().to_numpy()
+            lowest, highest = min(lists[0], probed.min()), max(lists[-1], probed.max())
+            probe_ranks = np.full((len(asking), highest - lowest + 1), np.inf)
+            probe_ranks[owners_of(lengths), probed - lowest] = ranges(np.zeros_like(lengths), lengths)
+            yield scan_lists(laid_out(asking), probe_ranks, stored, lists - lowest, rotation, k)

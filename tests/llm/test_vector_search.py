@@ -1,9 +1,13 @@
 """Inner-product search against brute force, on random vectors."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
+from larder.llm import jobs, vector_search
 from larder.llm.dimension_scan import Rotation, Vectors, survivors
+from larder.llm.tables import read_corpus_table
 from larder.llm.vector_search import build_index, search
 from tests.llm.brute_force import nearest_rows
 from tests.support import assert_rows, rows_of
@@ -48,7 +52,7 @@ def test_partial_distances_abandon_most_candidates_and_spare_the_best():
 
 
 def test_unusable_repeated_and_few_rows(table):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 5.0]), (None, [9.0, 9.0])]
     vectors = table([(*row, "x") for row in [*rows, *enumerate(unusable, 3)]], f"{VECTORS}, id string")
     expected = [(0, 1, 2, 3.0), (0, 2, 1, -2.0), (1, 1, 2, -1.0), (1, 2, 0, -2.0), (1, 3, 0, -2.0)]
@@ -56,3 +60,25 @@ def test_unusable_repeated_and_few_rows(table):
     assert_rows(search(index, vectors.where("vec_id IS DISTINCT FROM 2")), expected)
     assert search(index, vectors.limit(0)).isEmpty() and search(build_index(vectors.limit(0)), vectors).isEmpty()
     assert search(build_index(vectors.limit(1)), vectors.limit(1)).isEmpty()
+
+
+def test_vectors_of_any_length_take_part(table):
+    vectors = table([(1, [2.0]), (2, [1.0, 3.0]), (3, [1.0, 1.0]), (4, [0.0, 1.0, 5.0])], VECTORS)
+    padded = [(1, [2, 0, 0]), (2, [1, 3, 0]), (3, [1, 1, 0]), (4, [0, 1, 5])]
+    assert_rows(search(build_index(vectors), vectors), nearest_rows(padded, range(1, 5), 20))
+
+
+def test_stored_vectors_are_shuffled_once_however_many_blocks_of_queries_there_are(table):
+    vectors = table(enumerate(random_vectors(600, 8, 600).tolist()), VECTORS)
+    with mock.patch.object(vector_search, "map_batches", wraps=vector_search.map_batches) as steps:
+        search(build_index(vectors), vectors, shard_vectors=200, block_queries=10)
+    shuffled = steps.call_args.args[0]
+    assert shuffled.where("NOT asks").count() == 600 and shuffled.where("asks").count() <= 3 * 600
+
+
+def test_the_job_asks_for_every_twentieth_id_and_finds_nine_tenths_of_the_nearest(spark, medium_dir):
+    rows = rows_of(read_corpus_table(spark, medium_dir, "embeddings").select("vec_id", "embedding"))
+    best = nearest_rows(rows, [key for key, _ in rows if key % 20 == 0], 20)
+    found = rows_of(jobs.nearest_vectors(spark, medium_dir))
+    assert_rows([row[:2] for row in found], [row[:2] for row in best])
+    assert len({(row[0], *row[2:]) for row in found} & {(row[0], *row[2:]) for row in best}) >= 0.9 * len(best)

@@ -8,11 +8,15 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.batches import Columns, map_batches, sliced, text_of
 from larder.llm.templates import compile_template
+from larder.operators.lookups import lookup_join, measure
+from larder.operators.ranking import with_running_total
+from larder.session import task_count
+from larder.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 CHAT_TEMPLATE = r"""
@@ -61,7 +65,7 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` with ``loss_spans`` in code points.
 
-    A conversation is one row, which ``is_whole``, unless it runs beyond ``part_turns`` turn numbers or
+    A conversation is one row, which ``is_whole``, unless it has over ``part_turns`` turns or
     ``part_chars`` characters. Then different tasks render parts whose texts, in the order of ``first_turn``, add
     up to the whole. The template is compiled first, so a faulty one fails before any job runs.
 
@@ -70,19 +74,19 @@ def format_conversations(
     """
     functions = {"escape": escape, "escape_line": escape_line}
     render = compile_template(template, CHAT_CONSTANTS | dict(constants or {}), functions)
-    band = F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.floor(F.col("turn") / part_turns).alias("number"))
-    banded = turns.select(band.alias("band"), "turn", text_of("role").alias("role"), text_of("text").alias("text"))
-
-    conversation = Window.partitionBy("band.conv_id")
-    through = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("band.number")))
-    places = banded.groupBy("band").count().select(
-        "band", (through - F.col("count")).alias("before"), F.sum("count").over(conversation).alias("length")
-    )
-    ordered = (
-        banded.repartition("band")
-        .join(places, "band")
-        .sortWithinPartitions("band", F.asc_nulls_last("turn"), "role", "text")
-    )
+    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
+    rows = turns.select(conversation, "turn", text_of("role").alias("role"), text_of("text").alias("text"))
+    order, part = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")], ["conversation", "before"]
+
+    long = measure(rows.groupBy("conversation").agg(F.count("*").alias("length")).where(F.col("length") > part_turns))
+    placed = rows.withColumns({"length": F.lit(None).cast("long"), "before": F.lit(0)})
+    if not long.rows.isEmpty():
+        in_parts = _cut_into_parts(lookup_join(rows, long, "conversation"), order, part_turns)
+        placed = lookup_join(placed, long, "conversation", "left_anti").unionByName(in_parts)
+    in_part = Window.partitionBy(*part).orderBy(*order)
+    all_turns = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = placed.withColumn("length", F.coalesce("length", F.count("*").over(all_turns)))
+    ordered = counted.sortWithinPartitions(*part, *order)
     return map_batches(ordered, PART_FIELDS, _by_rows(partial(_render_parts, render, part_chars)))
 
 
@@ -111,6 +115,17 @@ def read_back(parts: DataFrame) -> DataFrame:
     return map_batches(ordered, f"conv_id long, {SUMMARY_FIELDS}", _by_rows(summarise_rest))
 
 
+def _cut_into_parts(rows: DataFrame, order: list[Column], part_turns: int) -> DataFrame:
+    """Add the number of turns ``before`` each row's part. Turns are counted in ranges, which part even equal rows."""
+    ranges = rows.withColumn("range", F.spark_partition_id()).repartitionByRange(
+        task_count(rows.sparkSession), "conversation", *order, "range"
+    )
+    stored = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    earlier = F.col("running_total") - 1
+    numbered = with_running_total(stored, ["conversation"], F.col("range"), order, F.lit(1))
+    return numbered.select(*rows.columns, (earlier - earlier % part_turns).alias("before"))
+
+
 def _by_rows(convert: Callable[[Iterator[dict]], Iterator[tuple]]) -> Callable:
     """Adapt a function on a stream of rows to one on batches."""
 
@@ -122,9 +137,9 @@ def _by_rows(convert: Callable[[Iterator[dict]], Iterator[tuple]]) -> Callable:
 
 
 def _render_parts(render: Callable, part_chars: int, rows: Iterator[dict]) -> Iterator[tuple]:
-    for (band, index, length), own in groupby(rows, itemgetter("band", "before", "length")):
+    for (conversation, index, length), own in groupby(rows, itemgetter("conversation", "before", "length")):
         for messages in _up_to(part_chars, map(itemgetter("role", "text"), own)):
-            yield band["conv_id"], index, len(messages) == length, *render(messages, index, length)
+            yield conversation["conv_id"], index, len(messages) == length, *render(messages, index, length)
             index += len(messages)
 
 

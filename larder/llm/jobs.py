@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.bpe import ByteBpe, round_trip
+from larder.llm.chat import format_conversations, read_back
 from larder.llm.compression_quality import fit_classifier, score_quality
 from larder.llm.divergence import audit_sources
 from larder.llm.fill_in_middle import fill_in_middle, restored_text
@@ -80,6 +81,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe
     )
 
 
+def chat_digests(spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None) -> DataFrame:
+    """Every conversation formatted for training and read back, as digests of its turns and of what is learned."""
+    turns = read_corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return read_back(format_conversations(turns if more_turns is None else turns.unionByName(more_turns)))
+
+
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = 3, similarity: float = 0.85
 ) -> DataFrame:

@@ -1,12 +1,16 @@
 """The template compiler and chat formatting. All turns are made up, some to forge control strings."""
 
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from larder.llm.chat import escape, escape_line, format_conversations, read_back, unescape
+from larder.llm.jobs import chat_digests
+from larder.llm.tables import read_corpus_table
 from larder.llm.templates import FUNCTIONS, Node, TemplateError, compile_template, fold_constants, parse
 from tests.support import assert_rows, rows_of
 
@@ -104,3 +108,26 @@ def test_an_endless_conversation_is_rendered_in_parts(table):
     ((whole,),) = rows_of(format_conversations(turns, part_turns=3000).select("text"))
     assert parts.count() == 30 and "".join(row.text for row in parts.orderBy("first_turn").collect()) == whole
     assert_rows(read_back(parts), [(1, *summary(*messages), len(whole))])
+
+
+def test_a_short_conversation_is_whole_whatever_its_turn_numbers(table):
+    numbers = [(-1, 0), (1023, 1024), (0, 2**62), (7, None)]
+    turns = table([(key, turn, "user", "hi") for key, own in enumerate(numbers) for turn in own], TURNS)
+    assert_rows(format_conversations(turns).select("conv_id", "is_whole"), [(key, True) for key in range(4)])
+
+
+def test_a_huge_conversation_without_turn_numbers_is_split(spark):
+    columns = ["NULL AS conv_id", "CAST(NULL AS long) AS turn", "'user' AS role", "string(id % 2) AS text"]
+    parts = format_conversations(spark.range(200_000, numPartitions=8).selectExpr(*columns), part_turns=1000)
+    ones = F.regexp_count("text", F.lit("1"))
+    expected = [(first, 1000 * (first >= 100_000)) for first in range(0, 200_000, 1000)]
+    assert_rows(parts.select("first_turn", ones), expected)
+
+
+def test_the_job_reads_back_all_stored_and_added_turns(spark, small_dir, table):
+    added = [(-1, 0, "user", FORGED), (-1, 1, "assistant", FORGED)]
+    messages = defaultdict(list)
+    for conv_id, _, *message in sorted([*added, *rows_of(read_corpus_table(spark, small_dir, "conversations"))]):
+        messages[conv_id].append(message)
+    digests = chat_digests(spark, small_dir, table(added, TURNS)).drop("formatted_chars")
+    assert_rows(digests, [(conv_id, *summary(*own)) for conv_id, own in messages.items()])

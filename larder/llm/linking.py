@@ -3,7 +3,8 @@
 A group is cut into blocks of bounded size. A task joins the members of a block by union-find, skips pairs that
 are already connected and emits a spanning forest. Members of a large group are dealt into blocks twice, which
 connects even a huge set of copies in linear work. Only the members still outside their group's largest component
-then meet every block. No link is lost, and the work is quadratic only in members that do not match.
+then meet every block. That is quadratic in members that do not match, so a group with many of them is first narrowed
+into smaller ones, if the caller knows an exact way. No link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,17 +25,24 @@ from larder.sources.scratch import materialize, release
 
 BLOCK_BYTES = 4 << 20
 BLOCK_MEMBERS = 1024
+_FEW_BLOCKS = 2
 
 # Given the contents of some members, a function that tells which of the ``others`` match the ``one``, by position.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
 def link_within_groups(
-    members: DataFrame, matcher: Matcher, known_links: DataFrame | None = None, block_members: int = BLOCK_MEMBERS
+    members: DataFrame,
+    matcher: Matcher,
+    known_links: DataFrame | None = None,
+    block_members: int = BLOCK_MEMBERS,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Connect the ``node`` values that share a ``group`` and whose ``content`` matches, besides ``known_links``.
 
     Returns ``node`` and its ``component``, the least node connected with it. That node itself has no row.
+    ``narrow`` maps rows of ``group``, ``member`` and ``content`` to a finer ``group`` for each ``member`` that may have
+    a match, such that no match is parted.
     """
     share = F.octet_length("content") / BLOCK_BYTES
     weight = F.least(F.greatest(share, F.lit(1 / block_members)), F.lit(0.5))
@@ -46,13 +54,21 @@ def link_within_groups(
     links = _forests(_tiles(dealt, "deal", _block("blocks", "deal"), asks=True), matcher)
     components = connected_components(links if known_links is None else links.union(known_links))
     if not large.rows.isEmpty():
-        components = _link_strays(lookup_join(members, large, "group"), large.size_bytes, components, matcher)
+        in_large = lookup_join(members, large, "group")
+        components = _link_strays(in_large, large.size_bytes, components, matcher, block_members, narrow)
     release(members)
     release(large.rows)
     return components
 
 
-def _link_strays(members: DataFrame, group_bytes: int, components: DataFrame, matcher: Matcher) -> DataFrame:
+def _link_strays(
+    members: DataFrame,
+    group_bytes: int,
+    components: DataFrame,
+    matcher: Matcher,
+    block_members: int,
+    narrow: Callable[[DataFrame], DataFrame] | None,
+) -> DataFrame:
     """Compare the members outside their group's largest component with all others of the group."""
     labelled = members.join(components, "node", "left").withColumn("node", F.coalesce("component", "node"))
     labelled = materialize(labelled.drop("component"))
@@ -64,10 +80,18 @@ def _link_strays(members: DataFrame, group_bytes: int, components: DataFrame, ma
         .agg(F.max_by("node", "weight").alias("largest"), stray_blocks.alias("stray_blocks"))
         .where("stray_blocks > 0")
     )
-    if not unsettled.isEmpty():
-        rows = lookup_join(labelled, Lookup(unsettled, 2 * group_bytes), "group")
+    # With a few blocks of strays, meeting them all is cheaper than narrowing.
+    is_crowded = (F.col("stray_blocks") > _FEW_BLOCKS) & F.lit(narrow is not None)
+    if not unsettled.where(is_crowded).isEmpty():
+        rows = lookup_join(labelled, Lookup(unsettled.where(is_crowded), 2 * group_bytes), "group", "left_semi")
+        finer = rows.select("member", "node", "content").join(narrow(rows), "member").drop("member")
+        components = link_within_groups(finer, matcher, components, block_members)
+    if not unsettled.where(~is_crowded).isEmpty():
+        rows = lookup_join(labelled, Lookup(unsettled.where(~is_crowded), 2 * group_bytes), "group")
         strays = rows.where("node != largest").withColumn("block", _every("blocks"))
-        everyone = rows.withColumn("stray_block", _every("stray_blocks"))
+        # Of two strays in different blocks, only the one in the lower block asks.
+        askers = F.when(F.col("node") == F.col("largest"), F.col("stray_blocks")).otherwise(_block("stray_blocks") + 1)
+        everyone = rows.withColumn("askers", askers).withColumn("stray_block", _every("askers"))
         tiles = _tiles(strays, _block("stray_blocks"), "block", asks=True).union(
             _tiles(everyone, "stray_block", _block("blocks"), asks=False)
         )
@@ -90,7 +114,7 @@ def _tiles(rows: DataFrame, across: Column | str, down: Column | str, asks: bool
 
 
 def _forests(tiles: DataFrame, matcher: Matcher) -> DataFrame:
-    """Links that span what each tile connects. A row that ``asks`` is compared with all rows after it."""
+    """Links that span what each tile connects. Rows that ask meet the others, or if there are none, each other."""
     ordered = fan_out(tiles, "tile").sortWithinPartitions("tile", F.desc("asks"))
     return map_batches(ordered, "node long, component long", partial(_span_tiles, matcher))
 
@@ -100,11 +124,10 @@ def _span_tiles(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator
         nodes, asks = batch["node"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
         labels, matches = nodes.copy(), matcher(batch["content"])
         for start, stop in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
-            tile = labels[start:stop]
-            for one in range(start, stop - 1):
-                if not asks[one]:
-                    break
-                others = one + 1 + np.flatnonzero(labels[one + 1 : stop] != labels[one])
+            tile, after_askers = labels[start:stop], start + np.count_nonzero(asks[start:stop])
+            for one in range(start, min(after_askers, stop - 1)):
+                first = after_askers if after_askers < stop else one + 1
+                others = first + np.flatnonzero(labels[first:stop] != labels[one])
                 if len(others) and len(found := labels[others[matches(one, others)]]):
                     joined = np.append(found, labels[one])
                     tile[np.isin(tile, joined, kind="sort")] = joined.min()

@@ -2,7 +2,8 @@
 
 1. Each text is read once for its band keys and a 64-byte odd sketch. Of texts with equal samples, one goes on.
 2. Texts that share a band key are compared by sketch. Those that may be similar enough form a family.
-3. Only now do texts move, each to its one family, where links are decided on exact shingles.
+3. Only now do texts move, each to its one family, where links are decided on exact shingles. A Bloom filter holds
+   most other texts back. A large family of near misses is first split by an exact prefix filter.
 
 Two documents are linked if the Jaccard similarity of their word shingles, with A-Z lower-cased, reaches the
 threshold. A link is never false. One exactly at the threshold is missed with at most twice ``miss_chance``, and a
@@ -17,16 +18,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, changes, fold_windows
+from larder.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, changes, fold_windows, mix, owners_of, sums
 from larder.llm.batches import Columns, map_slices, text_of, unused_name
 from larder.llm.linking import BLOCK_MEMBERS, link_within_groups
 from larder.llm.odd_sketch import SKETCH_BITS, SketchPlan, estimate, min_hashes, odd_sketches, shingle_sets
 from larder.llm.words import Words
+from larder.operators.graph import connected_components
+from larder.operators.lookups import lookup_join
 from larder.sources.scratch import materialize, prompt_shuffle_cleanup, release, scratch_scope
 
+# The Bloom filter of family members is broadcast, and has at most this many 64-bit words.
+_MOST_FILTER_WORDS = 1 << 20
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -53,9 +59,11 @@ def find_near_duplicates(
             linkable = signatures.where("node IS NOT NULL AND n_shingles > 0")
             families = keep(materialize(_families(linkable, plan, block_members)))
         # Families grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
-        members = texts.join(families.hint("shuffle_hash"), "node").withColumnRenamed("text", "content")
-        confirm = partial(_exact_matcher, shingle_words, Fraction(similarity).limit_denominator(10**6))
-        components = link_within_groups(members, confirm, block_members=block_members)
+        members = probable_members(texts, families).join(families.hint("shuffle_hash"), "node")
+        rule = shingle_words, Fraction(similarity).limit_denominator(10**6)
+        confirm, narrow = partial(_exact_matcher, *rule), partial(_prefix_groups, *rule)
+        contents = members.withColumnRenamed("text", "content")
+        components = link_within_groups(contents, confirm, block_members=block_members, narrow=narrow)
     release(families)
     return signatures.join(components, "node", "left").select(
         F.col("node").alias("doc_id"),
@@ -74,6 +82,14 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     return kept.dropDuplicates([number, text]).drop(number)
 
 
+def probable_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is among the members, and about 2% of the others; more beyond four million members."""
+    word = F.pmod(F.xxhash64("node"), F.lit(min(members.count() // 4 + 1, _MOST_FILTER_WORDS)))
+    bits = F.expr("shiftleft(1L, hash(node)) | shiftleft(1L, hash(node, 1))")
+    bloom = members.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    return rows.join(F.broadcast(bloom), [word == F.col("word"), F.col("bits").bitwiseAND(bits) == bits], "left_semi")
+
+
 def _sign(plan: SketchPlan, width: int, batch: pa.RecordBatch) -> Columns:
     hashes, bounds = shingle_sets(Words.of(pc.ascii_lower(batch["text"])), width)
     samples = min_hashes(hashes, bounds)
@@ -104,8 +120,39 @@ def _families(signatures: DataFrame, plan: SketchPlan, block_members: int) -> Da
     shared = materialize(buckets.groupBy("group").count().where("count > 1").select("group"))
     candidates = buckets.join(shared, "group", "left_semi").join(leaders.select("node", "content"), "node")
     linked = link_within_groups(candidates, partial(_sketch_matcher, plan), same_samples, block_members)
-    roots = linked.select(F.col("component").alias("node"), "component").distinct()
-    return linked.union(roots).toDF("node", "group")
+    return _with_roots(linked).toDF("node", "group")
+
+
+def _with_roots(components: DataFrame) -> DataFrame:
+    return components.union(components.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _prefix_groups(width: int, threshold: Fraction, members: DataFrame) -> DataFrame:
+    """Split groups by the prefix filter (Xiao et al., 2008), with shingles ordered by how common they are there.
+
+    Similar sets share t times the size of either, and 2t / (1 + t) times that of the smaller. So their rarest shared
+    shingle comes at least that far down from the commonest in each. A template's own shingles never do.
+    """
+
+    def shingles(batch: pa.RecordBatch) -> Columns:
+        hashes, bounds = shingle_sets(Words.of(pc.ascii_lower(batch["text"])), width)
+        owners = owners_of(np.diff(bounds))
+        tokens = mix(batch["group"].to_numpy().view(np.uint64)[owners], hashes).view(np.int64)
+        return [tokens, batch["member"].take(owners), np.diff(bounds)[owners]]
+
+    def reaches(share: Fraction) -> Column:
+        return F.col("place") * share.denominator >= F.col("size") * share.numerator
+
+    texts = members.select("group", "member", F.col("content").alias("text"))
+    with scratch_scope() as keep:
+        tokens = materialize(map_slices(texts, "token long, member long, size long", shingles))
+        shared = lookup_join(tokens, tokens.groupBy("token").count().where("count > 1"), "token")
+        place = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("count"), "token")).cast("long")
+        prefixes = materialize(shared.withColumn("place", place).where(reaches(threshold)))
+        of_smaller = prefixes.where(reaches(2 * threshold / (1 + threshold)))
+        leaders = of_smaller.groupBy("token").agg(F.min("member").alias("leader"))
+        links = keep(materialize(lookup_join(prefixes, leaders, "token").select("member", "leader").distinct()))
+    return _with_roots(connected_components(links)).toDF("member", "group")
 
 
 def _sketch_matcher(plan: SketchPlan, contents: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -125,15 +172,23 @@ def _exact_matcher(width: int, threshold: Fraction, texts: pa.Array) -> Callable
     owned = np.sort(words.owners[starts] << 32 | fold_windows(words.codes, width, number_pairs)[starts])
     owned = owned[changes(owned)]
     sizes = np.bincount(owned >> 32, minlength=len(texts))
-    sets = np.split(owned & 0xFFFFFFFF, bounds_of(sizes)[1:-1])
+    numbers = owned & 0xFFFFFFFF
+    sets = np.split(numbers, bounds_of(sizes)[1:-1])
+    shareable = sums(np.bincount(numbers)[numbers] > 1, bounds_of(sizes))
     marked = np.zeros(len(words.codes) + 1, bool)
 
-    def matches(one: int, others: np.ndarray) -> np.ndarray:
-        marked[sets[one]] = True
-        hits = np.flatnonzero(marked[np.concatenate([sets[other] for other in others.tolist()])])
-        marked[sets[one]] = False
-        common = np.diff(np.searchsorted(hits, bounds_of(sizes[others])))
+    def is_enough(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
         union = sizes[one] + sizes[others] - common
         return (common > 0) & (threshold.denominator * common >= threshold.numerator * union)
 
+    def matches(one: int, others: np.ndarray) -> np.ndarray:
+        # Sizes alone rule most near misses out, once the shingles that no other text has are taken off.
+        found = is_enough(np.minimum(shareable[one], shareable[others]), one, others)
+        if len(others := others[found]):
+            marked[sets[one]] = True
+            hits = np.flatnonzero(marked[np.concatenate([sets[other] for other in others.tolist()])])
+            marked[sets[one]] = False
+            found[found] = is_enough(np.diff(np.searchsorted(hits, bounds_of(sizes[others]))), one, others)
+        return found
+
     return matches

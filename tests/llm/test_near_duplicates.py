@@ -1,13 +1,16 @@
 """Near duplicates against all pairs, on made-up texts with planted copies."""
 
 import random
+from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from larder.llm import near_duplicates
 from larder.llm.linking import link_within_groups
-from larder.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from larder.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, probable_members
 from larder.llm.odd_sketch import SketchPlan, estimate, min_hashes, odd_sketches, shingle_sets
 from larder.llm.words import Words
 from tests.llm.brute_force import ODD_TEXTS, near_duplicate_rows, prose
@@ -71,3 +74,32 @@ def test_a_huge_group_of_matches_takes_linear_work_in_bounded_tasks(spark):
     components = link_within_groups(members, matcher, block_members=100)
     assert_rows(components.groupBy("component").count(), [(0, 19_999)])
     assert comparisons.value <= 40_000
+
+
+def test_doubling_a_family_of_near_misses_doubles_its_comparisons(spark, table):
+    rule = 3, Fraction("0.85")
+
+    def pairs_offered(size: int) -> int:
+        # Any two are 75% alike, but for a few that are linked through a longer copy.
+        texts = [f"{prose(0, 62)} {prose(seed, 10)}" for seed in range(1, size)]
+        docs = list(enumerate(texts + [f"{text} {prose(-1, 9)}" for text in texts[:6]]))
+        offered = spark.sparkContext.accumulator(0)
+
+        def matcher(contents):
+            matches = near_duplicates._exact_matcher(*rule, contents)
+            return lambda one, others: offered.add(len(others)) or matches(one, others)
+
+        members = table([(0, *doc) for doc in docs], "group long, node long, content string")
+        found = link_within_groups(members, matcher, None, 16, partial(near_duplicates._prefix_groups, *rule))
+        expected = [(key, component) for key, _, component, kept in near_duplicate_rows(docs, 3, "0.85") if not kept]
+        assert len(expected) >= 6
+        assert_rows(found, expected)
+        return offered.value
+
+    assert pairs_offered(600) < 2.3 * pairs_offered(300)
+
+
+def test_most_texts_outside_families_are_held_back_before_the_shuffle(spark):
+    nodes = spark.range(50_000).toDF("node")
+    passed = probable_members(nodes, nodes.where("node % 10 = 0"))
+    assert passed.where("node % 10 = 0").count() == 5_000 and passed.count() < 6_500

@@ -119,7 +119,7 @@ class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self.elements = [Element("body", None)]
-        self._current = self.elements[0]
+        self._current = self._owner = self.elements[0]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._link_chars, self._in_link, self._has_text = 0, False, False
@@ -127,13 +127,14 @@ class _Reader:
     def add_text(self, raw: str) -> None:
         if raw and not self._current.hidden:
             self._parts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
-            self._has_text = self._has_text or not raw.isspace()
+            if not raw.isspace():
+                self._has_text, self._owner = True, self._current
             if self._in_link:
                 self._link_chars += len(self._parts[-1].strip())
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._current))
+            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._owner))
         self._parts, self._link_chars, self._has_text = [], 0, False
 
     def open(self, tag: str, attributes: str) -> None:
@@ -154,13 +155,15 @@ class _Reader:
             if tag not in _VOID_TAGS and tag not in ("html", "body") and not _SELF_CLOSING.search(attributes):
                 self._enter(tag, "", True)
         elif tag == "a":
-            self._in_link = "href" in values
+            # A heading that links to a place on its own page leads nowhere.
+            is_anchor = self._current.tag in HEADINGS and values.get("href", "").startswith("#")
+            self._in_link = "href" in values and not is_anchor
 
     def close(self, tag: str) -> None:
-        ends_block = tag in _BLOCK_TAGS or ("-" in tag and self._open_tags[tag] and not self._current.hidden)
-        if ends_block:
+        # A custom element ends no block, as it may hold just the first words of a sentence.
+        if tag in _BLOCK_TAGS:
             self.end_block()
-        if tag == "a" or ends_block:
+        if tag == "a" or tag in _BLOCK_TAGS:
             self._in_link = False
         if self._open_tags[tag]:
             while self._leave() != tag:

@@ -1,11 +1,14 @@
 """Extracting the main text of web pages by a minimum cut between content and boilerplate.
 
-A logistic classifier gives each block its log-odds of being content, which become its capacity from the source
-or to the sink. Blocks that follow each other, or lie close in the document tree, are tied by edges that cost
-something to cut. A short line thus stays with the article around it, and a stray sentence goes with its menu.
+A logistic classifier weighs each block's text, markup and place into its log-odds of being content, which become its
+capacity from the source or to the sink.
+
+Blocks that follow each other, or lie close in the document tree, are tied by edges that cost something to cut.
+A short line thus stays with the article around it, and a stray sentence goes with its menu.
 """
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,52 +17,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import Columns, map_slices, text_of, with_fields
+from larder.llm.composed_pages import compose_page
 from larder.llm.fitting import bounded_sample, fit_logistic
 from larder.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from larder.llm.min_cut import source_side
-from larder.llm.page_regions import Place, block_places
+from larder.llm.page_regions import Hints, Mark, Place, block_hints
 
 _PROSE_TAGS = frozenset("blockquote p pre".split())
 
-# Log-odds per unit of: a constant, log length, share of links, a sentence's end, a prose tag, a heading tag.
-PRIOR_WEIGHTS = (-0.3, 0.6, -6.0, 0.5, 0.5, 0.8)
-# The log-odds that a block's place adds.
-_PLACE_LOG_ODDS = {Place.BOILERPLATE: -12.0, Place.ARTICLE: 3.0, Place.OUTSIDE: -6.0, Place.ELSEWHERE: -2.5}
+# Log-odds per unit of each feature, as fitted on composed pages of English-like prose.
+PRIOR_WEIGHTS = (
+    # A constant, log length, share of links, a sentence's end, a prose tag, a heading tag, log density.
+    *(-1.1, 0.6, -5.3, 0.4, 0.3, 2.7, 0.2),
+    # The marks, from faint to tagged.
+    *(-2.0, -5.2, -8.7, -9.0, -9.0, -7.1),
+    # Inside the article's region, and outside a marked one.
+    *(5.6, -2.7),
+)
+# No feature is beyond the reach of the others and of a block's neighbours.
+MAX_WEIGHT = 9.0
 # The costs of parting two blocks that follow each other, and two that are siblings or cousins.
 _ADJACENCY, _SIBLINGS, _COUSINS = 0.2, 1.2, 0.3
 _CAPACITY_UNITS = 20
-# The prior counts for as much as this share of the sample, so that one site's habits cannot override it.
-_PRIOR_SHARE = 0.25
+# How strongly weights are drawn towards the prior, per example, so that one site's habits cannot override it.
+_PRIOR_SHARE = 0.01
+_LEAST_WORDS = 20
 
 
 def fit_block_weights(
-    pages: DataFrame, key: str = "page_id", html: str = "html", sample_size: int = 2_000, blocks_per_page: int = 64
+    pages: DataFrame,
+    key: str = "page_id",
+    html: str = "html",
+    known_text: str | None = None,
+    sample_size: int = 2_000,
+    blocks_per_page: int = 64,
 ) -> tuple[float, ...]:
-    """Adapt the classifier to a crawl, from at most ``blocks_per_page`` blocks of ``sample_size`` pages.
+    """Learn all weights from at most ``blocks_per_page`` blocks of ``sample_size`` pages.
 
-    Blocks whose place in the page settles what they are serve as examples. Only their shape is learned, which
-    carries over to doubtful places. With no examples the prior weights are returned.
+    A block is content if it is a paragraph of its page's column ``known_text``. Without such labels, each sampled
+    page lends its words to a composed one, whose content is known. With no examples the prior weights are returned.
     """
 
     def examples(batch: pa.RecordBatch) -> Columns:
-        shapes, labels = [], []
-        for page in batch["text"].to_pylist():
-            blocks, elements = read_blocks(page)
-            marked = [pair for pair in zip(blocks, block_places(blocks, elements)) if pair[1] != Place.ELSEWHERE]
-            for block, place in marked[:: math.ceil(len(marked) / blocks_per_page) or 1]:
-                shapes.append(_shape(block))
-                labels.append(float(place == Place.ARTICLE))
-        return [shapes, labels]
-
-    keyed = pages.select(F.col(key).alias("key"), text_of(html).alias("text"))
+        found = []
+        for page, content in zip(batch["text"].to_pylist(), batch["content"].to_pylist()):
+            if known_text is None:
+                words = " ".join(block.text for block in read_blocks(page)[0]).split()
+                is_varied = len(set(words)) >= _LEAST_WORDS
+                page, content = compose_page(words, zlib.crc32(page.encode())) if is_varied else ("", "")
+            labelled = [] if content is None else labelled_blocks(page, content)
+            found += labelled[:: math.ceil(len(labelled) / blocks_per_page) or 1]
+        return [[features for features, _ in found], [float(label) for _, label in found]]
+
+    content = F.col(known_text) if known_text else F.lit("")
+    keyed = pages.select(F.col(key).alias("key"), text_of(html).alias("text"), content.alias("content"))
     chosen = F.broadcast(bounded_sample(keyed.select("key"), sample_size, "key"))
-    rows = map_slices(keyed.join(chosen, "key", "left_semi"), "shape array<double>, label double", examples)
+    rows = map_slices(keyed.join(chosen, "key", "left_semi"), "features array<double>, label double", examples)
     table = rows.limit(sample_size * blocks_per_page).toArrow()
     if not len(table):
         return PRIOR_WEIGHTS
-    shapes = table["shape"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    weights = fit_logistic(shapes, table["label"].to_numpy(), np.array(PRIOR_WEIGHTS), _PRIOR_SHARE * len(table))
-    return tuple(weights.round(4).tolist())
+    features = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    weights = fit_logistic(features, table["label"].to_numpy(), np.array(PRIOR_WEIGHTS), _PRIOR_SHARE * len(table))
+    return tuple(weights.clip(-MAX_WEIGHT, MAX_WEIGHT).round(4).tolist())
+
+
+def labelled_blocks(html: str, known_text: str) -> list[tuple[list[float], bool]]:
+    """The features of each block of a page, and whether it is among the paragraphs of its main text."""
+    (blocks, elements), paragraphs = read_blocks(html), set(known_text.split("\n\n"))
+    hinted = zip(blocks, block_hints(blocks, elements))
+    return [(_features(block, hints), block.text in paragraphs) for block, hints in hinted]
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", weights: Sequence[float] = PRIOR_WEIGHTS) -> DataFrame:
@@ -82,33 +108,38 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     blocks, elements = read_blocks(html)
     if not blocks:
         return ""
-    places = block_places(blocks, elements)
-    log_odds = np.array([_shape(block) for block in blocks]) @ weights + [_PLACE_LOG_ODDS[place] for place in places]
+    hints = block_hints(blocks, elements)
+    log_odds = np.array(list(map(_features, blocks, hints))) @ weights
     terminals = np.rint(_CAPACITY_UNITS * log_odds).astype(int).tolist()
-    edges = ((a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _smoothness(blocks, places))
+    edges = ((a, b, round(_CAPACITY_UNITS * cost)) for a, b, cost in _smoothness(blocks, hints))
     return "\n\n".join(block.text for block, is_content in zip(blocks, source_side(terminals, edges)) if is_content)
 
 
-def _shape(block: Block) -> list[float]:
+def _features(block: Block, hints: Hints) -> list[float]:
     text, tag = block.text, block.element.tag
-    length = min(max(math.log(len(text) / 60), -2), 3)
+    length, density = (min(max(math.log((chars + 1) / 60), -2), 2) for chars in (len(text), hints.density))
+    links = 0.0 if tag == "h1" else block.link_chars / len(text)
     flags = (text[-1] in ".!?\"”。", tag in _PROSE_TAGS, tag in HEADINGS)
-    return [1.0, length, 0.0 if tag == "h1" else block.link_chars / len(text), *map(float, flags)]
+    marks, places = [0.0] * len(Mark), [0.0] * len(Place)
+    marks[hints.mark] = places[hints.place] = 1.0
+    return [1.0, length, links, *map(float, flags), density, *marks[1:], *places[1:]]
 
 
-def _smoothness(blocks: list[Block], places: list[Place]) -> Iterator[tuple[int, int, float]]:
+def _smoothness(blocks: list[Block], hints: list[Hints]) -> Iterator[tuple[int, int, float]]:
     """Each block is tied to the one before, and to the last under its parent and under its grandparent.
 
-    Ties in the tree pass over blocks of another place, so an advert inside an article does not pull at it.
+    Ties in the tree pass over blocks of another mark or place, so an advert inside an article does not pull at it.
+    The lead and the byline in a header are not tied either.
     """
-    last_under: dict[tuple[Element, Place], int] = {}
-    for number, (block, place) in enumerate(zip(blocks, places)):
+    last_under: dict[tuple[Element, tuple], int] = {}
+    for number, (block, (mark, place, _)) in enumerate(zip(blocks, hints)):
+        kind = mark, place, mark == Mark.ARTICLE_HEADER and number
         if number:
             yield number - 1, number, _ADJACENCY
         parent = block.element.parent
         for ancestor, cost in ((block.element, _SIBLINGS), (parent, _SIBLINGS), (parent and parent.parent, _COUSINS)):
             # Everything lies under the body, so sharing it says nothing.
             if ancestor and ancestor.parent:
-                if (ancestor, place) in last_under:
-                    yield last_under[ancestor, place], number, cost
-                last_under[ancestor, place] = number
+                if (ancestor, kind) in last_under:
+                    yield last_under[ancestor, kind], number, cost
+                last_under[ancestor, kind] = number

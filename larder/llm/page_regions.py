@@ -1,87 +1,142 @@
-"""What a page's markup says about each block: marked boilerplate, part of the article's region, or beyond it."""
+"""What a page's markup suggests about each block: how firmly it is marked as boilerplate, and where it lies.
+
+Nothing is decided here. Both become features, which the classifier weighs against the text itself.
+"""
 
 import re
 from collections import Counter
 from collections.abc import Iterable
-from enum import Enum, auto
+from enum import IntEnum, auto
 from functools import lru_cache
+from typing import NamedTuple
 
 from larder.llm.html_blocks import HEADINGS, INSERT_WORDS, Block, Element, name_words
 
 # Tags, words of an element's names, and headings by which authors mark what is not the article.
 _BOILERPLATE_TAGS = frozenset("aside button dialog footer form header label menu nav search".split())
 _COMMENT_WORDS = frozenset("comment discussion disqus replies reply respond".split())
-_BOILERPLATE_WORDS = INSERT_WORDS | _COMMENT_WORDS | frozenset(
-    "alert complementary consent contentinfo copyright dialog disclaimer foot gdpr header login masthead menu menubar "
-    "modal nav navbar navigation notice pager pagination popup promo recommended related share sharing side signup "
-    "social subscribe toolbar topbar widget".split()
+_TECHNICAL_WORDS = INSERT_WORDS | _COMMENT_WORDS | frozenset(
+    "banner breadcrumb complementary consent contentinfo copyright dialog disclaimer footer gdpr header login masthead "
+    "menubar modal nav navbar navigation newsletter pager pagination popup promo sidebar signup subscribe toolbar "
+    "topbar widget".split()
 )
-_BOILERPLATE_STEM = re.compile("banner|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar")
+# These also occur in the names of topics and of layouts.
+_EVERYDAY_WORDS = frozenset("alert cookie foot menu notice recommended related share sharing side social".split())
+_BOILERPLATE_WORDS = _TECHNICAL_WORDS | _EVERYDAY_WORDS
+_BOILERPLATE_STEM = re.compile("(banner|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar)s?")
+_COMMENTS, _READERS = "(comments?|replies|kommentare|commentaires|comentarios)", "readers?'?"
 _BOILERPLATE_HEADING = re.compile(
-    r"(\d+ |readers?'? |user )?(comments?|replies|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    rf"(\d+ |{_READERS} |user )?{_COMMENTS}( \(\d+\))?:?"
     r"|leave a (comment|reply)|related (articles|posts|stories)|you (may|might) also like|advertisement",
     re.IGNORECASE,
 )
+_ABOUT_READERS = re.compile(rf"\b({_COMMENTS}|{_READERS})\b", re.IGNORECASE)
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _KEPT_IN_HEADER = HEADINGS | {"tr", "th"}
+_LINE_CHARS = 80
+
+
+class Mark(IntEnum):
+    """The signs of boilerplate, from the weakest. A block has the strongest of any element around it."""
 
+    NONE = 0
+    # Part of a name that may well mean something else.
+    FAINT = auto()
+    # In the article's own header, with the byline but also the lead.
+    ARTICLE_HEADER = auto()
+    # Part of a name, and either unambiguous or on an element with links or controls.
+    HINTED = auto()
+    # After a heading such as "Comments", or an article within the article.
+    APPENDED = auto()
+    NAMED = auto()
+    TAGGED = auto()
 
-class Place(Enum):
+
+class Place(IntEnum):
     """Where a block lies. It is ``OUTSIDE`` a region that the author marked, or ``ELSEWHERE`` than an inferred one."""
 
-    BOILERPLATE = auto()
+    ELSEWHERE = 0
     ARTICLE = auto()
     OUTSIDE = auto()
-    ELSEWHERE = auto()
 
 
-def block_places(blocks: list[Block], elements: list[Element]) -> list[Place]:
-    """The place of each block of a page."""
-    boilerplate = _marked_boilerplate(blocks, elements)
-    region, is_marked = _article_region([block for block in blocks if block.element not in boilerplate], elements)
+class Hints(NamedTuple):
+    """A block's mark and place, and the ``density`` of prose around it, in characters per block."""
+
+    mark: Mark
+    place: Place
+    density: float
+
+
+def block_hints(blocks: list[Block], elements: list[Element]) -> list[Hints]:
+    """The hints for each block of a page."""
+    prose, counts = _prose_under(blocks, elements), _count_under((block.element for block in blocks), elements)
+    marks = _element_marks(blocks, elements, prose)
+    region, is_marked = _article_region([block for block in blocks if marks[block.element] < Mark.HINTED], elements)
     beyond = Place.OUTSIDE if is_marked else Place.ELSEWHERE
-    return [
-        Place.BOILERPLATE if block.element in boilerplate else Place.ARTICLE if block.element in region else beyond
-        for block in blocks
-    ]
 
+    def hints(element: Element) -> Hints:
+        around = element.parent or element
+        return Hints(marks[element], Place.ARTICLE if element in region else beyond, prose[around] / counts[around])
+
+    return [hints(block.element) for block in blocks]
+
+
+def _element_marks(blocks: list[Block], elements: list[Element], prose: Counter) -> dict[Element, Mark]:
+    """Each element's mark. Those that frame the whole article, like a form around the page, pass none on."""
+    own = {element: _own_mark(element.tag, element.names) for element in elements}
+    if faint := [element for element in elements if own[element] == Mark.FAINT and not _names_article(element)]:
+        links = _count_under(Counter({block.element: block.link_chars for block in blocks}), elements)
+        controls = _count_under((element for element in elements if element.tag in ("button", "form")), elements)
+        own |= {element: Mark.HINTED for element in faint if controls[element] or 4 * links[element] > prose[element]}
+    own |= dict.fromkeys(_named_after_headings(blocks), Mark.NONE)
+    appended = dict.fromkeys(_under_boilerplate_headings(blocks, elements) | _nested_articles(elements), Mark.APPENDED)
 
-def _marked_boilerplate(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """Marked elements and all inside, except wrappers around the whole article and the headings of its header."""
-    exempt = _wrappers(blocks, elements) | _named_after_headings(blocks)
-    appendages = _under_boilerplate_headings(blocks, elements) | _nested_articles(elements)
-    marked, articles, article_headers = set(), set(), set()
+    marks = _inherited(own | appended, elements)
+    unmarked_prose = sum(len(block.text) - block.link_chars for block in blocks if marks[block.element] < Mark.HINTED)
+
+    def rivals(element: Element) -> int:
+        return unmarked_prose / 2 if own[element] == Mark.HINTED else prose[elements[0]] - prose[element]
+
+    dominant = [element for element in prose if own[element] and prose[element] > rivals(element)]
+    if not dominant:
+        return marks
+    marks = _inherited(own | dict.fromkeys(dominant, Mark.NONE) | appended, elements)
+    frames = _frames(dominant, [block for block in blocks if marks[block.element] < Mark.HINTED], elements)
+    return marks if frames == dominant else _inherited(own | dict.fromkeys(frames, Mark.NONE) | appended, elements)
+
+
+def _inherited(own: dict[Element, Mark], elements: list[Element]) -> dict[Element, Mark]:
+    marks, articles = {}, set()
     for element in elements:
-        marks = frozenset() if element in exempt else _marks(element.tag, element.names)
         if element.parent in articles or _names_article(element):
             articles.add(element)
-        opens_header = marks == {"header"} and element in articles and element.parent not in marked
-        if element in appendages:
-            marked.add(element)
-        elif opens_header or (element.parent in article_headers and not marks):
-            article_headers.add(element)
-            if element.tag not in _KEPT_IN_HEADER:
-                marked.add(element)
-        elif marks or element.parent in marked:
-            marked.add(element)
-    return marked
-
-
-def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements that hold the article whatever they are called, like a form around a whole page.
-
-    They have most of the prose, and either the title or every element that is named as an article.
-    """
-    body, prose = elements[0], _prose_under(blocks, elements)
+        mark = own[element]
+        if mark and mark != Mark.APPENDED and element in articles and _signs(element.tag, element.names) == {"header"}:
+            mark = Mark.ARTICLE_HEADER
+        marks[element] = max(mark, marks.get(element.parent, Mark.NONE))
+    in_header = (element for element, mark in marks.items() if mark == Mark.ARTICLE_HEADER)
+    return marks | {element: Mark.NONE for element in in_header if element.tag in _KEPT_IN_HEADER}
+
+
+def _frames(dominant: list[Element], unmarked: list[Block], elements: list[Element]) -> list[Element]:
+    """Of the elements with much of the prose, those that hold the title, or else all that reads like an article."""
+    if not dominant:
+        return []
+    body, headed = elements[0], {block.element.parent for block in unmarked if block.element.tag in HEADINGS}
     titles = _count_under((element.parent for element in elements if element.tag in ("h1", "main")), elements)
     named = _count_under((element.parent for element in elements if _names_article(element)), elements)
+    prose = [block for block in unmarked if block.element.tag == "p"]
+    titled = _count_under((block.element for block in prose if block.element.parent in headed), elements)
+    paragraphs = titled + _count_under((block.element for block in prose if len(block.text) >= _LINE_CHARS), elements)
 
     def holds_article(element: Element) -> bool:
-        may_frame = element.tag in ("div", "form") and _COMMENT_WORDS.isdisjoint(_marks(element.tag, element.names))
-        return element.tag != "header" and (titles[element] > 0 or (may_frame and 0 < named[element] == named[body]))
+        is_container = element.tag == "form" or element.tag not in _BOILERPLATE_TAGS
+        may_frame = is_container and _COMMENT_WORDS.isdisjoint(_signs(element.tag, element.names))
+        has_all = any(0 < counts[element] == counts[body] for counts in (named, paragraphs, titled))
+        return element.tag != "header" and (titles[element] > 0 or (may_frame and has_all))
 
-    wrappers = {element for element in prose if 2 * prose[element] > prose[body] and holds_article(element)}
-    return wrappers | {element for element in elements if element.tag == "main"}
+    return [element for element in dominant if holds_article(element)]
 
 
 def _named_after_headings(blocks: list[Block]) -> set[Element]:
@@ -98,8 +153,13 @@ def _named_after_headings(blocks: list[Block]) -> set[Element]:
 
 def _under_boilerplate_headings(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """Subheadings such as "3 comments", with their later siblings up to the next heading of no lower rank."""
-    subheadings = (block for block in blocks if block.element.tag in HEADINGS and block.element.tag != "h1")
-    found = {block.element for block in subheadings if _BOILERPLATE_HEADING.fullmatch(block.text)}
+    headings = [block for block in blocks if block.element.tag in HEADINGS]
+    found = set()
+    for (text, _, element), before in zip(headings, [None, *headings]):
+        # One that merely mentions readers counts if it also skips a rank, as the heading of a widget does.
+        stands_apart = before and int(element.tag[1]) > int(before.element.tag[1]) + 1 and _ABOUT_READERS.search(text)
+        if element.tag != "h1" and (stands_apart or _BOILERPLATE_HEADING.fullmatch(text)):
+            found.add(element)
     open_heading: dict[Element, str] = {}
     for element in elements if found else ():
         if element.tag in HEADINGS and element.tag <= open_heading.get(element.parent, ""):
@@ -134,7 +194,7 @@ def _article_region(blocks: list[Block], elements: list[Element]) -> tuple[set[E
     for element in elements:
         if element.parent in region:
             region.add(element)
-    return region | _title_before(region, blocks), bool(marked)
+    return region | _title_before(region, blocks, bool(marked)), bool(marked)
 
 
 def _tagged_articles(elements: list[Element], prose: Counter, titles: Counter) -> list[Element]:
@@ -161,13 +221,17 @@ def _densest_container(blocks: list[Block], elements: list[Element], prose: Coun
     return ([element for element in dense if titles[element] and element is not body] or dense or [body])[-1]
 
 
-def _title_before(region: set[Element], blocks: list[Block]) -> set[Element]:
-    """The ``h1`` just above a region that has no heading to open it. One that is a link is the site's name."""
+def _title_before(region: set[Element], blocks: list[Block], is_marked: bool) -> set[Element]:
+    """The ``h1`` above a region that lacks one, with its own paragraphs. One that is a link is the site's name."""
     first = next((number for number, block in enumerate(blocks) if block.element in region), 0)
-    if not first or blocks[first].element.tag in HEADINGS:
+    titles = [number for number in range(first) if blocks[number].element.tag == "h1" and not blocks[number].link_chars]
+    if not titles or any(block.element.tag == "h1" for block in blocks[first:] if block.element in region):
         return set()
-    above = blocks[max(first - 3, 0) : first]
-    return set([block.element for block in above if block.element.tag == "h1" and not block.link_chars][-1:])
+    title, *between = blocks[titles[-1] : first]
+    lead = [block for block in between if block.element.parent is title.element.parent]
+    if not is_marked and any(block.element.tag == "p" and block.text.endswith(".") for block in lead):
+        return {title.element, *(block.element for block in lead)}
+    return {title.element} if len(between) < 3 and blocks[first].element.tag not in HEADINGS else set()
 
 
 def _prose_under(blocks: list[Block], elements: list[Element]) -> Counter:
@@ -192,7 +256,22 @@ def _names_article(element: Element) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _marks(tag: str, names: str) -> frozenset[str]:
+def _signs(tag: str, names: str) -> frozenset[str]:
     """The words by which an element calls itself boilerplate."""
     words = name_words(names)
     return (words & _BOILERPLATE_WORDS).union(_BOILERPLATE_STEM.findall(" ".join(words)), {tag} & _BOILERPLATE_TAGS)
+
+
+@lru_cache(maxsize=4096)
+def _own_mark(tag: str, names: str) -> Mark:
+    signs = _signs(tag, names)
+    if tag == "main" or not signs:
+        return Mark.NONE
+    if tag in _BOILERPLATE_TAGS:
+        return Mark.TAGGED
+    telling = [name for name in names.split() if _signs("", name)]
+    if any(all(not _BOILERPLATE_STEM.sub("", word) for word in name_words(name) - signs) for name in telling):
+        return Mark.NAMED
+    others = name_words(" ".join(name for name in names.split() if name not in telling))
+    is_contested = tag == "article" or not _ARTICLE_WORDS.isdisjoint(others)
+    return Mark.FAINT if is_contested or signs <= _EVERYDAY_WORDS else Mark.HINTED

@@ -1,15 +1,17 @@
 """Main-text extraction. All pages are made up, and some are broken on purpose."""
 
 import random
+import re
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from larder.llm.main_text import PRIOR_WEIGHTS, extract_main_text, fit_block_weights, main_text
+from larder.llm.main_text import MAX_WEIGHT, PRIOR_WEIGHTS, extract_main_text, fit_block_weights, main_text
 from larder.llm.min_cut import source_side
 from larder.llm.tables import read_corpus_table
+from tests.llm.brute_force import prose
 from tests.support import assert_rows
 
 FIRST = "Soak the beans overnight, then simmer them with an onion and a bay leaf until they are soft all through."
@@ -56,6 +58,12 @@ LAYOUTS = {
     "page behind a dialog": f'<div aria-hidden="true"><article>{BODY}</article></div><div role="dialog">{ASIDE}</div>',
     "suggested values": f"<article>{BODY}<input list=a><datalist id=a><option>{ASIDE}</datalist></article>",
     "nested names": f'<div id="content"><div class="post">{BODY}</div><div class="box"><p>{ASIDE}</p></div></div>',
+    "form around everything": f"<form id=form1><div>{SUBTITLED}</div></form>",
+    "layout named after its sidebar": f"<div class=layout-sidebar-right><div>{SUBTITLED}</div><p class=sidebar>{ASIDE}",
+    "article with a social class": f'<article class="post author-social">{SUBTITLED}</article>',
+    "body to be shared": f'{TITLE}<div class="article-body social-share-target">{PARAGRAPHS}</div>',
+    "body open to comments": f'{TITLE}<div class="entry commentable">{PARAGRAPHS}</div>',
+    "sidebar longer than the article": f'<div>{SUBTITLED}</div><div class="sidebar">{f"<p>{ASIDE}</p>" * 9}</div>',
 }
 FRAGMENTS = "<p|</|div|<!--|<svg>|<a href>| hidden|body|<h1>|<h2>|comments|<article>|<a-b>|</a-b>| id=ad".split("|")
 # Parts of an article that look like boilerplate, and their texts.
@@ -66,6 +74,11 @@ LOOKALIKES = {
     '<pre>salt = 1 <span class="comment"># grams</span></pre>': "salt = 1 # grams",
     '<p class="commentary">It keeps for <time-span>two days</time-span> or more.</p>': "It keeps for two days or more.",
     "<h2>Advertisement</h2><p>Buy now.</p><h2>Serving</h2>": "Serving",
+    f'<div class="recipe chocolate-cookies"><p>{FIRST}</p><p>Bake</p></div>': f"{FIRST}\n\nBake",
+    f'<div class="side-by-side"><p>{FIRST}</p><p>{LAST}</p></div>': f"{FIRST}\n\n{LAST}",
+    '<h2><a href="#m">Methods</a></h2>': "Methods",
+    f"<header><h2>Serving</h2><p>{LAST}</p><div>By us</div></header>": f"Serving\n\n{LAST}",
+    "<div><x-b>Bold</x-b> start of a sentence</div>": "Bold start of a sentence",
 }
 
 
@@ -94,8 +107,17 @@ def test_the_article_is_found_in_any_layout(layout, fitted_weights):
 
 
 @pytest.mark.parametrize("part", LOOKALIKES)
-def test_what_only_looks_like_boilerplate_stays(part):
-    assert main_text(f"<article>{BODY}{part}</article>") == f"{ARTICLE}\n\n{LOOKALIKES[part]}"
+def test_what_only_looks_like_boilerplate_stays(part, fitted_weights):
+    for weights in (PRIOR_WEIGHTS, fitted_weights):
+        assert main_text(f"<article>{BODY}{part}</article>", weights) == f"{ARTICLE}\n\n{LOOKALIKES[part]}"
+
+
+@pytest.mark.parametrize("page", ["<div>{}</div><div>{}</div>", "{}<div>{}</div>", "<article>{}{}</article>"])
+def test_a_short_article_is_not_outweighed_by_what_follows_it(page, fitted_weights):
+    article, opinions = f"{TITLE}<p>{FIRST}</p>", f"<div><p>{ASIDE} {ASIDE}</p></div>" * 2
+    with_comments = page.format(article, f"<h3>What readers say</h3>{opinions}")
+    assert main_text(with_comments, fitted_weights) == f"Bean stew\n\n{FIRST}"
+    assert FIRST in main_text(page.format(article, f"<h2>More</h2>{opinions}"), fitted_weights)
 
 
 @pytest.mark.parametrize("frame", ['div id="comments"', "aside", "footer"])
@@ -103,6 +125,60 @@ def test_a_page_without_an_article_stays_empty(frame):
     assert main_text(f"<nav>{MENU}</nav><{frame}><article><p>{ASIDE}</p></article>") == ""
 
 
+def unseen_page(seed: int) -> tuple[str, list[str]]:
+    """A page put together from parts that the composed training pages do not have, and its content blocks."""
+    draw, content = random.Random(seed), []
+
+    def fill(template: str) -> str:
+        def text(slot: re.Match) -> str:
+            is_long = slot[0].lower() == "[long]"
+            words = prose(draw.random(), draw.randint(15, 60) if is_long else draw.randint(1, 5), 9999) + "." * is_long
+            content.extend([words] * slot[0].isupper())
+            return words
+
+        return re.sub(r"\[(long|short)\]", text, template, flags=re.IGNORECASE)
+
+    # Slots in capitals are content.
+    links = "<a href=/a>[short]</a> | <a href=/b>[short]</a>"
+    around = [
+        *[f"<div id=masthead><a href=/><h1>[short]</h1></a>{links}</div>", f"<center>{links}</center>"],
+        *["<div class='c9 gdprLayer'>[long]<button>[short]</button></div>", "<div><small>[short]</small></div>"],
+        *["<ol class=commentlist><li><b>[short]</b><p>[long]<li><p>[long]</ol>", "<dialog><p>[long]</dialog>"],
+        "<div class='col-3'><h4>[short]</h4><p><a href=/c>[short]</a><p>[long]</div>",
+    ]
+    inside = [
+        *["<p>[LONG]</p>"] * 4,
+        *["<h3><a href=#s>[SHORT]</a></h3><p>[LONG]</p>", "<table><tr><td>[SHORT]<td>[SHORT]</table>"],
+        *["<dl><dt>[SHORT]<dd>[LONG]</dl>", "<pre>[SHORT]</pre>", "<div class='foot-care'><p>[LONG]</div>"],
+        *["<div class='inline-advert'>[long]</div>", f"<div class='related-links'><h4>[short]</h4>{links}</div>"],
+    ]
+    frame = draw.choice(
+        [
+            "<table><tr><td><a href=/>[short]</a><td><h2>[SHORT]</h2>{}</table>",
+            "<div class='grid sidebar-first'><section><h1>[SHORT]</h1>{}</section></div>",
+            "<h1>[SHORT]</h1><div itemprop=articleBody>{}</div>",
+            "<article class='node share-enabled-x'><header><h2>[SHORT]</h2><p>[LONG]<p>[short]</header>{}</article>",
+        ]
+    )
+    article = frame.format("".join(["<p>[LONG]</p>"] * 2 + draw.choices(inside, k=draw.randrange(9))))
+    return fill("".join([*draw.sample(around, 2), article, *draw.sample(around, 2)])), content
+
+
+def test_blocks_are_labelled_well_in_layouts_that_were_not_used_for_fitting(fitted_weights):
+    right = found = wanted = 0
+    for html, content in map(unseen_page, range(500)):
+        blocks = main_text(html, fitted_weights).split("\n\n")
+        right, found, wanted = right + len(set(blocks) & set(content)), found + len(blocks), wanted + len(content)
+    assert right / found >= 0.95 and right / wanted >= 0.98
+    assert max(map(abs, fitted_weights)) <= MAX_WEIGHT
+
+
+def test_known_texts_move_the_weights(table):
+    rows = [(key, f'<article>{BODY}<div class="side-note"><p>{ASIDE}</p></div></article>', ARTICLE) for key in range(9)]
+    weights = fit_block_weights(table(rows, "page_id long, html string, gold string"), known_text="gold")
+    assert ASIDE in main_text(rows[0][1]) and main_text(rows[0][1], weights) == ARTICLE
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful = '<p>See <a href="/stock">our stock recipe</a></p>'
     assert "stock" in main_text(f"<article><p>{FIRST}</p>{doubtful}<p>{LAST}</p></article>")

@@ -63,7 +63,8 @@ WITH texts AS (
     SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, {_ASCII_LOWER.format("text")} AS text
     FROM documents),
 used AS (
-    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts),
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
 kept AS (SELECT lang, term, count(*) AS n FROM used GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 30),
 sources AS (SELECT DISTINCT lang, source FROM texts),
 shares AS (

@@ -157,7 +157,9 @@ class SuffixRecords:
     def _suffixes(self, records: np.ndarray) -> np.ndarray:
         return records["text"][:, self.max_offset :]
 
-    def _spans(self, records: np.ndarray, owners: np.ndarray | slice, farthest: np.ndarray, nearest: np.ndarray) -> Spans:
+    def _spans(
+        self, records: np.ndarray, owners: np.ndarray | slice, farthest: np.ndarray, nearest: np.ndarray
+    ) -> Spans:
         anchors = records["anchor"][owners].astype(np.int64)
         doc, variant = records["doc"][owners].copy(), records["variant"][owners].astype(np.int64)
         return Spans(doc, variant, anchors - farthest, anchors - nearest + self.length)

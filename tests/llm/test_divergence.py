@@ -19,8 +19,8 @@ def mixed_corpus() -> list[tuple]:
     draw = random.Random(0)
     terms = [left + right for left in ("a", "B", "É", "é", "ｚ", "😀") for right in "abcdefgh"]
 
-    def text(favourites: int, count: int) -> str:
-        return "".join(draw.choice(terms[favourites : favourites + 20]) + draw.choice(" 1_\n[`@{") for _ in range(count))
+    def text(first: int, count: int) -> str:
+        return "".join(draw.choice(terms[first : first + 20]) + draw.choice(" 1_\n[`@{") for _ in range(count))
 
     docs = [(draw.choice(["en", "de", None, ""]), f"s{n % 9}", text(3 * (n % 9), n % 30)) for n in range(400)]
     docs += [("en", source, text) for source in (None, "", "odd") for text in ODD_TEXTS]

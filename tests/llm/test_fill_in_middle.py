@@ -52,7 +52,7 @@ def test_other_markers_clashing_columns_and_no_rows(table):
     assert fill_in_middle(table([])).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<P>", "<P>", "<M>"), ("", "<S>", "<M>"), ("##", "<S>", "<M>"), ("ab", "bc", "x")])
+@pytest.mark.parametrize("markers", [("<P>", "<P>", "<M>"), ("", "<S>", "<M>"), ("##", "S", "M"), ("ab", "bc", "x")])
 def test_markers_that_could_be_misread_are_refused(markers):
     with pytest.raises(ValueError, match="markers"):
         Markers(*markers).check()

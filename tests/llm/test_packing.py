@@ -1,5 +1,6 @@
 """Packing: every id lands once, sequences are tight, and placement is best fit. All texts are made up."""
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -9,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from larder.llm.jobs import packed_pieces
 from larder.llm.packing import BestFit, Limits, Piece, assemble_sequences, pack_documents
-from larder.llm.tables import tokenizer_path
+from larder.llm.tables import read_corpus_table, tokenizer_path
 from larder.llm.token_ids import TextEncoder
 from tests.llm.brute_force import ODD_TEXTS, prose
 from tests.support import assert_rows
@@ -32,6 +34,44 @@ def place_all(lengths: list[int], limits: Limits) -> list[list[tuple[int, int]]]
     return list(sequences.values())
 
 
+def place_plainly(lengths: list[int], size: int, open_windows: int, max_padding: int) -> list[list[tuple[int, int]]]:
+    """The same placement by looking through all open windows each time. Ties go to the one changed longest ago."""
+    windows, emitted = [], []
+
+    def room(window: list) -> int:
+        return size - sum(length for _, length in window)
+
+    for number, left in enumerate(lengths):
+        while left:
+            window = min((window for window in windows if room(window) >= left), key=room, default=None)
+            if window is None and left < size and len(windows) == open_windows:
+                window = min(windows, key=room)
+            windows = [other for other in windows if other is not window]
+            if window and room(window) <= min(max_padding, left - 1):
+                emitted.append(window)
+                window = None
+            window = [*(window or []), (number, min(left, room(window or [])))]
+            left -= window[-1][1]
+            (windows if room(window) else emitted).append(window)
+    return emitted + windows
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 45), min_size=1), st.integers(1, 4), st.integers(0, 20))
+def test_placement_equals_that_of_a_plain_packer(lengths, open_windows, max_padding):
+    limits = Limits(20, open_windows, max_padding)
+    assert sorted(place_all(lengths, limits)) == sorted(place_plainly(lengths, *limits))
+
+
+def test_the_job_gives_the_checksum_of_each_piece(spark, small_dir):
+    docs = read_corpus_table(spark, small_dir, "documents").collect()
+    ids = {doc.doc_id: np.array([*THEIRS.encode(doc.text, add_special_tokens=False).ids, 2], "<u4") for doc in docs}
+    pieces = packed_pieces(spark, small_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
     sequences = place_all([5, 7, 2, 6, 4], Limits(10, open_windows=2, max_padding=10))
     assert sequences == [[(1, 7), (2, 2)], [(3, 6), (4, 4)], [(0, 5)]]

@@ -2,6 +2,7 @@
 
 import html
 import re
+from functools import partial
 from hashlib import sha256
 
 import duckdb
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from larder import llm
-from larder.cli import main
+from larder.cli import find_jobs, main
 from larder.llm import jobs, jobs_sql
 from larder.llm.tables import SCHEMAS, read_corpus_table, tokenizer_path
 from larder.sources.scratch import materialize
@@ -44,10 +45,7 @@ def test_document_jobs_equal_brute_force(spark, small_dir, docs):
     assert_rows(jobs.token_digests(spark, small_dir), tokens)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [jobs.url_verdicts, jobs.near_duplicate_groups, jobs.passage_removals, jobs.source_divergences, jobs.infill_examples],
-)
+@pytest.mark.parametrize("job", [job for name, job in find_jobs([llm]).items() if hasattr(jobs_sql, name.upper())])
 def test_jobs_equal_their_statements(spark, small_dir, job):
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:
@@ -120,3 +118,24 @@ def test_the_whole_pipeline_packs_each_kept_document_once(spark, small_dir, docs
 def test_every_stage_takes_an_empty_table(spark, small_dir, table):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table([], SCHEMAS["documents"]), small_dir).isEmpty()
+
+
+def test_every_stage_takes_odd_rows_directly(spark, small_dir, table, check_together):
+    long, repeated = brute_force.prose(1, 150_000), brute_force.prose(2, 60)
+    texts = [(-1, None), (-2, ""), (-3, long), (-4, repeated), (-4, repeated), (None, brute_force.prose(3, 60))]
+    clashing = "row kept score predicted n_words kept_text component_id ids start offset".split()
+    schema = ", ".join([SCHEMAS["documents"], *[f"{name} string" for name in clashing]])
+    rows = [(*text, None, None, None, *clashing) for text in texts]
+    # None of these keys has a label, and without labels the classifier keeps everything.
+    kept = {"quality_rules": rows[2:], "quality_classifier": rows, "near_dedup": set(rows), "substring_dedup": rows}
+
+    def check(name, stage):
+        result = stage(spark, table(rows, schema), small_dir)
+        if name in kept:
+            return assert_rows(result, kept[name])
+        library, tokens = Tokenizer.from_file(tokenizer_path(jobs.PACKING_TOKENIZER)), {}
+        for key, text in texts:
+            tokens[key] = tokens.get(key, 0) + len(library.encode(text or "", add_special_tokens=False)) + 1
+        assert_rows(result.groupBy("doc_id").sum("length"), tokens.items())
+
+    check_together({name: partial(check, name, stage) for name, stage in corpus_pipeline.STAGES})

@@ -84,7 +84,12 @@ def test_splitters_cut_a_heap_of_equal_suffixes_into_even_ordered_buckets(spark,
 
 @pytest.mark.parametrize(
     ("width", "layout"),
-    [(100, {}), (100, {"bucket_bytes": 4000}), (8, {"bucket_bytes": 9000}), (37, {"bucket_bytes": 2000, "max_ranges": 5})],
+    [
+        (100, {}),
+        (100, {"bucket_bytes": 4000}),
+        (8, {"bucket_bytes": 9000}),
+        (37, {"bucket_bytes": 2000, "max_ranges": 5}),
+    ],
 )
 def test_removals_equal_brute_force_wherever_the_boundaries_fall(spark, table, width, layout):
     texts = tangled_texts(width) + ([] if layout else [prose(301, 60_000), prose(301, 40_000) + " end", "ab" * 200_000])

@@ -67,14 +67,15 @@ def suggest_items(members: DataFrame, n: int, tastes: int) -> DataFrame:
     """For each ``group``, ``n`` items that other groups hold and it does not, with ``position`` and ``score``.
 
     The model is a mixture of ``tastes``, each a distribution over all items. A taste starts from one of the most
-    popular items and learns from the groups that hold it. A group is then given the taste under which all its
-    items are likeliest, and that taste's likeliest items. No two items are ever paired, so the work is linear in
-    the input, whose pairs of ``group`` and ``item`` are distinct.
+    popular items and the groups that hold it. Every other group joins its likeliest taste, and the tastes are
+    estimated again from all groups. A group is then given the taste under which all its items are likeliest, and
+    that taste's likeliest items. No two items are ever paired, so the work is linear in the input, whose pairs of
+    ``group`` and ``item`` are distinct.
     """
     members = materialize(members)
     sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size")))
     popularity = materialize(members.groupBy("item").agg(F.count("*").alias("holders")))
-    weights = materialize(_taste_weights(members, popularity, tastes))
+    weights = learn_tastes(members, sizes, popularity, tastes)
     everyone = {"taste": F.lit(_EVERYONE)}
     wishes = stack([_likeliest_tastes(members, sizes, popularity, weights, tastes), sizes.withColumns(everyone)])
     rankings = stack([weights, popularity.withColumnRenamed("holders", "weight").withColumns(everyone)])
@@ -88,14 +89,34 @@ def suggest_items(members: DataFrame, n: int, tastes: int) -> DataFrame:
     return best.select("group", "position", "item", F.col("score").cast("double"))
 
 
-def _taste_weights(members: DataFrame, popularity: DataFrame, tastes: int) -> DataFrame:
-    """The ``weight`` of each ``item`` in each ``taste``. A group is shared evenly among the tastes it has seeds of."""
+def learn_tastes(members: DataFrame, sizes: DataFrame, popularity: DataFrame, tastes: int) -> DataFrame:
+    """The ``weight`` of each ``item`` in each ``taste``. Every pair of a group and an item adds 1 in all.
+
+    A group that has no item in common with any starting taste joins the one that its most popular item hashes to.
+    """
     by_holders = [F.desc("holders"), F.asc("item")]
     number = F.row_number().over(Window.orderBy(*by_holders)).alias("taste")
     seeds = F.broadcast(popularity.orderBy(*by_holders).limit(tastes).select("item", number))
-    seeded = members.join(seeds, "item").groupBy("group").agg(F.collect_list("taste").alias("tastes"))
+    seeded = materialize(members.join(seeds, "item").groupBy("group").agg(F.collect_list("taste").alias("tastes")))
+    started = materialize(_taste_weights(members, seeded))
+
+    others = materialize(members.join(seeded, "group", "left_anti"))
+    favourite = F.min(F.struct(-F.col("holders"), "item"))["item"]
+    by_hash = (F.pmod(F.hash(favourite), F.lit(tastes)) + 1).alias("by_hash")
+    joining = (
+        others.join(popularity, "item")
+        .groupBy("group")
+        .agg(by_hash)
+        .join(_likeliest_tastes(others, sizes, popularity, started, tastes), "group", "left")
+        .select("group", F.array(F.coalesce("taste", "by_hash")).alias("tastes"))
+    )
+    return materialize(_taste_weights(members, stack([seeded, joining])))
+
+
+def _taste_weights(members: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``item`` in each ``taste``. A group is shared evenly among its ``tastes``."""
     return (
-        lookup_join(members, seeded, "group")
+        lookup_join(members, assigned, "group")
         .select("item", F.explode("tastes").alias("taste"), (1 / F.size("tastes")).cast(_EXACT).alias("share"))
         .groupBy("item", "taste")
         .agg(F.sum("share").cast("double").alias("weight"))
@@ -108,7 +129,8 @@ def _likeliest_tastes(
     """The ``taste`` and ``size`` of each group that has an item of any taste, by naive Bayes."""
     smoothing = SMOOTHING / tastes
     evidence = F.log1p(F.col("weight") / (smoothing * F.col("holders"))).cast("decimal(8,5)").alias("evidence")
-    masses = weights.groupBy("taste").agg(F.log(F.sum("weight") + smoothing * members.count()).alias("log_mass"))
+    all_pairs = sizes.agg(F.sum("size")).first()[0] or 0
+    masses = weights.groupBy("taste").agg(F.log(F.sum("weight") + smoothing * all_pairs).alias("log_mass"))
     scored = (
         lookup_join(members, weights.join(popularity, "item").select("item", "taste", evidence), "item")
         .groupBy("group", "taste")

@@ -78,6 +78,15 @@ def test_recipe_suggestions_recover_hidden_views(spark, medium_dir, tables):
     check_suggestions(suggestions.session_recipe_suggestions(spark, data), sets, 5, hidden)
 
 
+def test_every_view_teaches_a_taste(spark):
+    # Only the first three groups hold the one seed. The fourth shares an item with them, and the last shares none.
+    views = [(group, item) for group, items in enumerate(["s", "sa", "sb", "bc", "xy"]) for item in items]
+    members = spark.createDataFrame(views, "group int, item string")
+    sizes, popularity = members.groupBy("group").count(), members.groupBy("item").count()
+    weights = suggestions.learn_tastes(members, sizes.toDF("group", "size"), popularity.toDF("item", "holders"), 1)
+    assert_rows(weights.select("item", "weight"), rows_of(popularity))
+
+
 def test_suggestion_lists_are_as_full_as_they_can_be(spark, awkward_dir, tables):
     tag_sets = sets_of(awkward_dir, KNOWN_CUSTOMER_TAGS)
     check_suggestions(suggestions.preference_suggestions(spark, awkward_dir), tag_sets, 3)

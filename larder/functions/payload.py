@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import as_column
 
-# JSON's types other than number, by the first letters of the name that Spark gives them.
-_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
-
 
 def parse_payload(text: Column | str, strict: bool = False) -> Column:
     """The text as a variant. Invalid JSON gives null, or fails the job if ``strict``.
@@ -47,7 +44,8 @@ def field_text(payload: Column | str, text: Column | str, key: str) -> Column:
     """
     path = f"$['{key}']"
     value = F.try_variant_get(payload, path, "variant")
-    is_plain = F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
+    kind = F.coalesce(_text_or_container(value), F.schema_of_variant(value))
+    is_plain = kind.isin("string", "BIGINT", "BOOLEAN", "VOID")
     return F.when(is_plain, value.cast("string")).when(value.isNotNull(), F.get_json_object(text, path))
 
 
@@ -58,9 +56,18 @@ def is_object(payload: Column | str, text: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """JSON's own name for the type of a variant."""
-    names = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
-    named = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(F.isnotnull(value), F.coalesce(named, F.lit("number")))
+    scalar = F.schema_of_variant(value)
+    named = F.when(scalar == "BOOLEAN", "boolean").when(scalar == "VOID", "null").when(scalar.isNotNull(), "number")
+    return F.coalesce(_text_or_container(value), named)
+
+
+def _text_or_container(value: Column | str) -> Column:
+    """``string``, ``object`` or ``array`` for such a variant, and otherwise null.
+
+    ``schema_of_variant`` must not see a container: it recurses, and deep nesting could overflow the executor's stack.
+    """
+    casts = {"string": "binary", "object": "map<string, variant>", "array": "array<variant>"}
+    return F.coalesce(*[F.when(F.try_variant_get(value, "$", kind).isNotNull(), name) for name, kind in casts.items()])
 
 
 def may_mention(text: Column | str, words: Iterable[str]) -> Column:

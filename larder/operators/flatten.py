@@ -4,14 +4,14 @@ Members of the top level come from a lateral join with ``variant_explode``. What
 unfolded within its row, a level at a time. So any depth costs one scan and no shuffle, and streams work too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from larder.functions.payload import json_type, parse_payload
 
-# Spark's JSON parser takes deeper nesting for invalid.
-MAX_DEPTH = 1000
 NODE_COLUMNS = ["path", "key", "index", "json_type", "value"]
 _NODES = "array<struct<path: string, key: string, index: int, json_type: string, value: string>>"
 
@@ -75,15 +75,20 @@ def _children(node: Column) -> Column:
 
 
 def _with_descendants(container: Column) -> Column:
-    """The node and all below it. It has at most as many levels below it as its text has opening brackets."""
-    text = F.to_json(container["content"])
-    brackets = F.octet_length(text) - F.octet_length(F.translate(text, "[{", ""))
+    """The node and all below it. Nothing here recurses, so deep nesting cannot overflow an executor's stack."""
 
-    def descend(state: Column, _: Column) -> Column:
+    def descend(state: Column) -> Column:
         found = F.concat(state["found"], F.transform(state["level"], _described))
         below = F.flatten(F.transform(F.filter(state["level"], _is_container), _children))
-        return F.when(F.size(state["level"]) > 0, F.struct(found.alias("found"), below.alias("level"))).otherwise(state)
+        return F.struct(found.alias("found"), below.alias("level"))
+
+    # Spark's parser takes over a thousand levels for invalid. Three folds of ten get there, and end soon if idle.
+    to_the_bottom = _ten_times(_ten_times(_ten_times(descend)))
+    return to_the_bottom(F.struct(F.array().cast(_NODES).alias("found"), F.array(container).alias("level")))["found"]
+
+
+def _ten_times(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    def unless_done(state: Column, _: Column) -> Column:
+        return F.when(F.size(state["level"]) > 0, step(state)).otherwise(state)
 
-    start = F.struct(F.array().cast(_NODES).alias("found"), F.array(container).alias("level"))
-    levels = F.sequence(F.lit(0), F.least(brackets, F.lit(MAX_DEPTH)))
-    return F.aggregate(levels, start, descend, lambda state: state["found"])
+    return lambda state: F.aggregate(F.sequence(F.lit(1), F.lit(10)), state, unless_done)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.flatten import flatten_json
 from larder.operators.reshape import small_table
-from larder.plans.event_log import payload_flatten
+from larder.plans.event_log import clean_events, payload_flatten, payload_key_profile
 from larder.plans.preferences import recipe_tag_index
 from larder.sources.tables import check_tables, read_table
 from tests.support import assert_rows, final_plan, jobs_started, query, rows_of
@@ -72,10 +72,18 @@ def test_random_documents_equal_a_recursive_walk_as_text_and_as_variants(spark):
 
 
 def test_a_deep_document_takes_one_job_and_no_shuffle(spark):
-    nodes = flatten_json(documents(spark, "[" * 400 + "1" + "]" * 400), "doc")
+    nodes = flatten_json(documents(spark, '{"a":[' * 499 + "1" + "]}" * 499), "doc")
     assert jobs_started(spark, nodes.collect) == 1
     assert "Exchange" not in final_plan(nodes) and "Join" not in final_plan(nodes)
-    assert nodes.count() == 400 and nodes.where("value = '1'").first().path == "/0" * 400
+    assert nodes.count() == 998 and nodes.where("value = '1'").first().path == "/a/0" * 499
+
+
+def test_the_deepest_payload_overflows_no_stack_in_any_job(spark, tables):
+    nested = '{"event":' * 997 + "1" + "}" * 997
+    data = tables(website_activity=[(1, "s", None, f'{{"event":{nested}}}'), (2, "s", None, "[" * 5000 + "]" * 5000)])
+    assert payload_flatten(spark, data).count() == 998
+    assert_rows(clean_events(spark, data).select("event_id", "event_type"), [(1, nested), (2, None)])
+    assert_rows(payload_key_profile(spark, data).select("payload_key", "json_type"), [("event", "object")])
 
 
 def test_documents_without_nodes_and_the_strict_mode(spark):

@@ -182,7 +182,8 @@ class KeyedTable(VersionedTable):
     versions have piled up and their changes outweigh the last whole table, the next one stores the whole table
     again. So rewriting never costs more than twice what the batches wrote. Null is a key like any other.
 
-    ``time_key`` names a key column that grows with time. Readers of recent keys then skip older files.
+    ``time_key`` names a column that grows with time and never falls for one key. Readers of recent rows then skip
+    older files.
     """
 
     def __init__(
@@ -205,7 +206,8 @@ class KeyedTable(VersionedTable):
             return
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
-            tombstones = deletes.select(*self.key, F.lit(True).alias("_deleted"))
+            kept = [name for name in deletes.columns if name in (*self.key, self.time_key)]
+            tombstones = deletes.select(*kept, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("long"))
         current = self._current()
@@ -219,16 +221,16 @@ class KeyedTable(VersionedTable):
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The content after version ``as_of``, by default the newest.
 
-        ``matching`` holds values of some key columns. Other rows are dropped before versions are compared,
-        so that a small batch does not shuffle a large table.
+        ``matching`` holds values of some key columns, and may hold the least ``time_key`` that matters. Other rows
+        are dropped before versions are compared, so that a small batch does not shuffle a large table.
         """
         log = self._log(self._current(as_of))
         if matching is not None:
             if self.time_key in matching.columns:
                 time = F.col(self.time_key)
                 log = log.where((time >= matching.agg(F.min(time)).scalar()) | time.isNull())
-            wanted = matching.select(F.struct(*matching.columns).alias("_wanted")).distinct()
-            log = log.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
+            key = F.struct(*[name for name in matching.columns if name in self.key])
+            log = log.join(matching.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "left_semi")
         return self._newest(log).drop("_version", "_deleted")
 
     def upserted(self, version: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from larder.functions.clock import HOUR, MINUTE, period_number, period_start
+from larder.functions.clock import HOUR, MINUTE, day_of, period_number, period_start, seconds
 from larder.operators.events import (
     EVENT_SCHEMA,
     SEARCH,
@@ -19,7 +19,7 @@ from larder.operators.events import (
 )
 from larder.operators.ranking import top_per_group
 from larder.operators.reshape import stack
-from larder.operators.sequences import first_view_after, number_visits, sum_visits, visit_fragments
+from larder.operators.sequences import VISIT_GAP_SECONDS, first_view_after, number_visits, sum_visits, visit_fragments
 from larder.sources.scratch import materialize
 from larder.sources.stored import KeyedTable
 from larder.sources.tables import read_table
@@ -60,7 +60,10 @@ class LiveSessionMetrics(MergingJob):
 
 
 class LiveVisits(MergingJob):
-    """Visits, extended or joined as late events fill their pauses. A batch writes only the visits it changes."""
+    """Visits, extended or joined as late events fill their pauses.
+
+    A batch reads only the stored visits that its earliest event could still extend, and writes only those it changes.
+    """
 
     SCHEMA = (
         "session_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, event_count bigint, "
@@ -69,20 +72,28 @@ class LiveVisits(MergingJob):
 
     def __init__(self, spark: SparkSession, job_dir: str | None = None):
         super().__init__(spark, job_dir)
-        self.visits = KeyedTable(spark, f"{self.job_dir}/visits", self.SCHEMA, ["session_id", "visit_start"])
+        # Spark can skip Parquet files by a date, but not by a timestamp without a time zone.
+        schema, key = f"{self.SCHEMA}, end_day date", ["session_id", "visit_start"]
+        self.visits = KeyedTable(spark, f"{self.job_dir}/visits", schema, key, "end_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_events(in_timeline(stream))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        before = self.visits.read(version - 1, batch.select("session_id"))
+        before = self.within_reach(batch, version - 1)
         pieces = number_visits(stack([before, visit_fragments(batch).withColumn("is_new", F.lit(True))]))
         is_changed = F.max("is_new").over(Window.partitionBy("session_id", "visit"))
         changed = materialize(pieces.withColumn("is_changed", is_changed).where("is_changed"))
-        self.visits.merge(version, sum_visits(changed), deletes=changed.where(F.col("is_new").isNull()))
+        after = sum_visits(changed).withColumn("end_day", day_of("visit_end"))
+        self.visits.merge(version, after, deletes=changed.where(F.col("is_new").isNull()))
+
+    def within_reach(self, events: DataFrame, version: int) -> DataFrame:
+        """The stored visits of these events' sessions, less those that had ended for good before any of them."""
+        earliest_end = day_of(F.col("event_timestamp") - seconds(VISIT_GAP_SECONDS)).alias("end_day")
+        return self.visits.read(version, events.select("session_id", earliest_end))
 
     def read(self) -> DataFrame:
-        return self.visits.read()
+        return self.visits.read().drop("end_day")
 
 
 class LiveSearchOutcomes(MergingJob):

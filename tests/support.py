@@ -108,6 +108,15 @@ def final_plan(frame: DataFrame) -> str:
     return executed_plan(frame)
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a DataFrame and count the rows that it takes from files."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def jobs_started(spark, action: Callable[[], object]) -> int:
     """The number of Spark jobs that an action starts."""
     group = uuid.uuid4().hex

@@ -8,6 +8,9 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from larder.operators.events import distinct_events
+from larder.operators.reshape import small_table
+from larder.operators.sequences import visit_fragments
 from larder.plans.event_log_sql import CLEAN_EVENTS
 from larder.plans.sessions_sql import DAILY_SESSION_REPORT, SESSION_METRICS, SESSION_VISITS
 from larder.sources.deliveries import as_deliveries, read_stream
@@ -15,7 +18,7 @@ from larder.sources.tables import SCHEMAS, read_table
 from larder.streaming import assignments, daily_report, events
 from larder.streaming.assignments_sql import SUPPLIER_ASSIGNMENT
 from larder.streaming.events_sql import RECIPE_VIEW_WINDOWS, SEARCH_OUTCOMES
-from tests.support import Stopped, assert_matches_sql, assert_rows, stop_before_publishing, write_rows
+from tests.support import Stopped, assert_matches_sql, assert_rows, rows_scanned, stop_before_publishing, write_rows
 
 MIDNIGHT = datetime(2024, 3, 10)
 SEARCH = '{"event":"search"}'
@@ -149,6 +152,17 @@ def test_a_new_event_of_an_endless_session_writes_only_its_own_visit(spark, send
     assert_rows(written, [(at(600), 2, False), (at(600), None, True)])
 
 
+def test_a_batch_reads_no_more_visits_when_the_history_is_ten_times_as_long(spark):
+    job, scanned = events.LiveVisits(spark), []
+    for day in range(10):
+        log = [(1, f"s{number}", at(1440 * day + number), None) for number in range(100)]
+        batch = distinct_events(small_table(spark, SCHEMAS["website_activity"], log))
+        job.visits.merge(day, visit_fragments(batch).selectExpr("*", "date(visit_end) AS end_day"))
+        if day in (0, 9):
+            scanned.append(rows_scanned(job.within_reach(batch, day)))
+    assert scanned == [100, 100]
+
+
 def test_a_delivery_reads_the_stored_sessions_once(spark, awkward_dir, tmp_path):
     refresh = daily_report.DailyReportRefresh(spark, read_table(spark, awkward_dir, "recipe"), str(tmp_path))
     with mock.patch.object(refresh.tables.sessions, "read", wraps=refresh.tables.sessions.read) as read:

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import seeded_uniform
@@ -92,16 +92,19 @@ def repeated_spans(
 
 def _sample_keys(texts: DataFrame, suffixes: SuffixRecords, rate: float) -> DataFrame:
     """The sort keys of the suffixes in a random share of all stretches of text. Only those stretches reach Python."""
-    starts = F.sequence(F.lit(0), F.octet_length("text"), F.lit(_STRETCH_WINDOWS))
-    drawn = F.filter(starts, lambda start: seeded_uniform(0, "doc", start) < rate)
-    stretch = F.substring("text", F.col("start") + 1, _STRETCH_WINDOWS + suffixes.length - 1)
-    stretches = texts.select("doc", "text", F.explode(drawn).alias("start"))
+
+    def stretch(start: Column) -> Column:
+        content = F.substring("text", start + 1, _STRETCH_WINDOWS + suffixes.length - 1)
+        return F.struct(start.alias("start"), content.alias("text"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for records in _records(suffixes, batches):
             yield [as_binary(suffixes.sort_keys(records), np.arange(len(records) + 1))]
 
-    return map_batches(stretches.withColumns({"text": stretch, "variant": F.lit(0)}), "key binary", keys)
+    starts = F.sequence(F.lit(0), F.octet_length("text"), F.lit(_STRETCH_WINDOWS))
+    drawn = F.filter(starts, lambda start: seeded_uniform(0, "doc", start) < rate)
+    stretches = texts.select("doc", F.lit(0).alias("variant"), F.inline(F.transform(drawn, stretch)))
+    return map_batches(stretches, "key binary", keys)
 
 
 def _records(suffixes: SuffixRecords, batches: Iterator[pa.RecordBatch]) -> Records:

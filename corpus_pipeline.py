@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. Its
 result is stored as Parquet before the next one reads it, so a lost executor never repeats an earlier stage. All
-but the last return the columns that they were given. Each operator's docstring defines its odd cases.
+but the last return the columns that they were given, whatever those are called. In every stage a null text is empty,
+a text of any length counts whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,27 @@ from larder.sources.scratch import materialize, release
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat themselves or have under 20 words, which includes null and empty texts."""
+    """Drop documents that repeat themselves or have under 20 words, which includes null and empty texts.
+
+    Each row is judged alone, whether it is repeated or lacks an id.
+    """
     return judge_repetition(_set_aside(docs)).where("kept").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that compress more like the bad labelled ones among them. Without labels, all stay."""
+    """Drop documents that compress more like the bad labelled ones among them. Without labels, all stay.
+
+    Equal texts get one verdict, and an empty one is judged like the shortest labelled ones.
+    """
     model = fit_classifier(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
     return score_quality(_set_aside(docs), model).where("predicted = 1").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles are 80% alike, and one of a repeated row."""
+    """Keep the least id of each group whose five-word shingles are 80% alike, and one of a repeated row.
+
+    Empty texts and rows without an id are in no group, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
@@ -47,7 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4096 tokens. Returns the pieces with their ids and a checksum of them."""
+    """Pack every row into sequences of 4096 tokens. Returns the pieces with their ids and a checksum of them.
+
+    An empty text is its end-of-document id alone. Repeated rows and those without an id are packed like any other.
+    """
     pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -166,7 +166,7 @@ def _least_before(values: np.ndarray, order: np.ndarray, lower: bool) -> np.ndar
 def _compare_across_bins(binned: DataFrame, bins: int) -> DataFrame:
     """For each cell, the best on each side among the cells that share neither bin, and the count ``open_across``."""
     champions = [
-        F.min(F.struct(*side.preference(F.col("start") + 0, F.col("end") + 0), *SPAN, "name")).alias(side.name)
+        F.min(F.struct(F.struct(*side.preference(*map(F.col, SPAN))).alias("rank"), *SPAN, "name")).alias(side.name)
         for side in _SIDES
     ]
     cells = materialize(binned.groupBy(*_CELL).agg(F.sum("copies").alias("copies"), *champions))

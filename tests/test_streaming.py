@@ -155,7 +155,7 @@ def test_a_new_event_of_an_endless_session_writes_only_its_own_visit(spark, send
 def test_a_batch_reads_no_more_visits_when_the_history_is_ten_times_as_long(spark):
     job, scanned = events.LiveVisits(spark), []
     for day in range(10):
-        log = [(1, f"s{number}", at(1440 * day + number), None) for number in range(100)]
+        log = [(1, f"s{number}", at(1440 * day + 720 + number), None) for number in range(100)]
         batch = distinct_events(small_table(spark, SCHEMAS["website_activity"], log))
         job.visits.merge(day, visit_fragments(batch).selectExpr("*", "date(visit_end) AS end_day"))
         if day in (0, 9):

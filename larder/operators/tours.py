@@ -50,17 +50,17 @@ def _surface_km(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _walk_around_tree(places: np.ndarray) -> np.ndarray:
-    """Grow a minimum spanning tree from place 0 (Prim), and visit each new place right after its parent."""
-    following = np.zeros(len(places), np.int64)
-    outside = np.arange(1, len(places))
-    parents, gaps = np.zeros_like(outside), _surface_km(places[outside], places[0])
-    while len(outside):
-        nearest = gaps.argmin()
-        place, parent = outside[nearest], parents[nearest]
-        following[place], following[parent] = following[parent], place
-        outside, parents, gaps = (np.delete(column, nearest) for column in (outside, parents, gaps))
-        distances = _surface_km(places[outside], places[place])
-        parents, gaps = np.where(distances < gaps, place, parents), np.minimum(distances, gaps)
+    """Grow a minimum spanning tree from place 0 (Prim), and visit each new place right after its parent.
+
+    The nearer two places are, the larger is the dot product of their positions, which is much cheaper than a distance.
+    """
+    following, parents = np.zeros((2, len(places)), np.int64)
+    nearness, is_outside = places @ places[0], np.arange(len(places)) > 0
+    for _ in places[1:]:
+        place = np.where(is_outside, nearness, -np.inf).argmax()
+        following[place], following[parents[place]], is_outside[place] = following[parents[place]], place, False
+        to_place = places @ places[place]
+        parents[to_place > nearness], nearness = place, np.maximum(to_place, nearness)
     tour = [0]
     for _ in places:
         tour.append(following[tour[-1]])
@@ -70,16 +70,18 @@ def _walk_around_tree(places: np.ndarray) -> np.ndarray:
 def _untangle(places: np.ndarray, tour: np.ndarray) -> np.ndarray:
     """Reverse stretches of a closed tour for as long as any reversal shortens it (2-opt)."""
     path, improved = places[tour], True
-    legs = _surface_km(path[:-1], path[1:])
+    nearness = np.einsum("ij,ij->i", path[:-1], path[1:])
     while improved:
         improved = False
         for first in range(1, len(tour) - 2):
-            into, out_of = _surface_km(path[first - 1], path[first:-1]), _surface_km(path[first], path[first + 1 :])
-            savings = legs[first - 1] + legs[first:] - into - out_of
-            best = savings.argmax()
-            if savings[best] > _LEAST_SAVING_KM:
-                last, improved = first + best, True
-                for stretch in (tour[first : last + 1], path[first : last + 1], legs[first:last]):
+            into, out_of = path[first + 1 : -1] @ path[first - 1], path[first + 2 :] @ path[first]
+            # A reversal can save something only if one of its new legs is shorter than the leg that it replaces.
+            lasts = first + 1 + np.flatnonzero((into > nearness[first - 1]) | (out_of > nearness[first + 1 :]))
+            old = _surface_km(path[first - 1], path[first]) + _surface_km(path[lasts], path[lasts + 1])
+            savings = old - _surface_km(path[first - 1], path[lasts]) - _surface_km(path[first], path[lasts + 1])
+            if savings.max(initial=0) > _LEAST_SAVING_KM:
+                last, improved = lasts[savings.argmax()], True
+                for stretch in (tour[first : last + 1], path[first : last + 1], nearness[first:last]):
                     stretch[:] = stretch[::-1]
-                legs[first - 1], legs[last] = into[best], out_of[best]
+                nearness[first - 1], nearness[last] = path[first - 1] @ path[first], path[last] @ path[last + 1]
     return tour

@@ -6,14 +6,26 @@ from pyspark.sql import functions as F
 from larder.functions.clock import MICROS_PER_SECOND, day_of, micros_between, week_of
 from larder.functions.payload import may_mention
 from larder.operators.cooccurrence import top_partners
-from larder.operators.events import SAVE, VIEW, events_with_terms, in_timeline, is_type, recipe_views, viewed_recipes
+from larder.operators.events import (
+    EVENT_COLUMNS,
+    SAVE,
+    SEARCH,
+    VIEW,
+    events_with_terms,
+    in_timeline,
+    is_type,
+    parse_log,
+    recipe_views,
+    viewed_recipes,
+)
+from larder.operators.flatten import flatten_json
 from larder.operators.graph import page_rank
 from larder.operators.ranking import exact_median, top_per_group
 from larder.operators.reshape import fan_out
 from larder.operators.sequences import VISIT_GAP_SECONDS, with_next_event
 from larder.operators.similar_sets import similar_partners
 from larder.operators.subsets import count_containing
-from larder.operators.tags import with_tag_set
+from larder.operators.tags import clean_tag, tagged_recipes, with_tag_set
 from larder.plans.event_log import clean_events, read_bursts, read_log
 from larder.sources.scratch import materialize
 from larder.sources.tables import read_table
@@ -122,6 +134,26 @@ def search_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.join(counts.toDF("id", "matching_recipes", "unknown_words"), "id", "left").drop("id").fillna(0)
 
 
+def search_filter_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag in the searches' ``filters`` arrays: its searches and sessions, and the recipes that carry it.
+
+    Only text elements count, cleaned like a recipe's tags. A search counts once per tag, however often either repeats.
+    """
+    log = parse_log(read_log(spark, data_dir).where(may_mention("event_details", ["filters"])))
+    filters = F.try_variant_get("payload", "$.filters", "variant").alias("filters")
+    elements = flatten_json(log.where(is_type(SEARCH)).select(*EVENT_COLUMNS, filters), "filters", recursive=False)
+    demand = (
+        elements.where("index IS NOT NULL AND json_type = 'string'")
+        .select(*EVENT_COLUMNS, clean_tag("value").alias("tag"))
+        .where(F.col("tag") != "")
+        .distinct()
+        .groupBy("tag")
+        .agg(F.count("*").alias("searches"), F.count_distinct("session_id").alias("sessions"))
+    )
+    supply = tagged_recipes(read_table(spark, data_dir, "recipe")).groupBy("tag").agg(F.count("*").alias("recipes"))
+    return demand.join(supply, "tag", "left").fillna({"recipes": 0})
+
+
 def _word_set(text: Column) -> Column:
     """The distinct runs of letters, marks and numbers in the lower-cased text, sorted."""
     return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))

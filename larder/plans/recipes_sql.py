@@ -1,6 +1,6 @@
 """What the recipe jobs return, as DuckDB SQL."""
 
-from larder.plans.event_log_sql import CLEAN_EVENTS
+from larder.plans.event_log_sql import CLEAN_EVENTS, PARSED_LOG
 from larder.plans.preferences_sql import TAGS_ON_RECIPES
 from larder.plans.sessions_sql import SEARCH_TERM_CONVERSION, TIMELINE
 
@@ -73,3 +73,16 @@ SELECT term, searches,
        (SELECT count(*) FROM (SELECT unnest(wanted) AS word) ANTI JOIN vocabulary USING (word)) AS unknown_words
 FROM terms
 """
+
+SEARCH_FILTER_DEMAND = f"""
+WITH applied AS (
+    SELECT DISTINCT event_id, session_id, event_timestamp, recipe_id,
+           trim(replace(element ->> '$', '"', ''), ' ') AS tag
+    FROM (SELECT *, unnest(json_extract(payload, '$.filters[*]')) AS element FROM ({PARSED_LOG}))
+    WHERE event_type = 'search' AND json_type(element) = 'VARCHAR')
+SELECT tag, count(*) AS searches, count(DISTINCT session_id) AS sessions,
+       (SELECT count(*) FROM ({TAGS_ON_RECIPES}) AS offered WHERE offered.tag = applied.tag) AS recipes
+FROM applied
+WHERE tag <> ''
+GROUP BY tag
+"""

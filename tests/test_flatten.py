@@ -11,6 +11,7 @@ from larder.operators.flatten import flatten_json
 from larder.operators.reshape import small_table
 from larder.plans.event_log import clean_events, payload_flatten, payload_key_profile
 from larder.plans.preferences import recipe_tag_index
+from larder.plans.recipes import search_filter_demand
 from larder.sources.tables import check_tables, read_table
 from tests.support import assert_rows, final_plan, jobs_started, query, rows_of
 
@@ -128,3 +129,16 @@ def test_tag_lists_may_be_stored_as_json_arrays(spark, awkward_dir, tmp_path, st
     elements = flatten_json(spark.read.parquet(f"{tmp_path}/recipe.parquet"), "tag_list")
     expected = rows_of(recipes.select("recipe_id", F.posexplode("tag_list")))
     assert_rows(elements.select("recipe_id", "index", "value"), expected)
+
+
+def test_worked_example_of_search_filters(spark, tables):
+    def logged(event_id, session_id, filters, event="search"):
+        return event_id, session_id, None, json.dumps({"event": event, "filters": filters})
+
+    log = [
+        *[logged(1, "a", ["fig", ' "fig"', "Fig"]), logged(1, "a", ["fig"]), logged(2, "a", ["fig", "", None, 7])],
+        *[logged(3, None, ["fig", ["nested"]]), logged(4, "b", ["fig"], "pageview")],
+        *[logged(5, "c", filters) for filters in ("fig", {"diet": "fig"}, [], None)],
+    ]
+    data = tables(website_activity=log, recipe=[("1", None, ["fig", '"fig"']), ("2", None, ["fig "])])
+    assert_rows(search_filter_demand(spark, data), [("fig", 3, 1, 2), ("Fig", 1, 1, 0)])

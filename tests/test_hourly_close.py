@@ -31,6 +31,7 @@ def test_hours_close_for_good_and_their_state_is_dropped(spark, tmp_path):
         state = spark.read.format("statestore").load(f"{job.job_dir}/checkpoint")
         return (state.agg(F.sum(F.length("value.groupState.seen"))).first()[0] or 0) // 32
 
+    # The second payload is made up to be invalid.
     first, timeless = (LARGE_ID, "s", at(2.5), SEARCH), (None, None, None, "not JSON")
     assert send(first, first, (2, "s", at(5) - timedelta(microseconds=1), None), timeless) == 2
     assert job.closed_hours().isEmpty()

@@ -42,6 +42,11 @@ def test_main_reports_on_sample_tables(spark, small_dir, check_together):
     check_together({report.__name__: partial(check, spark, small_dir, report.__name__) for report in REPORTS})
 
 
+def test_jobs_on_filters_and_errors_which_only_the_sample_log_has(spark, small_dir, check_together):
+    names = ["search_filter_demand", "session_pattern_matches"]
+    check_together({name: partial(check, spark, small_dir, name) for name in names})
+
+
 def test_when_nothing_may_be_broadcast(spark, awkward_dir, check_together):
     names = ["nearest_supplier", "recipe_recommendation", "duplicate_customer_groups", "best_matching_recipes"]
     with settings(spark, NO_BROADCAST):

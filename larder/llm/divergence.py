@@ -40,7 +40,7 @@ def audit_sources(
     min_docs: int = 30,
     smoothing: int = 5,
     top_terms: int = 50,
-    shard_terms: int = 4096,
+    shard_terms: int = 1024,
     shard_sources: int = 64,
 ) -> DataFrame:
     """Rank, for each ``lang`` and ``source``, the other sources by distance and its own most overused terms.
@@ -68,9 +68,8 @@ def audit_sources(
     entries = _in_shards(entries, F.pmod(F.xxhash64("term"), "term_blocks"), "term", "count", "lang_count")
     every_block = F.explode(F.sequence(F.lit(0), F.col("term_blocks") - 1))
     members = _in_shards(groups.rows, every_block, "block", "total", "lang_total", "terms")
-    compare = partial(_compare_shard, smoothing, top_terms)
     shards = members.groupBy(*_SHARD).cogroup(entries.groupBy(*_SHARD))
-    findings = shards.applyInArrow(lambda sources, counted: compare(sources, counted), _FINDINGS)
+    findings = shards.applyInArrow(lambda left, right: _compare_shard(left, right, smoothing, top_terms), _FINDINGS)
 
     totals = materialize(findings.groupBy(*GROUP, "part", "item").agg(F.sum("value").alias("value")))
     order = [F.desc("value"), "item"]
@@ -89,7 +88,8 @@ def merge_counts(parts: DataFrame, min_docs: int) -> DataFrame:
 
     Even the commonest term has only one row per source among the many thousands that a task hands on at once.
     """
-    same_term = Window.partitionBy("lang", "term")
+    # Spark sorts fastest by the first key, so that is the one with many values.
+    same_term = Window.partitionBy("term", "lang")
     totals = {"lang_count": F.sum("count"), "lang_docs": F.sum("docs"), "first_source": F.min("source")}
     return (
         parts.withColumns({name: total.over(same_term) for name, total in totals.items()})
@@ -172,6 +172,7 @@ def _in_shards(rows: DataFrame, term_block: Column, *columns: str) -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0), F.col("source_blocks") - 1))
     )
     blocks = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    # Both sides of a cogroup stem from the groups, and new names keep Spark from mixing up their columns.
     named = placed.withColumns(blocks).select([F.col(name).alias(name) for name in (*_SHARD, "source", *columns)])
     return fan_out(named, *_SHARD)
 
@@ -204,7 +205,7 @@ class _Shard:
         return own, self.terms.take(leading[own, place]), excess[own, leading[own, place]]
 
 
-def _compare_shard(smoothing: int, top_terms: int, members: pa.Table, entries: pa.Table) -> pa.Table:
+def _compare_shard(members: pa.Table, entries: pa.Table, smoothing: int, top_terms: int) -> pa.Table:
     about = members.slice(0, 1).to_pylist()[0]
     sources, terms = members["source"].combine_chunks(), entries["term"].unique().sort()
     rows, columns = pc.index_in(entries["source"], sources).to_numpy(), pc.index_in(entries["term"], terms).to_numpy()

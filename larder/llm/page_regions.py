@@ -121,8 +121,6 @@ def _inherited(own: dict[Element, Mark], elements: list[Element]) -> dict[Elemen
 
 def _frames(dominant: list[Element], unmarked: list[Block], elements: list[Element]) -> list[Element]:
     """Of the elements with much of the prose, those that hold the title, or else all that reads like an article."""
-    if not dominant:
-        return []
     body, headed = elements[0], {block.element.parent for block in unmarked if block.element.tag in HEADINGS}
     titles = _count_under((element.parent for element in elements if element.tag in ("h1", "main")), elements)
     named = _count_under((element.parent for element in elements if _names_article(element)), elements)

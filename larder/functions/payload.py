@@ -44,9 +44,11 @@ def field_text(payload: Column | str, text: Column | str, key: str) -> Column:
     """
     path = f"$['{key}']"
     value = F.try_variant_get(payload, path, "variant")
-    kind = F.coalesce(_text_or_container(value), F.schema_of_variant(value))
-    is_plain = kind.isin("string", "BIGINT", "BOOLEAN", "VOID")
-    return F.when(is_plain, value.cast("string")).when(value.isNotNull(), F.get_json_object(text, path))
+    # Only a string casts to binary, which settles the usual case without naming its type.
+    string = F.try_variant_get(payload, path, "binary").cast("string")
+    is_plain = F.coalesce(_text_or_container(value), F.schema_of_variant(value)).isin("BIGINT", "BOOLEAN", "VOID")
+    other = F.when(is_plain, value.cast("string")).otherwise(F.get_json_object(text, path))
+    return F.coalesce(string, F.when(value.isNotNull(), other))
 
 
 def is_object(payload: Column | str, text: Column | str) -> Column:

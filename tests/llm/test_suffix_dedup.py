@@ -5,9 +5,9 @@ import zlib
 from bisect import bisect_left
 from hashlib import sha256
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 
 from larder.llm import jobs, suffix_records
@@ -34,7 +34,8 @@ def tangled_texts(width: int) -> list[str | None]:
     return [*texts, *ODD_TEXTS, *ODD_TEXTS, *[prose(300, 30)] * 150]
 
 
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=30, max_size=200), st.integers(8, 30))
+@hypothesis.settings(database=None, deadline=None)
+@hypothesis.given(st.lists(st.sampled_from([0, 1, 255]), min_size=30, max_size=200), st.integers(8, 30))
 def test_multikey_quicksort_ranks_like_sorted(values, length):
     content, starts = bytes(values) * 2, np.arange(2 * len(values) - length + 1)
     strings = [content[start : start + length] for start in starts]

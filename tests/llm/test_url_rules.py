@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from larder.llm.jobs import URL_RULES
+from larder.llm.jobs import URL_RULES, url_verdicts
 from larder.llm.url_rules import ALLOW, BLOCK, RuleTrie, judge_urls
 from tests.support import assert_rows
 
@@ -58,3 +58,16 @@ def test_the_trie_finds_what_a_scan_of_all_rules_finds():
 def test_bad_or_too_many_rules_are_refused(table, rules):
     with pytest.raises(ValueError, match="URL rule"):
         judge_urls(table([], "url string"), rules, max_rules=2)
+
+
+def test_the_job_on_hand_worked_pages(spark, table, tmp_path):
+    verdicts = {
+        "https://WWW.Example.net/en/a?q=/de/": ("www.example.net", "/en/a", "example.net/en/", ALLOW),
+        "http://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
+        "http://myexample.com/de/#x": ("myexample.com", "/de/", None, ALLOW),
+        "http://a.example.com/de/": ("a.example.com", "/de/", "example.com/de/", BLOCK),
+        "example.net/x": ("", "", None, ALLOW),
+        None: ("", "", None, ALLOW),
+    }
+    table(enumerate(verdicts), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(url_verdicts(spark, str(tmp_path)), [(key, *row) for key, row in enumerate(verdicts.values())])

@@ -220,3 +220,5 @@ def test_limits_and_bounds(spark, tables):
     assert_rows(JOBS["newest_orders"](spark, data, n=2), ORDERS_NEWEST_FIRST[:2], ordered=True)
     assert_rows(JOBS["small_line_items"](spark, data, max_quantity=2), SHOP["lineitem"][:3])
     assert JOBS["log_preview"](spark, data, n=3).count() == 3
+    halfway = [(customer, supplier, 50.0) for customer in (2, 4) for supplier in (1, 2)]
+    assert_rows(JOBS["suppliers_in_range"](spark, data, radius_km=50), [(1, 2, 10.0), *halfway])

@@ -61,7 +61,7 @@ def audit_sources(
         raise ValueError("smoothing must be positive")
     texts = docs.select(text_of(lang).alias("lang"), text_of(source).alias("source"), text_of(text).alias("text"))
     with prompt_shuffle_cleanup(docs.sparkSession):
-        counts = materialize(merge_counts(partial_counts(texts), min_docs))
+        counts = materialize(merge_counts(partial_counts(texts, min_docs), min_docs))
     groups = measure(_group_totals(counts, shard_terms, shard_sources))
 
     entries = lookup_join(counts.where(F.col("term") != _NO_TERM), groups, GROUP)
@@ -78,22 +78,37 @@ def audit_sources(
     return pairs.unionByName(top_per_group(totals.where("part = 'term'"), GROUP, order, top_terms, "rank"))
 
 
-def partial_counts(texts: DataFrame) -> DataFrame:
-    """For a ``lang``, ``source`` and ``term``: a part of its ``count``, and of the ``docs`` that hold it."""
-    return map_batches(texts, "lang string, source string, term string, count long, docs long", _count_partition)
+def partial_counts(texts: DataFrame, min_docs: int) -> DataFrame:
+    """For a ``lang``, ``source`` and ``term``: a part of its ``count``, and of the ``docs`` that hold it.
+
+    If a task alone has seen a term in ``min_docs`` texts, one row says so and the ``docs`` of the others are null.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for counts in _count_partition(batches):
+            yield from _settle_frequent(*counts, min_docs)
+
+    return map_batches(texts, "lang string, source string, term string, count long, docs long", count)
 
 
 def merge_counts(parts: DataFrame, min_docs: int) -> DataFrame:
     """The ``count`` of each kept term in each group, and its ``lang_count``. One row per term ``is_first``.
 
-    Even the commonest term has only one row per source among the many thousands that a task hands on at once.
+    Only the rows with ``docs`` must meet to decide on a term, and a task hands on fewer than ``min_docs`` of them at
+    once. The others are added up source by source. So even the commonest term then has at most two rows per source.
     """
     # Spark sorts fastest by the first key, so that is the one with many values.
-    same_term = Window.partitionBy("term", "lang")
-    totals = {"lang_count": F.sum("count"), "lang_docs": F.sum("docs"), "first_source": F.min("source")}
+    same_lane, same_term = Window.partitionBy("term", "lang", "lane"), Window.partitionBy("term", "lang")
+    kept = (
+        parts.withColumn("lane", F.when(F.col("docs").isNull(), F.hash("source")))
+        .withColumn("lang_docs", F.sum("docs").over(same_lane))
+        .where(F.col("lane").isNotNull() | (F.col("lang_docs") >= min_docs) | (F.col("term") == _NO_TERM))
+        .groupBy(*GROUP, "term", "lane")
+        .agg(F.sum("count").alias("count"))
+    )
+    totals = {"lang_count": F.sum("count"), "first_source": F.min("source")}
     return (
-        parts.withColumns({name: total.over(same_term) for name, total in totals.items()})
-        .where((F.col("lang_docs") >= min_docs) | (F.col("term") == _NO_TERM))
+        kept.withColumns({name: total.over(same_term) for name, total in totals.items()})
         .groupBy(*GROUP, "term", "lang_count", (F.col("source") == F.col("first_source")).alias("is_first"))
         .agg(F.sum("count").alias("count"))
     )
@@ -116,9 +131,28 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if sum(map(len, held)) > _HELD_ROWS:
             held = [_added_up(pa.concat_tables(held), [*GROUP, "term"])]
             if len(held[0]) > _HELD_ROWS // 2:
-                yield from (part.columns for part in held.pop().to_batches())
+                yield from _columns_of(held.pop())
     if held:
-        yield from (part.columns for part in _added_up(pa.concat_tables(held), [*GROUP, "term"]).to_batches())
+        yield from _columns_of(_added_up(pa.concat_tables(held), [*GROUP, "term"]))
+
+
+def _columns_of(counts: pa.Table) -> Iterator[Columns]:
+    return (part.columns for part in counts.combine_chunks().to_batches())
+
+
+def _settle_frequent(
+    langs: pa.Array, sources: pa.Array, terms: pa.Array, counts: pa.Array, docs: pa.Array, min_docs: int
+) -> Iterator[Columns]:
+    """Move the ``docs`` of each term that these counts alone would keep into one further row, which counts nothing."""
+    # No term holds a space, so these names tell all languages and terms apart.
+    codes = pc.binary_join_element_wise(langs, terms, " ").dictionary_encode().indices.to_numpy()
+    lang_docs = np.bincount(codes, docs.to_numpy()).astype(np.int64)
+    is_frequent = lang_docs >= min_docs
+    yield [langs, sources, terms, counts, pa.array(docs.to_numpy(), mask=is_frequent[codes])]
+    a_row = np.empty(len(lang_docs), np.int64)
+    a_row[codes] = np.arange(len(codes))
+    rows = a_row[is_frequent]
+    yield [langs.take(rows), sources.take(rows), terms.take(rows), np.zeros_like(rows), lang_docs[is_frequent]]
 
 
 def _count_slice(batch: pa.RecordBatch) -> pa.Table:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from larder.llm import divergence
 from larder.llm.divergence import audit_sources, frequencies
@@ -66,3 +67,25 @@ def test_a_task_hands_its_counts_on_before_they_pile_up(monkeypatch):
         counts.update(dict(zip(terms.to_pylist(), count.to_pylist())))
         holders.update(dict(zip(terms.to_pylist(), docs.to_pylist())))
     assert (counts["the"], holders["the"], counts["xxx"]) == (98, 49, 1)
+
+
+def test_a_term_of_every_source_sends_one_row_per_task_to_its_decision(table):
+    docs = table([("en", f"s{n}", f"the {'x' * (n + 1)}") for n in range(300)], SCHEMA).repartition(3)
+    deciding = divergence.partial_counts(docs, 5).where("docs IS NOT NULL AND term IN ('the', '', 'xx')")
+    totals = deciding.groupBy("term").agg(F.count("*"), F.sum("docs"))
+    assert_rows(totals, [("the", 3, 300), ("", 3, 300), ("xx", 1, 1)])
+
+
+def test_a_term_that_is_frequent_in_one_task_keeps_its_counts_from_the_others(table):
+    frequent = [("en", "a", "near far")] * 3 + [("en", "a", "edge")] * 2 + [("de", "a", "far")] * 2
+    stray = [("en", "a", "near"), ("en", "b", "far far edge"), ("en", "c", "lone")]
+    docs = table(frequent, SCHEMA).coalesce(1).union(table(stray, SCHEMA).repartition(2))
+    merged = divergence.merge_counts(divergence.partial_counts(docs, 3), 3).where("term != ''")
+    expected = [
+        ("en", "a", "near", 4, True, 4),
+        ("en", "a", "far", 5, True, 3),
+        ("en", "b", "far", 5, False, 2),
+        ("en", "a", "edge", 3, True, 2),
+        ("en", "b", "edge", 3, False, 1),
+    ]
+    assert_rows(merged, expected)

@@ -13,12 +13,13 @@ def line_item_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the numbered subfolders of line items into one table, set faulty ones aside, and give control totals.
 
     Each delivery gets a row with its status and the rows that it brought. The other totals are read back from the
-    stored table: its rows, their tax and shipping year values, and the sum of their line numbers.
+    stored table: its rows, their tax and shipping year values, and the sum of their line numbers. A rerun with the
+    same ``output_dir`` loads only the subfolders that are new or have changed.
     """
     table = EvolvingTable(spark, output_dir or scratch_folder(spark), SCHEMAS["lineitem"])
     table.load({int(name): f"{data_dir}/{name}" for name in list_names(spark, data_dir) if name.isdecimal()})
 
-    stored = table.rows.read()
+    stored = table.read()
     absent = {"l_tax", "ship_year", "l_linenumber"} - {name.lower() for name in stored.columns}
     totals = {
         "stored_rows": F.count("*"),
@@ -28,4 +29,5 @@ def line_item_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     }
     complete = stored.withColumns(dict.fromkeys(absent, F.lit(None).cast("int")))
     read_back = complete.groupBy(DELIVERY).agg(*[total.alias(name) for name, total in totals.items()])
-    return table.ledger.read().drop("problem_file").join(read_back, DELIVERY, "left").fillna(0, list(totals))
+    ledger = table.ledger.read().select(DELIVERY, "status", "problem_column", "delivered_rows")
+    return ledger.join(read_back, DELIVERY, "left").fillna(0, list(totals))

@@ -70,8 +70,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions at the same time, in the caller's job group, and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = 32) -> list[Result]:
+    """Run independent Spark actions side by side, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

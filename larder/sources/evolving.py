@@ -1,12 +1,17 @@
 """Loading deliveries of Parquet files whose columns change over time into one table.
 
-Spark reads a column that a file lacks as nulls, and merging schemas hides which file that was. So every file's footer
-is looked at, and files are read in groups that have one layout.
+Spark reads a column that a file lacks as nulls, and merging schemas hides which file that was. So every new file's
+footer is looked at, and files are read in groups that have one layout.
+
+A load costs what it brings. Each delivery is stored once, in its own types, and readers widen them, so a new or wider
+column rewrites nothing. A ledger says which folders count; publishing it is the only step that readers can see.
 """
 
+import hashlib
 import json
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
@@ -16,15 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, MapType, NumericType, StructType, TimestampNTZType
 
 from larder.operators.reshape import small_table, stack
-from larder.sources.files import data_files, parquet_layout, write_text
+from larder.session import run_together
+from larder.sources.files import file_stamps, parquet_layout, write_text
 from larder.sources.stored import SnapshotTable
 
 LOADED, MISSING_COLUMN, WRONG_TYPE, RESERVED_COLUMN = "loaded", "missing_column", "wrong_type", "reserved_column"
 DELIVERY = "delivery"
-_VERDICT_SCHEMA = f"{DELIVERY} int, status string, problem_column string, problem_file string"
+_LEDGER_SCHEMA = (
+    f"{DELIVERY} int, status string, problem_column string, problem_file string, delivered_rows bigint, "
+    "location string, stored_schema string, fingerprint string"
+)
 # Types of one family widen to a common one. Any other type only goes with itself.
 _FAMILIES = {"number": NumericType, "time": (DateType, TimestampNTZType)}
 _FOOTER_READERS = 16
+_DELIVERIES_AT_ONCE = 8
 
 
 class Verdict(NamedTuple):
@@ -35,8 +45,21 @@ class Verdict(NamedTuple):
     problem_file: str | None = None
 
 
+class Entry(NamedTuple):
+    """A line of the ledger. The delivery's rows lie at ``location``, in the table or in its quarantine."""
+
+    delivery: int
+    status: str
+    problem_column: str | None
+    problem_file: str | None
+    delivered_rows: int
+    location: str | None
+    stored_schema: str | None
+    fingerprint: str
+
+
 class Part(NamedTuple):
-    """The files of a delivery that have one schema."""
+    """Files, or folders of files, that have one schema."""
 
     schema: StructType
     files: list[str]
@@ -52,44 +75,70 @@ class EvolvingTable:
     def __init__(self, spark: SparkSession, folder: str, required: str):
         """``required`` declares the columns that every file needs, each in a type of the same family."""
         self.spark = spark
+        self.folder = folder
         self.required = StructType.fromDDL(required)
-        self.rows, self.quarantine, self.ledger = (
-            SnapshotTable(spark, f"{folder}/{name}") for name in ("rows", "quarantine", "ledger")
-        )
+        self.ledger = SnapshotTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+
+    def load(self, deliveries: Mapping[int, str]) -> list[int]:
+        """Take in those of the numbered folders that are new or have changed, and return their numbers.
 
-    def load(self, deliveries: Mapping[int, str]) -> None:
-        """Replace all three tables by what the numbered folders hold. The ledger is published last.
+        A delivery has changed if the path, length or time of any file has. It then replaces its earlier self, even if
+        it is now at fault. Deliveries that are not named again, or whose files have all gone, stay as they are.
 
-        The rows get their ``delivery`` number and every column of any loaded file, in its widest type, with nulls where
-        a file lacked it. Names ignore case. A delivery stays out as a whole if one of its files lacks a required
-        column, or holds any column in a type that does not go with the required one or with earlier deliveries. Its
-        rows then go unchanged to a folder of the quarantine, beside a ``_reason.json``.
+        A delivery stays out as a whole if one of its files lacks a required column, or holds any column in a type that
+        does not go with the required one or with the deliveries loaded before it. Its rows then go unchanged to a
+        folder of the quarantine, beside a ``_reason.json``. One of a wrong type is judged anew once a loaded delivery
+        is replaced, since that may have been the one at odds with it.
+        """
+        entries = self.entries()
+        stamps = {number: file_stamps(self.spark, deliveries[number]) for number in sorted(deliveries)}
+        prints = {number: _fingerprint(files) for number, files in stamps.items() if files or number not in entries}
+        due = _due(prints, entries)
+        if entries and not due:
+            return due
+
+        staying = [entry for number, entry in entries.items() if number not in due]
+        schemas = [self.required, *(part.schema for part in _stored_parts(staying))]
+        known, writes = {name: family for schema in schemas for name, family in _families(schema)}, []
+        for number in due:
+            parts = group_by_layout(self.spark, list(stamps[number]))
+            verdict, known = self._judge(parts, known)
+            writes.append(partial(self._store, number, parts, verdict, prints[number]))
+        taken = run_together(self.spark, writes, _DELIVERIES_AT_ONCE)
+        self.ledger.replace(small_table(self.spark, _LEDGER_SCHEMA, [*staying, *taken]).coalesce(1))
+        return due
+
+    def entries(self, version: int | None = None) -> dict[int, Entry]:
+        """The ledger's lines by delivery number, in order; by default those of its newest version."""
+        lines = self.ledger.read(version).collect() if self.ledger.latest_version() >= 0 else []
+        return {line.delivery: Entry(*line) for line in sorted(lines)}
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The loaded rows with their ``delivery`` number, now or as of a version of the ledger.
+
+        They have every column of any loaded file, in its widest type, with nulls where a file lacked it. Names ignore
+        case. There is one scan for each different schema, however many deliveries have it.
         """
-        parts = {number: inspect_delivery(self.spark, deliveries[number]) for number in sorted(deliveries)}
-        verdicts, known = {}, dict(_families(self.required))
-        for number, own in parts.items():
-            verdicts[number], known = self._judge(own, known)
-
-        def numbered(number: int) -> list[DataFrame]:
-            return [part.read(self.spark).withColumn(DELIVERY, F.lit(number)) for part in parts[number]]
-
-        def set_aside(folder: str) -> None:
-            for number, verdict in verdicts.items():
-                if verdict.status != LOADED:
-                    for index, part in enumerate(parts[number]):
-                        part.read(self.spark).write.parquet(f"{folder}/{number}/layout-{index}")
-                    write_text(self.spark, f"{folder}/{number}/_reason.json", json.dumps(verdict._asdict()))
-
-        accepted = [rows for number in parts if verdicts[number].status == LOADED for rows in numbered(number)]
-        nothing = small_table(self.spark, f"{self.required.toDDL()}, {DELIVERY} int")
-        self.rows.replace(stack(accepted or [nothing]))
-        self.quarantine.replace_by(set_aside)
-
-        delivered = [rows.select(DELIVERY) for number in parts for rows in numbered(number)]
-        counts = stack([nothing.select(DELIVERY), *delivered]).groupBy(DELIVERY).count()
-        ledger = small_table(self.spark, _VERDICT_SCHEMA, [(number, *verdict) for number, verdict in verdicts.items()])
-        counted = ledger.join(counts, DELIVERY, "left").withColumn("delivered_rows", F.zeroifnull("count"))
-        self.ledger.replace(counted.drop("count"))
+        scans = [part.read(self.spark) for part in _stored_parts(self.entries(version).values())]
+        return stack(scans or [small_table(self.spark, f"{self.required.toDDL()}, {DELIVERY} int")])
+
+    def _store(self, number: int, parts: list[Part], verdict: Verdict, fingerprint: str) -> Entry:
+        """Write a delivery to a new folder of the table or of its quarantine."""
+        if not parts:
+            return Entry(number, *verdict, 0, None, None, fingerprint)
+        scans = [part.read(self.spark) for part in parts]
+        name, stored_schema = f"{number}-{uuid.uuid4().hex[:12]}", None
+        if verdict.status == LOADED:
+            location, rows = f"{self.folder}/rows/{name}", stack(scans).withColumn(DELIVERY, F.lit(number))
+            rows.write.parquet(location)
+            stored_schema = rows.schema.toNullable().json()
+        else:
+            location = f"{self.folder}/quarantine/{name}"
+            for index, scan in enumerate(scans):
+                scan.write.parquet(f"{location}/layout-{index}")
+            write_text(self.spark, f"{location}/_reason.json", json.dumps(verdict._asdict()))
+        delivered_rows = stack(scan.select() for scan in scans).count()
+        return Entry(number, *verdict, delivered_rows, location, stored_schema, fingerprint)
 
     def _judge(self, parts: list[Part], known: dict[str, str]) -> tuple[Verdict, dict[str, str]]:
         """A delivery's verdict, and the table's families of columns after it."""
@@ -105,15 +154,36 @@ class EvolvingTable:
         return Verdict(), merged
 
 
-def inspect_delivery(spark: SparkSession, folder: str) -> list[Part]:
-    """All data files under a folder, grouped by schema. Only footers are read, and a damaged one is an error."""
-    files, by_layout = sorted(data_files(spark, folder)), defaultdict(list)
+def group_by_layout(spark: SparkSession, files: Sequence[str]) -> list[Part]:
+    """Parquet files grouped by schema. Only footers are read, and a damaged one is an error."""
+    by_layout = defaultdict(list)
     with ThreadPoolExecutor(_FOOTER_READERS) as pool:
         for file, layout in zip(files, pool.map(partial(parquet_layout, spark), files)):
             by_layout[layout].append(file)
     return [Part(spark.read.parquet(alike[0]).schema, alike) for alike in by_layout.values()]
 
 
+def _fingerprint(stamps: Mapping[str, tuple[int, int]]) -> str:
+    return hashlib.sha256(json.dumps(stamps).encode()).hexdigest()
+
+
+def _due(fingerprints: Mapping[int, str], entries: Mapping[int, Entry]) -> list[int]:
+    """The deliveries whose lines in the ledger are missing or may no longer hold."""
+    earlier = [entries[number] for number in fingerprints if number in entries]
+    unchanged = {entry for entry in earlier if entry.fingerprint == fingerprints[entry.delivery]}
+    frees_types = any(entry.status == LOADED and entry not in unchanged for entry in earlier)
+    settled = {entry.delivery for entry in unchanged if not (frees_types and entry.status == WRONG_TYPE)}
+    return [number for number in fingerprints if number not in settled]
+
+
+def _stored_parts(entries: Iterable[Entry]) -> list[Part]:
+    by_schema = defaultdict(list)
+    for entry in entries:
+        if entry.stored_schema:
+            by_schema[entry.stored_schema].append(entry.location)
+    return [Part(StructType.fromJson(json.loads(schema)), folders) for schema, folders in by_schema.items()]
+
+
 def _families(kind: DataType, path: str = "") -> Iterator[tuple[str, str]]:
     """The lower-case path and the family of every column, and of everything nested in it."""
     if path:

@@ -22,13 +22,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def data_files(spark: SparkSession, location: str) -> Iterator[str]:
     """The files at or under a location that Spark would read, one at a time; none if it does not exist."""
+    return (file for file, _ in _walk(spark, location))
+
+
+def file_stamps(spark: SparkSession, location: str) -> dict[str, tuple[int, int]]:
+    """The length and the time of last change of each of the ``data_files``, in the order of their paths."""
+    return dict(sorted((file, (about.getLen(), about.getModificationTime())) for file, about in _walk(spark, location)))
+
+
+def _walk(spark: SparkSession, location: str) -> Iterator[tuple]:
     file_system, path = _resolve(spark, location)
     listing = file_system.listStatusIterator(path) if file_system.exists(path) else None
     while listing is not None and listing.hasNext():
         status = listing.next()
         found = status.getPath().toString()
         if not found.rpartition("/")[2].startswith(("_", ".")):
-            yield from data_files(spark, found) if status.isDirectory() else [found]
+            yield from _walk(spark, found) if status.isDirectory() else [(found, status)]
 
 
 def parquet_layout(spark: SparkSession, file: str) -> str:

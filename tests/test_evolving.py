@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,8 @@ import pytest
 
 from larder.plans.loading import line_item_load
 from larder.sources.evolving import EvolvingTable
-from tests.support import Stopped, assert_rows, stop_before_publishing
+from larder.sources.files import parquet_layout
+from tests.support import Stopped, assert_rows, executed_plan, stop_before_publishing
 
 ITEM = {"l_orderkey": [1, 1], "l_partkey": [7, None], "l_quantity": [1.0, None], "l_extendedprice": [2.5, 2.5]}
 
@@ -31,7 +33,7 @@ def test_added_and_widened_columns_read_as_one_table(spark, tmp_path):
     table = EvolvingTable(spark, f"{tmp_path}/out", "id bigint")
     table.load({1: f"{tmp_path}/a", 2: f"{tmp_path}/b"})
 
-    rows = table.rows.read().select("delivery", "id", "price", "at", "box", "note")
+    rows = table.read().select("delivery", "id", "price", "at", "box", "note")
     kinds = ["int", "bigint", "decimal(21,2)", "timestamp_ntz", "struct<w:bigint,h:double>", "string"]
     assert [kind for _, kind in rows.dtypes] == kinds
     expected = [
@@ -61,22 +63,61 @@ def test_one_faulty_file_keeps_its_delivery_out_until_it_is_mended(spark, tmp_pa
         10: (10, "loaded", None, 2, 2, 0, 2, 2**40),
         11: (11, "loaded", None, 0, 0, 0, 0, 0),
     }
-    with stop_before_publishing("quarantine"), pytest.raises(Stopped):
+    with stop_before_publishing("ledger"), pytest.raises(Stopped):
         line_item_load(spark, str(inbox), out)
     assert_rows(line_item_load(spark, str(inbox), out), expected.values())
 
-    quarantine = EvolvingTable(spark, out, "l_orderkey bigint").quarantine
-    reason = json.loads(Path(quarantine.location(), "2/_reason.json").read_text())
+    table = EvolvingTable(spark, out, "l_orderkey bigint")
+    entries = table.entries()
+    reason = json.loads(Path(entries[2].location, "_reason.json").read_text())
     assert reason["problem_file"].endswith("inbox/2/1.parquet")
-    assert_rows(spark.read.parquet(f"{quarantine.location()}/3/layout-0"), [(1, 7, "1.0", 2.5), (1, None, "two", 2.5)])
+    assert_rows(spark.read.parquet(f"{entries[3].location}/layout-0"), [(1, 7, "1.0", 2.5), (1, None, "two", 2.5)])
 
     deliver(inbox / "3/0.parquet", **ITEM)
     mended = expected | {3: (3, "loaded", None, 2, 2, 0, 0, 0)}
     assert_rows(line_item_load(spark, str(inbox), out), mended.values())
-    assert {folder.name for folder in Path(quarantine.location()).iterdir()} == {"2", "4", "5"}
+    assert [number for number, entry in table.entries().items() if "/quarantine/" in str(entry.location)] == [2, 4, 5]
 
 
 def test_no_deliveries_give_an_empty_table_with_the_required_columns(spark, tmp_path):
     table = EvolvingTable(spark, str(tmp_path), "id bigint")
     table.load({})
-    assert table.rows.read().columns == ["id", "delivery"] and table.ledger.read().isEmpty()
+    assert table.read().columns == ["id", "delivery"] and table.ledger.read().isEmpty()
+
+
+def test_a_later_load_opens_only_its_own_files_and_rewrites_nothing(spark, tmp_path):
+    inbox = {number: f"{tmp_path}/{number}" for number in (1, 2, 3, 4)}
+    deliver(tmp_path / "1/0.parquet", id=pa.array([1], pa.int32()), size=[3])
+    deliver(tmp_path / "2/0.parquet", id=pa.array([2, 2], pa.int32()), size=[4, None])
+    deliver(tmp_path / "3/0.parquet", id=[2**40], note=["added"])
+    deliver(tmp_path / "4/0.parquet", id=[4], size=["large"])
+    table = EvolvingTable(spark, f"{tmp_path}/out", "id bigint")
+    assert table.load({1: inbox[1], 2: inbox[2]}) == [1, 2]
+    before = table.entries()
+
+    with mock.patch("larder.sources.evolving.parquet_layout", wraps=parquet_layout) as opened:
+        assert table.load(inbox) == [3, 4]
+        assert table.load(inbox | {1: f"{tmp_path}/cleared"}) == []
+    assert opened.call_count == 2 and table.ledger.latest_version() == 1
+    after = table.entries()
+    assert [after[1], after[2]] == [before[1], before[2]] and after[4][1:3] == ("wrong_type", "size")
+
+    rows, earlier = table.read(), [(1, 3, 1), (2, 4, 2), (2, None, 2)]
+    assert executed_plan(rows).count("FileScan") == 2
+    assert_rows(rows, [*[(*row, None) for row in earlier], (2**40, None, 3, "added")])
+    assert_rows(table.read(version=0), earlier)
+
+
+def test_a_replaced_delivery_changes_in_one_step_and_frees_its_types(spark, tmp_path):
+    inbox = {number: f"{tmp_path}/{number}" for number in (1, 2)}
+    deliver(tmp_path / "1/0.parquet", id=[1], size=["three"])
+    deliver(tmp_path / "2/0.parquet", id=[2], size=[4])
+    table = EvolvingTable(spark, f"{tmp_path}/out", "id bigint")
+    table.load(inbox)
+
+    deliver(tmp_path / "1/0.parquet", id=[1], size=[3])
+    with stop_before_publishing("ledger", version=1), pytest.raises(Stopped):
+        table.load(inbox)
+    assert_rows(table.read(), [(1, "three", 1)])
+    assert table.load(inbox) == [1, 2]
+    assert_rows(table.read(), [(1, 3, 1), (2, 4, 2)])

@@ -140,11 +140,14 @@ def view_efforts(events: DataFrame, bursts: Bursts) -> DataFrame:
     )
 
 
-def funnel_progress(events: DataFrame) -> DataFrame:
+def funnel_progress(events: DataFrame, bursts: Bursts) -> DataFrame:
     """Each session's start and whether it ``searched``, later ``viewed`` a recipe and later ``saved`` one."""
     at = F.col("event_timestamp")
+    step = F.when(F.col("event_type").isin(SEARCH, VIEW, SAVE), F.col("event_type"))
+    # Without ids, an instant has at most four rows and no cut goes through it.
+    actions = events.select("session_id", at, step.alias("event_type")).distinct()
     slices = (
-        _sliced(events)
+        bursts.slice(actions.withColumn("event_id", F.lit(_LAST_ID)))
         .withColumn("slice_search", F.min(F.when(is_type(SEARCH), at)).over(Window.partitionBy(*_SLICE)))
         .groupBy(*_SLICE, "slice_search")
         .agg(

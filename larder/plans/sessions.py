@@ -186,8 +186,7 @@ def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day, how many sessions go from a search to a recipe view and on to saving a recipe."""
-    actions = parse_log(in_timeline(read_log(spark, data_dir))).select("session_id", "event_timestamp", "event_type")
-    sessions = funnel_progress(actions.distinct())
+    sessions = funnel_progress(parse_log(in_timeline(read_log(spark, data_dir))), read_bursts(spark, data_dir))
     steps = [F.count_if(step).alias(step) for step in ("searched", "viewed", "saved")]
     return sessions.groupBy(day_of("started_at").alias("event_day")).agg(F.count("*").alias("sessions"), *steps)
 

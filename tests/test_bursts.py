@@ -4,14 +4,16 @@ import json
 import random
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 
 import pytest
 
-from larder.operators.events import SEARCH, VIEW, in_timeline, is_type
-from larder.operators.sequences import first_view_after
+from larder.operators.events import SAVE, SEARCH, VIEW, in_timeline, is_type
+from larder.operators.reshape import small_table
+from larder.operators.sequences import Bursts, first_view_after, funnel_progress
 from larder.plans.event_log import clean_events, read_bursts
 from larder.streaming.events_sql import SEARCH_OUTCOMES
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, write_tables
 from tests.test_statements import check
 
 STUCK_AT = datetime(2024, 3, 10, 2, 32)
@@ -35,7 +37,13 @@ def test_no_slice_holds_more_than_a_twentieth_of_the_log(spark, burst_dir):
 
 
 def test_results_do_not_depend_on_the_cuts(spark, burst_dir, check_together):
-    names = ["event_transitions", "search_term_conversion", "recipe_engagement", "searches_before_view"]
+    names = [
+        "event_transitions",
+        "search_term_conversion",
+        "recipe_engagement",
+        "searches_before_view",
+        "session_funnel",
+    ]
     check_together({name: partial(check, spark, burst_dir, name) for name in names})
 
 
@@ -44,3 +52,19 @@ def test_searches_in_a_burst_find_the_first_view_after_it(spark, burst_dir):
     searches = events.where(is_type(SEARCH)).selectExpr("session_id", "event_id", "event_timestamp AS searched_at")
     views = events.where(is_type(VIEW)).withColumnRenamed("event_timestamp", "viewed_at")
     assert_matches_sql(first_view_after(searches.distinct(), views, 300), burst_dir, SEARCH_OUTCOMES)
+
+
+def test_ties_do_not_advance_the_funnel_when_every_event_is_a_cut(spark):
+    events, cuts, expected = [], [], []
+    for ticks in product(range(3), repeat=4):
+        search, *views, save = times = [STUCK_AT + timedelta(microseconds=tick) for tick in ticks]
+        events += [(str(ticks), *event) for event in zip(times, range(4), (SEARCH, VIEW, VIEW, SAVE))]
+        cuts.append((str(ticks), [{"at": at, "id": number} for at, number in sorted(zip(times, range(4)))]))
+        later_views = [view for view in views if view > search]
+        expected.append((str(ticks), min(times), True, bool(later_views), any(view < save for view in later_views)))
+    schema = "session_id string, event_timestamp timestamp_ntz, event_id long, event_type string"
+    log = small_table(spark, schema, events)
+    by_session = small_table(spark, "session_id string, cuts array<struct<at: timestamp_ntz, id: long>>", cuts)
+    bursts = Bursts(Bursts(None).slice(log).select("session_id", "_slice").distinct().join(by_session, "session_id"))
+    assert bursts.slice(log).where("session_id = '(0, 1, 1, 2)'").select("_slice").distinct().count() == 4
+    assert_rows(funnel_progress(log, bursts), expected)

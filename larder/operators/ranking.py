@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import whole_quotient
+from larder.functions.numbers import as_column, seeded_uniform, whole_quotient
+from larder.session import task_count
 
 Columns = Sequence[Column | str]
+# Rows are numbered in ranges between drawn rows: this many for each task, within a bound on what every task is sent.
+RANGES_PER_TASK = 16
+MAX_RANGES = 1 << 16
 
 
 def top_per_group(
@@ -54,6 +58,35 @@ def with_running_total(
     )
 
 
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Columns, number: str = "position") -> DataFrame:
+    """Number all rows of each group from 1, in rising ``order``. Nulls come first, and null is a key like any other.
+
+    However large a group is and however its values crowd, only rows that tie in all of ``order`` share one task.
+    """
+    ranged = with_range_number(rows, [*keys, *order], "_range")
+    numbered = with_running_total(ranged, keys, F.col("_range"), order, F.lit(1))
+    return numbered.withColumn(number, F.col("running_total")).drop("_range", "running_total", "group_total")
+
+
+def with_range_number(rows: DataFrame, order: Columns, name: str) -> DataFrame:
+    """Add a number that never falls along ``order``, and that each of many small ranges of rows shares.
+
+    The ranges end at rows drawn from the whole table, which costs a count and a scan of the ordering columns.
+    """
+    spark = rows.sparkSession
+    place = F.struct(*[as_column(column).alias(f"by_{index}") for index, column in enumerate(order)])
+    wanted = min(RANGES_PER_TASK * task_count(spark), MAX_RANGES // 2)
+    drawn = rows.where(seeded_uniform(0, place) * rows.count() < wanted).select(place.alias("cut"))
+    in_order = drawn.distinct().limit(MAX_RANGES).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+    cuts = in_order.toArrow()
+    ranged = rows.withColumns({"_cuts": spark.createDataFrame(cuts, in_order.schema).scalar(), name: F.lit(0)})
+    # A binary search, written out step by step so that it is compiled with the scan.
+    for bit in reversed(range(len(cuts["cuts"][0]).bit_length())):
+        further = F.col(name) + (1 << bit)
+        ranged = ranged.withColumn(name, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(F.col(name)))
+    return ranged.drop("_cuts")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, band_width: int) -> DataFrame:
     """Each group's ``median`` of a non-null integer column; the mean of the middle two if their number is even.
 

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.clock import day_of
 from larder.operators.places import TOWN, standard_town
-from larder.operators.ranking import first_per_group, top_per_group, with_running_total
+from larder.operators.ranking import first_per_group, top_per_group, with_row_number
 from larder.sources.tables import read_table
 
 
 def numbered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its number in its customer's history."""
     orders = read_table(spark, data_dir, "orders")
-    band = F.struct(F.isnull("o_orderdate"), day_of("o_orderdate"))
-    numbered = with_running_total(orders, ["o_custkey"], band, ["o_orderdate", "o_orderkey"], F.lit(1))
-    return numbered.select("o_custkey", "o_orderkey", F.col("running_total").alias("order_number"))
+    history = [F.isnull("o_orderdate"), "o_orderdate", "o_orderkey"]
+    return with_row_number(orders, ["o_custkey"], history, "order_number").select(
+        "o_custkey", "o_orderkey", "order_number"
+    )
 
 
 def largest_orders_per_customer(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -1,5 +1,6 @@
 """Orders and line items stored for repeated joins, and their charges totalled without losing a digit."""
 
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from larder.sources.tables import read_stored
 EXACT_TYPES = {"l_extendedprice": "decimal(20,2)", "l_discount": "decimal(4,2)", "l_tax": "decimal(4,2)"}
 ORDERS_TABLE, ITEMS_TABLE = "orders_by_key", "lineitem_by_order"
 LEVELS = ["o_orderpriority", "order_year", "order_month"]
+CENT = Decimal("0.01")
 
 
 def order_ledger(
@@ -40,6 +42,46 @@ def order_ledger(
     return ledger_totals(items.join(orders))
 
 
+def order_reconciliation(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Compare every order's stated total with the charges of its lines, and find lines and orders that lack the other.
+
+    ``database`` is where ``order_ledger`` has stored the two tables; they are then compared without a shuffle. Without
+    it, they are first stored as a trial run.
+    """
+    if database is None:
+        database = default_database(None)
+        order_ledger(spark, data_dir, database=database)
+    return reconcile(*[BucketedTable.open(spark, f"{database}.{name}") for name in (ORDERS_TABLE, ITEMS_TABLE)])
+
+
+def reconcile(orders: BucketedTable, items: BucketedTable) -> DataFrame:
+    """One row per order key of either table, with its exact amounts and the first ``status`` that applies.
+
+    These are ``no_order``, ``no_lines``, ``unpriced`` if the total or any line's charge is unknown, ``balanced`` if
+    the two differ by no more than the cent a line that rounding can explain, and ``overstated`` or ``understated``.
+    """
+    totals = [F.count("*").alias("lines"), F.count(_charge()).alias("charges"), F.sum(_charge()).alias("charged")]
+    stated = F.col("o_totalprice").cast("string").try_cast(EXACT_TYPES["l_extendedprice"])
+    lines, difference = F.col("lines"), stated - F.col("charged")
+    status = (
+        F.when(F.col("o_orderkey").isNull(), "no_order")
+        .when(lines.isNull(), "no_lines")
+        .when(stated.isNull() | (F.col("charges") < lines), "unpriced")
+        .when(F.abs(difference) <= lines * CENT, "balanced")
+        .when(difference > 0, "overstated")
+        .otherwise("understated")
+    )
+    return items.totals_beside(orders, totals).select(
+        F.coalesce("o_orderkey", "l_orderkey").alias("order_key"),
+        "o_custkey",
+        F.zeroifnull(lines).alias("line_count"),
+        stated.alias("stated"),
+        "charged",
+        difference.alias("difference"),
+        status.alias("status"),
+    )
+
+
 def store_order_book(
     orders: DataFrame, items: DataFrame, database: str, folder: str, buckets: int
 ) -> list[BucketedTable]:

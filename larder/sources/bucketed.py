@@ -1,11 +1,13 @@
 """Named tables that are divided and sorted by a key, so that joins and groupings on it need no shuffle.
 
 A bucket is read by one task, so a key that holds a large share of the rows would stall every join. Such keys are
-found when a table is stored. Their rows go to many files of their own, and ``join`` reads those in parallel.
+found when a table is stored, null included. Their rows go to many files of their own, which ``join`` and
+``totals_beside`` read in parallel.
 """
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,7 @@ class BucketedTable:
     rows: DataFrame
     key: str
     buckets: int
-    hot_keys: list[int]
+    hot_keys: list[int | None]
     location: str
 
     @classmethod
@@ -69,7 +71,8 @@ class BucketedTable:
                 spark.sql(f"ALTER TABLE {draft} RENAME TO {full_name}")
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {draft}")
-        spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ('{_HOT_KEYS_PROPERTY}' = {{keys}})", keys=str(hot_keys))
+        listed = json.dumps(hot_keys)
+        spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ('{_HOT_KEYS_PROPERTY}' = {{keys}})", keys=listed)
         return cls.open(spark, full_name)
 
     def join(self, parents: "BucketedTable", how: str = "inner") -> DataFrame:
@@ -78,22 +81,43 @@ class BucketedTable:
         joined = self.rows.where(~_is_in(self.key, self.hot_keys)).join(parents.rows.hint("merge"), same_key, how)
         if not self.hot_keys:
             return joined
-        # Read as plain files, the hot rows are split among tasks. Each of their keys has at most one parent.
-        files = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.location)
-        hot_parents = F.broadcast(parents.rows.where(_is_in(parents.key, self.hot_keys)))
-        hot_rows = files.where(_is_in(self.key, self.hot_keys))
+        # Each hot key has at most one parent.
+        matchable = [key for key in self.hot_keys if key is not None]
+        hot_parents = F.broadcast(parents.rows.where(_is_in(parents.key, matchable)))
+        hot_rows = self._hot_rows()
         return joined.union(hot_rows.join(hot_parents, hot_rows[self.key] == hot_parents[parents.key], how))
 
+    def totals_beside(self, parents: "BucketedTable", totals: Sequence[Column]) -> DataFrame:
+        """The full join of a table whose key is unique to this one's aggregates by key. Null keys match nothing.
+
+        If both are divided alike, nothing is shuffled but the hot keys' partial aggregates and their parents.
+        """
+
+        def joined(parent_rows: DataFrame, rows: DataFrame) -> DataFrame:
+            by_key = rows.groupBy(self.key).agg(*totals)
+            return parent_rows.join(by_key.hint("merge"), parent_rows[parents.key] == by_key[self.key], "full")
+
+        has_hot_key = _is_in(parents.key, self.hot_keys)
+        usual = joined(parents.rows.where(~has_hot_key), self.rows.where(~_is_in(self.key, self.hot_keys)))
+        return usual.union(joined(parents.rows.where(has_hot_key), self._hot_rows())) if self.hot_keys else usual
+
+    def _hot_rows(self) -> DataFrame:
+        """Read as plain files, the rows of one key are split among tasks."""
+        files = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.location)
+        return files.where(_is_in(self.key, self.hot_keys))
+
 
-def _find_hot_keys(rows: DataFrame, key: str, buckets: int) -> list[int]:
+def _find_hot_keys(rows: DataFrame, key: str, buckets: int) -> list[int | None]:
     """The keys with more rows than an average bucket. There cannot be as many of them as there are buckets."""
     limit = max(rows.count() // buckets, LEAST_HOT_ROWS)
-    heavy = rows.groupBy(F.col(key).alias("key")).count().where(F.col("key").isNotNull() & (F.col("count") > limit))
-    return sorted(row.key for row in heavy.collect())
+    heavy = rows.groupBy(F.col(key).alias("key")).count().where(F.col("count") > limit)
+    return sorted((row.key for row in heavy.collect()), key=str)
 
 
-def _is_in(key: str, values: list[int]) -> Column:
-    return F.col(key).isNotNull() & F.col(key).isin(values) if values else F.lit(False)
+def _is_in(key: str, values: list[int | None]) -> Column:
+    numbers = [value for value in values if value is not None]
+    is_listed = F.col(key).isNotNull() & F.col(key).isin(numbers) if numbers else F.lit(False)
+    return is_listed | F.col(key).isNull() if None in values else is_listed
 
 
 def _describe(spark: SparkSession, name: str) -> dict:

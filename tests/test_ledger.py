@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from larder.cli import find_jobs
 from larder.operators.reshape import small_table
-from larder.plans.ledger import ITEMS_TABLE, ORDERS_TABLE, order_ledger
-from larder.plans.ledger_sql import ORDER_LEDGER
+from larder.plans.ledger import ITEMS_TABLE, ORDERS_TABLE, order_ledger, order_reconciliation
+from larder.plans.ledger_sql import ORDER_LEDGER, ORDER_RECONCILIATION
 from larder.sources.bucketed import BucketedTable
 from tests.support import (
     NO_BROADCAST,
@@ -84,6 +84,28 @@ def test_stored_tables_join_by_name_without_a_shuffle_or_a_sort(spark, small_dir
         plan = final_plan(joined)
         assert "SortMergeJoin" in plan and "Exchange" not in plan and "Sort [" not in plan
         assert_rows(joined, query(small_dir, statement.format("lineitem", "orders")))
+        reconciled = order_reconciliation(spark, "not read", "book")
+        assert "Exchange" not in final_plan(reconciled)
+        assert_matches_sql(reconciled, small_dir, ORDER_RECONCILIATION)
+
+
+def test_every_status_of_the_reconciliation_with_its_boundaries(spark, tables):
+    totals = {1: 19.82, 2: 19.83, 3: 19.78, 4: 19.77, 5: float("nan"), 6: 19.8, 7: 1.0}
+    # Twice 10 * 0.9 * 1.1.
+    items, charged = [(key, 1, 1.0, 10.0, 0.1, 0.1) for key in (1, 2, 3, 4, 5, 6, 8)] * 2, Decimal("19.8")
+    orders = [(key, 50, None, total, None) for key, total in totals.items()]
+    expected = [
+        (1, 50, 2, Decimal("19.82"), charged, Decimal("0.02"), "balanced"),
+        (2, 50, 2, Decimal("19.83"), charged, Decimal("0.03"), "overstated"),
+        (3, 50, 2, Decimal("19.78"), charged, Decimal("-0.02"), "balanced"),
+        (4, 50, 2, Decimal("19.77"), charged, Decimal("-0.03"), "understated"),
+        (5, 50, 2, None, charged, None, "unpriced"),
+        (6, 50, 3, charged, charged, 0, "unpriced"),
+        (7, 50, 0, 1, None, None, "no_lines"),
+        (8, None, 2, None, charged, None, "no_order"),
+    ]
+    data = tables(orders=orders, lineitem=[*items, (6, 1, 1.0, None, 0.0, 0.0)])
+    assert_rows(order_reconciliation(spark, data), expected)
 
 
 def test_reruns_replace_the_tables_after_a_stop_and_with_other_buckets(spark, awkward_dir, tmp_path):
@@ -122,3 +144,18 @@ def test_an_order_with_a_third_of_the_lines_is_written_and_joined_by_many_tasks(
             totals = [F.count("*"), F.sum("id"), F.sum("parent")]
             plain = lines.join(parents.rows, F.col("child") == F.col("parent"), how)
             assert_rows(children.join(parents, how).agg(*totals), rows_of(plain.agg(*totals)))
+
+
+def test_hot_and_null_keys_are_totalled_by_many_tasks(spark, tmp_path):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 1000)
+    lines, numbers = spark.range(330_000, numPartitions=6).select("id", key.alias("child")), spark.range(-5, 900)
+    parents = BucketedTable.store(numbers.toDF("parent"), "nulls", "parents", str(tmp_path), "parent", 8, True)
+    children = BucketedTable.store(lines, "nulls", "children", str(tmp_path), "child", 8)
+    assert children.hot_keys == [7, None]
+
+    totals = [F.count("*"), F.sum("id")]
+    plain = parents.rows.join(lines.groupBy("child").agg(*totals), F.col("parent") == F.col("child"), "full")
+    with settings(spark, NO_BROADCAST):
+        assert_rows(children.totals_beside(parents, totals), rows_of(plain))
+        loads = dict(rows_of(children.join(parents, "left").groupBy(F.spark_partition_id()).count())).values()
+    assert sum(loads) == 330_000 and max(loads) < 80_000

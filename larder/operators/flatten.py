@@ -29,8 +29,7 @@ def flatten_json(
     Null, a lone scalar and invalid JSON give no row, or with ``outer`` one of nulls. With ``strict``, invalid JSON
     fails the job. Without ``recursive`` only the top level is listed. Other columns are kept, but for those five names.
     """
-    is_parsed = isinstance(rows.select(column).schema[0].dataType, VariantType)
-    document = F.col(column) if is_parsed else parse_payload(column, strict)
+    document = as_variant(rows, column, strict)
     kept = [rows[f"`{name}`"] for name in rows.drop(column, *NODE_COLUMNS).columns]
     explode = rows.sparkSession.tvf.variant_explode_outer if outer else rows.sparkSession.tvf.variant_explode
     top = rows.select(F.struct(*kept).alias("row"), document.alias("document"))
@@ -45,6 +44,18 @@ def flatten_json(
     return nodes.select("row.*", F.inline(listed))
 
 
+def json_nodes(document: Column) -> Column:
+    """The rows that ``flatten_json`` gives for a variant, as one array."""
+    root = _node(F.lit(""), F.lit(None), F.lit(None), document).withField("path", F.lit(""))
+    return F.filter(_with_descendants(root), lambda node: node["path"] != "")
+
+
+def as_variant(rows: DataFrame, column: str, strict: bool = False) -> Column:
+    """A column of JSON text parsed, and one of variants as it is."""
+    is_parsed = isinstance(rows.select(column).schema[0].dataType, VariantType)
+    return F.col(column) if is_parsed else parse_payload(column, strict)
+
+
 def _node(parent_path: Column, key: Column, index: Column, content: Column) -> Column:
     key, index = key.cast("string"), index.cast("int")
     escaped = F.replace(F.replace(key, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))

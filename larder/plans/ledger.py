@@ -10,7 +10,7 @@ from larder.functions.clock import day_of
 from larder.operators.reshape import small_table, stack
 from larder.session import run_together, task_count
 from larder.sources.bucketed import MAX_BUCKETS, BucketedTable
-from larder.sources.catalog import default_database
+from larder.sources.catalog import TRIAL_DATABASE, default_database
 from larder.sources.scratch import scratch_folder
 from larder.sources.tables import read_stored
 
@@ -46,10 +46,10 @@ def order_reconciliation(spark: SparkSession, data_dir: str, database: str | Non
     """Compare every order's stated total with the charges of its lines, and find lines and orders that lack the other.
 
     ``database`` is where ``order_ledger`` has stored the two tables; they are then compared without a shuffle. Without
-    it, they are first stored as a trial run.
+    it, they are first stored in a trial database of this job's own, which leaves any ledger alone.
     """
     if database is None:
-        database = default_database(None)
+        database = f"{TRIAL_DATABASE}_reconciliation"
         order_ledger(spark, data_dir, database=database)
     return reconcile(*[BucketedTable.open(spark, f"{database}.{name}") for name in (ORDERS_TABLE, ITEMS_TABLE)])
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from larder.operators.ranking import first_per_group, top_per_group, with_runnin
 from larder.operators.reshape import fan_out, stack
 from larder.plans.event_log import read_log
 from larder.plans.preferences import read_tag_sets
-from larder.sources.scratch import materialize
+from larder.session import task_count
+from larder.sources.scratch import materialize, release
 from larder.sources.tables import read_table
 
 # The table of all tag pairs is held in memory, so a larger catalogue is an error.
@@ -25,6 +27,12 @@ POPULARITY_WEIGHT = 1e-6
 # How much of a taste is plain popularity, relative to what it learns, so that no item is impossible in it.
 SMOOTHING = 0.3
 _EVERYONE = 0
+# A group whose suggestions lie within this many leading ranks is served as one row. Up to rank 1000, a step in a
+# taste's ranking is worth more than all popularity.
+_SHORT_LIST = 512
+_PAIRS_PER_TASK = 1 << 18
+_ITEMS_PER_PART = 4096
+_EVIDENCE_UNITS = 100_000
 _RANKS_PER_TASK = 4096
 _RANK_BANDS = 256
 # Sums are taken as decimals, so that ranks do not depend on the order in which rows meet.
@@ -72,27 +80,34 @@ def suggest_items(members: DataFrame, n: int, tastes: int) -> DataFrame:
     that taste's likeliest items. No two items are ever paired, so the work is linear in the input, whose pairs of
     ``group`` and ``item`` are distinct.
     """
-    members = materialize(members)
-    sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size")))
-    popularity = materialize(members.groupBy("item").agg(F.count("*").alias("holders")))
-    weights = learn_tastes(members, sizes, popularity, tastes)
-    everyone = {"taste": F.lit(_EVERYONE)}
-    wishes = stack([_likeliest_tastes(members, sizes, popularity, weights, tastes), sizes.withColumns(everyone)])
-    rankings = stack([weights, popularity.withColumnRenamed("holders", "weight").withColumns(everyone)])
-    scores = (
-        stack([_leading_votes(wishes, rankings, n), members.withColumn("held", F.lit(True))])
-        .groupBy("group", "item")
-        .agg(F.sum(F.col("vote").cast(_EXACT)).alias("score"), F.count("held").alias("held"))
-        .where(F.col("held") == 0)
-    )
-    best = top_per_group(scores, ["group"], [F.desc("score"), "item"], n)
-    return best.select("group", "position", "item", F.col("score").cast("double"))
+    # Numbers stand for the names, which would otherwise be most of every shuffle. Those of items keep their order.
+    named = materialize(members.select(F.col("group").alias("group_name"), F.col("item").alias("item_name")))
+    number = F.monotonically_increasing_id()
+    sizes = materialize(named.groupBy("group_name").agg(F.count("*").alias("size")).withColumn("group", number))
+    holders = named.groupBy("item_name").agg(F.count("*").alias("holders"))
+    popularity = materialize(holders.orderBy("item_name").withColumn("item", number))
+    members = materialize(named.join(sizes, "group_name").join(popularity, "item_name").select("group", "item"))
+    release(named)
 
+    weights = learn_tastes(members, sizes, popularity, tastes, "item_name")
+    chosen = materialize(_likeliest_tastes(members, sizes, popularity, weights, tastes))
+    last_rank = (sizes.agg(F.max("size")).first()[0] or 0) + n
+    ranked = materialize(_leading_items(weights, popularity, last_rank))
+    is_short = F.col("size") + n <= _SHORT_LIST
+    best = _best_of_short_lists(members, chosen.where(is_short).join(sizes.drop("size"), "group"), ranked, n, tastes)
+    if last_rank > _SHORT_LIST:
+        of_large_groups = _best_by_votes(members, chosen.where(~is_short), ranked, n)
+        best = best.union(of_large_groups.join(sizes, "group").join(popularity, "item").select(*best.columns))
+    return best.toDF("group", "position", "item", "score")
 
-def learn_tastes(members: DataFrame, sizes: DataFrame, popularity: DataFrame, tastes: int) -> DataFrame:
+
+def learn_tastes(
+    members: DataFrame, sizes: DataFrame, popularity: DataFrame, tastes: int, name: str = "item"
+) -> DataFrame:
     """The ``weight`` of each ``item`` in each ``taste``. Every pair of a group and an item adds 1 in all.
 
-    A group that has no item in common with any starting taste joins the one that its most popular item hashes to.
+    A group that has no item in common with any starting taste joins the one that its most popular item hashes to, by
+    the column ``name`` of ``popularity``.
     """
     by_holders = [F.desc("holders"), F.asc("item")]
     number = F.row_number().over(Window.orderBy(*by_holders)).alias("taste")
@@ -101,12 +116,12 @@ def learn_tastes(members: DataFrame, sizes: DataFrame, popularity: DataFrame, ta
     started = materialize(_taste_weights(members, seeded))
 
     others = materialize(members.join(seeded, "group", "left_anti"))
-    favourite = F.min(F.struct(-F.col("holders"), "item"))["item"]
-    by_hash = (F.pmod(F.hash(favourite), F.lit(tastes)) + 1).alias("by_hash")
+    by_hash = (F.pmod(F.hash(name), F.lit(tastes)) + 1).alias("by_hash")
+    favourite = F.min(F.struct(-F.col("holders"), "item", "by_hash"))
     joining = (
-        others.join(popularity, "item")
+        others.join(popularity.select("item", "holders", by_hash), "item")
         .groupBy("group")
-        .agg(by_hash)
+        .agg(favourite["by_hash"].alias("by_hash"))
         .join(_likeliest_tastes(others, sizes, popularity, started, tastes), "group", "left")
         .select("group", F.array(F.coalesce("taste", "by_hash")).alias("tastes"))
     )
@@ -126,29 +141,114 @@ def _taste_weights(members: DataFrame, assigned: DataFrame) -> DataFrame:
 def _likeliest_tastes(
     members: DataFrame, sizes: DataFrame, popularity: DataFrame, weights: DataFrame, tastes: int
 ) -> DataFrame:
-    """The ``taste`` and ``size`` of each group that has an item of any taste, by naive Bayes."""
+    """The ``taste`` and ``size`` of each group that has an item of any taste, by naive Bayes.
+
+    An item's evidence for all tastes travels as one row, and a task that has a whole group passes on only its best
+    taste. A large group is added up in parts.
+    """
     smoothing = SMOOTHING / tastes
-    evidence = F.log1p(F.col("weight") / (smoothing * F.col("holders"))).cast("decimal(8,5)").alias("evidence")
+    evidence = F.log1p(F.col("weight") / (smoothing * F.col("holders"))).cast("decimal(8,5)") * _EVIDENCE_UNITS
     all_pairs = sizes.agg(F.sum("size")).first()[0] or 0
-    masses = weights.groupBy("taste").agg(F.log(F.sum("weight") + smoothing * all_pairs).alias("log_mass"))
+    masses = weights.groupBy("taste").agg(F.round(F.log(F.sum("weight") + smoothing * all_pairs), 5))
+    log_masses = np.zeros(tastes + 1)
+    for taste, log_mass in masses.collect():
+        log_masses[taste] = log_mass
+    by_item = materialize(
+        weights.join(popularity, "item")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("taste", evidence.cast("int").alias("evidence")))).alias("signs"))
+        .select("item", "signs.taste", "signs.evidence")
+    )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch["group"].dictionary_encode().indices.to_numpy().astype(np.int64)
+            _, first, found = np.unique(groups, return_index=True, return_counts=True)
+            size, shape = batch["size"].to_numpy()[first], (len(first), tastes + 1)
+            owners = np.repeat(groups, batch["taste"].value_lengths().fill_null(0).to_numpy())
+            cells = owners * shape[1] + batch["taste"].flatten().to_numpy()
+            totals = np.bincount(cells, batch["evidence"].flatten().to_numpy(), np.prod(shape)).reshape(shape)
+            is_met = np.bincount(cells, minlength=np.prod(shape)).reshape(shape) > 0
+            scores = np.where(is_met, totals / _EVIDENCE_UNITS - size[:, None] * log_masses, -np.inf)
+            may_win = (found < size)[:, None] | (scores == scores.max(axis=1, keepdims=True))
+            rows, kept = np.nonzero(is_met & may_win)
+            columns = {name: batch[name].take(first[rows]) for name in ("group", "size")}
+            sums = {"taste": kept.astype(np.int32), "log_mass": log_masses[kept], "evidence": totals[rows, kept] * 1.0}
+            yield pa.record_batch(columns | sums)
+
+    tasks = max(task_count(members.sparkSession), all_pairs // _PAIRS_PER_TASK)
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PART))
+    schema = f"group {dict(members.dtypes)['group']}, size long, taste int, log_mass double, evidence double"
     scored = (
-        lookup_join(members, weights.join(popularity, "item").select("item", "taste", evidence), "item")
-        .groupBy("group", "taste")
+        members.join(sizes.select("group", "size"), "group")
+        .join(by_item, "item", "left")
+        .select("group", "size", "taste", "evidence", part.alias("part"))
+        .repartition(tasks, "group", "part")
+        .sortWithinPartitions("group")
+        .mapInArrow(add_up, schema)
+        .groupBy("group", "size", "taste", "log_mass")
         .agg(F.sum("evidence").alias("evidence"))
-        .join(F.broadcast(masses), "taste")
-        .join(sizes, "group")
     )
-    likeliest_first = [F.expr("evidence - size * round(log_mass, 5)").desc(), "taste"]
+    likeliest_first = [F.expr(f"evidence / {_EVIDENCE_UNITS} - size * log_mass").desc(), "taste"]
     return first_per_group(scored, ["group"], likeliest_first).select("group", "size", "taste")
 
 
-def _leading_votes(wishes: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
-    """Votes for ``n`` more of a taste's leading items than the group holds, which include its best ``n`` new ones."""
-    band = F.struct(-F.col("weight"), F.pmod(F.xxhash64("item"), F.lit(_RANK_BANDS)))
+def _leading_items(weights: DataFrame, popularity: DataFrame, last_rank: int) -> DataFrame:
+    """The ``rank``, ``vote`` and name of each item that is within ``last_rank`` in a taste, or for everyone."""
+    items = popularity.select("item", "holders", F.pmod(F.xxhash64("item_name"), F.lit(_RANK_BANDS)).alias("lot"))
+    overall = items.withColumnRenamed("holders", "weight").withColumn("taste", F.lit(_EVERYONE))
+    rankings = stack([weights.join(items.drop("holders"), "item"), overall])
     strength = F.when(F.col("taste") == _EVERYONE, POPULARITY_WEIGHT).otherwise(1.0)
-    ranked = with_running_total(rankings, ["taste"], band, ["item"], F.lit(1)).select(
-        "taste", "item", F.col("running_total").alias("rank"), (strength / F.col("running_total")).alias("vote")
+    return (
+        with_running_total(rankings, ["taste"], F.struct(-F.col("weight"), "lot"), ["item"], F.lit(1))
+        .withColumnRenamed("running_total", "rank")
+        .where(F.col("rank") <= last_rank)
+        .join(popularity, "item")
+        .select("taste", "item", "item_name", "rank", (strength / F.col("rank")).cast(_EXACT).alias("vote"))
     )
+
+
+def _best_of_short_lists(members: DataFrame, chosen: DataFrame, ranked: DataFrame, n: int, tastes: int) -> DataFrame:
+    """For small groups, the first ``n`` new items of their taste's list, which goes on with the most popular ones."""
+    leading, is_overall = ranked.where(F.col("rank") <= _SHORT_LIST), F.col("taste") == _EVERYONE
+    overall = leading.where(is_overall).withColumnsRenamed({"rank": "overall_rank", "vote": "overall_vote"})
+    for_each_taste = overall.withColumn("taste", F.explode(F.sequence(F.lit(1), F.lit(tastes))))
+    offers = materialize(
+        leading.where(~is_overall)
+        .join(for_each_taste, ["taste", "item", "item_name"], "full")
+        .withColumn("place", F.coalesce("rank", F.col("overall_rank") + _SHORT_LIST))
+        .withColumn("both_votes", (F.zeroifnull("vote") + F.zeroifnull("overall_vote")).cast("double"))
+        .withColumn("vote", F.col("vote").cast("double"))
+    )
+    lists = offers.groupBy("taste").agg(F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("items"))
+    held = members.join(chosen, "group").groupBy(*chosen.columns).agg(F.collect_list("item").alias("held"))
+    last = F.col("size").cast("int") + n
+    new = F.slice(F.array_except(F.slice("items", 1, last), "held"), 1, n)
+    score = F.when(F.col("overall_rank") <= last, F.col("both_votes")).otherwise(F.col("vote"))
+    return (
+        held.join(F.broadcast(lists), "taste")
+        .select("group_name", "size", "taste", F.posexplode(new).alias("index", "item"))
+        .join(F.broadcast(offers), ["taste", "item"])
+        .select("group_name", (F.col("index") + 1).alias("position"), "item_name", score.alias("score"))
+    )
+
+
+def _best_by_votes(members: DataFrame, chosen: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """For groups of any size, the ``n`` new items with most votes from their taste and from everyone."""
+    wishes = stack([chosen, chosen.withColumn("taste", F.lit(_EVERYONE))])
+    held = members.join(chosen, "group", "left_semi").withColumn("held", F.lit(True))
+    scores = (
+        stack([_leading_votes(wishes, ranked.drop("item_name"), n), held])
+        .groupBy("group", "item")
+        .agg(F.sum("vote").alias("score"), F.count("held").alias("held"))
+        .where(F.col("held") == 0)
+    )
+    best = top_per_group(scores, ["group"], [F.desc("score"), "item"], n)
+    return best.select("group", "position", "item", F.col("score").cast("double"))
+
+
+def _leading_votes(wishes: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+    """Votes for ``n`` more of a taste's leading items than the group holds, which include its best ``n`` new ones."""
     last = F.col("size") + n
     stretches = wishes.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_TASK))))
     each_rank = F.explode(F.sequence("first", F.least(last, F.col("first") + _RANKS_PER_TASK - 1)))

@@ -129,6 +129,15 @@ def jobs_started(spark, action: Callable[[], object]) -> int:
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled(spark, action: Callable[[], object], unit: str = "Bytes") -> int:
+    """How many ``Bytes`` or ``Records`` an action writes to shuffles, on a local session that does nothing else."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter(f"shuffle{unit}Written")
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before
+
+
 @contextmanager
 def settings(spark, values: Mapping[str, object]):
     """Change session settings for the length of the block."""

@@ -36,6 +36,12 @@ def measure(rows: DataFrame) -> Lookup:
     return Lookup(stored, stored_bytes(stored))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a table once, for plain joins with stored tables, and mark it for broadcasting if its size allows."""
+    lookup = measure(rows)
+    return F.broadcast(lookup.rows) if _may_broadcast(rows.sparkSession, lookup.size_bytes) else lookup.rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Lookup, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from larder.functions.clock import MINUTE, day_of, period_number, seconds
 from larder.functions.numbers import seeded_uniform
 from larder.operators.events import SAVE, SEARCH, VIEW, in_timeline, is_type
+from larder.operators.ranking import with_range_number
 from larder.operators.reshape import stack
 from larder.session import task_count
-from larder.sources.scratch import materialize
 
 # Slices divide a day evenly, so none spans midnight.
 SLICE_SECONDS = 5 * MINUTE
@@ -212,22 +212,28 @@ def first_view_after(searches: DataFrame, views: DataFrame, within_seconds: int)
 
     Searches have ``session_id``, ``event_id`` and ``searched_at``; views have ``session_id``, ``viewed_at``
     and ``recipe_id``. This as-of join never pairs a search with all views in range. Both are sorted together
-    in slices, and each slice is also given the first view of those after it.
+    in sampled ranges, and each range is also given the first view of those after it. So each row is shuffled once,
+    but the inputs are read several times and should be stored tables.
     """
-    # A view takes the first place of its instant, so that no search of that instant lies in an earlier slice.
     placed_views = views.select(
         "session_id", F.lit(_FIRST_ID).alias("event_id"), F.struct("viewed_at", "recipe_id").alias("view")
     )
     both = stack([searches.select("session_id", "event_id", "searched_at"), placed_views])
-    events = materialize(both.withColumn("event_timestamp", F.coalesce("searched_at", "view.viewed_at")))
-    timeline = Bursts.of(events).slice(events)
-
-    later_slices = Window.partitionBy("session_id").orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = timeline.groupBy(*_SLICE).agg(F.min(F.min("view")).over(later_slices).alias("view"))
+    # A view takes the first place of its instant, so that no search of that instant lies in an earlier range. Exact
+    # copies of a search are parted by their input partition.
+    copy = F.when(F.col("view").isNull(), F.spark_partition_id())
+    events = both.withColumns({"event_timestamp": F.coalesce("searched_at", "view.viewed_at"), "_copy": copy})
+    order = ["session_id", "event_timestamp", F.coalesce("event_id", F.lit(_LAST_ID)), "_copy"]
+    timeline = with_range_number(events, order, "_range").drop("event_timestamp", "_copy")
+
+    # This window has one row for each range.
+    later_ranges = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.min(F.when(F.col("view").isNotNull(), F.struct("session_id", "view")))
+    carried = timeline.groupBy("_range").agg(F.min(opening).over(later_ranges).alias("next")).select("_range", "next.*")
     # Going back in time, a search comes before views of the same instant and so does not see them.
     later_rows = (
-        Window.partitionBy(*_SLICE)
-        .orderBy(F.desc_nulls_first("event_timestamp"), F.col("view").isNotNull())
+        Window.partitionBy("session_id", "_range")
+        .orderBy(F.coalesce("searched_at", "view.viewed_at").desc(), F.col("view").isNotNull())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     in_time = F.col("first.viewed_at") - F.col("searched_at") <= seconds(within_seconds)

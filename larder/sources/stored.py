@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.lookups import broadcast_if_small
 from larder.operators.ranking import first_per_group
 from larder.operators.reshape import small_table
 from larder.sources.files import create_folder, create_marker, list_names, size_bytes
@@ -226,18 +227,40 @@ class KeyedTable(VersionedTable):
         """
         log = self._log(self._current(as_of))
         if matching is not None:
-            if self.time_key in matching.columns:
-                time = F.col(self.time_key)
-                log = log.where((time >= matching.agg(F.min(time)).scalar()) | time.isNull())
-            key = F.struct(*[name for name in matching.columns if name in self.key])
-            log = log.join(matching.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "left_semi")
+            log = self._with_keys(self._recent(log, matching), matching)
         return self._newest(log).drop("_version", "_deleted")
 
+    def find(self, as_of: int, matching: DataFrame) -> DataFrame:
+        """Like ``read``, for a large ``matching`` of which few keys are stored. It is read twice.
+
+        Only digests of the keys are shuffled at first. Whole keys are compared for the digests that both sides have.
+        """
+        versions = self._current(as_of)
+        if not versions:
+            return self._scan(versions, self.schema)
+        log = self._recent(self._log(versions), matching)
+        names = [name for name in matching.columns if name in self.key]
+        digest = F.xxhash64(*[F.col(name).cast(log.schema[name].dataType) for name in names])
+        stored, wanted = (side.select(digest.alias("_digest")).distinct() for side in (log, matching))
+        shared = broadcast_if_small(stored.join(wanted, "_digest"))
+        log, matching = (side.join(shared, digest == F.col("_digest"), "left_semi") for side in (log, matching))
+        return self._newest(self._with_keys(log, matching)).drop("_version", "_deleted")
+
     def upserted(self, version: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
         log = self._log([stored for stored in self._versions() if stored.number == version])
         return log.where((F.col("_version") == version) & ~F.col("_deleted")).drop("_version", "_deleted")
 
+    def _recent(self, log: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.time_key not in matching.columns:
+            return log
+        time = F.col(self.time_key)
+        return log.where((time >= matching.agg(F.min(time)).scalar()) | time.isNull())
+
+    def _with_keys(self, log: DataFrame, matching: DataFrame) -> DataFrame:
+        key = F.struct(*[name for name in matching.columns if name in self.key])
+        return log.join(matching.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "left_semi")
+
     def _is_mostly_changes(self, versions: Sequence[Version]) -> bool:
         return sum(size_bytes(self.spark, stored.path) * (-1 if stored.is_whole else 1) for stored in versions) >= 0
 

@@ -122,13 +122,16 @@ class LiveSearchOutcomes(MergingJob):
     def absorb(self, batch: DataFrame, version: int) -> None:
         at = F.col("event_timestamp")
         views = batch.where(is_type(VIEW)).select(*self.SLOT, "recipe_id", at.alias("viewed_at")).dropna()
-        self.views.merge(version, views.distinct())
-
-        new_searches = batch.where(is_type(SEARCH)).select(*self.SLOT, "event_id", at.alias("searched_at"))
-        before = self.outcomes.read(version - 1, self._slots(views, -1, 0))
-        searches = new_searches.union(before.select(*self.SEARCH_KEY)).distinct()
-        in_reach = self.views.read(version, self._slots(batch, -1, 0, 1))
-        after = first_view_after(searches, in_reach, self.WITHIN_SECONDS)
+        searches = batch.where(is_type(SEARCH)).select(*self.SLOT, "event_id", at.alias("searched_at"))
+        # Repeats give equal rows under one key, which the tables read as one.
+        self.views.merge(version, views)
+
+        revisited = materialize(self.outcomes.find(version - 1, self._slots(views, -1, 0)))
+        in_reach = materialize(self.views.find(version - 1, self._slots(searches, 0, 1)))
+        # Of the stored views, a stored search can only be answered by the one that it already has.
+        answers = revisited.select(*self.VIEW_KEY).dropna()
+        searches, views = stack([searches, revisited.select(*self.SEARCH_KEY)]), stack([views, in_reach, answers])
+        after = first_view_after(searches, views, self.WITHIN_SECONDS)
         self.outcomes.merge(version, after.withColumn("slot", period_number("searched_at", self.WITHIN_SECONDS)))
 
     def read(self) -> DataFrame:

@@ -15,9 +15,11 @@ from larder.operators.events import (
     daily_report,
     day_totals,
     distinct_events,
+    parse_log,
     session_shares,
     session_totals,
 )
+from larder.operators.lookups import broadcast_if_small
 from larder.operators.reshape import stack, use_all_cores
 from larder.session import run_together
 from larder.sources.deliveries import DELIVERIES, as_deliveries
@@ -118,14 +120,27 @@ class DailyReportRefresh:
         return self.tables.report.read()
 
     def _unseen(self, delivery: DataFrame) -> DataFrame:
-        """The delivery's events that are not stored yet. Files hold few days, so other days are skipped."""
+        """The delivery's events that are not stored yet. Files hold few days, so other days are skipped.
+
+        A row whose id, session and timestamp have a digest of their own is new. Only the others are compared in full.
+        """
         day = day_of("event_timestamp")
         day_numbers = delivery.agg(F.collect_set(F.unix_date(day))).first()[0]
         days = [F.date_from_unix_date(F.lit(number)) for number in day_numbers]
         seen = self.events.read().where(F.col("event_day").isin(days) | F.col("event_day").isNull())
-        events = distinct_events(use_all_cores(delivery, "event_id", "session_id", "event_timestamp"))
-        is_same = [events[column].eqNullSafe(seen[column]) for column in EVENT_COLUMNS]
-        return events.join(seen, is_same, "left_anti").withColumn("event_day", day).hint("rebalance", "event_day")
+        identity = ["event_id", "session_id", "event_timestamp"]
+        digest = F.xxhash64(*identity)
+        counts = stack(side.select(digest.alias("_digest")) for side in (delivery, seen)).groupBy("_digest").count()
+        repeated = broadcast_if_small(counts.where(F.col("count") > 1).select("_digest"))
+        is_repeated = digest == F.col("_digest")
+
+        rows = use_all_cores(delivery, *identity)
+        single, doubtful = (parse_log(rows.join(repeated, is_repeated, how)) for how in ("left_anti", "left_semi"))
+        stored = seen.join(repeated, is_repeated, "left_semi").select(*EVENT_COLUMNS, F.lit(True).alias("is_stored"))
+        compared = stack([doubtful.select(*EVENT_COLUMNS), stored]).groupBy(*EVENT_COLUMNS)
+        new = compared.agg(F.count("is_stored").alias("stored")).where(F.col("stored") == 0)
+        events = stack(side.select(*EVENT_COLUMNS) for side in (single, new))
+        return events.withColumn("event_day", day).hint("rebalance", "event_day")
 
 
 def stream_daily_session_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stream and refresh jobs must end where the batch statements do, whatever stops, repeats and delays occur."""
 
 import os
+import random
 from datetime import date, datetime, timedelta
 from functools import partial
 from unittest import mock
@@ -18,7 +19,15 @@ from larder.sources.tables import SCHEMAS, read_table
 from larder.streaming import assignments, daily_report, events
 from larder.streaming.assignments_sql import SUPPLIER_ASSIGNMENT
 from larder.streaming.events_sql import RECIPE_VIEW_WINDOWS, SEARCH_OUTCOMES
-from tests.support import Stopped, assert_matches_sql, assert_rows, rows_scanned, stop_before_publishing, write_rows
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    rows_scanned,
+    shuffled,
+    stop_before_publishing,
+    write_rows,
+)
 
 MIDNIGHT = datetime(2024, 3, 10)
 SEARCH = '{"event":"search"}'
@@ -168,3 +177,22 @@ def test_a_delivery_reads_the_stored_sessions_once(spark, awkward_dir, tmp_path)
     with mock.patch.object(refresh.tables.sessions, "read", wraps=refresh.tables.sessions.read) as read:
         refresh.apply(read_table(spark, awkward_dir, "website_activity"))
     assert read.call_count == 1
+
+
+def test_new_events_of_a_delivery_are_shuffled_only_once(spark, tables, tmp_path):
+    refresh = daily_report.DailyReportRefresh(spark, read_table(spark, tables(), "recipe"), str(tmp_path / "state"))
+    log = [(number, random.Random(number).randbytes(250).hex(), at(number), SEARCH) for number in range(4000)]
+    twin, blank = (*log[0][:3], view("r")), (None,) * 4
+
+    def deliver(name, rows) -> int:
+        files = spark.sparkContext.defaultParallelism
+        for number in range(files):
+            write_rows(tmp_path / name / f"{number}.parquet", "website_activity", rows[number::files])
+        with mock.patch.object(refresh.tables, "absorb"):
+            return shuffled(spark, lambda: refresh.apply(spark.read.parquet(str(tmp_path / name))))
+
+    deliver("first", [*log[:2000], blank])
+    moved = deliver("second", [*log[1990:], *log[-10:], twin, blank])
+    expected = [(*twin[:3], "r", "view_recipe"), *[(*row[:3], None, "search") for row in log[2000:]]]
+    assert_rows(refresh.events.batch(1).drop("event_day"), expected)
+    assert moved < 1.6 * 2000 * 500

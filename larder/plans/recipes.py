@@ -21,6 +21,7 @@ from larder.operators.events import (
 from larder.operators.flatten import flatten_json
 from larder.operators.graph import page_rank
 from larder.operators.ranking import exact_median, top_per_group
+from larder.operators.reach import sessions_by_tag
 from larder.operators.reshape import fan_out
 from larder.operators.sequences import VISIT_GAP_SECONDS, with_next_event
 from larder.operators.similar_sets import similar_partners
@@ -87,19 +88,20 @@ def trending_recipes(spark: SparkSession, data_dir: str, days: int = 7, n: int =
 def weekly_tag_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, the views and viewing sessions of each tag's recipes, and their share of all views."""
     views = recipe_views(read_log(spark, data_dir).where(F.col("event_timestamp").isNotNull()))
-    # Each recipe also carries a null tag, which gives the week's total in the same pass.
-    recipes = with_tag_set(read_table(spark, data_dir, "recipe")).select(
-        "recipe_id", F.array_append("tags", F.lit(None).cast("string")).alias("tags")
-    )
+    views = materialize(views.select(week_of("event_timestamp").alias("week_start"), "session_id", "recipe_id"))
+    recipes = materialize(with_tag_set(read_table(spark, data_dir, "recipe")).select("recipe_id", "tags"))
     return (
-        views.groupBy(week_of("event_timestamp").alias("week_start"), "session_id", "recipe_id")
+        views.groupBy("week_start", "recipe_id")
         .count()
         .join(recipes, "recipe_id")
-        .withColumn("tag", F.explode_outer("tags"))
+        # Each recipe also carries a null tag, which gives the week's total in the same pass.
+        .withColumn("tag", F.explode_outer(F.array_append("tags", F.lit(None).cast("string"))))
         .groupBy("week_start", "tag")
-        .agg(F.sum("count").alias("views"), F.count_distinct("session_id").alias("sessions"))
+        .agg(F.sum("count").alias("views"))
         .withColumn("view_share", F.col("views") / F.max("views").over(Window.partitionBy("week_start")))
         .where(F.col("tag").isNotNull())
+        .join(sessions_by_tag(views, recipes, "week_start"), ["week_start", "tag"], "left")
+        .select("week_start", "tag", "views", F.zeroifnull("sessions").alias("sessions"), "view_share")
     )
 
 

@@ -1,13 +1,15 @@
 """Multikey quicksort (Bentley and Sedgewick, 1997) for many strings that lie in one buffer.
 
 A part of the strings is split three ways on one character, and only its middle goes on to the next character. So
-no byte is looked at again once it is known to be shared. A character here is eight bytes, and all open parts are
-split at the same time, as array operations.
+no part is split again on a byte that is known to be shared. A character here is eight bytes, and all open parts are
+split at the same time, as array operations. For the first character, every value serves as a pivot at once.
 """
 
 import numpy as np
 
 WORD_BYTES = 8
+# Each time a part has agreed in this many more characters, it is closed if all its strings are equal to the end.
+_COMPARE_EVERY = 4
 
 
 def words_of(content: np.ndarray) -> np.ndarray:
@@ -26,8 +28,10 @@ def multikey_ranks(content: np.ndarray, starts: np.ndarray, offsets: np.ndarray)
     # A part's pivot is its last string, so shuffling once makes all pivots random.
     strings = np.random.default_rng(0).permutation(len(starts))
     keys = words[starts[strings] + offsets[0]].astype(np.uint64)
-    part = np.zeros(len(starts), np.int64)
-    smaller, depth = np.zeros(1, np.int64), np.zeros(1, np.int64)
+    _, part, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    smaller, depth = sizes.cumsum() - sizes, np.zeros(len(sizes), np.int64)
+    length = offsets.max() + WORD_BYTES
+    whole = np.ndarray(max(len(content) - length + 1, 0), f"S{length}", content, strides=(1,))
     while len(strings):
         pivots = np.empty(len(depth), np.uint64)
         pivots[part] = keys
@@ -39,6 +43,11 @@ def multikey_ranks(content: np.ndarray, starts: np.ndarray, offsets: np.ndarray)
         depth = (depth[:, None] + (0, 1, 0)).ravel()
 
         is_open = (sizes.ravel() > 1) & (depth < len(offsets))
+        alike = np.flatnonzero(is_middle & (is_open & (depth % _COMPARE_EVERY == 0))[part])
+        if len(alike):
+            tried, at, leaders = part[alike], starts[strings[alike]], np.empty(len(depth), np.int64)
+            leaders[tried], is_open[tried] = at, False
+            is_open[tried[whole[at] != whole[leaders[tried]]]] = True
         goes_on = is_open[part]
         if not goes_on.all():
             ranks[strings[~goes_on]] = smaller[part[~goes_on]]

@@ -1,14 +1,14 @@
 """Removing byte strings that occurred earlier in a corpus, by sorting its suffixes across the cluster.
 
-1. Splitters are drawn from the suffixes of a sample of the text.
-2. Every suffix at an anchor (see ``suffix_records``) goes to the bucket for its leading bytes.
-3. Each bucket is sorted by multikey quicksort. Common prefixes of neighbours show which windows can have a copy,
-   and the suffixes that start at those windows are sorted in turn.
-4. A run of equal suffixes may go on in the next bucket. The earliest window of each run that reaches a bucket's end
+1. Hashes of the bytes around each anchor (see ``suffix_records``) rule out the suffixes that no repeat can touch.
+2. Splitters are drawn from the other suffixes of a sample of the text.
+3. Every such suffix goes to the bucket for its leading bytes.
+4. Each bucket is sorted by multikey quicksort. Common prefixes of neighbours show which windows have a copy.
+5. A run of equal suffixes may go on in the next bucket. The earliest window of each run that reaches a bucket's end
    is therefore compared with those from across the boundary.
 
-Bytes are compared, never hashes, so the result is exact and does not depend on the sample. Splitters also part equal
-suffixes: a text or passage with very many copies fills many buckets, and each sends only one copy to the last step.
+Only equal bytes make a repeat, so the result is exact and depends on neither hashes nor sample. Splitters also part
+equal suffixes: a passage with very many copies fills many buckets, and each sends only one copy to the last step.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from larder.functions.numbers import seeded_uniform
 from larder.llm.arrays import as_binary, bounds_of, bytes_of, list_lengths, owners_of, sums
 from larder.llm.batches import Columns, map_batches, sliced, unused_name, with_fields
 from larder.llm.multikey import WORD_BYTES
+from larder.llm.repeat_filter import RepeatFilter
 from larder.llm.sample_sort import Records, SampleSort, buffered, join_records
 from larder.llm.suffix_records import Spans, SuffixRecords
 from larder.sources.scratch import materialize, prompt_shuffle_cleanup, release
@@ -68,19 +70,33 @@ def repeated_spans(
     """Spans, ``start`` to ``stop``, that together cover the repeats in each ``doc``, ``variant`` and binary ``text``.
 
     A task sorts about ``bucket_bytes`` of records at once, and fewer than ``max_ranges`` splitters are broadcast.
-    Neither changes the result.
+    Neither changes the result. A ``RepeatFilter`` of bounded size is broadcast too.
     """
     if not WORD_BYTES <= window_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"window_bytes must lie between {WORD_BYTES} and {MAX_WINDOW_BYTES}")
     suffixes = SuffixRecords(window_bytes)
     bucket_records = max(bucket_bytes // suffixes.dtype.itemsize, 1)
     sorter = SampleSort(suffixes.dtype, suffixes.sort_keys, bucket_records, max_ranges)
-    make_records, settle = partial(_records, suffixes), partial(_settle_bucket, suffixes, 2 * bucket_records)
+    settle = partial(_settle_bucket, suffixes, 2 * bucket_records)
 
     with prompt_shuffle_cleanup(texts.sparkSession):
-        sample = materialize(_sample_keys(texts, suffixes, sorter.sample_rate))
+        stretches = materialize(_sample_stretches(texts, window_bytes, sorter.sample_rate))
+        windows = (stretches.count() + 1) * _STRETCH_WINDOWS / sorter.sample_rate
+        # For as many windows as there are offsets, there are about two records, which need three halves.
+        halves = int(3 * windows / (suffixes.max_offset + 2))
+        repeats = RepeatFilter.of(texts.select("text"), partial(_half_hashes, suffixes), halves)
+        shared_repeats = texts.sparkSession.sparkContext.broadcast(repeats)
+        make_records = partial(_records, suffixes, shared_repeats)
+
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for records in make_records(batches):
+                yield [as_binary(suffixes.sort_keys(records), np.arange(len(records) + 1))]
+
+        sample = materialize(map_batches(stretches, "key binary", keys))
         whole = texts.withColumn("start", F.lit(0))
         findings = materialize(sorter.map_buckets(whole, make_records, sample, f"{_SPANS}, window binary", settle))
+        shared_repeats.destroy()
+        release(stretches)
         release(sample)
         settled = findings.where("window IS NULL").drop("window")
         later = settled.unionByName(_later_across_boundaries(findings.where("window IS NOT NULL")))
@@ -90,28 +106,29 @@ def repeated_spans(
     return spans
 
 
-def _sample_keys(texts: DataFrame, suffixes: SuffixRecords, rate: float) -> DataFrame:
-    """The sort keys of the suffixes in a random share of all stretches of text. Only those stretches reach Python."""
+def _sample_stretches(texts: DataFrame, window_bytes: int, rate: float) -> DataFrame:
+    """A random share of all stretches of text."""
 
     def stretch(start: Column) -> Column:
-        content = F.substring("text", start + 1, _STRETCH_WINDOWS + suffixes.length - 1)
+        content = F.substring("text", start + 1, _STRETCH_WINDOWS + window_bytes - 1)
         return F.struct(start.alias("start"), content.alias("text"))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for records in _records(suffixes, batches):
-            yield [as_binary(suffixes.sort_keys(records), np.arange(len(records) + 1))]
-
     starts = F.sequence(F.lit(0), F.octet_length("text"), F.lit(_STRETCH_WINDOWS))
     drawn = F.filter(starts, lambda start: seeded_uniform(0, "doc", start) < rate)
-    stretches = texts.select("doc", F.lit(0).alias("variant"), F.inline(F.transform(drawn, stretch)))
-    return map_batches(stretches, "key binary", keys)
+    return texts.select("doc", F.lit(0).alias("variant"), F.inline(F.transform(drawn, stretch)))
 
 
-def _records(suffixes: SuffixRecords, batches: Iterator[pa.RecordBatch]) -> Records:
+def _half_hashes(suffixes: SuffixRecords, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in sliced(batches, "text"):
+        yield from suffixes.half_hashes(*bytes_of(batch["text"]))
+
+
+def _records(suffixes: SuffixRecords, repeats: Broadcast, batches: Iterator[pa.RecordBatch]) -> Records:
     for batch in sliced(batches, "text"):
         content, bounds = bytes_of(batch["text"])
         doc, variant, start = (batch[name].to_numpy() for name in ("doc", "variant", "start"))
-        yield from suffixes.of_texts(content, bounds, Spans(doc, variant, start, start + np.diff(bounds)))
+        origins = Spans(doc, variant, start, start + np.diff(bounds))
+        yield from suffixes.of_texts(content, bounds, origins, repeats.value.may_repeat)
 
 
 def _settle_bucket(suffixes: SuffixRecords, at_once: int, records: Records) -> Iterator[Columns]:
@@ -126,8 +143,9 @@ def _settle_bucket(suffixes: SuffixRecords, at_once: int, records: Records) -> I
     for buffer in buffered(records, at_once):
         distinct, copies = suffixes.sort_distinct(join_records([distinct, buffer]))
         yield settled(copies)
-    for copies, unsettled, windows in suffixes.compare_windows(distinct):
-        yield settled(copies)
+    copies, at_boundaries = suffixes.compare_windows(distinct)
+    yield settled(copies)
+    for unsettled, windows in at_boundaries:
         yield [*unsettled, as_binary(windows.ravel(), np.arange(len(windows) + 1) * suffixes.length)]
 
 

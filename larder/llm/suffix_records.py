@@ -6,9 +6,11 @@ offset, and the suffixes at those anchors agree up to the window's end. Only suf
 sorting, one in 43 for windows of 100 bytes, and no repeat is lost.
 
 A record holds one such suffix as far as its last window reaches, and the bytes before it back to its first window.
+Its halves reach from the anchor's string halfway back and halfway on. Each of its windows contains a half, so a
+record whose halves occur nowhere else takes part in no repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -16,12 +18,16 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from larder.llm.arrays import changes, fold_windows, mix, ranges, run_bounds
+from larder.llm.arrays import changes, fold_windows, mix
 from larder.llm.multikey import WORD_BYTES, common_prefixes, multikey_ranks, word_offsets, words_of
 
-# Windows are anchored, and later compared, this many at a time. It bounds memory for a text of any length.
+# Windows are anchored, and later passed on, this many at a time. It bounds memory for a text of any length.
 WINDOWS_AT_ONCE = 1 << 17
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The low bits of a hash that give way to its place in the chunk.
+_PLACE_MASK = np.uint32(2 * WINDOWS_AT_ONCE - 1)
+_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+# A half is hashed by this many words, evenly spread over it.
+_HALF_WORDS = 5
 
 
 class Spans(NamedTuple):
@@ -80,21 +86,33 @@ class SuffixRecords:
         content = [("text", "u1", (self.max_offset + self.length,)), ("nearest", "<u2"), ("farthest", "<u2")]
         return np.dtype([*content, ("doc", "<i8"), ("variant", "<u4"), ("anchor", "<i4")])
 
-    def of_texts(self, content: np.ndarray, bounds: np.ndarray, origins: Spans) -> Iterator[np.ndarray]:
-        """The records of all windows of some stretches of text, which lie at ``origins`` in their documents."""
-        for first in range(0, len(content) - self.length + 1, WINDOWS_AT_ONCE):
-            chunk = content[first : first + WINDOWS_AT_ONCE + self.length - 1]
-            inside = np.clip(bounds - first, 0, len(chunk))
-            starts = ranges(inside[:-1], np.maximum(np.diff(inside) - self.length + 1, 0))
-            anchors = self._anchors(chunk)[starts]
-            runs = run_bounds(anchors)
-            anchors = anchors[runs[:-1]].astype(np.int64)
-            records = self._cut(chunk, anchors, anchors - starts[runs[1:] - 1], anchors - starts[runs[:-1]])
+    def of_texts(
+        self,
+        content: np.ndarray,
+        bounds: np.ndarray,
+        origins: Spans,
+        may_repeat: Callable[[np.ndarray], np.ndarray] | None = None,
+    ) -> Iterator[np.ndarray]:
+        """The records of all windows of some stretches of text, which lie at ``origins`` in their documents.
+
+        With ``may_repeat``, only those for which it flags the hash of a half.
+        """
+        for first, chunk, anchors, nearest, farthest in self._anchored_chunks(content, bounds):
+            if may_repeat:
+                holders, hashes = self._halves(chunk, anchors, nearest, farthest)
+                is_kept = np.bincount(holders[may_repeat(hashes)], minlength=len(anchors)) > 0
+                anchors, nearest, farthest = anchors[is_kept], nearest[is_kept], farthest[is_kept]
+            records = self._cut(chunk, anchors, nearest, farthest)
             owners = np.searchsorted(bounds, first + anchors, "right") - 1
             records["doc"], records["variant"] = origins.doc[owners], origins.variant[owners]
             records["anchor"] = origins.start[owners] + first + anchors - bounds[owners]
             yield records
 
+    def half_hashes(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """A hash for each half of a record of the texts that one of its windows needs."""
+        for _, *anchored in self._anchored_chunks(content, bounds):
+            yield self._halves(*anchored)[1]
+
     def sort_keys(self, records: np.ndarray) -> np.ndarray:
         """The leading bytes of each suffix, then a hash of its place, which lets splitters part equal suffixes."""
         places = mix(records["doc"].astype(np.uint64), records["anchor"].astype(np.uint64)).astype(">u8")
@@ -112,11 +130,14 @@ class SuffixRecords:
         first, later = spans.earliest(ranks)
         return records.take(first), spans.take(later)
 
-    def compare_windows(self, records: np.ndarray) -> Iterator[tuple[Spans, Spans, np.ndarray]]:
-        """Compare the windows of one bucket's distinct, sorted records, a bounded number at a time.
+    def compare_windows(self, records: np.ndarray) -> tuple[Spans, Iterator[tuple[Spans, np.ndarray]]]:
+        """Compare the windows of one bucket's distinct, sorted records.
 
-        Gives the windows with an earlier copy in the bucket; then those whose copies could also lie beyond the
-        bucket's boundaries, and their bytes.
+        Gives spans over the windows with an earlier copy in the bucket; then, a bounded number at a time, the windows
+        whose copies could also lie beyond the bucket's boundaries, and their bytes.
+
+        Records are also sorted by their bytes backwards from the anchor. Two windows at one offset are equal if their
+        records share enough in both orders, so no window is sorted by its bytes.
         """
         suffixes = self._suffixes(records)
         shared = common_prefixes(suffixes[:-1], suffixes[1:])
@@ -127,22 +148,82 @@ class SuffixRecords:
         with_boundary = np.maximum(with_first, with_last)
 
         nearest = np.maximum(records["nearest"], self.length - with_neighbour)
-        for owners, offsets in _by_offset(nearest, records["farthest"].astype(np.int64)):
-            starts = owners * records.itemsize + self.max_offset - offsets
-            ranks = multikey_ranks(records.view(np.uint8), starts, word_offsets(0, self.length))
-            spans = self._spans(records, owners, offsets, offsets)
-            first, later = spans.earliest(ranks)
-            unsettled = first[self.length - offsets[first] <= with_boundary[owners[first]]]
-            windows = sliding_window_view(records.view(np.uint8), self.length)[starts[unsettled]]
-            yield spans.take(later), spans.take(unsettled), windows
+        chosen = np.flatnonzero(nearest <= records["farthest"])
+        shared_after = np.append(0, np.minimum.reduceat(np.append(shared, 0), chosen)[:-1])
+        forwards = np.lexsort([records[name][chosen] for name in ("anchor", "variant", "doc")])
+        chosen = chosen[forwards]
+        backwards, shared_before = self._sort_backwards(records, chosen)
+        # Only the records of a repeated row have the very same place.
+        place = np.cumsum(changes(*[records[name][chosen] for name in ("anchor", "variant", "doc")]))
+        nearest, farthest, with_boundary = nearest[chosen], records["farthest"][chosen], with_boundary[chosen]
+
+        lowest, highest, unsettled = np.full(len(chosen), self.length), np.full(len(chosen), -1), []
+        for offset in range(nearest.min(), farthest.max() + 1):
+            held = np.flatnonzero((nearest <= offset) & (offset <= farthest))
+            ending = np.cumsum(shared_after < self.length - offset)[forwards[held]]
+            beginning = np.cumsum(shared_before < WORD_BYTES + offset)[backwards[held]]
+            _, first, window = np.unique(ending << 32 | beginning, return_index=True, return_inverse=True)
+            first = held[first]
+            later = held[place[held] != place[first][window]]
+            lowest[later], highest[later] = np.minimum(lowest[later], offset), offset
+            at_boundary = chosen[first[self.length - offset <= with_boundary[first]]]
+            unsettled.append(at_boundary * records.itemsize + self.max_offset - offset)
+        # All windows of a record overlap, so one span covers exactly the later ones.
+        has_later = highest >= 0
+        copies = self._spans(records, chosen[has_later], highest[has_later], lowest[has_later])
+        return copies, self._windows(records, np.concatenate(unsettled))
+
+    def _sort_backwards(self, records: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each chosen record's position if read backwards from its anchor's first word, and what neighbours share."""
+        width = self.max_offset + WORD_BYTES
+        texts = np.ascontiguousarray(records["text"][chosen, :width][:, ::-1])
+        order = np.argsort(multikey_ranks(texts.ravel(), np.arange(len(texts)) * width, word_offsets(0, width)))
+        texts = texts[order]
+        return np.argsort(order), np.append(0, common_prefixes(texts[:-1], texts[1:]))
+
+    def _windows(self, records: np.ndarray, starts: np.ndarray) -> Iterator[tuple[Spans, np.ndarray]]:
+        """The spans and bytes of the windows at these ``starts`` in the records' memory."""
+        for first in range(0, len(starts), WINDOWS_AT_ONCE):
+            portion = starts[first : first + WINDOWS_AT_ONCE]
+            owners, offsets = portion // records.itemsize, self.max_offset - portion % records.itemsize
+            windows = sliding_window_view(records.view(np.uint8), self.length)[portion]
+            yield self._spans(records, owners, offsets, offsets), windows
+
+    def _anchored_chunks(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Each chunk's start and bytes, and for its records the anchors and the nearest and farthest offsets."""
+        edges = np.concatenate([bounds, bounds - self.length + 1])
+        for first in range(0, len(content) - self.length + 1, WINDOWS_AT_ONCE):
+            chunk = content[first : first + WINDOWS_AT_ONCE + self.length - 1]
+            anchors = self._anchors(chunk)
+            opens = changes(anchors)
+            opens[edges[(first <= edges) & (edges < first + len(opens))] - first] = True
+            runs = np.append(np.flatnonzero(opens), len(opens))
+            in_one_text = first + runs[:-1] + self.length <= bounds[np.searchsorted(bounds, first + runs[:-1], "right")]
+            starts, stops = runs[:-1][in_one_text], runs[1:][in_one_text]
+            anchors = anchors[starts].astype(np.int64)
+            yield first, chunk, anchors, anchors - stops + 1, anchors - starts
 
     def _anchors(self, chunk: np.ndarray) -> np.ndarray:
         """For each window, the first place at which its least hash occurs."""
-        hashes = words_of(chunk).astype(np.uint64) * _MULTIPLIER
+        hashes = np.ndarray(len(chunk) - 3, "<u4", chunk, strides=(1,)).copy()
+        hashes = hashes[:-4] * _MULTIPLIERS[0] + hashes[4:]
         if self.anchor_bytes > WORD_BYTES:
-            hashes = (hashes[:-WORD_BYTES] * _MULTIPLIER + hashes[WORD_BYTES:]) * _MULTIPLIER
-        hash_then_place = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
-        return fold_windows(hash_then_place, self.max_offset + 1, np.minimum).astype(np.uint32)
+            hashes = hashes[:-WORD_BYTES] * _MULTIPLIERS[1] + hashes[WORD_BYTES:]
+        hash_then_place = hashes * _MULTIPLIERS[2] & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint32)
+        return fold_windows(hash_then_place, self.max_offset + 1, np.minimum) & _PLACE_MASK
+
+    def _halves(
+        self, chunk: np.ndarray, anchors: np.ndarray, nearest: np.ndarray, farthest: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The record and the hash of each needed half. A window's offset decides which of the two it needs."""
+        halfway = self.max_offset // 2
+        before, after = np.flatnonzero(farthest >= halfway), np.flatnonzero(nearest < halfway)
+        starts = np.concatenate([anchors[before] - halfway, anchors[after]])
+        words, last = words_of(chunk), halfway + self.anchor_bytes - WORD_BYTES
+        hashes = (np.arange(len(starts)) < len(before)).astype(np.uint64)
+        for word in range(_HALF_WORDS):
+            hashes = mix(hashes, words[starts + last * word // (_HALF_WORDS - 1)])
+        return np.concatenate([before, after]), hashes
 
     def _cut(self, chunk: np.ndarray, anchors: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
         width = self.max_offset + self.length
@@ -163,16 +244,3 @@ class SuffixRecords:
         anchors = records["anchor"][owners].astype(np.int64)
         doc, variant = records["doc"][owners].copy(), records["variant"][owners].astype(np.int64)
         return Spans(doc, variant, anchors - farthest, anchors - nearest + self.length)
-
-
-def _by_offset(nearest: np.ndarray, farthest: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a record and each of its offsets, in portions. Equal windows have one offset, and so one portion."""
-    records = np.flatnonzero(nearest <= farthest)
-    nearest, stop = nearest[records], farthest[records] + 1
-    size = stop.max() + 1
-    per_offset = np.cumsum(np.bincount(nearest, minlength=size) - np.bincount(stop, minlength=size))
-    cuts = run_bounds(np.cumsum(per_offset) // WINDOWS_AT_ONCE)
-    for low, high in zip(cuts[:-1], cuts[1:]):
-        first = np.maximum(nearest, low)
-        counts = np.maximum(np.minimum(stop, high) - first, 0)
-        yield np.repeat(records, counts), ranges(first, counts)

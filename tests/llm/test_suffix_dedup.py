@@ -15,11 +15,11 @@ from larder.llm.arrays import as_binary, bounds_of
 from larder.llm.batches import map_batches
 from larder.llm.multikey import multikey_ranks, word_offsets
 from larder.llm.sample_sort import SampleSort, join_records
-from larder.llm.suffix_dedup import remove_repeated_bytes
+from larder.llm.suffix_dedup import remove_repeated_bytes, repeated_spans
 from larder.llm.suffix_records import Spans, SuffixRecords
 from larder.llm.tables import read_corpus_table
 from tests.llm.brute_force import ODD_TEXTS, prose, removed_bytes
-from tests.support import NO_BROADCAST, assert_rows, rows_of, settings
+from tests.support import NO_BROADCAST, assert_rows, rows_of, settings, shuffled
 from tests.test_executor_loss import lose_executors
 
 
@@ -103,6 +103,22 @@ def test_removals_equal_brute_force_wherever_the_boundaries_fall(spark, table, w
         assert row.n_bytes == len((row.text or "").encode()) == row.n_removed + len(row.kept_bytes)
 
 
+def test_text_without_repeats_is_not_shuffled(spark, table):
+    draw = random.Random(0)
+    rows = [(doc, 0, draw.randbytes(5000)) for doc in range(200)]
+    texts = table([*rows, (200, 0, rows[7][2][300:400])], "doc long, variant long, text binary")
+    moved = shuffled(spark, lambda: assert_rows(repeated_spans(texts, 100), [(200, 0, 0, 100)]))
+    assert moved < 0.5 * 200 * 5000
+
+
+@pytest.mark.parametrize("layout", [{}, {"bucket_bytes": 40_000}])
+def test_near_copies_that_differ_about_once_in_a_window_equal_brute_force(table, layout):
+    draw, words = random.Random(1), prose(5, 150).split()
+    texts = [" ".join(word if draw.random() > 0.06 else str(draw.randrange(3)) for word in words) for _ in range(200)]
+    rows = sorted(remove_repeated_bytes(table(list(enumerate(texts))), **layout).collect())
+    assert [(row.removed_spans, row.kept_bytes) for row in rows] == removed_bytes(texts, 100)
+
+
 def test_odd_keys_cut_characters_and_clashing_columns(table):
     first, second = sorted(["<<same key>>1", "<<same key>>2"], key=lambda text: zlib.crc32(text.encode()))
     rows = [

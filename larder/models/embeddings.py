@@ -1,20 +1,29 @@
 """Vectors for recipes, close together when the recipes share tags or are viewed in the same sessions."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.events import viewed_recipes
-from larder.operators.lookups import lookup_join
 from larder.operators.reshape import fan_out, stack
 from larder.operators.tags import tagged_recipes
 from larder.plans.event_log import read_log
-from larder.sources.scratch import materialize
+from larder.session import share_code
+from larder.sources.scratch import materialize, release
 from larder.sources.tables import read_table
 
 # Added to every degree, so that a few recipes which only meet each other do not claim a dimension.
 DEGREE_PRIOR = 5
+# A hub is a context with more items than this, and with so large a share of the links that hubs stay below MAX_HUBS.
+HUB_ITEMS = 256
+MAX_HUBS = 1 << 16
+LINKS_PER_BLOCK = 1 << 20
+_VECTORS_PER_BATCH = 1 << 14
 
 
 def recipe_embeddings(
@@ -38,28 +47,84 @@ def embed_items(links: DataFrame, dimensions: int, iterations: int, seed: int) -
 
     The vectors span about the leading singular vectors of the degree-normalised link matrix, found by
     randomised subspace iteration: contexts start with random vectors, and items and contexts then take turns
-    as weighted sums of each other. Each turn is a join and a partial sum, so a huge context is harmless.
+    as weighted sums of each other.
+
+    No vector is shuffled once per link. Hubs are added up from partial sums and broadcast. Other contexts are dealt
+    into blocks, and an item's vector travels once to each block that links to it, and once back.
     """
-    weighted = _normalize(links)
+    spark = links.sparkSession
+    share_code(spark)
+    weighted, names = _normalize(links)
+    hub_links, other_links = (weighted.where(side).drop("is_hub") for side in ("is_hub", "NOT is_hub"))
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(other_links.count() / LINKS_PER_BLOCK))
+    block_links = other_links.withColumn("block", F.pmod("context", F.lit(blocks)).cast("int"))
+    routes = materialize(block_links.select("item", "block").distinct())
+
     axes = [f"axis{index}" for index in range(dimensions)]
-    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+    sums = [F.expr(f"sum(weight * {axis})") for axis in axes]
     noise = [f"xxhash64(context, {int(seed)}, '{axis}') / 9e18 AS {axis}" for axis in axes]
-
-    items = weighted.selectExpr("*", *noise).groupBy("item").agg(*sums)
-    for _ in range(iterations):
-        contexts = lookup_join(weighted, items, "item").groupBy("context").agg(*sums)
-        items = lookup_join(weighted, contexts, "context").groupBy("item").agg(*sums)
-    return _whiten(materialize(items), axes)
-
-
-def _normalize(links: DataFrame) -> DataFrame:
-    """Weigh links down by the degrees of both ends, kind by kind, and drop contexts with a single item."""
-    links = materialize(links.withColumn("context", F.xxhash64("kind", "context")))
-    context_degrees = links.groupBy("context").agg(F.count("*").alias("items")).where(F.col("items") > 1)
-    item_degrees = links.groupBy("item", "kind").agg(F.count("*").alias("contexts"))
-    with_degrees = lookup_join(lookup_join(links, context_degrees, "context"), item_degrees, ["item", "kind"])
+    unpacked = [f"coalesce(vector[{index}], hub[{index}]) AS {axis}" for index, axis in enumerate(axes)]
+
+    items = weighted.hint("rebalance", "item").selectExpr("*", *noise).groupBy("item").agg(*sums).toDF("item", *axes)
+    for iteration in range(iterations):
+        # Both readers of the items share their shuffle, but each iteration doubles the plan.
+        if iteration and iteration % 2 == 0:
+            items = materialize(items)
+        hubs = items.join(hub_links, "item").groupBy("context").agg(F.array(*sums).alias("hub"))
+        sent = items.join(routes, "item").select("item", "block", F.array(*axes).alias("vector"))
+        dealt = stack([block_links, sent]).repartitionById(blocks, "block")
+        returned = dealt.mapInArrow(_through_contexts, "item long, vector array<double>")
+        terms = fan_out(stack([hub_links, returned.withColumn("weight", F.lit(1.0))]), "item")
+        with_hubs = terms.join(F.broadcast(hubs), "context", "left").selectExpr("item", "weight", *unpacked)
+        items = with_hubs.groupBy("item").agg(*sums).toDF("item", *axes)
+    return _whiten(materialize(items.join(names, "item").select(F.col("name").alias("item"), *axes)), axes)
+
+
+def _normalize(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weigh links down by the degrees of both ends, kind by kind, and drop contexts with a single item.
+
+    Items become numbers. The second table has the ``name`` of each.
+    """
+    links = materialize(links.selectExpr("item AS name", "kind", "xxhash64(kind, context) AS context"))
+    context_degrees = materialize(links.groupBy("context").agg(F.count("*").alias("items")).where(F.col("items") > 1))
+    names = materialize(
+        links.groupBy("name", "kind")
+        .count()
+        .groupBy("name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("degrees"))
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    numbered = links.join(names, "name").selectExpr("item", "context", "degrees[kind] AS contexts")
     weight = 1 / F.sqrt(F.col("items") + DEGREE_PRIOR) / F.sqrt(F.col("contexts") + DEGREE_PRIOR)
-    return materialize(fan_out(with_degrees.select("item", "context", weight.alias("weight")), "item", "context"))
+    is_hub = F.col("items") > max(HUB_ITEMS, links.count() // MAX_HUBS)
+    with_degrees = numbered.join(context_degrees, "context")
+    weighted = materialize(with_degrees.select("item", "context", weight.alias("weight"), is_hub.alias("is_hub")))
+    release(links)
+    release(context_degrees)
+    return weighted, names
+
+
+def _through_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From one block's links and the vectors of their items, what its contexts add to each item's next vector."""
+    links, items, vectors = [], [], []
+    for batch in batches:
+        links.append(batch.select(["item", "context", "weight"]).drop_null())
+        sent = batch.select(["item", "vector"]).drop_null()
+        if len(sent):
+            items.append(sent["item"].to_numpy().copy())
+            vectors.append(sent["vector"].flatten().to_numpy().reshape(len(sent), -1).T.copy())
+    if not items:
+        return
+    links, items, vectors = pa.concat_batches(links), np.concatenate(items), np.hstack(vectors)
+    item, weight = pd.Index(items).get_indexer(links["item"].to_numpy()), links["weight"].to_numpy()
+    context, _ = pd.factorize(links["context"].to_numpy())
+    for axis in vectors:
+        axis[:] = np.bincount(item, weight * np.bincount(context, weight * axis[item])[context])
+    for start in range(0, len(items), _VECTORS_PER_BATCH):
+        part = slice(start, start + _VECTORS_PER_BATCH)
+        values = vectors[:, part].T.ravel()
+        bounds = np.arange(0, len(values) + 1, len(vectors), dtype=np.int32)
+        yield pa.record_batch({"item": items[part], "vector": pa.ListArray.from_arrays(bounds, values)})
 
 
 def _whiten(items: DataFrame, axes: list[str]) -> DataFrame:

@@ -70,6 +70,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use that many shuffle partitions for the length of the block, whatever the user has set."""
+    with default_settings(spark, {SHUFFLE_PARTITIONS: str(count)}):
+        before = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, str(count))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]], at_once: int = 32) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -1,25 +1,31 @@
 """Closing each hour of the event stream for good, with bounded state, and still accounting for every row.
 
-Spark's own stateful steps silently drop what is behind the watermark. Here the watermark is driven by a copy of each
-timestamp, and the rows themselves carry no event time, so all of them reach the step that sorts them into on time and
-late. One file sink takes all three outputs, so a batch is stored whole or not at all, and nothing calls back to Python
+Spark's own stateful steps silently drop what is behind the watermark. Here the watermark is driven by copies of the
+latest timestamps, and the rows themselves carry no event time, so all of them reach the step that sorts them into on
+time and late. They pass it in parcels, Arrow batches of one shard's rows, as that step costs far more per row than per
+byte. One file sink takes all three outputs, so a batch is stored whole or not at all, and nothing calls back to Python
 on Spark's driver.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from larder.functions.clock import HOUR, floor_time, period_number, period_start
 from larder.operators.events import EVENT_COLUMNS, EVENT_SCHEMA, parse_log
 from larder.operators.reshape import stack
-from larder.session import share_code, task_count
+from larder.session import share_code, shuffle_partitions
 from larder.sources.deliveries import replay_in_order
 from larder.sources.files import create_marker, list_names
 from larder.sources.tables import SCHEMAS
@@ -38,6 +44,8 @@ _SEEN = np.dtype([("digest", "S16"), ("hour", "<i8"), ("copies", "<i8")])
 _NO_HOUR = -1
 _END_OF_TIME_SECONDS = 1 << 42
 _HOUR_MS = 1000 * HOUR
+# A task deals about this much of its input into parcels at a time.
+_BUFFER_BYTES = 32 << 20
 
 
 class HourlyClose(StreamJob):
@@ -47,7 +55,8 @@ class HourlyClose(StreamJob):
     hour closed before its batch, or if it has no timestamp. State is 32 bytes for each event of an open hour.
 
     Events are dealt to ``shards`` by a hash, so neither a busy hour nor a busy session burdens one task. A job keeps
-    the number of shards that it first started with.
+    the number of shards that it first started with. They, and not the session's shuffle partitions, set the number of
+    state stores: each costs time in every batch, and state does not grow with the log.
     """
 
     def __init__(
@@ -61,35 +70,46 @@ class HourlyClose(StreamJob):
         self.grace_seconds = grace_seconds
         if not list_names(spark, f"{self.job_dir}/shards"):
             self._send_end_markers(0)
-            create_marker(spark, f"{self.job_dir}/shards/{shards or SHARDS_PER_TASK * task_count(spark)}")
+            shards = shards or SHARDS_PER_TASK * spark.sparkContext.defaultParallelism
+            create_marker(spark, f"{self.job_dir}/shards/{shards}")
         self.shards = int(list_names(spark, f"{self.job_dir}/shards")[0])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         share_code(self.spark)
-        fields = StructType.fromDDL(_ROW_SCHEMA)
-        as_text = {name: F.col(name).cast("string") for name in fields.names}
-        digest = F.unhex(F.substring(F.sha2(F.to_json(F.array(*map(as_text.get, EVENT_COLUMNS))), 256), 1, 32))
-        tick = F.timestamp_seconds(period_number("event_timestamp", 1))
+        as_text = [F.col(name).cast("string") for name in EVENT_COLUMNS]
         rows = parse_log(stream).select(
             F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(self.shards)).alias("shard"),
+            period_number("event_timestamp", 1).alias("second"),
             F.coalesce(period_number("event_timestamp", HOUR), F.lit(_NO_HOUR)).alias("hour"),
-            digest.alias("digest"),
-            # As bytes, values pass through pandas unharmed: it would round large ids and refuse distant dates.
-            *[text.cast("binary").alias(name) for name, text in as_text.items()],
-            F.explode(F.array_distinct(F.array(tick, F.lit(None)))).alias("clock"),
+            F.unhex(F.substring(F.sha2(F.to_json(F.array(*as_text)), 256), 1, 32)).alias("digest"),
+            *StructType.fromDDL(_ROW_SCHEMA).names,
         )
+        output = StructType.fromDDL(f"table string, hour bigint, {_COUNT_SCHEMA}, {_ROW_SCHEMA}")
+        incoming, outgoing = to_arrow_schema(rows.drop("shard", "second").schema), to_arrow_schema(output)
+
+        parcels = rows.mapInArrow(partial(_pack, incoming), "shard bigint, parcel binary, second bigint")
+        parcels = parcels.select("shard", "parcel", F.timestamp_seconds("second").alias("clock"))
         end = self.spark.readStream.schema("clock timestamp").parquet(f"{self.job_dir}/end")
-        timed = stack([rows, end]).withWatermark("clock", f"{self.grace_seconds} seconds").where("clock IS NULL")
+        timed = stack([parcels, end]).withWatermark("clock", f"{self.grace_seconds} seconds").where("clock IS NULL")
+
+        def sort_shard(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            arrivals = (_unpack(incoming, frame["parcel"]) for frame in frames)
+            for tables in _sort_shard(arrivals, state):
+                yield pd.DataFrame({"parcel": [_as_parcel(outgoing, name, part) for name, part in tables.items()]})
 
-        carried = ", ".join(f"{name} binary" for name in fields.names)
-        output = f"table string, hour bigint, {_COUNT_SCHEMA}, {carried}"
-        sorted_rows = timed.groupBy("shard").applyInPandasWithState(
-            _sort_shard, output, "seen binary", "append", GroupStateTimeout.EventTimeTimeout
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_unpack(outgoing, batch["parcel"].to_pylist()) for batch in batches)
+
+        sorted_parcels = timed.groupBy("shard").applyInPandasWithState(
+            sort_shard, "parcel binary", "seen binary", "append", GroupStateTimeout.EventTimeTimeout
         )
-        restored = {field.name: F.col(field.name).cast("string").cast(field.dataType) for field in fields}
-        sink = sorted_rows.withColumns(restored).writeStream.format("parquet").partitionBy("table")
+        sink = sorted_parcels.mapInArrow(unpack, output).writeStream.format("parquet").partitionBy("table")
         return sink.option("path", f"{self.job_dir}/tables")
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        with shuffle_partitions(self.spark, math.ceil(self.shards / SHARDS_PER_TASK)):
+            return super().start(stream, **trigger)
+
     def finish(self, stream: DataFrame) -> None:
         """Catch up with the stream, then close all hours. Any row that arrives afterwards is late."""
         self.start(stream).awaitTermination()
@@ -147,21 +167,55 @@ class HourlyClose(StreamJob):
         markers.toDF("clock").write.mode("append").parquet(f"{self.job_dir}/end")
 
 
-def _sort_shard(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _pack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``parcel`` for each ``shard`` of each buffer of rows, and a last row with only the latest ``second``."""
+    for rows in _buffers(batches):
+        rows = rows.take(pc.sort_indices(rows["shard"]))
+        shards, starts, counts = np.unique(rows["shard"].to_numpy(), return_index=True, return_counts=True)
+        carried = rows.select(schema.names).cast(schema)
+        parcels = [carried.slice(start, count).serialize().to_pybytes() for start, count in zip(starts, counts)]
+        clock = pa.array([None] * len(shards) + [pc.max(rows["second"]).as_py()], pa.int64())
+        yield pa.record_batch({"shard": [*shards.tolist(), None], "parcel": [*parcels, None], "second": clock})
+
+
+def _buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _BUFFER_BYTES:
+            buffer, waiting, size = pa.concat_batches(waiting), [], 0
+            yield buffer
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _unpack(schema: pa.Schema, parcels: Iterable[bytes]) -> pa.RecordBatch:
+    return pa.concat_batches([pa.ipc.read_record_batch(pa.py_buffer(parcel), schema) for parcel in parcels])
+
+
+def _as_parcel(schema: pa.Schema, table: str, rows: pa.RecordBatch) -> bytes:
+    """The rows as output for that table. Columns that they lack are null."""
+    given = dict(zip(rows.column_names, rows.columns), table=pa.repeat(table, len(rows)))
+    columns = [given[field.name] if field.name in given else pa.nulls(len(rows), field.type) for field in schema]
+    return pa.record_batch(columns, schema=schema).serialize().to_pybytes()
+
+
+def _sort_shard(arrivals: Iterator[pa.RecordBatch], state: GroupState) -> Iterator[dict[str, pa.RecordBatch]]:
     """Close the hours that the watermark has passed, and pass on late rows and the first row of each event."""
     first_open = state.getCurrentWatermarkMs() // _HOUR_MS
     seen = np.frombuffer(state.get[0], _SEEN) if state.exists else np.empty(0, _SEEN)
     closed, seen = seen[seen["hour"] < first_open], seen[seen["hour"] >= first_open]
     if len(closed):
-        totals = pd.Series(closed["copies"]).groupby(closed["hour"]).agg(on_time_rows="sum", on_time_events="size")
-        yield _as_output(totals.reset_index(names="hour").assign(table=HOURS))
+        hours, hour, events = np.unique(closed["hour"], return_inverse=True, return_counts=True)
+        copies = np.bincount(hour, closed["copies"]).astype(np.int64)
+        yield {HOURS: pa.record_batch({"hour": hours, "on_time_rows": copies, "on_time_events": events})}
 
-    for rows in () if state.hasTimedOut else frames:
+    for rows in () if state.hasTimedOut else arrivals:
         is_late = rows["hour"].to_numpy() < first_open
-        seen, is_first = _remember(seen, rows[~is_late])
-        is_passed = is_late.copy()
-        is_passed[~is_late] = is_first
-        yield _as_output(rows.assign(table=np.where(is_late, LATE_ROWS, EVENTS))[is_passed])
+        on_time = rows.drop_columns("event_details").filter(~is_late)
+        seen, is_first = _remember(seen, on_time)
+        yield {EVENTS: on_time.filter(is_first), LATE_ROWS: rows.filter(is_late)}
 
     if len(seen):
         state.update((seen.tobytes(),))
@@ -170,9 +224,9 @@ def _sort_shard(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
         state.remove()
 
 
-def _remember(seen: np.ndarray, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _remember(seen: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Count the rows into the events seen, which are sorted by digest, and flag the first row of each new one."""
-    digests = np.array(rows["digest"].tolist(), _SEEN["digest"])
+    digests = rows["digest"].to_numpy(zero_copy_only=False).astype(_SEEN["digest"])
     digests, first, copies = np.unique(digests, return_index=True, return_counts=True)
     place = np.searchsorted(seen["digest"], digests)
     is_new = np.searchsorted(seen["digest"], digests, "right") == place
@@ -181,11 +235,6 @@ def _remember(seen: np.ndarray, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndar
     return np.insert(seen, place[is_new], arrived[is_new]), np.isin(np.arange(len(rows)), first[is_new])
 
 
-def _as_output(rows: pd.DataFrame) -> pd.DataFrame:
-    names = ["table", "hour", "on_time_rows", "on_time_events", *EVENT_COLUMNS, "event_details"]
-    return pd.DataFrame({name: rows.get(name) for name in names})
-
-
 def stream_hourly_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.sources.deliveries import read_stream, replay_in_order
 from larder.streaming.hourly import HourlyClose
 from larder.streaming.hourly_sql import STREAM_HOURLY_CLOSE
-from tests.support import assert_matches_sql, assert_rows, query, rows_of, write_rows
+from tests.support import assert_matches_sql, assert_rows, query, rows_of, shuffled, write_rows
 
 SEARCH, RETRIED = '{"event":"search"}', '{"retry":1, "event":"search"}'
 LARGE_ID = 2**62 + 1
@@ -77,3 +77,14 @@ def test_files_that_the_log_gains_after_the_end_are_late(spark, tmp_path):
     assert_rows(job.replay(str(tmp_path)), [(at(0), 1, 1, 0, 1, 1), (at(9), 1, 0, 1, 0, 1)])
     write_rows(table / "0.parquet", "website_activity", [(2, "s", at(9), RETRIED)])
     assert_rows(job.replay(str(tmp_path)), [(at(0), 1, 1, 0, 1, 1), (at(9), 2, 1, 1, 0, 1)])
+
+
+def test_rows_reach_the_state_in_parcels(spark, tmp_path):
+    job, inbox = HourlyClose(spark, str(tmp_path / "job"), shards=3), tmp_path / "inbox"
+    log = [(number % 4000, "s", at(0), SEARCH) for number in range(5000)]
+    write_rows(inbox / "0.parquet", "website_activity", [*log, (1, "s", at(3), SEARCH)])
+    stream = read_stream(spark, str(inbox), "website_activity")
+    assert shuffled(spark, lambda: job.start(stream).awaitTermination(), "Records") == job.shards
+    assert_rows(job.closed_hours(), [(at(0), 5000, 4000)])
+    assert spark.read.format("state-metadata").load(f"{job.job_dir}/checkpoint").first().numPartitions == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
